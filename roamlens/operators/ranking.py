@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_RANK_BUCKETS = 256
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
@@ -25,3 +27,21 @@ def first_per_group(
 ) -> DataFrame:
     """The first row of each group."""
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
+
+
+def overall_rank(rows: DataFrame, count: str, key: str, rank: str) -> DataFrame:
+    """Number all rows from 1 by falling `count`, without sorting them in one task.
+
+    Counts that sum to n take at most √(2n) values. Rows are numbered inside tiers of one count
+    and one hash bucket of the unique `key`, and only the sizes of the tiers are added up in order.
+    """
+    tier = [count, "_bucket"]
+    tiered = rows.withColumn("_bucket", F.pmod(F.hash(key), F.lit(_RANK_BUCKETS)))
+    in_order = Window.orderBy(F.desc(count), "_bucket")
+    offsets = (
+        tiered.groupBy(*tier)
+        .agg(F.count("*").alias("_rows"))
+        .select(*tier, (F.sum("_rows").over(in_order) - F.col("_rows")).alias("_offset"))
+    )
+    position = F.col("_offset") + F.row_number().over(Window.partitionBy(*tier).orderBy(key))
+    return tiered.join(offsets, tier).select(*rows.columns, position.alias(rank))

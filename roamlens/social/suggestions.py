@@ -32,14 +32,14 @@ def in_zones(positions: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def close_followers(
-    events: DataFrame, positions: DataFrame, *details: Column, by: Sequence[str] = ()
+    followed: DataFrame, positions: DataFrame, *details: Column, by: Sequence[str] = ()
 ) -> DataFrame:
     """The pairs who are near each other and share a channel, with `distance_km` and `details`.
 
-    The details are aggregates over a pair's matches, which have `channel_id` and the position
-    rows of both users as the structs `left` and `right`.
+    The details are aggregates over a pair's matches, which have `channel_id` and the other
+    columns of both users as the structs `left` and `right`.
     """
-    placed = Lookup(positions.drop("position_ts"), *by, "user_id").join(follows(events, by))
+    placed = Lookup(positions.drop("position_ts"), *by, "user_id").join(followed)
     placed = stage(placed, "followers")
     users = [F.col(f"{side}.user_id").alias(f"user_{side}") for side in ("left", "right")]
     return (
@@ -57,7 +57,8 @@ def left_zone() -> Column:
 
 def suggested_pairs(events: DataFrame, positions: DataFrame, *details: Column) -> DataFrame:
     """The close followers without a message between them."""
-    return close_followers(events, positions, *details).join(first_exchanges(events), PAIR, "anti")
+    pairs = close_followers(follows(events), positions, *details)
+    return pairs.join(first_exchanges(events), PAIR, "anti")
 
 
 def as_of_each(events: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -96,7 +97,7 @@ def suggestion_changes(
         .otherwise("moved_apart")
     )
     return (
-        close_followers(history, positions, left_zone(), by=by)
+        close_followers(follows(history, by), positions, left_zone(), by=by)
         .join(first_exchanges(events), PAIR, "left")
         .groupBy(*PAIR, "first_folder")
         .agg(zone_on(old_day).alias("old_zone"), zone_on(new_day).alias("new_zone"))
@@ -115,7 +116,7 @@ def backtest(events: DataFrame, cutoff: date) -> DataFrame:
     positions = Lookup(last_positions(past).drop("position_ts"), "user_id")
     radii_km = [metres / 1000 for metres in BACKTEST_BANDS_M]
 
-    sharing = close_followers(past, positions.table, F.count("*").alias("channels"))
+    sharing = close_followers(follows(past), positions.table, F.count("*").alias("channels"))
     writers = positions.join(first_exchanges(events), user_id="user_left", lat="y", lon="x")
     writers = positions.join(writers, user_id="user_right").select(
         *PAIR, "first_folder", distance_km("y", "x", "lat", "lon").alias("writers_km")
