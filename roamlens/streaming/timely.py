@@ -45,7 +45,8 @@ def timely_events(events: DataFrame, *extra: str) -> DataFrame:
     """The timely core events of a stream, each once, with their `folder_date`.
 
     The watermark trails by one day more than the limit. It never drops a timely row, and only
-    lets the state store forget events that can no longer come again in time.
+    lets the state store forget events that can no longer come again in time. Stage each batch
+    before using it: the state store needs it to be evaluated in full, and only once.
     """
     return (
         fingerprinted(events.where(is_core() & is_timely()), "folder_date", *extra)
@@ -75,6 +76,7 @@ class ZoneCounts(StreamJob):
         return timely_events(events.where(has_position()))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        rows = stage(rows.drop("user_id", "folder_date"), "batch")
         hour = day_of().cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour("event_ts"))
         added = locate(rows, self.zones).groupBy("zone_id", hour.alias("hour_start"))
         totals = (
