@@ -40,7 +40,7 @@ def queries() -> dict[str, Query]:
 
 
 def plain_sql(query: Query) -> str | None:
-    """One DuckDB statement over the snapshot's tables that gives the query's rows, if there is one."""
+    """The DuckDB statement over the snapshot's tables that gives the query's rows, if any."""
     file = resources.files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
     if not file.is_file():
         return None

@@ -11,10 +11,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from roamlens import catalog
+from roamlens.events.locate import Zones
+from roamlens.events.time_zones import with_time_zone
 from roamlens.functions.times import Period
 from roamlens.plans import backfill, marts_job
 from roamlens.plans.incremental import IncrementalUserMart, IncrementalZoneMart
-from roamlens.plans.marts import zone_clocks
 from roamlens.scratch import staging_scope
 from roamlens.session import build_session
 from roamlens.sources import directory, sinks
@@ -65,8 +66,8 @@ def _update(args: argparse.Namespace) -> Command:
         if args.mart == "zone":
             mart = IncrementalZoneMart(source, zones, args.output_path)
         else:
-            clocks = zone_clocks(zones, directory.load_time_zones(spark, args.time_zones))
-            mart = IncrementalUserMart(source, zones, args.output_path, clocks)
+            zones = with_time_zone(zones, directory.load_time_zones(spark, args.time_zones))
+            mart = IncrementalUserMart(source, zones, args.output_path)
         (mart.load if args.first_load else mart.update)(args.date)
 
     return run
@@ -105,8 +106,8 @@ def _report(args: argparse.Namespace) -> Command:
     return lambda spark: sinks.publish(query(spark, args.snapshot_path), table)
 
 
-def _inputs(spark: SparkSession, args: argparse.Namespace) -> tuple[DayFolders, DataFrame]:
-    return DayFolders(spark, args.events_path), directory.load_zones(spark, args.cities)
+def _inputs(spark: SparkSession, args: argparse.Namespace) -> tuple[DayFolders, Zones]:
+    return DayFolders(spark, args.events_path), Zones(directory.load_zones(spark, args.cities))
 
 
 def _add_window(parser: argparse.ArgumentParser) -> None:

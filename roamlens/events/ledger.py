@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roamlens.events.facts import EVENT_KEY, fingerprinted, is_core
 from roamlens.functions.geo import has_position
-from roamlens.functions.times import week_start
+from roamlens.functions.times import week_number
 from roamlens.scratch import stage
 from roamlens.sources.batch_folders import BatchFolders
 
@@ -34,7 +34,7 @@ class EventLedger:
             fingerprinted(events.where(is_core() & has_position()), "folder_date")
             .groupBy(*EVENT_KEY)
             .agg(F.min("folder_date").alias("first_folder"))
-            .withColumn("event_week", F.zeroifnull(F.unix_date(week_start())))
+            .withColumn("event_week", week_number())
         )
         if self.folders.latest() is not None:
             arrived = stage(arrived, "arrived")

@@ -3,27 +3,46 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roamlens.events.facts import activity, distinct_activity
 from roamlens.operators.nearest import NearestPlace
+from roamlens.operators.skew import Lookup
 
 
-def locate(points: DataFrame, zones: DataFrame, how: str = "inner") -> DataFrame:
-    """Add each point's zone and `distance_km`. Points in no zone are kept only by a `left` join."""
-    finder = NearestPlace(zones, "zone_id", "city_lat", "city_lon")
-    return finder.join(points, how).drop("city_lat", "city_lon")
+class Zones:
+    """The city directory, read and measured once for all the lookups of a job.
+
+    Its `table` has a unique `zone_id`, the centre `city_lat` and `city_lon`, and any further
+    columns, such as `city` and `tz_name`.
+    """
+
+    def __init__(self, table: DataFrame):
+        self._finder = NearestPlace(table, "zone_id", "city_lat", "city_lon")
+        self.table = self._finder.places.select(*table.columns)
+
+    def locate(self, points: DataFrame, how: str = "inner") -> DataFrame:
+        """Add each point's zone and `distance_km`. Only a `left` join keeps points in no zone."""
+        return self._finder.join(points, how).drop("city_lat", "city_lon")
+
+    def attach(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add a column of the directory by `zone_id`, keeping the rows whose zone has a value."""
+        values = self.table.select("zone_id", column).dropna()
+        if self._finder.is_small:
+            return rows.join(F.broadcast(values), "zone_id")
+        return Lookup(values, "zone_id").join(rows)
 
 
-def located_events(events: DataFrame, zones: DataFrame, *fields: str) -> DataFrame:
+def located_events(events: DataFrame, zones: Zones, *fields: str) -> DataFrame:
     """The core events that have a position, each once, with their zone."""
-    return locate(distinct_activity(events, *fields), zones)
+    return zones.locate(distinct_activity(events, *fields))
 
 
-def sightings(events: DataFrame, zones: DataFrame, *extra: str) -> DataFrame:
+def sightings(events: DataFrame, zones: Zones, *extra: str) -> DataFrame:
     """Where users were seen: `user_id`, `event_ts` (may be null), `zone_id` and `city`.
 
     Repeats stay in. Homes and itineraries do not depend on them, so these jobs need not read the
     message texts at all.
     """
-    seen = locate(activity(events, *extra).where("user_id is not null"), zones)
+    seen = zones.locate(activity(events, *extra).where("user_id is not null"))
     return seen.select("user_id", "event_ts", "zone_id", "city", *extra)

@@ -22,7 +22,7 @@ def city_directory(spark: SparkSession, folder: str) -> DataFrame:
 def city_time_zone(spark: SparkSession, folder: str) -> DataFrame:
     """Each zone's time zone, and the zone that it is taken from."""
     data = Snapshot(spark, folder)
-    return with_time_zone(data.zones, data.time_zones).select(
+    return with_time_zone(data.zones, data.time_zones).table.select(
         "zone_id", "city", "tz_name", "source_zone_id", F.col("source_km").alias("distance_km")
     )
 

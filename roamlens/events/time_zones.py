@@ -5,44 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamlens.operators.nearest import NearestPlace
-from roamlens.scratch import stage
+from roamlens.events.locate import Zones
 
 # The time zone of last resort: that of the capital.
 FALLBACK_TIME_ZONE = "Australia/Canberra"
 
 
-def with_own_time_zone(zones: DataFrame, time_zones: DataFrame) -> DataFrame:
+def with_own_time_zone(zones: Zones, time_zones: DataFrame) -> Zones:
     """Add `tz_name`: the least time zone name that contains the city's name as written, or null.
 
-    Time zone names are short, so listing their substrings turns "contains" into an equi-join.
+    The names are gathered into one array, which the IANA database bounds at some 600.
     """
-    length = F.length("tz_name")
-    substrings = (
-        time_zones.withColumn("start", F.explode(F.sequence(F.lit(1), length)))
-        .withColumn("size", F.explode(F.sequence(F.lit(1), length - F.col("start") + 1)))
-        .groupBy(F.substr("tz_name", "start", "size").alias("city"))
-        .agg(F.min("tz_name").alias("tz_name"))
-    )
-    return zones.join(substrings, "city", "left")
+    names = time_zones.agg(F.collect_set("tz_name")).scalar()
+    matches = F.filter("tz_name", lambda name: name.contains(F.col("city")))
+    named = zones.table.withColumn("tz_name", names).withColumn("tz_name", F.array_min(matches))
+    return Zones(named)
 
 
 def with_time_zone(
-    zones: DataFrame, time_zones: DataFrame, fallback: str = FALLBACK_TIME_ZONE
-) -> DataFrame:
+    zones: Zones, time_zones: DataFrame, fallback: str = FALLBACK_TIME_ZONE
+) -> Zones:
     """Add a `tz_name` to every zone: its own, else that of the nearest zone that has its own.
 
     `source_zone_id` is the zone it came from and `source_km` the distance to it. Both are null
     if no zone at all has a time zone, in which case `fallback` is used.
     """
-    named = stage(with_own_time_zone(zones, time_zones), "time-zones")
-    sources = named.where("tz_name is not null").select("zone_id", "city_lat", "city_lon", "tz_name")
-    lenders = NearestPlace(sources.toDF("lender", "y", "x", "lent"), "lender", "y", "x")
-    centres = named.select("zone_id", "city_lat", "city_lon").toDF("zone_id", "lat", "lon")
-    borrows = F.col("tz_name").isNull()
-    return named.join(lenders.join(centres), "zone_id", "left").select(
-        *zones.columns,
-        F.coalesce("tz_name", "lent", F.lit(fallback)).alias("tz_name"),
-        F.when(borrows, F.col("lender")).otherwise(F.col("zone_id")).alias("source_zone_id"),
-        F.when(borrows, F.col("distance_km")).otherwise(0.0).alias("source_km"),
+    named = with_own_time_zone(zones, time_zones).table
+    lenders = Zones(named.where("tz_name is not null").drop("city"))
+    centres = named.withColumnsRenamed(
+        {"zone_id": "own_id", "tz_name": "own_name", "city_lat": "lat", "city_lon": "lon"}
+    )
+    borrows = F.isnull("own_name")
+    return Zones(
+        lenders.locate(centres, how="left").select(
+            F.col("own_id").alias("zone_id"),
+            "city",
+            F.col("lat").alias("city_lat"),
+            F.col("lon").alias("city_lon"),
+            F.coalesce("own_name", "tz_name", F.lit(fallback)).alias("tz_name"),
+            F.when(borrows, F.col("zone_id")).otherwise(F.col("own_id")).alias("source_zone_id"),
+            F.when(borrows, F.col("distance_km")).otherwise(0.0).alias("source_km"),
+        )
     )

@@ -6,11 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def collect_in_order(value: Column, order: Column | str) -> Column:
-    """Aggregate: the values of a group as an array, sorted by `order`."""
-    return F.sort_array(F.collect_list(F.struct(order, value.alias("value"))))["value"]
-
-
 def merge_neighbours(array: str) -> Column:
     """The array with every series of equal neighbours reduced to one element."""
     return F.filter(array, lambda value, index: ~value.eqNullSafe(F.get(array, index - 1)))

@@ -27,6 +27,11 @@ def week_start(time: Column | str = "event_ts") -> Column:
     return F.trunc(day_of(time), "week")
 
 
+def week_number(time: Column | str = "event_ts") -> Column:
+    """A number for the week that suits a folder name; 0, which is no Monday, without a time."""
+    return F.zeroifnull(F.unix_date(week_start(time)))
+
+
 def month_start(time: Column | str = "event_ts") -> Column:
     return F.trunc(day_of(time), "month")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roamlens.events import facts
-from roamlens.events.locate import locate, located_events
+from roamlens.events.locate import located_events
 from roamlens.events.time_zones import with_time_zone
 from roamlens.functions.geo import has_position
 from roamlens.mobility import encounters, maps, positions, stays, tracks
@@ -16,7 +16,7 @@ def last_position(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's last known position and its zone."""
     data = Snapshot(spark, folder)
     last = positions.last_positions(data.events)
-    return locate(last, data.zones, how="left").select(*last.columns, "zone_id")
+    return data.zones.locate(last, how="left").select(*last.columns, "zone_id")
 
 
 def nearby_users(spark: SparkSession, folder: str) -> DataFrame:

@@ -105,7 +105,8 @@ def _scan_until_settled(points: DataFrame, radius_km: float) -> DataFrame:
 def _scan(points: DataFrame, radius_km: float) -> DataFrame:
     """The groups of each block, under their anchor. A group may come in several fragments."""
     columns = ["user_id", F.col("block").cast("long"), *_POINT, "weight"]
-    ordered = spread(points.select(*columns), *_BLOCK).sortWithinPartitions(*_BLOCK, "weight", *_POINT)
+    blocks = spread(points.select(*columns), *_BLOCK)
+    ordered = blocks.sortWithinPartitions(*_BLOCK, "weight", *_POINT)
     limit = (chord_km(radius_km) / EARTH_RADIUS_KM) ** 2
     return ordered.mapInArrow(partial(_fragments, limit=limit), _FRAGMENTS)
 

@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roamlens.events.locate import locate
+from roamlens.events.locate import Zones
 from roamlens.functions.geo import distance_km, has_position, mean_position
 from roamlens.functions.times import day_of, duration, micros_between
 from roamlens.operators.skew import Lookup
@@ -80,7 +80,7 @@ def user_mobility(tracks: DataFrame) -> DataFrame:
 
 
 def position_backfill(
-    activity: DataFrame, zones: DataFrame, max_age: timedelta = timedelta(hours=24)
+    activity: DataFrame, zones: Zones, max_age: timedelta = timedelta(hours=24)
 ) -> DataFrame:
     """The events without a position, each with the user's latest known one if that is recent.
 
@@ -101,4 +101,4 @@ def position_backfill(
         (-source["west"]).alias("lon"),
         source["event_ts"].alias("source_ts"),
     )
-    return locate(filled, zones, how="left").select(*filled.columns, "zone_id")
+    return zones.locate(filled, how="left").select(*filled.columns, "zone_id")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamlens.events.facts import tracks
-from roamlens.events.locate import locate
+from roamlens.events.locate import Zones
 from roamlens.functions.geo import mean_position, plausible_position
 from roamlens.operators.ranking import first_per_group
 from roamlens.operators.skew import Lookup
@@ -19,34 +19,35 @@ REGION_CELLS_PER_DEGREE = 4
 _COLUMNS = 360 * REGION_CELLS_PER_DEGREE
 
 
-def fit_centres(activity: DataFrame, zones: DataFrame, steps: int = 10) -> DataFrame:
+def fit_centres(activity: DataFrame, zones: Zones, steps: int = 10) -> DataFrame:
     """Spherical k-means that starts from the directory's centres.
 
     Each step gives every event to its nearest centre and moves the centre to the middle of its
     events. Only one partial sum per task and zone is shuffled.
     """
     points = stage(activity.where(plausible_position()).select("lat", "lon"), "points")
-    centres = zones.select("zone_id", "city_lat", "city_lon")
+    moved = F.coalesce("middle.lat", "city_lat"), F.coalesce("middle.lon", "city_lon")
     for _ in range(steps):
-        middles = locate(points, centres).groupBy("zone_id").agg(mean_position().alias("middle"))
-        moved = {f"city_{name}": F.coalesce(f"middle.{name}", f"city_{name}") for name in points.columns}
-        centres = centres.join(middles, "zone_id", "left").withColumns(moved).drop("middle")
-        centres = stage(centres, "centres")
-    fit = locate(points, centres).groupBy("zone_id").agg(
-        F.count("*").alias("events"), F.round(F.avg("distance_km"), 3).alias("mean_km")
+        middles = zones.locate(points).groupBy("zone_id").agg(mean_position().alias("middle"))
+        centres = zones.table.join(middles, "zone_id", "left").select("zone_id", *moved)
+        zones = Zones(centres.toDF("zone_id", "city_lat", "city_lon"))
+    fit = (
+        zones.locate(points)
+        .groupBy("zone_id")
+        .agg(F.count("*").alias("events"), F.round(F.avg("distance_km"), 3).alias("mean_km"))
     )
-    fitted = centres.toDF("zone_id", "centre_lat", "centre_lon")
+    fitted = zones.table.toDF("zone_id", "centre_lat", "centre_lon")
     return fitted.join(fit, "zone_id", "left").fillna(0, ["events"])
 
 
-def redraw(events: DataFrame, zones: DataFrame) -> DataFrame:
+def redraw(events: DataFrame, zones: Zones) -> DataFrame:
     """Contiguous regions of map cells, inside which users move and write more than across them.
 
     Every cell with events starts as a region. Touching regions merge while that raises the
     modularity of the traffic between cells. One row per cell: its `region_id` and `events`, the
-    `zone_id` that holds most of them today, and `region_name`, the city of the region's busiest cell.
+    `zone_id` that holds most of them today, and `region_name`, the city of its busiest cell.
     """
-    points = locate(tracks(events).where(plausible_position()), zones)
+    points = zones.locate(tracks(events).where(plausible_position()))
     points = stage(points.select("user_id", "event_ts", _cell(), "zone_id", "city"), "cells")
     shares = points.groupBy("cell", "zone_id", "city").count()
     totalled = shares.withColumn("events", F.sum("count").over(Window.partitionBy("cell")))
@@ -82,7 +83,8 @@ def _traffic(points: DataFrame, contacts: DataFrame) -> DataFrame:
     visits = points.groupBy("user_id", "cell").count()
     usual = first_per_group(visits, ["user_id"], [F.desc("count"), "cell"]).drop("count")
     homes = Lookup(usual, "user_id")
-    ties = homes.join(homes.join(contacts, user_id="user_left", cell="origin"), user_id="user_right")
+    ties = homes.join(contacts, user_id="user_left", cell="origin")
+    ties = homes.join(ties, user_id="user_right")
     links = moves.distinct().drop("user_id").union(ties.select("origin", "cell"))
     both_ways = F.stack(F.lit(2), "origin", "cell", "cell", "origin").alias("region_id", "other")
     return links.select(both_ways).groupBy("region_id", "other").agg(F.count("*").alias("weight"))
@@ -112,23 +114,25 @@ def _merge_regions(cells: DataFrame, traffic: DataFrame) -> DataFrame:
         mergers = Lookup(_mergers(links), "joining")
         if mergers.size == 0:
             return members
+        links = _relabel(_relabel(links, "region_id", mergers), "other", mergers)
+        members = _relabel(members, "region_id", mergers)
 
-        def relabel(rows: DataFrame, column: str) -> DataFrame:
-            joined = mergers.join(rows, "left", joining=column)
-            return joined.withColumn(column, F.coalesce("host", column)).drop("host")
 
-        links, members = relabel(relabel(links, "region_id"), "other"), relabel(members, "region_id")
+def _relabel(rows: DataFrame, column: str, mergers: Lookup) -> DataFrame:
+    joined = mergers.join(rows, "left", joining=column)
+    return joined.withColumn(column, F.coalesce("host", column)).drop("host")
 
 
 def _mergers(links: DataFrame) -> DataFrame:
     strengths = links.groupBy("region_id").agg(F.sum("weight").cast("double").alias("strength"))
     total = links.agg(F.sum("weight")).first()[0] or 1
     gain = F.col("weight") - F.col("strength") * F.col("other_strength") / total
+    is_weaker = F.struct("strength", "region_id") < F.struct("other_strength", "other")
     options = (
         links.where("touches")
         .join(strengths, "region_id")
         .join(strengths.toDF("other", "other_strength"), "other")
-        .where((gain > 0) & (F.struct("strength", "region_id") < F.struct("other_strength", "other")))
+        .where((gain > 0) & is_weaker)
     )
     wishes = first_per_group(options, ["region_id"], [gain.desc(), "other"])
     wishes = wishes.select("region_id", "other").toDF("joining", "host")

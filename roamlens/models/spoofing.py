@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamlens.events.facts import actor
-from roamlens.events.locate import locate
+from roamlens.events.locate import Zones
 from roamlens.functions.geo import plausible_position
 from roamlens.functions.times import micros_between
 from roamlens.mobility.tracks import hops, is_jump
@@ -38,7 +38,7 @@ SIGNALS = {
 _WATCHES_PER_DAY = 8
 
 
-def spoofing_scores(tracks: DataFrame, zones: DataFrame) -> DataFrame:
+def spoofing_scores(tracks: DataFrame, zones: Zones) -> DataFrame:
     """Per user: `events`, five signals, their combined `score`, `is_suspect` and `main_reason`.
 
     - `jumping`: hops that are faster than an airliner.
@@ -61,7 +61,7 @@ def spoofing_scores(tracks: DataFrame, zones: DataFrame) -> DataFrame:
         "sleepless": quietest * _WATCHES_PER_DAY / 2,
     }
     measured = (
-        locate(hops(tracks), zones, how="left")
+        zones.locate(hops(tracks), how="left")
         .groupBy("user_id")
         .agg(
             events.alias("events"),

@@ -1,10 +1,15 @@
 """The exact nearest-place join on the sphere, for directories of any size.
 
-A directory of a checked, small size goes to every task as an index, and the points are answered
-where they are, without a shuffle. A larger one is cut into tiles of about equal size, and each
-position is sent only to the tiles that can hold its nearest place.
+The directory is measured first, and its size picks the method:
+
+- A small one becomes a list of candidates per grid cube, and the join stays inside the JVM.
+- A middling one goes to every task as a k-d tree. Here too the points are not shuffled.
+- A large one is cut into tiles of about equal size, and each distinct position is sent only to
+  the tiles that can hold its nearest place.
 """
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -14,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from roamlens.functions.geo import cartesian, distance_km, has_position
 from roamlens.operators import point_index
+from roamlens.operators.candidate_grid import CandidateGrid
 from roamlens.operators.point_index import LEAF_SIZE, PlaceIndex, unit_vectors
 from roamlens.operators.ranking import first_per_group, top_per_group
 from roamlens.operators.skew import HotKeys, Lookup
@@ -21,6 +27,7 @@ from roamlens.scratch import stage
 
 cloudpickle.register_pickle_by_value(point_index)
 
+MAX_GRID_PLACES = 500
 MAX_BROADCAST_PLACES = 500_000
 PLACES_PER_TILE = 100_000
 
@@ -35,10 +42,16 @@ class NearestPlace:
 
     def __init__(self, places: DataFrame, key: str, lat: str, lon: str):
         self.key, self.centre = key, (lat, lon)
-        self.places = places.select(key, lat, lon, *places.drop(key, lat, lon).columns)
-        head = self.places.limit(MAX_BROADCAST_PLACES + 1).toArrow()
-        self._is_empty = head.num_rows == 0
-        self._index = PlaceIndex(head) if 0 < head.num_rows <= MAX_BROADCAST_PLACES else None
+        others = [name for name in places.columns if name not in (key, lat, lon)]
+        self.places = places.select(key, lat, lon, *others)
+        self._head = self.places.limit(MAX_BROADCAST_PLACES + 1).toArrow()
+        self.is_small = self._head.num_rows <= MAX_GRID_PLACES
+        if self.is_small:
+            self.places = places.sparkSession.createDataFrame(self._head, self.places.schema)
+
+    @cached_property
+    def _grid(self) -> CandidateGrid:
+        return CandidateGrid(self.places.sparkSession, self._head)
 
     def join(
         self, points: DataFrame, how: str = "inner", other_than: str | None = None
@@ -49,24 +62,27 @@ class NearestPlace:
         point must not get. Points without a position, or without any place to get, are left out
         by an `inner` join and get nulls from a `left` join.
         """
-        barred = F.col(other_than) if other_than else F.lit(None).cast("long")
-        question = F.when(has_position(), F.struct("lat", "lon", barred.alias("barred")))
         asking = points.where(has_position()) if how == "inner" else points
-        asking = asking.withColumn("_question", question)
-        if self._is_empty:
-            blanks = {field.name: F.lit(None).cast(field.dataType) for field in self.places.schema}
-            answered = asking.withColumns(blanks)
-        elif self._index:
-            answered = self._join_in_place(asking)
+        if self._head.num_rows == 0:
+            answered = asking.join(self.places, F.lit(False), how)
+        elif self.is_small and not other_than:
+            answered = self._grid.join(asking, how)
         else:
-            answered = self._join_by_tile(asking, copies_needed=2 if other_than else 1)
-        if how == "inner":
-            answered = answered.where(F.col(self.key).isNotNull())
+            answered = self._search(asking, other_than)
+            answered = answered.dropna(subset=[self.key]) if how == "inner" else answered
         distance = distance_km("lat", "lon", *self.centre).alias("distance_km")
         return answered.select(*points.columns, *self.places.columns, distance)
 
+    def _search(self, points: DataFrame, other_than: str | None) -> DataFrame:
+        barred = F.col(other_than) if other_than else F.lit(None).cast("long")
+        question = F.when(has_position(), F.struct("lat", "lon", barred.alias("barred")))
+        asking = points.withColumn("_question", question)
+        if self._head.num_rows <= MAX_BROADCAST_PLACES:
+            return self._join_in_place(asking)
+        return self._join_by_tile(asking, copies_needed=2 if other_than else 1)
+
     def _join_in_place(self, points: DataFrame) -> DataFrame:
-        index = self._index
+        index = PlaceIndex(self._head)
 
         @F.arrow_udf(self.places.schema.toNullable())
         def nearest_place(lat: pa.Array, lon: pa.Array, barred: pa.Array) -> pa.Array:

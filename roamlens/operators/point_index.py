@@ -10,8 +10,6 @@ import pyarrow as pa
 
 LEAF_SIZE = 16
 
-# Up to this many points, one matrix product is faster than a walk down the tree.
-_SCAN_SIZE = 256
 # Chords of the unit sphere that differ by less than this are ties: it is rounding noise.
 _TIE = 4e-15
 
@@ -27,7 +25,7 @@ def _length(vectors: np.ndarray) -> np.ndarray:
 
 
 class PointIndex:
-    """A balanced tree over unit vectors. Node `n` has the children `2n` and `2n + 1` one level down."""
+    """A balanced tree over unit vectors. Node `n` has the children `2n` and `2n + 1` below it."""
 
     def __init__(self, points: np.ndarray):
         self.points = points
@@ -97,18 +95,6 @@ class PointIndex:
         `skipped` names a point per query that does not count, or -1. The answer is -1 where no
         point is left.
         """
-        if len(self.points) > _SCAN_SIZE or (skipped >= 0).any():
-            return self._search(queries, skipped)
-        rows, cosines = np.arange(len(queries)), queries @ self.points.T
-        best = cosines.argmax(axis=1)
-        lead = cosines[rows, best]
-        cosines[rows, best] = -np.inf
-        # Cosines are too coarse to separate near ties, which are left to the tree.
-        unsure = np.flatnonzero(lead - cosines.max(axis=1) < 1e-13)
-        best[unsure] = self._search(queries[unsure], skipped[unsure])
-        return best
-
-    def _search(self, queries: np.ndarray, skipped: np.ndarray) -> np.ndarray:
         query, leaves = self.candidate_leaves(queries, skipped)
         distances = self._leaf_distances(queries[query], leaves, skipped[query])
         least = np.full(len(queries), np.inf)

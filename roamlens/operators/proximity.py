@@ -92,7 +92,8 @@ def neighbour_groups(points: DataFrame, radii_km: Sequence[float]) -> DataFrame:
     while True:
         members = members.withColumn("cube", cube_of(side_km))
         sizes = members.groupBy("cube").agg(F.count("*").alias("crowd"))
-        crowds = Lookup(sizes.where((F.col("crowd") > CROWD) & F.lit(side_km > _ROUNDING_KM)), "cube")
+        is_crowded = (F.col("crowd") > CROWD) & F.lit(side_km > _ROUNDING_KM)
+        crowds = Lookup(sizes.where(is_crowded), "cube")
         side_km /= _PARTS_PER_SIDE
         members = crowds.join(members, "left")
         met = _meet(probes, _parts(members, side_km), limits)

@@ -15,7 +15,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roamlens.functions.arrays import collect_in_order, merge_neighbours
+from roamlens.functions.arrays import merge_neighbours
 from roamlens.functions.times import time_slot
 
 SLICE = timedelta(minutes=15)
@@ -51,23 +51,21 @@ class Timeline:
         """
         return self._running(rows, name, value, F.max, F.greatest, keep)
 
-    def sequence(self, rows: DataFrame, column: str, name: str) -> DataFrame:
-        """One row per key with the values of `column` in order, equal neighbours merged."""
-        in_slice = self._slice_in_order()
-        changes = (
-            self._sliced(rows)
-            .withColumns(
-                {"_place": F.row_number().over(in_slice), "_before": F.lag(column).over(in_slice)}
-            )
-            .where(~F.col(column).eqNullSafe(F.col("_before")))
-        )
-        return (
-            changes.groupBy(*self.keys, "_slice")
-            .agg(collect_in_order(F.col(column), "_place").alias(name))
-            .groupBy(*self.keys)
-            .agg(F.flatten(collect_in_order(F.col(name), "_slice")).alias(name))
-            .withColumn(name, merge_neighbours(name))
-        )
+    def run_ends(self, rows: DataFrame, column: str) -> DataFrame:
+        """Of consecutive rows in one slice with the same non-null `column`, only the last.
+
+        This leaves a key one row per slice and per change, however many events it has, so what
+        remains can be grouped by key alone. Rows without a time share a slice.
+        """
+        after = F.lead(column).over(self._slice_in_order())
+        ends = self._sliced(rows).withColumn("_after", after)
+        return ends.where(~F.col(column).eqNullSafe(F.col("_after"))).select(*rows.columns)
+
+    def sequence(self, run_ends: DataFrame, column: str, name: str) -> DataFrame:
+        """One row per key with the values of its timed `run_ends` in order, neighbours merged."""
+        step = F.when(F.isnotnull(self.time), F.struct(self.time, *self.ties, column))
+        in_order = F.sort_array(F.collect_list(step))[column].alias(name)
+        return run_ends.groupBy(*self.keys).agg(in_order).withColumn(name, merge_neighbours(name))
 
     def runs(self, rows: DataFrame, column: str) -> DataFrame:
         """One row per maximal series of consecutive rows with the same non-null `column`.

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamlens.events.facts import attributed
-from roamlens.events.locate import locate, sightings
+from roamlens.events.locate import Zones, sightings
 from roamlens.functions.times import Period
 from roamlens.scratch import stage
 from roamlens.sources import files, sinks
@@ -14,7 +16,7 @@ from roamlens.visits.homes import join_streaks, single_day_streaks, user_cities
 
 
 def user_cities_by_run_date(
-    events: DataFrame, zones: DataFrame, run_dates: Period, days_count: int, home_days: int
+    events: DataFrame, zones: Zones, run_dates: Period, days_count: int, home_days: int
 ) -> DataFrame:
     """The latest and home city that a run on each date would have given, all in one pass.
 
@@ -34,23 +36,21 @@ def user_cities_by_run_date(
 
 def write_run_dates(rows: DataFrame, path: str, run_dates: Period) -> DataFrame:
     """Replace the folders of the given run dates, and no others. Returns the whole table."""
-    spark = rows.sparkSession
-    first, last = f"run_date={run_dates.first}", f"run_date={run_dates.last}"
-    redone = {name for name in files.list_names(spark, path) if first <= name <= last}
+    stored = files.list_keys(rows.sparkSession, path, "run_date", date.fromisoformat)
+    redone = {day for day in stored if run_dates.first <= day <= run_dates.last}
     if redone:
         # A date that has no rows any more is not written below, and would keep its old ones.
         rows = stage(rows, "backfill")
-        filled = rows.agg(F.collect_set("run_date")).first()[0]
-        for name in redone - {f"run_date={day}" for day in filled}:
-            sinks.overwrite(rows.drop("run_date").limit(0), f"{path}/{name}")
+        for day in redone.difference(rows.agg(F.collect_set("run_date")).first()[0]):
+            sinks.overwrite(rows.drop("run_date").limit(0), f"{path}/run_date={day}")
     sinks.overwrite_folders(rows, path, "run_date")
     return sinks.read_back(rows, path)
 
 
-def rezone(located: DataFrame, new_zones: DataFrame) -> DataFrame:
+def rezone(located: DataFrame, new_zones: Zones) -> DataFrame:
     """Located events in the zones of a new directory, with `old_zone` and `old_city` kept."""
     before = located.drop("distance_km")
-    return locate(before.withColumnsRenamed({"zone_id": "old_zone", "city": "old_city"}), new_zones)
+    return new_zones.locate(before.withColumnsRenamed({"zone_id": "old_zone", "city": "old_city"}))
 
 
 def rezoning_report(rezoned: DataFrame) -> DataFrame:

@@ -13,25 +13,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamlens.events.ledger import EventLedger
-from roamlens.events.locate import locate, sightings
-from roamlens.functions.arrays import collect_in_order, merge_neighbours
-from roamlens.functions.times import Period, week_start
+from roamlens.events.locate import Zones, sightings
+from roamlens.functions.arrays import merge_neighbours
+from roamlens.functions.times import Period, week_number
 from roamlens.operators.skew import Lookup
 from roamlens.plans import marts
-from roamlens.scratch import stage, staging_scope
+from roamlens.scratch import staging_scope
 from roamlens.sources.batch_folders import BatchFolders
 from roamlens.sources.day_folders import DayFolders
 from roamlens.sources.sinks import overwrite_folders, read_back
 from roamlens.visits import homes
-from roamlens.visits.travel import itineraries
+from roamlens.visits.travel import departures, itineraries
 
 _FIRST_LOAD = 0
+_USER_WEEK = ["user_id", "week"]
 
 
 class IncrementalMart(ABC):
     """What the incremental marts share. The rows of a day are stored under the day's number."""
 
-    def __init__(self, source: DayFolders, zones: DataFrame):
+    def __init__(self, source: DayFolders, zones: Zones):
         self.spark, self.source, self.zones = source.spark, source, zones
 
     def load(self, last_day: date) -> None:
@@ -60,7 +61,7 @@ class IncrementalZoneMart(IncrementalMart):
     The job stores which events it has counted, and the counts that each day added.
     """
 
-    def __init__(self, source: DayFolders, zones: DataFrame, path: str):
+    def __init__(self, source: DayFolders, zones: Zones, path: str):
         super().__init__(source, zones)
         self.mart_path = f"{path}/mart"
         self.ledger = EventLedger(self.spark, f"{path}/ledger")
@@ -73,7 +74,7 @@ class IncrementalZoneMart(IncrementalMart):
         return read_back(marts.zone_mart_from_counts(self.counts.read([])), self.mart_path)
 
     def _take(self, events: DataFrame, batch: int) -> None:
-        fresh = locate(self.ledger.admit(events, batch), self.zones)
+        fresh = self.zones.locate(self.ledger.admit(events, batch))
         added = self.counts.write(marts.weekly_counts(fresh), batch)
         months = added.agg(F.collect_set("month")).first()[0]
         touched = self.counts.read_all().where(F.col("month").isin(months))
@@ -86,6 +87,8 @@ class IncrementalUserMart(IncrementalMart):
     A stored user also carries their streaks and their itinerary week by week. New days are merged
     into the streaks. A late event may split a stay, so the weeks in which a user has new events
     are put in order again from the stored sightings; all other weeks are reused.
+
+    Every zone needs a `tz_name`, as `with_time_zone` gives it.
     """
 
     _SIGHTINGS = "user_id bigint, event_ts timestamp_ntz, zone_id bigint, city string, week int"
@@ -100,15 +103,10 @@ class IncrementalUserMart(IncrementalMart):
     """
 
     def __init__(
-        self,
-        source: DayFolders,
-        zones: DataFrame,
-        path: str,
-        clocks: Lookup,
-        home_days: int = homes.HOME_DAYS,
+        self, source: DayFolders, zones: Zones, path: str, home_days: int = homes.HOME_DAYS
     ):
         super().__init__(source, zones)
-        self.clocks, self.home_days = clocks, home_days
+        self.home_days = home_days
         self.sightings = BatchFolders(self.spark, f"{path}/sightings", self._SIGHTINGS)
         self.users = BatchFolders(self.spark, f"{path}/mart", self._USERS)
 
@@ -116,32 +114,35 @@ class IncrementalUserMart(IncrementalMart):
         return self.users.read_latest().select(*marts.USER_COLUMNS)
 
     def _take(self, events: DataFrame, batch: int) -> None:
-        week = F.zeroifnull(F.unix_date(week_start()))
-        seen = sightings(events, self.zones).withColumn("week", week)
+        seen = sightings(events, self.zones).withColumn("week", week_number())
         seen = self.sightings.write(seen, batch, "week")
-        touched = Lookup(seen.select("user_id", "week").distinct(), "user_id", "week")
         stored = self.users.read_latest()
-        before = stored.join(touched.table, "user_id", "semi")
-        users = self._homes(seen, before).join(self._itineraries(touched, before), "user_id", "left")
-        changes = marts.with_trips_and_local_time(users, self.clocks).select(*stored.columns)
-        version = (self.users.latest() or 0) + 1
-        self.users.upsert(stage(changes, "changed-users"), ["user_id"], version)
-
-    def _homes(self, seen: DataFrame, before: DataFrame) -> DataFrame:
+        if self.users.latest() is None:
+            before, history = stored, seen
+        else:
+            touched = Lookup(seen.select(*_USER_WEEK).distinct(), *_USER_WEEK)
+            before = stored.join(touched.table, "user_id", "semi")
+            stored = stored.join(touched.table, "user_id", "anti")
+            in_weeks = F.col("week").isin(self.sightings.partitions(batch, "week"))
+            history = touched.join(self.sightings.read_all().where(in_weeks), "semi")
+        history = departures(history, _USER_WEEK)
+        users = self._homes(history, before).join(self._itineraries(history, before), "user_id")
+        changes = marts.with_trips_and_local_time(users, self.zones).select(*stored.columns)
+        self.users.write(stored.union(changes), (self.users.latest() or 0) + 1)
+
+    def _homes(self, history: DataFrame, before: DataFrame) -> DataFrame:
         known = before.select("user_id", F.inline("streaks"))
-        streaks = homes.join_streaks(known.unionByName(homes.single_day_streaks(seen)))
+        streaks = homes.join_streaks(known.unionByName(homes.single_day_streaks(history)))
         packed = F.collect_list(F.struct(*known.columns[1:])).alias("streaks")
         return homes.user_cities(streaks, self.home_days, extra=[packed])
 
-    def _itineraries(self, touched: Lookup, before: DataFrame) -> DataFrame:
-        weeks = touched.table.agg(F.collect_set("week")).first()[0]
-        history = self.sightings.read_all().where(F.col("week").isin(weeks))
-        redone = itineraries(touched.join(history, "semi"), touched.keys)
-        reused = before.select("user_id", F.inline("weeks")).join(touched.table, touched.keys, "anti")
+    def _itineraries(self, history: DataFrame, before: DataFrame) -> DataFrame:
+        redone = itineraries(history, _USER_WEEK)
+        reused = before.select("user_id", F.inline("weeks")).join(redone, _USER_WEEK, "anti")
         return (
             reused.unionByName(redone)
             .groupBy("user_id")
-            .agg(collect_in_order(F.struct("week", "cities"), "week").alias("weeks"))
+            .agg(F.sort_array(F.collect_list(F.struct("week", "cities"))).alias("weeks"))
             .withColumn("cities", F.flatten("weeks.cities"))
             .withColumn("cities", merge_neighbours("cities"))
         )

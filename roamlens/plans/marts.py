@@ -13,15 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamlens.events.facts import count_by_type
-from roamlens.events.locate import located_events, sightings
+from roamlens.events.locate import Zones, located_events, sightings
 from roamlens.events.time_zones import with_own_time_zone, with_time_zone
 from roamlens.functions.times import day_of, wall_clock
 from roamlens.mobility.positions import all_last_positions, last_positions
-from roamlens.operators.skew import Lookup
 from roamlens.social.relations import PAIR
 from roamlens.social.suggestions import in_zones, left_zone, suggested_pairs
 from roamlens.visits.homes import HOME_DAYS, user_cities, visit_streaks
-from roamlens.visits.travel import itineraries
+from roamlens.visits.travel import departures, itineraries
 
 USER_COLUMNS = ("user_id", "act_city", "home_city", "travel_count", "travel_array", "local_time")
 
@@ -36,28 +35,29 @@ ZONE_MEASURES = {
 }
 
 
-def zone_clocks(zones: DataFrame, time_zones: DataFrame, strict: bool = False) -> Lookup:
-    """The `tz_name` of each `zone_id`. Joining it drops the zones that have none."""
-    named = (with_own_time_zone if strict else with_time_zone)(zones, time_zones)
-    return Lookup(named.select("zone_id", "tz_name").dropna(), "zone_id")
+def with_clocks(zones: Zones, time_zones: DataFrame, strict: bool = False) -> Zones:
+    """The zones with the `tz_name` that the user mart and the pair mart need."""
+    return (with_own_time_zone if strict else with_time_zone)(zones, time_zones)
 
 
-def user_mart(
-    events: DataFrame, zones: DataFrame, clocks: Lookup, home_days: int = HOME_DAYS
-) -> DataFrame:
-    """Per user: latest city, home city, trips, and the local time of the last event."""
-    seen = sightings(events, zones)
-    users = user_cities(visit_streaks(seen), home_days).join(itineraries(seen), "user_id", "left")
-    return with_trips_and_local_time(users, clocks).select(*USER_COLUMNS)
+def user_mart(events: DataFrame, zones: Zones, home_days: int = HOME_DAYS) -> DataFrame:
+    """Per user: latest city, home city, trips, and the local time of the last event.
 
+    Users whose latest zone has no `tz_name` are left out. Homes and trips are both read from one
+    shuffle by user, so the events are scanned once and the join moves no rows.
+    """
+    seen = departures(sightings(events, zones))
+    users = user_cities(visit_streaks(seen), home_days).join(itineraries(seen), "user_id")
+    return with_trips_and_local_time(users, zones).select(*USER_COLUMNS)
 
-def with_trips_and_local_time(users: DataFrame, clocks: Lookup) -> DataFrame:
+
+def with_trips_and_local_time(users: DataFrame, zones: Zones) -> DataFrame:
     """Complete the mart's columns. Trips are the stays in `cities` outside home, null if none."""
     away = F.when(F.isnull("home_city"), F.col("cities")).otherwise(
         F.array_remove("cities", F.col("home_city"))
     )
     return (
-        clocks.join(users)
+        zones.attach(users, "tz_name")
         .withColumn("travel_array", away)
         .withColumn("travel_count", F.nullifzero(F.array_size("travel_array")).cast("long"))
         .withColumn("travel_array", F.when(F.col("travel_count") > 0, F.col("travel_array")))
@@ -65,7 +65,7 @@ def with_trips_and_local_time(users: DataFrame, clocks: Lookup) -> DataFrame:
     )
 
 
-def zone_mart(events: DataFrame, zones: DataFrame) -> DataFrame:
+def zone_mart(events: DataFrame, zones: Zones) -> DataFrame:
     """Events by type per month number, ISO week number and zone, beside those of the month."""
     return zone_mart_from_counts(weekly_counts(located_events(events, zones)))
 
@@ -88,12 +88,13 @@ def zone_mart_from_counts(counts: DataFrame) -> DataFrame:
     )
 
 
-def pair_mart(
-    events: DataFrame, zones: DataFrame, clocks: Lookup, as_of: datetime, strict: bool = False
-) -> DataFrame:
-    """Friend suggestions with the left user's zone, and the processing time `as_of` (UTC) there."""
+def pair_mart(events: DataFrame, zones: Zones, as_of: datetime, strict: bool = False) -> DataFrame:
+    """Friend suggestions with the left user's zone, and the processing time `as_of` (UTC) there.
+
+    Pairs whose zone has no `tz_name` are left out.
+    """
     positions = in_zones((all_last_positions if strict else last_positions)(events), zones)
     now = F.lit(as_of.isoformat()).cast("timestamp_ntz")
-    return clocks.join(suggested_pairs(events, positions, left_zone())).select(
+    return zones.attach(suggested_pairs(events, positions, left_zone()), "tz_name").select(
         *PAIR, day_of(now).alias("processed_dttm"), "zone_id", wall_clock(now).alias("local_time")
     )

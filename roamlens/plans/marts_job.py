@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roamlens.events.locate import Zones
 from roamlens.functions.times import Period
 from roamlens.plans import marts
 from roamlens.scratch import staging_scope
@@ -54,24 +55,24 @@ class MartsJob:
         window = Period.ending(self.date, self.days_count)
         events = DayFolders(spark, self.events_path).read(window)
         cities_path = self.cities_path or f"{self.output_path}/{directory.CITY_FILE}"
-        zones = directory.load_zones(spark, cities_path)
         time_zones = directory.load_time_zones(spark, self.time_zones_path)
-        as_of = processing_time(self.date)
+        cities = Zones(directory.load_zones(spark, cities_path))
+        zones = marts.with_clocks(cities, time_zones, self.strict)
+
+        def users() -> DataFrame:
+            mart = marts.user_mart(events, zones, self.home_days)
+            return publish(mart, f"{self.output_path}/user_mart")
+
+        def activity() -> DataFrame:
+            mart = marts.zone_mart(events, zones)
+            return publish(mart, f"{self.output_path}/zone_mart", *marts.ZONE_FOLDERS)
+
+        def pairs() -> DataFrame:
+            mart = marts.pair_mart(events, zones, processing_time(self.date), self.strict)
+            return publish(mart, f"{self.output_path}/pair_mart")
 
         with staging_scope(spark):
-            clocks = marts.zone_clocks(zones, time_zones, self.strict)
-            builders = {
-                "user": lambda: marts.user_mart(events, zones, clocks, self.home_days),
-                "zone": lambda: marts.zone_mart(events, zones),
-                "pair": lambda: marts.pair_mart(events, zones, clocks, as_of, self.strict),
-            }
-
-            def write(name: str) -> DataFrame:
-                folders = marts.ZONE_FOLDERS if name == "zone" else ()
-                return publish(builders[name](), f"{self.output_path}/{name}_mart", *folders)
-
-            stored = side_by_side(spark, *(partial(write, name) for name in builders))
-        return dict(zip(builders, stored))
+            return dict(zip(("user", "zone", "pair"), side_by_side(spark, users, activity, pairs)))
 
 
 def preview(stored: dict[str, DataFrame]) -> None:

@@ -6,10 +6,14 @@ returns what it stored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roamlens import cli
-from roamlens.events.locate import located_events
+from roamlens.events.locate import Zones, located_events
 from roamlens.plans import backfill, marts
 from roamlens.plans.incremental import IncrementalMart, IncrementalUserMart, IncrementalZoneMart
 from roamlens.plans.marts_job import processing_time
@@ -26,11 +30,16 @@ DAILY_DAYS_COUNT = 3
 DAILY_HOME_DAYS = 3
 
 
-def _production_inputs(data: Snapshot) -> tuple[DayFolders, DataFrame]:
-    def zones() -> DataFrame:
-        return directory.load_zones(data.spark, data.export_city_file())
+def _production_inputs(
+    data: Snapshot, prepare: Callable[[Zones, DataFrame], Zones] | None = None
+) -> tuple[DayFolders, Zones]:
+    """The day folders, and the zones of the city file with the time zones from `prepare`."""
+
+    def load_zones() -> Zones:
+        zones = Zones(directory.load_zones(data.spark, data.export_city_file()))
+        return prepare(zones, data.time_zones) if prepare else zones
 
-    return tuple(side_by_side(data.spark, data.export_day_folders, zones))
+    return side_by_side(data.spark, data.export_day_folders, load_zones)
 
 
 def marts_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,11 +57,9 @@ def user_mart(
 ) -> DataFrame:
     """Every user's latest city, home city (27 days in a row), trips and local time."""
     data = Snapshot(spark, folder)
-    source, zones = _production_inputs(data)
-    with staging_scope(spark):
-        clocks = marts.zone_clocks(zones, data.time_zones, strict)
-        mart = marts.user_mart(source.read(), zones, clocks, home_days)
-        return publish(mart, scratch_path(spark, "user-mart"))
+    source, zones = _production_inputs(data, partial(marts.with_clocks, strict=strict))
+    mart = marts.user_mart(source.read(), zones, home_days)
+    return publish(mart, scratch_path(spark, "user-mart"))
 
 
 def user_mart_strict(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,16 +77,15 @@ def zone_mart(spark: SparkSession, folder: str) -> DataFrame:
 def pair_mart(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Friend suggestions: nearby users who share a channel and never wrote to each other."""
     data = Snapshot(spark, folder)
-    source, zones = _production_inputs(data)
-    as_of = processing_time(data.period.last)
+    source, zones = _production_inputs(data, partial(marts.with_clocks, strict=strict))
+    as_of = processing_time(max(source.days(), default=date.min))
     with staging_scope(spark):
-        clocks = marts.zone_clocks(zones, data.time_zones, strict)
-        mart = marts.pair_mart(source.read(), zones, clocks, as_of, strict)
+        mart = marts.pair_mart(source.read(), zones, as_of, strict)
         return publish(mart, scratch_path(spark, "pair-mart"))
 
 
 def pair_mart_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """The suggestions of the daily run: all last positions, only cities with their own time zone."""
+    """The suggestions of the daily run: all last positions, and only cities with a time zone."""
     return pair_mart(spark, folder, strict=True)
 
 
@@ -101,9 +107,8 @@ def zone_mart_incremental(spark: SparkSession, folder: str) -> DataFrame:
 def user_mart_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The user mart, kept current as the last day folders arrive."""
     data = Snapshot(spark, folder)
-    source, zones = _production_inputs(data)
-    clocks = marts.zone_clocks(zones, data.time_zones)
-    mart = IncrementalUserMart(source, zones, scratch_path(spark, "user-mart"), clocks)
+    source, zones = _production_inputs(data, marts.with_clocks)
+    mart = IncrementalUserMart(source, zones, scratch_path(spark, "user-mart"))
     return _load_then_update(mart, data)
 
 

@@ -24,7 +24,7 @@ _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", defau
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors reach. Only a local session may fall back on a temporary one."""
+    """The folder that all executors reach. Only a local session may use a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:

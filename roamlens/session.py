@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression more than doubles planning time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -41,11 +43,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> tuple[Any, ...]:
     """Run independent steps at once, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
             for step in steps
         ]
-        return [step.result() for step in running]
+        return tuple(step.result() for step in running)

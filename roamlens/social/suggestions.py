@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamlens.events.facts import delivered_by
-from roamlens.events.locate import locate
+from roamlens.events.locate import Zones
 from roamlens.functions.geo import distance_km
 from roamlens.mobility.positions import NEARBY_KM, last_positions, spots
 from roamlens.operators.proximity import neighbour_groups, pairs_within
@@ -25,10 +25,10 @@ from roamlens.social.relations import PAIR, both_ways, first_exchanges, follows
 BACKTEST_BANDS_M = (250, 500, 1000)
 
 
-def in_zones(positions: DataFrame, zones: DataFrame) -> DataFrame:
+def in_zones(positions: DataFrame, zones: Zones) -> DataFrame:
     """Add `zone_id`, and `zone_km` as the distance to its centre."""
     zone_km = F.col("distance_km").alias("zone_km")
-    return locate(positions, zones).select(*positions.columns, "zone_id", zone_km)
+    return zones.locate(positions).select(*positions.columns, "zone_id", zone_km)
 
 
 def close_followers(
@@ -78,7 +78,7 @@ def top_suggestions(events: DataFrame, count: int = 5) -> DataFrame:
 
 
 def suggestion_changes(
-    events: DataFrame, zones: DataFrame, old_day: date, new_day: date
+    events: DataFrame, zones: Zones, old_day: date, new_day: date
 ) -> DataFrame:
     """What turns the suggestions of one day into those of a later one, and why."""
     by = ["as_of"]

@@ -40,6 +40,10 @@ class BatchFolders:
         """The rows of all complete updates, `but` those of one that is being repeated."""
         return self.read(n for n in self._numbers() if n != but and self._is_complete(n))
 
+    def partitions(self, batch: int, column: str) -> list[int]:
+        """The values of the whole-number `column` by which an update was split into folders."""
+        return files.list_keys(self.spark, f"{self.path}/{_KEY}={batch}", column, int)
+
     def latest(self, before: float = math.inf) -> int | None:
         """The number of the last complete update."""
         earlier = (n for n in reversed(self._numbers()) if n < before)
@@ -56,8 +60,7 @@ class BatchFolders:
         return self.write(unchanged.unionByName(changes).hint("rebalance"), batch)
 
     def _numbers(self) -> list[int]:
-        pairs = (name.partition("=") for name in files.list_names(self.spark, self.path))
-        return sorted(int(number) for key, _, number in pairs if key == _KEY)
+        return files.list_keys(self.spark, self.path, _KEY, int)
 
     def _is_complete(self, batch: int) -> bool:
         return files.exists(self.spark, f"{self.path}/{_KEY}={batch}/_SUCCESS")

@@ -25,9 +25,7 @@ class DayFolders:
 
     def days(self) -> list[date]:
         """The days that have a folder, oldest first."""
-        names = files.list_names(self.spark, self.path)
-        pairs = (name.partition("=") for name in names)
-        return [date.fromisoformat(day) for key, _, day in pairs if key == _KEY]
+        return files.list_keys(self.spark, self.path, _KEY, date.fromisoformat)
 
     def read(self, period: Period = Period(date.min, date.max)) -> DataFrame:
         """The rows of a period's folders; no other folder is opened. A missing day is empty."""

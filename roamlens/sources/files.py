@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+T = TypeVar("T")
+
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as that file system takes it."""
@@ -17,12 +22,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder, sorted; none if the folder is absent."""
-    file_system, hadoop_path = resolve(spark, folder)
+def list_keys(spark: SparkSession, table: str, column: str, parse: Callable[[str], T]) -> list[T]:
+    """The values of a table's partition folders `column=value`, sorted; none if it is absent."""
+    file_system, hadoop_path = resolve(spark, table)
     if not file_system.exists(hadoop_path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+    names = (status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+    pairs = (name.partition("=") for name in names)
+    return sorted(parse(value) for key, _, value in pairs if key == column)
 
 
 def read_partitions(

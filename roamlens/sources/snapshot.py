@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roamlens.events.locate import Zones
 from roamlens.functions.times import Period
 from roamlens.scratch import scratch_path
 from roamlens.sources import directory, schemas
@@ -40,13 +41,13 @@ class Snapshot:
         return self._table("geo_cities", schemas.CITIES)
 
     @cached_property
-    def zones(self) -> DataFrame:
-        return directory.parse_zones(self.cities)
+    def zones(self) -> Zones:
+        return Zones(directory.parse_zones(self.cities))
 
     @cached_property
-    def next_zones(self) -> DataFrame:
+    def next_zones(self) -> Zones:
         """The zones of the next edition of the city directory."""
-        return directory.parse_zones(self._table("geo_cities_next", schemas.CITIES))
+        return Zones(directory.parse_zones(self._table("geo_cities_next", schemas.CITIES)))
 
     @cached_property
     def localities(self) -> DataFrame:

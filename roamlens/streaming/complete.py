@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from roamlens.events.facts import activity, attributed, is_core
 from roamlens.events.ledger import EventLedger
-from roamlens.events.locate import locate
 from roamlens.functions.geo import has_position
 from roamlens.mobility import positions
 from roamlens.operators.proximity import pairs_within
@@ -40,12 +39,12 @@ class LocatedEvents(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         fresh = EventLedger(self.spark, f"{self.path}/ledger").admit(rows, batch)
-        located = locate(fresh, self.zones).drop("lat", "lon").withColumn("batch", F.lit(batch))
+        located = self.zones.locate(fresh).drop("lat", "lon").withColumn("batch", F.lit(batch))
         overwrite_folders(located, f"{self.path}/events", "first_folder", "batch")
 
     def read(self) -> DataFrame:
         table = f"{self.path}/events"
-        days = [name for name in files.list_names(self.spark, table) if "first_folder=" in name]
+        days = files.list_keys(self.spark, table, "first_folder", "first_folder={}".format)
         return files.read_partitions(self.spark, table, days, self._SCHEMA).drop("batch")
 
 
@@ -67,13 +66,14 @@ class UserCities(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         state = BatchFolders(self.spark, f"{self.path}/streaks", self._STREAKS)
-        days = stage(homes.single_day_streaks(locate(rows, self.zones)), "days")
+        days = stage(homes.single_day_streaks(self.zones.locate(rows)), "days")
         known = state.read_latest(batch).join(days, "user_id", "semi")
         streaks = stage(homes.join_streaks(known.unionByName(days)), "streaks")
+        cities = homes.user_cities(streaks).drop("zone_id")
         side_by_side(
             self.spark,
             lambda: state.upsert(streaks, ["user_id"], batch),
-            lambda: self.users.upsert(homes.user_cities(streaks).drop("zone_id"), ["user_id"], batch),
+            lambda: self.users.upsert(cities, ["user_id"], batch),
         )
 
     def read(self) -> DataFrame:
@@ -123,7 +123,7 @@ class FriendSuggestions(StreamJob):
     def _move(self, reported: DataFrame, batch: int) -> DataFrame:
         table = self._table("positions")
         known = table.read_latest(batch)
-        located = locate(reported, self.zones).select(*known.columns)
+        located = self.zones.locate(reported).select(*known.columns)
         return table.write(positions.latest(known.union(located)), batch)
 
     def _add(self, name: str, rows: DataFrame, batch: int) -> DataFrame:

@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from roamlens.events.locate import Zones
 from roamlens.scratch import staging_scope
 from roamlens.session import session_settings
 from roamlens.sources.day_folders import DayFolders
@@ -23,7 +24,7 @@ class StreamJob(ABC):
     So no row is lost or doubled.
     """
 
-    def __init__(self, source: DayFolders, zones: DataFrame, path: str):
+    def __init__(self, source: DayFolders, zones: Zones, path: str):
         self.spark, self.source, self.zones, self.path = source.spark, source, zones, path
 
     @abstractmethod

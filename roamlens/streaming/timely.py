@@ -22,7 +22,6 @@ from roamlens.events.facts import (
     fingerprinted,
     is_core,
 )
-from roamlens.events.locate import locate
 from roamlens.events.quality import days_late
 from roamlens.functions.geo import distance_km, has_position
 from roamlens.functions.times import as_instant, day_of, duration, time_slot
@@ -78,7 +77,7 @@ class ZoneCounts(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         rows = stage(rows.drop("user_id", "folder_date"), "batch")
         hour = day_of().cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour("event_ts"))
-        added = locate(rows, self.zones).groupBy("zone_id", hour.alias("hour_start"))
+        added = self.zones.locate(rows).groupBy("zone_id", hour.alias("hour_start"))
         totals = (
             self.counts.read_latest(batch)
             .union(added.agg(*count_by_type()))
@@ -147,7 +146,7 @@ class UserSessions(_SettlingJob):
     def rework(self, unsettled: DataFrame, rows: DataFrame) -> DataFrame:
         fix = F.when(F.isnotnull("zone_id"), F.struct("event_ts", "zone_id"))
         pieces = (
-            locate(rows, self.zones, how="left")
+            self.zones.locate(rows, how="left")
             .groupBy("user_id", time_slot("event_ts", SESSION_GAP).alias("slot"))
             .agg(F.min("event_ts"), F.max("event_ts"), F.count("*"), F.min(fix))
             .drop("slot")

@@ -21,9 +21,18 @@ def city_runs(located: DataFrame) -> DataFrame:
     return Timeline(ties=["zone_id"]).runs(rows, "city")
 
 
-def itineraries(sightings: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
-    """Per user, the array `cities` of all runs in order."""
-    return Timeline(["zone_id"], keys).sequence(attributed(sightings).distinct(), "city", "cities")
+def departures(sightings: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    """The sightings that end a run or a time slice, partitioned by user.
+
+    They include each user's last sighting per city and day, so homes as well as itineraries can
+    be worked out from them, without another shuffle.
+    """
+    return Timeline(["zone_id"], keys).run_ends(sightings.distinct(), "city").repartition("user_id")
+
+
+def itineraries(departures: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Per user, the array `cities` of all runs in order. Events without a time are in no run."""
+    return Timeline(["zone_id"], keys).sequence(departures, "city", "cities")
 
 
 def moves(sightings: DataFrame) -> DataFrame:

@@ -10,24 +10,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamlens.events.facts import CORE_TYPES, count_by_type
+from roamlens.events.locate import Zones
 from roamlens.functions.arrays import array_median
 from roamlens.functions.times import Period, day_of, month_start, wall_clock, week_start
 from roamlens.operators.timeline import Timeline
 
 
-def daily_counts(located: DataFrame, zones: DataFrame, period: Period) -> DataFrame:
+def daily_counts(located: DataFrame, zones: Zones, period: Period) -> DataFrame:
     """`events` for every zone and `report_day` of the period, 0 where nothing happened."""
     counts = located.groupBy("zone_id", day_of().alias("report_day")).agg(
         F.count("*").alias("events")
     )
-    calendar = zones.select("zone_id", period.each_day().alias("report_day"))
+    calendar = zones.table.select("zone_id", period.each_day().alias("report_day"))
     return calendar.join(counts, ["zone_id", "report_day"], "left").fillna(0)
 
 
-def week_trend(located: DataFrame, zones: DataFrame, period: Period) -> DataFrame:
+def week_trend(located: DataFrame, zones: Zones, period: Period) -> DataFrame:
     """Events by type for every zone and week, with the change on the week before and the rank."""
     counts = located.groupBy("zone_id", week_start().alias("week_start")).agg(*count_by_type())
-    calendar = zones.select("zone_id", period.each_week().alias("week_start")).withColumns(
+    calendar = zones.table.select("zone_id", period.each_week().alias("week_start")).withColumns(
         {
             "iso_year": F.extract(F.lit("yearofweek"), "week_start"),
             "iso_week": F.weekofyear("week_start"),

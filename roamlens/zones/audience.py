@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamlens.events.facts import activity, attributed
-from roamlens.events.locate import locate
+from roamlens.events.locate import Zones
 from roamlens.functions.times import Period, day_of, duration, week_start
 from roamlens.operators.ranking import first_per_group, top_per_group
 from roamlens.operators.skew import Lookup
@@ -52,14 +52,14 @@ def active_users(sightings: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def registrations(events: DataFrame, zones: DataFrame) -> DataFrame:
+def registrations(events: DataFrame, zones: Zones) -> DataFrame:
     """Each user's earliest located registration: `user_id`, `zone_id` and `registered_ts`."""
-    signups = locate(attributed(activity(events)).where("event_type = 'registration'"), zones)
+    signups = zones.locate(attributed(activity(events)).where("event_type = 'registration'"))
     rows = signups.select("user_id", "zone_id", F.col("event_ts").alias("registered_ts"))
     return first_per_group(rows, ["user_id"], ["registered_ts", "zone_id"])
 
 
-def retention(events: DataFrame, zones: DataFrame) -> DataFrame:
+def retention(events: DataFrame, zones: Zones) -> DataFrame:
     """The share of each zone's weekly cohort of new users that is active in each later week."""
     cohort = ["zone_id", "cohort_week"]
     newcomers = registrations(events, zones).withColumn("cohort_week", week_start("registered_ts"))
@@ -83,7 +83,7 @@ def retention(events: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def registration_funnel(
-    events: DataFrame, zones: DataFrame, within: timedelta = timedelta(days=7)
+    events: DataFrame, zones: Zones, within: timedelta = timedelta(days=7)
 ) -> DataFrame:
     """Per zone: new users, those who soon subscribe, and those who then also write a message."""
     deadline = (F.col("registered_ts") + duration(within)).alias("deadline")
@@ -104,7 +104,8 @@ def registration_funnel(
         users.groupBy("zone_id").agg(F.count("*").alias(name))
         for users, name in zip([*steps, reached], ("registered", "subscribed", "messaged"))
     )
-    return registered.join(subscribed, "zone_id", "left").join(messaged, "zone_id", "left").fillna(0)
+    funnel = registered.join(subscribed, "zone_id", "left").join(messaged, "zone_id", "left")
+    return funnel.fillna(0)
 
 
 def top_channels(follows: DataFrame, user_zones: DataFrame, count: int = 5) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roamlens.events.facts import attributed
-from roamlens.events.locate import locate, located_events, sightings
+from roamlens.events.locate import located_events, sightings
 from roamlens.events.time_zones import with_time_zone
 from roamlens.mobility.positions import last_positions
 from roamlens.scratch import scratch_path
@@ -71,7 +71,7 @@ def registration_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def zone_top_channels(spark: SparkSession, folder: str) -> DataFrame:
     """The five most followed channels of each zone, and how local each one is."""
     data = Snapshot(spark, folder)
-    user_zones = locate(last_positions(data.events), data.zones)
+    user_zones = data.zones.locate(last_positions(data.events))
     return audience.top_channels(follows(data.events), user_zones)
 
 

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from roamlens import catalog
 from roamlens.mobility import stays
@@ -19,7 +19,10 @@ QUERIES = catalog.queries()
 
 
 def check_query(spark: SparkSession, name: str, folder: str) -> None:
-    result = QUERIES[name](spark, folder)
+    check_result(QUERIES[name](spark, folder), name, folder)
+
+
+def check_result(result: DataFrame, name: str, folder: str) -> None:
     statement = catalog.plain_sql(QUERIES[name])
     if statement:
         assert_matches_sql(result, statement, folder)
@@ -52,6 +55,7 @@ def lower_size_limits(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(skew, "MAX_BROADCAST_ROWS", 3)
     patch.setattr(skew, "ROWS_PER_PIECE", 40)
     patch.setattr(skew, "ROWS_PER_BLOCK", 8)
+    patch.setattr(nearest, "MAX_GRID_PLACES", 12)
     patch.setattr(nearest, "MAX_BROADCAST_PLACES", 40)
     patch.setattr(nearest, "PLACES_PER_TILE", 10)
     patch.setattr(proximity, "CROWD", 4)
