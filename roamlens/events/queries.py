@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamlens.events import facts, locate, quality, text
+from roamlens.events import facts, locate, quality, swaps, text
 from roamlens.events.time_zones import with_time_zone
 from roamlens.functions.times import Period
 from roamlens.scratch import scratch_path
@@ -40,6 +40,12 @@ def located_events(spark: SparkSession, folder: str) -> DataFrame:
     return locate.located_events(data.events, data.zones)
 
 
+def swapped_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Events that were sent with latitude and longitude exchanged, put right."""
+    data = Snapshot(spark, folder)
+    return swaps.repair_swaps(locate.located_events(data.events, data.zones), data.zones)
+
+
 def text_events_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the text feed into day folders of typed events, and list the stored rows."""
     typed = text.normalize(Snapshot(spark, folder).text_events)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roamlens.events.facts import attributed, distinct_activity, tracks
 from roamlens.events.locate import located_events, sightings
 from roamlens.models import channels, forecast, friend_links, next_city, regions, segments, spoofing
+from roamlens.plans.marts import zone_mart
 from roamlens.sources.snapshot import Snapshot
 from roamlens.visits.travel import moves
 from roamlens.zones.activity import daily_counts
@@ -64,3 +65,10 @@ def spoofed_position_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A score for each account's movement being automated or faked, with the signals behind it."""
     data = Snapshot(spark, folder)
     return spoofing.spoofing_scores(tracks(data.events), data.zones)
+
+
+def zone_mart_without_suspects(spark: SparkSession, folder: str) -> DataFrame:
+    """The zone mart without the events of accounts that look automated or faked."""
+    data = Snapshot(spark, folder)
+    scores = spoofing.spoofing_scores(tracks(data.events), data.zones)
+    return zone_mart(spoofing.without_suspects(data.events, scores), data.zones)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from roamlens.events.facts import actor
 from roamlens.events.locate import Zones
 from roamlens.functions.geo import plausible_position
-from roamlens.functions.times import micros_between
+from roamlens.functions.times import day_of, micros_between
 from roamlens.mobility.tracks import hops, is_jump
 from roamlens.operators.skew import Lookup
 
@@ -24,6 +24,8 @@ SUSPECT_SCORE = 0.5
 REMOTE_KM = 1_000.0
 # Imagined ordinary events of every user.
 PRIOR_EVENTS = 20
+# About as many events as a keen person makes in a day.
+HUMAN_EVENTS_PER_DAY = 50
 
 # Per signal: the value up to which it is ordinary, the value from which it is damning, and how
 # sure it then makes us on its own.
@@ -33,19 +35,21 @@ SIGNALS = {
     "nowhere": (0.05, 0.40, 0.80),
     "clockwork": (0.40, 0.80, 0.90),
     "sleepless": (0.55, 0.90, 0.45),
+    "tireless": (0.25, 0.75, 0.60),
 }
 
 _WATCHES_PER_DAY = 8
 
 
 def spoofing_scores(tracks: DataFrame, zones: Zones) -> DataFrame:
-    """Per user: `events`, five signals, their combined `score`, `is_suspect` and `main_reason`.
+    """Per user: `events`, six signals, their combined `score`, `is_suspect` and `main_reason`.
 
     - `jumping`: hops that are faster than an airliner.
     - `frozen`: hops of exactly no length; real receivers jitter.
     - `nowhere`: positions off the globe, at (0, 0) or very far from every city.
     - `clockwork`: how nearly equal the pauses between events are.
     - `sleepless`: how busy the quietest six hours of the day are, against an even spread.
+    - `tireless`: events beyond what a person would make on the account's active days.
     """
     events = F.count("*")
     damped = events + PRIOR_EVENTS
@@ -59,6 +63,7 @@ def spoofing_scores(tracks: DataFrame, zones: Zones) -> DataFrame:
         "nowhere": F.count_if(~plausible_position() | (F.col("distance_km") > REMOTE_KM)),
         "clockwork": F.count(pause) * F.exp(-F.zeroifnull(F.stddev_pop(pause))),
         "sleepless": quietest * _WATCHES_PER_DAY / 2,
+        "tireless": events - F.least(events, F.count_distinct(day_of()) * HUMAN_EVENTS_PER_DAY),
     }
     measured = (
         zones.locate(hops(tracks), how="left")

@@ -8,11 +8,12 @@ from roamlens.events.facts import attributed
 from roamlens.events.locate import located_events, sightings
 from roamlens.events.time_zones import with_time_zone
 from roamlens.mobility.positions import last_positions
+from roamlens.plans.marts_job import processing_time
 from roamlens.scratch import scratch_path
 from roamlens.social.relations import follows
 from roamlens.sources.sinks import publish
 from roamlens.sources.snapshot import Snapshot
-from roamlens.zones import activity, audience, summaries
+from roamlens.zones import activity, audience, audit, summaries
 
 
 def _timed(data: Snapshot) -> DataFrame:
@@ -93,3 +94,11 @@ def zone_heavy_users(spark: SparkSession, folder: str) -> DataFrame:
     data = Snapshot(spark, folder)
     located = located_events(data.events, data.zones)
     return summaries.heavy_users(located.where("user_id is not null"))
+
+
+def zone_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What is wrong with each entry of the city directory, and how much activity it affects."""
+    data = Snapshot(spark, folder)
+    zones = with_time_zone(data.zones, data.time_zones)
+    located = located_events(data.events, zones)
+    return audit.audit_zones(located, zones, processing_time(data.period.last))

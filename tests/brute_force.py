@@ -11,8 +11,10 @@ from datetime import timedelta
 from itertools import groupby
 
 import numpy as np
+from pyspark.sql import SparkSession
 
 from roamlens import catalog
+from roamlens.models import queries as models
 from roamlens.plans import queries as plans
 from tests.compare import assert_rows, connect, fetch
 
@@ -147,7 +149,7 @@ def channel_peers_approx(rows, folder):
 def zone_distance_quantiles(rows, folder):
     statement = "SELECT zone_id, list(distance_km ORDER BY distance_km) FROM located GROUP BY ALL"
     zones = dict(fetch(folder, statement))
-    exact = [(zone, len(all), sum(one > 100 for one in all), all[-1]) for zone, all in zones.items()]
+    exact = [(zone, len(kms), sum(km > 100 for km in kms), kms[-1]) for zone, kms in zones.items()]
     assert_rows([row[:4] for row in rows], exact)
     for row in rows:
         for fraction, estimate in zip((0.5, 0.9, 0.99), row[4:]):
@@ -214,10 +216,13 @@ def friend_link_model(rows, folder):
     assert all(0 <= row.score <= 1 for row in rows)
 
 
+_TRAINING_FOLLOWS = "SELECT user_id, channel_id FROM past_follows WHERE days_ago = 28"
+
+
 def popularity_hits(folder) -> int:
     """The hits from giving every user the ten most followed channels that they lack."""
-    training = fetch(folder, "SELECT user_id, channel_id FROM past_follows WHERE days_ago = 28")
-    followers, final = Counter(channel for _, channel in training), _sets(fetch(folder, "FROM follows"))
+    training, final = fetch(folder, _TRAINING_FOLLOWS), _sets(fetch(folder, "FROM follows"))
+    followers = Counter(channel for _, channel in training)
     charts = sorted(followers, key=lambda channel: (-followers[channel], channel))
     return sum(
         len(final[user].intersection([channel for channel in charts if channel not in own][:10]))
@@ -226,7 +231,7 @@ def popularity_hits(folder) -> int:
 
 
 def channel_recommendations(rows, folder):
-    training = _sets(fetch(folder, "SELECT user_id, channel_id FROM past_follows WHERE days_ago = 28"))
+    training = _sets(fetch(folder, _TRAINING_FOLLOWS))
     known, final = set().union(*training.values()), set(fetch(folder, "FROM follows"))
     assert {row.user_id for row in rows} == training.keys()
     for user, advice in groupby(sorted(rows), key=lambda row: row.user_id):
@@ -286,6 +291,22 @@ def zone_redraw(rows, folder):
 
 
 def spoofed_position_scores(rows, folder):
-    assert_rows([row[:2] for row in rows], fetch(folder, "SELECT user_id, count(*) FROM tracks GROUP BY 1"))
+    events = fetch(folder, "SELECT user_id, count(*) FROM tracks GROUP BY 1")
+    assert_rows([row[:2] for row in rows], events)
     assert all(0 <= value <= 1 for row in rows for value in row[2:-2])
     assert all(row.is_suspect == (row.score >= 0.5) for row in rows)
+
+
+def zone_mart_without_suspects(rows, folder):
+    scores = models.spoofed_position_scores(SparkSession.active(), folder)
+    suspects = [row.user_id for row in scores.where("is_suspect").collect()]
+    database = connect(folder)
+    database.sql(
+        f"""
+        CREATE TABLE trusted AS FROM geo_events WHERE list_position(
+            {suspects}::BIGINT[], coalesce(event.message_from, event.user, event.reaction_from)
+        ) IS NULL;
+        CREATE OR REPLACE VIEW geo_events AS FROM trusted
+        """
+    )
+    assert_rows(rows, database.sql(catalog.plain_sql(plans.zone_mart)).fetchall())

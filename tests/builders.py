@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from roamlens.events.locate import Zones
 from roamlens.sources import schemas
+from roamlens.sources.day_folders import DayFolders
+from roamlens.sources.directory import parse_zones
 
 START = datetime(2021, 12, 20)
 
@@ -68,8 +71,30 @@ def _table(rows: Sequence, ddl: str) -> pa.Table:
     return pa.Table.from_pylist(records, schema)
 
 
+def frame(spark: SparkSession, rows: Sequence, ddl: str) -> DataFrame:
+    return spark.createDataFrame(_table(rows, ddl), ddl)
+
+
 def events_frame(spark: SparkSession, events: Sequence[dict]) -> DataFrame:
-    return spark.createDataFrame(_table(events, schemas.EVENTS), schemas.EVENTS)
+    return frame(spark, events, schemas.EVENTS)
+
+
+def zones_of(spark: SparkSession, cities: Sequence[tuple] = CITIES) -> Zones:
+    return Zones(parse_zones(frame(spark, cities, schemas.CITIES)))
+
+
+def time_zones_frame(spark: SparkSession, names: Sequence[str] = TIME_ZONES) -> DataFrame:
+    return frame(spark, [(name,) for name in names], schemas.TIME_ZONES)
+
+
+def day_folders(spark: SparkSession, path: Path, events: Sequence[dict]) -> DayFolders:
+    return DayFolders(spark, str(path)).write(events_frame(spark, events))
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as it stands: final if the rows have been collected."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return plan.split("== Initial Plan ==")[0]
 
 
 def snapshot(

@@ -18,7 +18,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "8g",
         # Thousands of tiny jobs finish before the JVM's optimising compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's time zone, so the tests use one with clock changes.

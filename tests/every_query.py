@@ -13,6 +13,7 @@ from roamlens import catalog
 from roamlens.mobility import stays
 from roamlens.operators import components, median, nearest, overlap, proximity, skew
 from tests import brute_force
+from tests.builders import plan_of
 from tests.compare import assert_matches_sql
 
 QUERIES = catalog.queries()
@@ -28,9 +29,8 @@ def check_result(result: DataFrame, name: str, folder: str) -> None:
         assert_matches_sql(result, statement, folder)
     else:
         getattr(brute_force, name)(result.collect(), folder)
-    plan = result._jdf.queryExecution().executedPlan().toString()
     for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unwanted not in plan
+        assert unwanted not in plan_of(result)
 
 
 @contextmanager

@@ -33,7 +33,8 @@ ROUGH_CITIES = [
     (None, None, None, None),
 ]
 
-_ID_TEXTS = [None, "", " ", "12", " 0012 ", "12.0", "-3", "guest-12", "1\n", str(2**63), str(2**63 - 1)]
+_ID_TEXTS = [None, "", " ", "12", " 0012 ", "12.0", "-3", "guest-12", "1\n"]
+_ID_TEXTS += [str(2**63), str(2**63 - 1)]
 _TIME_TEXTS = [
     None,
     "",
@@ -71,7 +72,8 @@ def rough_snapshot(folder: Path, seed: int = 1) -> str:
     ]
     for row in text_events:
         row["event"]["user"] = chance.choice(_ID_TEXTS)
-    next_cities = [*ROUGH_CITIES[1:3], ("1", "Port", "-33,87", "151,21"), ("11", "New", "-33,86", "151,2")]
+    next_cities = [("1", "Port", "-33,87", "151,21"), ("11", "New", "-33,86", "151,2")]
+    next_cities += ROUGH_CITIES[1:3]
     return snapshot(folder, _events(chance), ROUGH_CITIES, next_cities, text_events, localities)
 
 
@@ -105,7 +107,8 @@ def _events(chance: random.Random) -> list[dict]:
                 home = chance.randrange(len(_TOWNS))
             for _ in range(3 * (chance.random() < diligence)):
                 town = home if chance.random() < 0.93 else chance.randrange(len(_TOWNS))
-                act(user, at(days, hours=chance.choice([0, 3, 23]), minutes=chance.randrange(6) * 10), town)
+                hours, minutes = chance.choice([0, 3, 23]), chance.randrange(6) * 10
+                act(user, at(days, hours=hours, minutes=minutes), town)
     for _ in range(len(rows) // 80):
         time, town = at(chance.randrange(DAYS), hours=chance.choice([0, 3, 23])), 0
         for _ in range(40):
@@ -120,14 +123,16 @@ def _events(chance: random.Random) -> list[dict]:
         {**row, "folder_date": row["folder_date"] + timedelta(chance.choice([0, 0, 1, 3, 4, 50]))}
         for row in chance.choices(rows, k=len(rows) // 8)
     ]
-    delivered = [row for row in rows + repeats if row["folder_date"] not in (day(30), day(DAYS - 2))]
+    missing_days = day(30), day(DAYS - 2)
+    delivered = [row for row in rows + repeats if row["folder_date"] not in missing_days]
     chance.shuffle(delivered)
     return [{**row, "folder_date": min(row["folder_date"], day(DAYS - 1))} for row in delivered]
 
 
 def _damage(chance: random.Random, row: dict) -> None:
     fields, folder = row["event"], row["folder_date"]
-    wrong_clock = datetime.combine(folder, datetime.min.time()) + timedelta(chance.choice([2, -365]))
+    midnight = datetime.combine(folder, datetime.min.time())
+    wrong_clock = midnight + timedelta(chance.choice([2, -365]))
     faults = [
         {"lat": None},
         {"lat": None, "lon": None},
