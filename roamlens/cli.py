@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roamlens import catalog
 from roamlens.events.locate import Zones
-from roamlens.events.time_zones import with_time_zone
+from roamlens.events.time_zones import zones_with_clocks
 from roamlens.functions.times import Period
 from roamlens.plans import backfill, marts_job
 from roamlens.plans.incremental import IncrementalUserMart, IncrementalZoneMart
@@ -66,7 +66,8 @@ def _update(args: argparse.Namespace) -> Command:
         if args.mart == "zone":
             mart = IncrementalZoneMart(source, zones, args.output_path)
         else:
-            zones = with_time_zone(zones, directory.load_time_zones(spark, args.time_zones))
+            time_zones = directory.load_time_zones(spark, args.time_zones)
+            zones = zones_with_clocks(zones.table, time_zones)
             mart = IncrementalUserMart(source, zones, args.output_path)
         (mart.load if args.first_load else mart.update)(args.date)
 

@@ -17,16 +17,21 @@ EVENT_KEY = ("user_id", "event_type", "event_ts", "lat", "lon", "fingerprint")
 
 
 def is_core() -> Column:
-    return F.col("event_type").isin(*CORE_TYPES)
+    return F.expr(f"event_type in {CORE_TYPES}")
+
+
+def is_direct_message() -> Column:
+    """True for a message from one user to another."""
+    return F.expr("event_type = 'message' and event.message_from != event.message_to")
 
 
 def actor() -> Column:
     """The user behind an event. Each type names them in a field of its own."""
-    return F.coalesce("event.message_from", "event.user", "event.reaction_from")
+    return F.expr("coalesce(event.message_from, event.user, event.reaction_from)")
 
 
 def event_time() -> Column:
-    return F.coalesce("event.datetime", "event.message_ts")
+    return F.expr("coalesce(event.datetime, event.message_ts)")
 
 
 def count_by_type() -> list[Column]:
@@ -46,16 +51,22 @@ def flatten(events: DataFrame, *extra: Column | str) -> DataFrame:
     )
 
 
-def fingerprinted(events: DataFrame, *extra: Column | str) -> DataFrame:
-    """The flat rows with a `fingerprint` of the event struct, completing `EVENT_KEY`.
+def fingerprint(events: DataFrame) -> Column:
+    """A digest of all that a delivered row says, which its repeats share.
 
     Events have no id, and their texts are too large to shuffle for the sake of comparing them.
-    The 64-bit digest only has to tell apart events that agree in user, type, time and position.
+    The 64 bits are only ever compared between events that agree in user and time.
     Spark's hash skips nulls, so the pattern of nulls is hashed as well.
     """
-    fields = [F.col("event")[name] for name in events.schema["event"].dataType.names]
-    nulls = [column.isNull() for column in (F.col("event"), *fields)]
-    return flatten(events, F.xxhash64(*nulls, *fields).alias("fingerprint"), *extra)
+    fields = (f"event.`{name}`" for name in events.schema["event"].dataType.names)
+    values = ["event_type", "lat", "lon", *fields]
+    nulls = [f"isnull({value})" for value in ("event", *values)]
+    return F.expr(f"xxhash64({', '.join(nulls + values)})").alias("fingerprint")
+
+
+def fingerprinted(events: DataFrame, *extra: Column | str) -> DataFrame:
+    """The flat rows with their `fingerprint`, which completes `EVENT_KEY`."""
+    return flatten(events, fingerprint(events), *extra)
 
 
 def activity(events: DataFrame, *extra: Column | str) -> DataFrame:
@@ -72,8 +83,3 @@ def distinct_activity(events: DataFrame, *fields: str) -> DataFrame:
 def attributed(rows: DataFrame) -> DataFrame:
     """The flat rows that have both a user and a time."""
     return rows.where("user_id is not null and event_ts is not null")
-
-
-def tracks(events: DataFrame) -> DataFrame:
-    """The core events that have a user, a time and a position, each once."""
-    return attributed(distinct_activity(events.where(has_position())))

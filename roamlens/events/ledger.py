@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roamlens.events.facts import EVENT_KEY, fingerprinted, is_core
 from roamlens.functions.geo import has_position
 from roamlens.functions.times import week_number
-from roamlens.scratch import stage
+from roamlens.scratch import stage_measured
 from roamlens.sources.batch_folders import BatchFolders
 
 _SCHEMA = """
@@ -37,8 +37,7 @@ class EventLedger:
             .withColumn("event_week", week_number())
         )
         if self.folders.latest() is not None:
-            arrived = stage(arrived, "arrived")
-            weeks = arrived.agg(F.collect_set(week)).first()[0]
+            arrived, weeks = stage_measured(arrived, "arrived", F.collect_set(week))
             known = self.folders.read_all(but=batch).where(week.isin(weeks))
             # The semi join comes first, so that a small batch spares the ledger a shuffle.
             suspects = known.join(arrived, "fingerprint", "semi").alias("known")

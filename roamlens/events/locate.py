@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamlens.events.facts import activity, distinct_activity
@@ -38,11 +38,12 @@ def located_events(events: DataFrame, zones: Zones, *fields: str) -> DataFrame:
     return zones.locate(distinct_activity(events, *fields))
 
 
-def sightings(events: DataFrame, zones: Zones, *extra: str) -> DataFrame:
-    """Where users were seen: `user_id`, `event_ts` (may be null), `zone_id` and `city`.
+def sightings(events: DataFrame, zones: Zones, *extra: Column | str) -> DataFrame:
+    """Where users were seen: `user_id`, `event_ts` (may be null), `extra`, `zone_id` and `city`.
 
     Repeats stay in. Homes and itineraries do not depend on them, so these jobs need not read the
     message texts at all.
     """
-    seen = zones.locate(activity(events, *extra).where("user_id is not null"))
-    return seen.select("user_id", "event_ts", "zone_id", "city", *extra)
+    rows = activity(events, *extra).where("user_id is not null")
+    kept = rows.drop("event_type", "lat", "lon").columns
+    return zones.locate(rows).select(*kept, "zone_id", "city")

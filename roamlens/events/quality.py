@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roamlens.events.facts import EVENT_KEY, actor, event_time, fingerprinted, is_core
+from roamlens.events.facts import actor, event_time, flatten, is_core
 from roamlens.functions.geo import has_position, plausible_position
 from roamlens.functions.times import Period, day_of
 
@@ -81,21 +81,20 @@ def validation_report(events: DataFrame) -> DataFrame:
 
 
 def first_deliveries(events: DataFrame) -> DataFrame:
-    """Every event once, whole, with the folder in which it first came."""
-    content = events.drop("folder_date").columns
-    return events.groupBy(*content).agg(F.min("folder_date").alias("folder_date"))
+    """Every event once, whole, in the folder where it first came, with its `deliveries`.
+
+    `last_folder` is the folder of the last of them.
+    """
+    return events.groupBy(*events.drop("folder_date").columns).agg(
+        F.count("*").alias("deliveries"),
+        F.max("folder_date").alias("last_folder"),
+        F.min("folder_date").alias("folder_date"),
+    )
 
 
-def repeat_report(events: DataFrame) -> DataFrame:
+def repeat_report(first_deliveries: DataFrame) -> DataFrame:
     """One row per event that was delivered more than once."""
-    return (
-        fingerprinted(events, "event.message_id", "folder_date")
-        .groupBy(*EVENT_KEY, "message_id")
-        .agg(
-            F.count("*").alias("deliveries"),
-            F.min("folder_date").alias("first_folder"),
-            F.max("folder_date").alias("last_folder"),
-        )
-        .where("deliveries > 1")
-        .drop("lat", "lon", "fingerprint")
-    )
+    first_folder = F.col("folder_date").alias("first_folder")
+    repeated = first_deliveries.where("deliveries > 1")
+    report = flatten(repeated, "event.message_id", "deliveries", first_folder, "last_folder")
+    return report.drop("lat", "lon")

@@ -9,8 +9,9 @@ from roamlens.events import facts, locate, quality, swaps, text
 from roamlens.events.time_zones import with_time_zone
 from roamlens.functions.times import Period
 from roamlens.scratch import scratch_path
+from roamlens.session import side_by_side
 from roamlens.sources import directory, sinks
-from roamlens.sources.day_folders import DayFolders
+from roamlens.sources.day_folders import DayFolders, is_scattered
 from roamlens.sources.snapshot import Snapshot
 
 
@@ -22,16 +23,16 @@ def city_directory(spark: SparkSession, folder: str) -> DataFrame:
 def city_time_zone(spark: SparkSession, folder: str) -> DataFrame:
     """Each zone's time zone, and the zone that it is taken from."""
     data = Snapshot(spark, folder)
-    return with_time_zone(data.zones, data.time_zones).table.select(
+    return with_time_zone(directory.parse_zones(data.cities), data.time_zones).select(
         "zone_id", "city", "tz_name", "source_zone_id", F.col("source_km").alias("distance_km")
     )
 
 
 def trailing_days(spark: SparkSession, folder: str, days_count: int = 30) -> DataFrame:
     """What each of the last day folders delivered, missing days included."""
-    data = Snapshot(spark, folder)
-    window = Period.ending(data.period.last, days_count)
-    return quality.delivery_report(data.export_day_folders().read(window), window)
+    source = Snapshot(spark, folder).export_day_folders()
+    window = Period.ending(source.period().last, days_count)
+    return quality.delivery_report(source.read(window), window)
 
 
 def located_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,13 +65,17 @@ def text_events_normalize(spark: SparkSession, folder: str) -> DataFrame:
 def event_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Split the rows into accepted day folders and a quarantine table, and report per folder."""
     events, output = Snapshot(spark, folder).events, scratch_path(spark, "validation")
-    DayFolders(spark, f"{output}/accepted").write(quality.accepted(events))
-    sinks.overwrite(quality.quarantined(events), f"{output}/quarantine")
+    accepted = DayFolders(spark, f"{output}/accepted")
+    side_by_side(
+        spark,
+        lambda: accepted.write(quality.accepted(events), regroup=is_scattered(events)),
+        lambda: sinks.overwrite(quality.quarantined(events), f"{output}/quarantine"),
+    )
     return quality.validation_report(events)
 
 
 def duplicate_events(spark: SparkSession, folder: str) -> DataFrame:
     """Write every event once, and report the events that came more than once."""
-    events = Snapshot(spark, folder).events
-    DayFolders(spark, scratch_path(spark, "unique-events")).write(quality.first_deliveries(events))
-    return quality.repeat_report(events)
+    unique = quality.first_deliveries(Snapshot(spark, folder).events)
+    stored = DayFolders(spark, scratch_path(spark, "unique-events"), unique.schema.toDDL())
+    return quality.repeat_report(stored.write(unique).read())

@@ -11,39 +11,48 @@ from roamlens.events.locate import Zones
 FALLBACK_TIME_ZONE = "Australia/Canberra"
 
 
-def with_own_time_zone(zones: Zones, time_zones: DataFrame) -> Zones:
+def with_own_time_zone(
+    zones: DataFrame, time_zones: DataFrame, match_spaces: bool = False
+) -> DataFrame:
     """Add `tz_name`: the least time zone name that contains the city's name as written, or null.
 
-    The names are gathered into one array, which the IANA database bounds at some 600.
+    Time zone names spell a space as an underscore, so Broken Hill only finds its own with
+    `match_spaces`. The names are gathered into one array, which IANA bounds at some 600.
     """
-    names = time_zones.agg(F.collect_set("tz_name")).scalar()
-    matches = F.filter("tz_name", lambda name: name.contains(F.col("city")))
-    named = zones.table.withColumn("tz_name", names).withColumn("tz_name", F.array_min(matches))
-    return Zones(named)
+    names = time_zones.coalesce(1).agg(F.collect_set("tz_name")).scalar()
+    city = F.translate("city", " ", "_") if match_spaces else F.col("city")
+    matches = F.filter("tz_name", lambda name: name.contains(city))
+    return zones.withColumn("tz_name", names).withColumn("tz_name", F.array_min(matches))
 
 
 def with_time_zone(
-    zones: Zones, time_zones: DataFrame, fallback: str = FALLBACK_TIME_ZONE
-) -> Zones:
+    zones: DataFrame,
+    time_zones: DataFrame,
+    match_spaces: bool = False,
+    fallback: str = FALLBACK_TIME_ZONE,
+) -> DataFrame:
     """Add a `tz_name` to every zone: its own, else that of the nearest zone that has its own.
 
     `source_zone_id` is the zone it came from and `source_km` the distance to it. Both are null
     if no zone at all has a time zone, in which case `fallback` is used.
     """
-    named = with_own_time_zone(zones, time_zones).table
+    named = with_own_time_zone(zones, time_zones, match_spaces)
     lenders = Zones(named.where("tz_name is not null").drop("city"))
     centres = named.withColumnsRenamed(
         {"zone_id": "own_id", "tz_name": "own_name", "city_lat": "lat", "city_lon": "lon"}
     )
     borrows = F.isnull("own_name")
-    return Zones(
-        lenders.locate(centres, how="left").select(
-            F.col("own_id").alias("zone_id"),
-            "city",
-            F.col("lat").alias("city_lat"),
-            F.col("lon").alias("city_lon"),
-            F.coalesce("own_name", "tz_name", F.lit(fallback)).alias("tz_name"),
-            F.when(borrows, F.col("zone_id")).otherwise(F.col("own_id")).alias("source_zone_id"),
-            F.when(borrows, F.col("distance_km")).otherwise(0.0).alias("source_km"),
-        )
+    return lenders.locate(centres, how="left").select(
+        F.col("own_id").alias("zone_id"),
+        "city",
+        F.col("lat").alias("city_lat"),
+        F.col("lon").alias("city_lon"),
+        F.coalesce("own_name", "tz_name", F.lit(fallback)).alias("tz_name"),
+        F.when(borrows, F.col("zone_id")).otherwise(F.col("own_id")).alias("source_zone_id"),
+        F.when(borrows, F.col("distance_km")).otherwise(0.0).alias("source_km"),
     )
+
+
+def zones_with_clocks(zones: DataFrame, time_zones: DataFrame, strict: bool = False) -> Zones:
+    """The zones, ready for lookups, with their `tz_name`. `strict` ones never borrow it."""
+    return Zones((with_own_time_zone if strict else with_time_zone)(zones, time_zones))

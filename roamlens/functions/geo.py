@@ -1,4 +1,4 @@
-"""Geometry on the sphere. A point is a pair of columns or column names, in degrees."""
+"""Geometry on the sphere. A point is a pair of column names, in degrees."""
 
 from __future__ import annotations
 
@@ -9,53 +9,57 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
 
-Degrees = Column | str
+# Unit vectors whose sum is shorter than this have cancelled out.
+NO_DIRECTION = 1e-9
 
 
 def has_position() -> Column:
     """True if `lat` and `lon` are both finite. Spark sorts NaN above infinity, so it fails too."""
-    lat, lon = F.col("lat"), F.col("lon")
-    return (lat > -math.inf) & (lat < math.inf) & (lon > -math.inf) & (lon < math.inf)
+    finite = "{0} > double('-inf') and {0} < double('inf')".format
+    return F.expr(f"{finite('lat')} and {finite('lon')}")
 
 
 def on_globe() -> Column:
     """True if `lat` is within ±90 and `lon` within ±180."""
-    return F.col("lat").between(-90.0, 90.0) & F.col("lon").between(-180.0, 180.0)
+    return F.expr("lat >= -90 and lat <= 90 and lon >= -180 and lon <= 180")
 
 
 def plausible_position() -> Column:
     """On the globe and not (0, 0), which devices report when they have no fix."""
-    return on_globe() & ((F.abs("lat") + F.abs("lon")) > 0)
+    return on_globe() & F.expr("lat != 0 or lon != 0")
 
 
-def distance_km(lat: Degrees, lon: Degrees, other_lat: Degrees, other_lon: Degrees) -> Column:
+def distance_km(lat: str, lon: str, other_lat: str, other_lon: str) -> Column:
     """Haversine distance; null if a coordinate is null, and never NaN for finite angles."""
-    south, north = F.radians(lat), F.radians(other_lat)
-    rise = (north - south) / 2
-    turn = (F.radians(other_lon) - F.radians(lon)) / 2
-    haversine = F.pow(F.sin(rise), 2) + F.cos(south) * F.cos(north) * F.pow(F.sin(turn), 2)
-    clamped = F.least(F.greatest(haversine, F.lit(0.0)), F.lit(1.0))
-    return F.when((rise + turn).isNotNull(), F.asin(F.sqrt(clamped)) * (2 * EARTH_RADIUS_KM))
+    rise = f"(radians({other_lat}) - radians({lat})) / 2"
+    turn = f"(radians({other_lon}) - radians({lon})) / 2"
+    narrowing = f"cos(radians({lat})) * cos(radians({other_lat}))"
+    haversine = f"pow(sin({rise}), 2) + {narrowing} * pow(sin({turn}), 2)"
+    arc = f"asin(sqrt(least(greatest({haversine}, 0), 1))) * {2 * EARTH_RADIUS_KM}D"
+    return F.expr(f"if(isnull({rise} + {turn}), null, {arc})")
 
 
 def cartesian(radius: float = 1.0) -> dict[str, Column]:
     """`lat` and `lon` as `x`, `y` and `z`, where poles and longitude 180 are nothing special."""
-    lat, lon = F.radians("lat"), F.radians("lon")
-    ring = F.cos(lat) * radius
-    return {"x": ring * F.cos(lon), "y": ring * F.sin(lon), "z": F.sin(lat) * radius}
+    ring = f"cos(radians(lat)) * {radius}D"
+    return {
+        "x": F.expr(f"{ring} * cos(radians(lon))"),
+        "y": F.expr(f"{ring} * sin(radians(lon))"),
+        "z": F.expr(f"sin(radians(lat)) * {radius}D"),
+    }
 
 
-def mean_position(weight: Column | int = 1) -> Column:
+def mean_position() -> Column:
     """Aggregate: the struct (`lat`, `lon`) in the direction of the summed unit vectors.
 
     It is null where the vectors cancel out and leave no direction.
     """
-    x, y, z = (F.sum(axis * weight) for axis in cartesian().values())
+    x, y, z = map(F.sum, cartesian().values())
     ring = F.hypot(x, y)
     centre = F.struct(
         F.degrees(F.atan2(z, ring)).alias("lat"), F.degrees(F.atan2(y, x)).alias("lon")
     )
-    return F.when(F.hypot(ring, z) >= 1e-9, centre)
+    return F.when(F.hypot(ring, z) >= NO_DIRECTION, centre)
 
 
 def chord_km(arc_km: float) -> float:

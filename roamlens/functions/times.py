@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -49,7 +52,12 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
 
 def as_instant(time: Column | str) -> Column:
     """A UTC wall clock as a `timestamp`, the type that watermarks need."""
-    return F.timestamp_micros(micros_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), time))
+    return F.timestamp_micros(micros_between(F.expr(_EPOCH), time))
+
+
+def as_wall_clock(instant: Column | str) -> Column:
+    """The reverse of `as_instant`."""
+    return F.expr(_EPOCH) + F.unix_micros(instant) * duration(timedelta(microseconds=1))
 
 
 def wall_clock(time: Column | str, tz_name: Column | str = "tz_name") -> Column:
@@ -74,6 +82,12 @@ class Period:
     def ending(cls, last: date, days: int) -> Period:
         return cls(last - timedelta(days=days - 1), last)
 
+    @classmethod
+    def spanning(cls, days: Iterable[date | None]) -> Period:
+        """From the least to the greatest day; without any, the first day of 1970."""
+        known = [day for day in days if day] or [date(1970, 1, 1)]
+        return cls(min(known), max(known))
+
     def before_end(self, days: int) -> date:
         return self.last - timedelta(days=days)
 

@@ -11,11 +11,16 @@ from roamlens.functions.geo import distance_km, map_cell, on_globe
 from roamlens.functions.times import day_of, duration, time_slot
 from roamlens.operators.overlap import jaccard, overlapping_pairs
 from roamlens.operators.proximity import cube_of, in_space, with_cubes_in_reach
+from roamlens.operators.ranking import first_per_group
 from roamlens.operators.skew import Lookup, block_join
 from roamlens.scratch import stage
 
 FOOTPRINT_CELLS_PER_DEGREE = 32
 
+# From about this many events in one cell of space and time, a user is a regular there.
+REGULAR_EVENTS = 40
+_REGULAR_SAMPLES = 4
+
 # Real cells are numbered from -2^28 to 2^28, so this one is nobody's.
 _NO_CELL = 1 << 40
 
@@ -25,38 +30,25 @@ def user_encounters(
 ) -> DataFrame:
     """Pairs of users with events that are close in both space and time.
 
-    A meeting is dated by its earlier event, so every event only looks ahead. It first asks which
-    *other* users are present around it, and only then fetches their positions: the events of a
-    busy account are never compared with each other.
+    A meeting is dated by its earlier event, so every event only looks ahead, into the cells of
+    space and time that it can reach.
     """
     side_km, slot_length = 5 * radius_km, 4 * within
-    moments = stage(points.select("user_id", "event_ts", "lat", "lon").distinct(), "moments")
-    cell = ["cube", "slot"]
-    # Events at one position within one short slot are a burst, known by its first and last time.
-    bursts = (
-        in_space(moments)
-        .groupBy(
-            cube_of(side_km).alias("cube"),
-            time_slot("event_ts", slot_length).alias("slot"),
-            F.col("user_id").alias("other"),
-            F.col("lat").alias("other_lat"),
-            F.col("lon").alias("other_lon"),
-            time_slot("event_ts", within).alias("burst"),
-        )
-        .agg(F.min("event_ts").alias("from_ts"), F.max("event_ts").alias("to_ts"))
-    )
-    bursts = stage(bursts.drop("burst"), "bursts")
+    moment = ["user_id", "event_ts", "lat", "lon"]
+    moments = in_space(stage(points.select(*moment).distinct(), "moments"))
     horizon = F.col("event_ts") + duration(within)
-    slots = F.sequence(time_slot("event_ts", slot_length), time_slot(horizon, slot_length))
-    probes = with_cubes_in_reach(
-        in_space(moments.withColumn("slot", F.explode(slots))), side_km, radius_km
-    ).select(*cell, *moments.columns)
-    present = bursts.select(*cell, "other").distinct()
-    company = stage(block_join(probes, present, cell).where("user_id != other"), "company")
-    distance = distance_km("lat", "lon", "other_lat", "other_lon")
+    own_slot, last_slot = time_slot("event_ts", slot_length), time_slot(horizon, slot_length)
+    seekers = with_cubes_in_reach(
+        moments.withColumn("slot", F.explode(F.sequence(own_slot, last_slot))), side_km, radius_km
+    ).select(F.xxhash64("cube", "slot").alias("cell"), *moment)
+    present = moments.select(F.xxhash64(cube_of(side_km), own_slot), *moment).toDF(
+        "cell", "other", "other_ts", "other_lat", "other_lon"
+    )
+    seekers, present = _keep_regulars_apart(seekers, present)
+    in_time = F.expr("user_id != other and other_ts >= event_ts") & (F.col("other_ts") <= horizon)
+    distance = F.when(in_time, distance_km("lat", "lon", "other_lat", "other_lon"))
     return (
-        block_join(company, bursts, [*cell, "other"])
-        .where((F.col("to_ts") >= F.col("event_ts")) & (F.col("from_ts") <= horizon))
+        block_join(seekers, present, ["cell"])
         .where(distance <= radius_km)
         .groupBy(
             F.least("user_id", "other").alias("user_left"),
@@ -71,6 +63,29 @@ def user_encounters(
     )
 
 
+def _keep_regulars_apart(seekers: DataFrame, present: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Move the events of a cell's busiest user to an annex, which only the other users search.
+
+    The events of a busy account are then never compared with each other. Those of any other user
+    cost no more than comparing them with the regular's. The choice comes from a sample, and no
+    choice changes which meetings are found.
+    """
+    sampled = present.sample(fraction=_REGULAR_SAMPLES / REGULAR_EVENTS, seed=1)
+    counts = sampled.groupBy("cell", F.col("other").alias("regular")).count()
+    busy = counts.where(F.col("count") >= _REGULAR_SAMPLES)
+    busiest = first_per_group(busy, ["cell"], [F.desc("count"), "regular"])
+    regulars = Lookup(busiest.drop("count"), "cell")
+    if regulars.size == 0:
+        return seekers, present
+    cell, annex = F.col("cell"), F.xxhash64("cell")
+    searched = F.when(F.expr("user_id != regular"), F.array(cell, annex)).otherwise(F.array(cell))
+    placed = F.when(F.expr("other = regular"), annex).otherwise(cell)
+    return (
+        regulars.join(seekers, "left").withColumn("cell", F.explode(searched)).drop("regular"),
+        regulars.join(present, "left").withColumn("cell", placed).drop("regular"),
+    )
+
+
 def similar_footprints(points: DataFrame) -> DataFrame:
     """Pairs of users whose sets of map cells, of 3 or more, have a Jaccard index of 0.5 or more.
 

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roamlens.events import facts
 from roamlens.events.locate import located_events
-from roamlens.events.time_zones import with_time_zone
-from roamlens.functions.geo import has_position
 from roamlens.mobility import encounters, maps, positions, stays, tracks
 from roamlens.sources.snapshot import Snapshot
 
@@ -32,29 +30,27 @@ def position_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def position_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Events without coordinates, placed at the user's most recent known position."""
     data = Snapshot(spark, folder)
-    activity = facts.attributed(facts.distinct_activity(data.events))
-    return tracks.position_backfill(activity, data.zones)
+    return tracks.position_backfill(data.events, data.zones)
 
 
 def user_mobility(spark: SparkSession, folder: str) -> DataFrame:
     """How far each user travels and how widely they range."""
-    return tracks.user_mobility(facts.tracks(Snapshot(spark, folder).events))
+    return tracks.user_mobility(Snapshot(spark, folder).events)
 
 
 def impossible_travel(spark: SparkSession, folder: str) -> DataFrame:
     """Jumps faster than an airliner: false coordinates or shared accounts."""
-    return tracks.impossible_travel(facts.tracks(Snapshot(spark, folder).events))
+    return tracks.impossible_travel(Snapshot(spark, folder).events)
 
 
 def stay_points(spark: SparkSession, folder: str) -> DataFrame:
     """Places where a user stayed within 200 m for at least 20 minutes."""
-    return stays.stay_points(facts.tracks(Snapshot(spark, folder).events))
+    return stays.stay_points(Snapshot(spark, folder).events)
 
 
 def user_encounters(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of users who were within 100 m and 10 minutes of each other."""
-    activity = facts.activity(Snapshot(spark, folder).events.where(has_position()))
-    return encounters.user_encounters(facts.attributed(activity))
+    return encounters.user_encounters(tracks.track_points(Snapshot(spark, folder).events))
 
 
 def similar_footprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,5 +72,5 @@ def nearest_locality(spark: SparkSession, folder: str) -> DataFrame:
 def night_day_anchors(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's usual area at night and in working hours, by local time."""
     data = Snapshot(spark, folder)
-    located = located_events(data.events, with_time_zone(data.zones, data.time_zones))
+    located = located_events(data.events, data.zones_with_clocks)
     return maps.night_day_anchors(facts.attributed(located))

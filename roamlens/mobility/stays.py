@@ -4,9 +4,9 @@ A track is cut greedily: an event anchors a group, later events join it while th
 anchor, and the first one that is not anchors the next group. Each cut depends on the one before,
 which no window function can express, so sorted tracks stream through a small Arrow function.
 
-A very long track is split into blocks that are scanned side by side. Each block assumes an anchor
-that is in force at its start, and is scanned again if the blocks before it turn out to leave a
-different one. When no assumption changes, the result equals that of a single scan.
+The track of a busy user is split into blocks that are scanned side by side. Each block assumes an
+anchor that is in force at its start, and is scanned again if the blocks before it turn out to leave
+a different one. When no assumption changes, the result equals that of a single scan.
 """
 
 import sys
@@ -20,13 +20,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roamlens.events.facts import fingerprint, flatten
 from roamlens.functions.geo import EARTH_RADIUS_KM, chord_km, distance_km
-from roamlens.functions.times import duration, time_slot
+from roamlens.functions.times import duration
+from roamlens.mobility.tracks import POINT, track_points
 from roamlens.operators import point_index
 from roamlens.operators.point_index import unit_vectors
-from roamlens.operators.skew import Lookup, spread
-from roamlens.operators.timeline import SLICE
-from roamlens.scratch import stage
+from roamlens.operators.skew import spread
+from roamlens.operators.timeline import Slicing, Timeline
+from roamlens.scratch import stage, stage_measured
 
 cloudpickle.register_pickle_by_value(point_index)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,35 +36,27 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 EVENTS_PER_BLOCK = 250_000
 
 _BLOCK = ["user_id", "block"]
-_POINT = ["event_ts", "lat", "lon"]
-_FRAGMENTS = """
-    user_id bigint, block bigint, event_ts timestamp_ntz, lat double, lon double,
-    leave_ts timestamp_ntz, events bigint, opened boolean
-"""
 
 
 def stay_points(
-    tracks: DataFrame, radius_km: float = 0.2, min_stay: timedelta = timedelta(minutes=20)
+    events: DataFrame, radius_km: float = 0.2, min_stay: timedelta = timedelta(minutes=20)
 ) -> DataFrame:
     """The groups that last at least `min_stay`, with the position of their anchor."""
-    points = stage(tracks.select("user_id", *_POINT), "tracks")
-    counts = points.groupBy("user_id").agg(F.count("*").alias("length"))
-    long_tracks = Lookup(counts.where(F.col("length") > EVENTS_PER_BLOCK), "user_id")
-    whole = long_tracks.join(points, "anti").withColumns({"block": F.lit(0), "weight": F.lit(1)})
-    fragments = _scan(whole, radius_km)
-    if long_tracks.size:
-        blocked = _cut_into_blocks(long_tracks.join(points, "semi"))
-        fragments = fragments.unionByName(_scan_until_settled(blocked, radius_km))
-    return (
-        fragments.groupBy("user_id", F.col("event_ts").alias("arrive_ts"), "lat", "lon")
-        .agg(F.max("leave_ts").alias("leave_ts"), F.sum("events").alias("events"))
-        .where(F.col("leave_ts") - F.col("arrive_ts") >= duration(min_stay))
-        .select("user_id", "arrive_ts", "leave_ts", "lat", "lon", "events")
+    slicing = Slicing.of(flatten(events))
+    points = track_points(events, fingerprint(events))
+    short = Timeline(points.where(~slicing.is_busy()), Slicing(), ["lat", "lon"], distinct=True)
+    ordered = short.rows().repartition("user_id").sortWithinPartitions("user_id", *POINT)
+    groups = _scan(ordered.withColumns({"block": F.lit(0), "events": F.lit(1)}), radius_km)
+    if slicing:
+        long = stage(points.where(slicing.is_busy()).distinct().drop("fingerprint"), "tracks")
+        groups = groups.unionByName(_scan_until_settled(_in_blocks(long, slicing), radius_km))
+    return groups.where(F.col("leave_ts") - F.col("event_ts") >= duration(min_stay)).select(
+        "user_id", F.col("event_ts").alias("arrive_ts"), "leave_ts", "lat", "lon", "events"
     )
 
 
-def _cut_into_blocks(points: DataFrame) -> DataFrame:
-    sliced = points.withColumn("slice", time_slot("event_ts", SLICE))
+def _in_blocks(points: DataFrame, slicing: Slicing) -> DataFrame:
+    sliced = points.withColumn("slice", slicing.slice_of("event_ts"))
     earlier = F.sum("count").over(Window.partitionBy("user_id").orderBy("slice")) - F.col("count")
     blocks = (
         sliced.groupBy("user_id", "slice")
@@ -70,11 +64,11 @@ def _cut_into_blocks(points: DataFrame) -> DataFrame:
         .select("user_id", "slice", F.floor(earlier / EVENTS_PER_BLOCK).alias("block"))
     )
     blocked = sliced.join(blocks, ["user_id", "slice"])
-    return stage(blocked.select(*_BLOCK, *_POINT, F.lit(1).alias("weight")), "blocks")
+    return stage(blocked.select(*_BLOCK, *POINT, F.lit(1).alias("events")), "blocks")
 
 
 def _scan_until_settled(points: DataFrame, radius_km: float) -> DataFrame:
-    point = F.struct(*_POINT)
+    point = F.struct(*POINT)
     by_block = Window.partitionBy("user_id").orderBy("block")
     ends = points.groupBy(*_BLOCK).agg(F.min(point).alias("head"), F.max(point).alias("tail"))
     # After a step of more than twice the radius, a new group starts whatever the anchor was.
@@ -82,12 +76,14 @@ def _scan_until_settled(points: DataFrame, radius_km: float) -> DataFrame:
     first_guess = F.when(continues, F.col("head")).alias("assumed")
     blocks = ends.withColumn("tail", F.lag("tail").over(by_block)).select(*_BLOCK, first_guess)
     blocks = stage(blocks.withColumn("scan_no", F.lit(0)), "assumptions")
-    scans, scan_no = None, 0
-    while not (pending := blocks.where(F.col("scan_no") == scan_no)).isEmpty():
-        # The assumed anchor leads its block as an event without weight.
-        leads = pending.dropna().select(*_BLOCK, "assumed.*", F.lit(0).alias("weight"))
-        scan = _scan(points.join(pending, _BLOCK, "semi").unionByName(leads), radius_km)
-        scan = stage(scan.withColumn("scan_no", F.lit(scan_no)), "fragments")
+    scans, scan_no, last_scan_no = None, 0, 0
+    while scan_no == last_scan_no:
+        pending = blocks.where(F.col("scan_no") == scan_no)
+        # The assumed anchor leads its block as a row that stands for no event.
+        leads = pending.dropna().select(*_BLOCK, "assumed.*", F.lit(0).alias("events"))
+        rows = spread(points.join(pending, _BLOCK, "semi").unionByName(leads), *_BLOCK)
+        scan = _scan(rows.sortWithinPartitions(*_BLOCK, "events", *POINT), radius_km)
+        scan = stage(scan.withColumn("scan_no", F.lit(scan_no)), "groups")
         scans, scan_no = scan if scans is None else scans.union(scan), scan_no + 1
         current = scans.join(blocks, [*_BLOCK, "scan_no"], "semi")
         opened = current.where("opened").groupBy(*_BLOCK).agg(F.max(point).alias("left_open"))
@@ -98,40 +94,48 @@ def _scan_until_settled(points: DataFrame, radius_km: float) -> DataFrame:
             F.when(was_wrong, inherited).otherwise(F.col("assumed")).alias("assumed"),
             F.when(was_wrong, scan_no).otherwise(F.col("scan_no")).alias("scan_no"),
         )
-        blocks = stage(revised, "assumptions")
-    return current.drop("scan_no")
+        blocks, last_scan_no = stage_measured(revised, "assumptions", F.max("scan_no"))
+    return current.groupBy("user_id", *POINT).agg(
+        F.min("block").alias("block"),
+        F.max("leave_ts").alias("leave_ts"),
+        F.sum("events").alias("events"),
+        F.bool_or("opened").alias("opened"),
+    )
 
 
-def _scan(points: DataFrame, radius_km: float) -> DataFrame:
-    """The groups of each block, under their anchor. A group may come in several fragments."""
-    columns = ["user_id", F.col("block").cast("long"), *_POINT, "weight"]
-    blocks = spread(points.select(*columns), *_BLOCK)
-    ordered = blocks.sortWithinPartitions(*_BLOCK, "weight", *_POINT)
+def _scan(ordered: DataFrame, radius_km: float) -> DataFrame:
+    """The groups of each block, under their anchor. It is `opened` unless it was only assumed."""
+    singles = ordered.select(
+        *_BLOCK,
+        *POINT,
+        F.col("event_ts").alias("leave_ts"),
+        F.col("events").cast("long").alias("events"),
+        (F.col("events") > 0).alias("opened"),
+    )
     limit = (chord_km(radius_km) / EARTH_RADIUS_KM) ** 2
-    return ordered.mapInArrow(partial(_fragments, limit=limit), _FRAGMENTS)
+    return singles.mapInArrow(partial(_groups, limit=limit), singles.schema.toNullable())
 
 
-def _fragments(batches: Iterator[pa.RecordBatch], limit: float) -> Iterator[pa.RecordBatch]:
-    """Cut a sorted stream into groups. The open anchor leads the next batch, without weight."""
-    lead = []
+def _groups(batches: Iterator[pa.RecordBatch], limit: float) -> Iterator[pa.RecordBatch]:
+    """Merge a sorted stream into groups. The last one stays open, and leads the next batch."""
+    still_open = []
     for arrived in batches:
-        batch = pa.concat_batches([*lead, arrived])
-        user, block, weight = (batch[name].to_numpy() for name in (*_BLOCK, "weight"))
+        batch = pa.concat_batches([*still_open, arrived])
+        user, block, events = (batch[name].to_numpy() for name in (*_BLOCK, "events"))
         is_new = np.append(True, (user[1:] != user[:-1]) | (block[1:] != block[:-1]))
         starts = _anchor_rows(unit_vectors(batch["lat"], batch["lon"]), is_new, limit)
-        last_rows = np.append(starts[1:], len(batch)) - 1
-        anchors = batch.drop_columns("weight").take(starts)
-        yield (
-            anchors.append_column("leave_ts", batch["event_ts"].take(last_rows))
-            .append_column("events", pa.array(np.add.reduceat(weight, starts), pa.int64()))
-            .append_column("opened", pa.array(weight[starts] > 0))
-        )
-        lead = [anchors[-1:].append_column(batch.field("weight"), pa.array([0], pa.int32()))]
+        columns = dict(zip(batch.column_names, batch.take(starts).columns))
+        columns["leave_ts"] = batch["leave_ts"].take(np.append(starts[1:], len(batch)) - 1)
+        columns["events"] = np.add.reduceat(events, starts)
+        groups = pa.record_batch(columns, schema=batch.schema)
+        still_open = [groups[-1:]]
+        yield groups[:-1]
+    yield from still_open
 
 
 def _anchor_rows(vectors: np.ndarray, is_new: np.ndarray, limit: float) -> np.ndarray:
     rows, anchor_x, anchor_y, anchor_z = [], 0.0, 0.0, 0.0
-    for row, (new, x, y, z) in enumerate(zip(is_new.tolist(), *vectors.T.tolist())):
+    for row, (new, x, y, z) in enumerate(zip(is_new.tolist(), *vectors.tolist())):
         if new or (x - anchor_x) ** 2 + (y - anchor_y) ** 2 + (z - anchor_z) ** 2 > limit:
             anchor_x, anchor_y, anchor_z = x, y, z
             rows.append(row)

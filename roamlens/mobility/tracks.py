@@ -10,31 +10,43 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roamlens.events.facts import activity, attributed, fingerprint, flatten
 from roamlens.events.locate import Zones
 from roamlens.functions.geo import distance_km, has_position, mean_position
 from roamlens.functions.times import day_of, duration, micros_between
 from roamlens.operators.skew import Lookup
-from roamlens.operators.timeline import Timeline
+from roamlens.operators.timeline import Slicing, Timeline
 from roamlens.scratch import stage
 
 # A hop is impossible if it is both this long and faster than an airliner.
 JUMP_KM = 100.0
 AIRLINER_KMH = 1000.0
 
+POINT = ("event_ts", "lat", "lon")
+
 _MICROS_PER_HOUR = 3_600_000_000
 
 
-def hops(tracks: DataFrame) -> DataFrame:
-    """Each event with the struct `previous` and `hop_km`, both null for a user's first event."""
-    points = tracks.select("user_id", "event_ts", "lat", "lon")
-    linked = Timeline(ties=["lat", "lon"]).with_previous(points, "event_ts", "lat", "lon")
-    return linked.withColumn("hop_km", distance_km("previous.lat", "previous.lon", "lat", "lon"))
+def track_points(events: DataFrame, *extra: Column) -> DataFrame:
+    """The core rows that have a user, a time and a position, repeats included."""
+    return attributed(activity(events.where(has_position()), *extra)).drop("event_type")
+
+
+def track(events: DataFrame, counted: bool = True) -> Timeline:
+    """The users' tracks. Repeats are only looked for if events are `counted`."""
+    points = track_points(events, fingerprint(events)) if counted else track_points(events)
+    return Timeline(points, Slicing.of(flatten(events)), ["lat", "lon"], distinct=counted)
+
+
+def hops(timeline: Timeline) -> DataFrame:
+    """Each event with the struct `next` and `hop_km`, both null for a user's last event."""
+    linked = timeline.with_next(*POINT)
+    return linked.withColumn("hop_km", distance_km("lat", "lon", "next.lat", "next.lon"))
 
 
 def speed_kmh() -> Column:
     """The speed of a hop; null if no time passed."""
-    hours = micros_between("previous.event_ts", "event_ts") / _MICROS_PER_HOUR
-    return F.try_divide("hop_km", hours)
+    return F.try_divide("hop_km", micros_between("event_ts", "next.event_ts") / _MICROS_PER_HOUR)
 
 
 def is_jump() -> Column:
@@ -42,55 +54,64 @@ def is_jump() -> Column:
     return (F.col("hop_km") > JUMP_KM) & too_fast
 
 
-def impossible_travel(tracks: DataFrame) -> DataFrame:
-    """The impossible hops, numbered per user."""
-    jumps = hops(tracks).where(is_jump())
+def ends_day() -> Column:
+    """True for a user's last event of each day, so counting these counts their distinct days."""
+    return ~day_of("event_ts").eqNullSafe(day_of("next.event_ts"))
+
+
+def impossible_travel(events: DataFrame) -> DataFrame:
+    """The impossible hops, numbered per user. A repeat is a hop of no length, so it can stay."""
+    timeline = track(events, counted=False)
     return (
-        Timeline(ties=["lat", "lon"])
-        .running_sum(jumps, "jump_no", F.lit(1))
+        timeline.derive(hops(timeline).where(is_jump()))
+        .running_sum("jump_no", F.lit(1))
         .select(
             "user_id",
             "jump_no",
-            F.col("previous.event_ts").alias("from_ts"),
-            F.col("event_ts").alias("to_ts"),
+            F.col("event_ts").alias("from_ts"),
+            F.col("next.event_ts").alias("to_ts"),
             F.col("hop_km").alias("distance_km"),
             speed_kmh().alias("speed_kmh"),
         )
     )
 
 
-def user_mobility(tracks: DataFrame) -> DataFrame:
+def user_mobility(events: DataFrame) -> DataFrame:
     """Per user: events, active days, path length, longest hop and radius of gyration."""
-    points = stage(tracks.select("user_id", "event_ts", "lat", "lon"), "tracks")
-    hop = F.coalesce("hop_km", F.lit(0.0))
-    paths = (
-        hops(points)
-        .groupBy("user_id")
-        .agg(
-            F.count("*").alias("events"),
-            F.count_distinct(day_of()).alias("active_days"),
-            F.sum(hop).alias("path_km"),
-            F.max(hop).alias("max_hop_km"),
-        )
+    steps = hops(track(events)).select(
+        "user_id", "lat", "lon", F.zeroifnull("hop_km").alias("hop_km"), ends_day().alias("ends_day")
+    )
+    steps = stage(steps, "hops")
+    totals = steps.groupBy("user_id").agg(
+        F.count("*").alias("events"),
+        F.count_if("ends_day").alias("active_days"),
+        F.sum("hop_km").alias("path_km"),
+        F.max("hop_km").alias("max_hop_km"),
+        mean_position().alias("centre"),
     )
-    centres = Lookup(points.groupBy("user_id").agg(mean_position().alias("centre")), "user_id")
+    users = Lookup(totals, "user_id")
     mean_square = F.avg(F.pow(distance_km("lat", "lon", "centre.lat", "centre.lon"), 2))
     radius = F.round(F.sqrt(mean_square), 3).alias("radius_km")
-    return paths.join(centres.join(points).groupBy("user_id").agg(radius), "user_id")
+    radii = users.join(steps).groupBy("user_id").agg(radius)
+    return users.table.drop("centre").join(radii, "user_id")
 
 
 def position_backfill(
-    activity: DataFrame, zones: Zones, max_age: timedelta = timedelta(hours=24)
+    events: DataFrame, zones: Zones, max_age: timedelta = timedelta(hours=24)
 ) -> DataFrame:
     """The events without a position, each with the user's latest known one if that is recent.
 
     Of several positions at one instant, the least by latitude and longitude is taken.
     """
-    points = activity.withColumn("is_blind", ~F.coalesce(has_position(), F.lit(False)))
-    fix = F.struct("event_ts", (-F.col("lat")).alias("south"), (-F.col("lon")).alias("west"))
-    blind = Timeline(ties=["is_blind"]).running_max(
-        points, "source", F.when(~F.col("is_blind"), fix), keep=F.col("is_blind")
+    is_blind = F.col("is_blind")
+    points = (
+        attributed(activity(events, fingerprint(events)))
+        .withColumn("is_blind", ~has_position().eqNullSafe(True))
+        .withColumns({name: F.when(is_blind, F.col(name)) for name in ("event_type", "fingerprint")})
     )
+    timeline = Timeline(points, Slicing.of(flatten(events)), ["is_blind"], distinct=True)
+    fix = F.struct("event_ts", (-F.col("lat")).alias("south"), (-F.col("lon")).alias("west"))
+    blind = timeline.running_max("source", F.when(~is_blind, fix)).where(is_blind)
     is_recent = F.col("event_ts") - F.col("source.event_ts") <= duration(max_age)
     source = F.when(is_recent, F.col("source"))
     filled = blind.select(

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roamlens.events.facts import attributed, distinct_activity, tracks
-from roamlens.events.locate import located_events, sightings
+from roamlens.events.facts import distinct_activity
+from roamlens.events.locate import located_events
+from roamlens.mobility.tracks import track
 from roamlens.models import channels, forecast, friend_links, next_city, regions, segments, spoofing
 from roamlens.plans.marts import zone_mart
 from roamlens.sources.snapshot import Snapshot
-from roamlens.visits.travel import moves
+from roamlens.visits.travel import city_timeline, numbered_moves
 from roamlens.zones.activity import daily_counts
 
 HELD_OUT_DAYS = 28
@@ -19,7 +20,7 @@ FORECAST_DAYS = 14
 def next_city_model(spark: SparkSession, folder: str) -> DataFrame:
     """The moves of the last four weeks, each with the destination that earlier moves predict."""
     data = Snapshot(spark, folder)
-    all_moves = moves(sightings(data.events, data.zones))
+    all_moves = numbered_moves(city_timeline(data.events, data.zones))
     return next_city.held_out_predictions(all_moves, data.period.before_end(HELD_OUT_DAYS))
 
 
@@ -45,8 +46,8 @@ def zone_activity_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def mobility_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Users in five segments, by how active and how mobile they are."""
     data = Snapshot(spark, folder)
-    located = attributed(located_events(data.events, data.zones))
-    return segments.with_segments(segments.user_measures(located))
+    timeline = city_timeline(data.events, data.zones, counted=True)
+    return segments.with_segments(segments.user_measures(timeline))
 
 
 def zone_centres_learned(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,11 +65,11 @@ def zone_redraw(spark: SparkSession, folder: str) -> DataFrame:
 def spoofed_position_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A score for each account's movement being automated or faked, with the signals behind it."""
     data = Snapshot(spark, folder)
-    return spoofing.spoofing_scores(tracks(data.events), data.zones)
+    return spoofing.spoofing_scores(track(data.events), data.zones)
 
 
 def zone_mart_without_suspects(spark: SparkSession, folder: str) -> DataFrame:
     """The zone mart without the events of accounts that look automated or faked."""
     data = Snapshot(spark, folder)
-    scores = spoofing.spoofing_scores(tracks(data.events), data.zones)
+    scores = spoofing.spoofing_scores(track(data.events), data.zones)
     return zone_mart(spoofing.without_suspects(data.events, scores), data.zones)

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roamlens.events.facts import tracks
+from roamlens.events.facts import attributed, distinct_activity
 from roamlens.events.locate import Zones
-from roamlens.functions.geo import mean_position, plausible_position
+from roamlens.functions.geo import plausible_position
+from roamlens.operators.kmeans import spherical_kmeans
 from roamlens.operators.ranking import first_per_group
 from roamlens.operators.skew import Lookup
-from roamlens.operators.timeline import Timeline
-from roamlens.scratch import stage
+from roamlens.operators.timeline import Slicing, Timeline
+from roamlens.scratch import stage, stage_measured
 from roamlens.social.relations import contact_pairs
 
 REGION_CELLS_PER_DEGREE = 4
@@ -20,17 +21,10 @@ _COLUMNS = 360 * REGION_CELLS_PER_DEGREE
 
 
 def fit_centres(activity: DataFrame, zones: Zones, steps: int = 10) -> DataFrame:
-    """Spherical k-means that starts from the directory's centres.
-
-    Each step gives every event to its nearest centre and moves the centre to the middle of its
-    events. Only one partial sum per task and zone is shuffled.
-    """
+    """The directory's centres moved to the middle of their events, and how well they then fit."""
     points = stage(activity.where(plausible_position()).select("lat", "lon"), "points")
-    moved = F.coalesce("middle.lat", "city_lat"), F.coalesce("middle.lon", "city_lon")
-    for _ in range(steps):
-        middles = zones.locate(points).groupBy("zone_id").agg(mean_position().alias("middle"))
-        centres = zones.table.join(middles, "zone_id", "left").select("zone_id", *moved)
-        zones = Zones(centres.toDF("zone_id", "city_lat", "city_lon"))
+    centres = zones.table.select("zone_id", "city_lat", "city_lon")
+    zones = Zones(spherical_kmeans(points, centres, steps))
     fit = (
         zones.locate(points)
         .groupBy("zone_id")
@@ -47,7 +41,7 @@ def redraw(events: DataFrame, zones: Zones) -> DataFrame:
     modularity of the traffic between cells. One row per cell: its `region_id` and `events`, the
     `zone_id` that holds most of them today, and `region_name`, the city of its busiest cell.
     """
-    points = zones.locate(tracks(events).where(plausible_position()))
+    points = zones.locate(attributed(distinct_activity(events.where(plausible_position()))))
     points = stage(points.select("user_id", "event_ts", _cell(), "zone_id", "city"), "cells")
     shares = points.groupBy("cell", "zone_id", "city").count()
     totalled = shares.withColumn("events", F.sum("count").over(Window.partitionBy("cell")))
@@ -78,8 +72,8 @@ def _traffic(points: DataFrame, contacts: DataFrame) -> DataFrame:
     Users and mutual contacts are counted rather than events, so no single account can draw a
     region. The result is bounded by the map.
     """
-    steps = Timeline(ties=["cell"]).with_previous(points.drop("zone_id", "city"), "cell")
-    moves = steps.select("user_id", F.col("previous.cell").alias("origin"), "cell").dropna()
+    steps = Timeline(points.drop("zone_id", "city"), Slicing.of(points), ["cell"]).with_next("cell")
+    moves = steps.select("user_id", F.col("cell").alias("origin"), "next.cell").dropna()
     visits = points.groupBy("user_id", "cell").count()
     usual = first_per_group(visits, ["user_id"], [F.desc("count"), "cell"]).drop("count")
     homes = Lookup(usual, "user_id")
@@ -110,8 +104,8 @@ def _merge_regions(cells: DataFrame, traffic: DataFrame) -> DataFrame:
         links = links.groupBy("region_id", "other").agg(
             F.sum("weight").alias("weight"), F.bool_or("touches").alias("touches")
         )
-        links = stage(links, "links")
-        mergers = Lookup(_mergers(links), "joining")
+        links, total_weight = stage_measured(links, "links", F.sum("weight"))
+        mergers = Lookup(_mergers(links, total_weight or 1), "joining")
         if mergers.size == 0:
             return members
         links = _relabel(_relabel(links, "region_id", mergers), "other", mergers)
@@ -123,10 +117,9 @@ def _relabel(rows: DataFrame, column: str, mergers: Lookup) -> DataFrame:
     return joined.withColumn(column, F.coalesce("host", column)).drop("host")
 
 
-def _mergers(links: DataFrame) -> DataFrame:
+def _mergers(links: DataFrame, total_weight: int) -> DataFrame:
     strengths = links.groupBy("region_id").agg(F.sum("weight").cast("double").alias("strength"))
-    total = links.agg(F.sum("weight")).first()[0] or 1
-    gain = F.col("weight") - F.col("strength") * F.col("other_strength") / total
+    gain = F.col("weight") - F.col("strength") * F.col("other_strength") / total_weight
     is_weaker = F.struct("strength", "region_id") < F.struct("other_strength", "other")
     options = (
         links.where("touches")

@@ -7,29 +7,23 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamlens.functions.times import day_of
+from roamlens.mobility.tracks import ends_day
 from roamlens.operators.timeline import Timeline
 from roamlens.scratch import stage
 
 MEASURES = ("events", "active_days", "cities", "moves")
 
 
-def user_measures(located: DataFrame) -> DataFrame:
-    """Per user: events, distinct days, distinct cities, and changes of city."""
-    rows = located.select("user_id", "event_ts", "zone_id", "city")
-    moved = F.col("city") != F.col("previous.city")
+def user_measures(timeline: Timeline) -> DataFrame:
+    """Per user of a city timeline: events, distinct days, distinct cities, and changes of city."""
     return (
-        Timeline(ties=["zone_id"])
-        .with_previous(rows, "city")
-        .groupBy("user_id", day_of().alias("day"), "city")
-        .agg(F.count("*").alias("events"), F.count_if(moved).alias("moves"))
-        .repartition("user_id")
+        timeline.with_next("city", "event_ts")
         .groupBy("user_id")
         .agg(
-            F.sum("events").alias("events"),
-            F.size(F.collect_set("day")).cast("long").alias("active_days"),
-            F.size(F.collect_set("city")).cast("long").alias("cities"),
-            F.sum("moves").alias("moves"),
+            F.count("*").alias("events"),
+            F.count_if(ends_day()).alias("active_days"),
+            F.count_distinct("city").alias("cities"),
+            F.count_if(F.expr("city != next.city")).alias("moves"),
         )
     )
 

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from roamlens.events.facts import actor
 from roamlens.events.locate import Zones
 from roamlens.functions.geo import plausible_position
-from roamlens.functions.times import day_of, micros_between
-from roamlens.mobility.tracks import hops, is_jump
+from roamlens.functions.times import micros_between
+from roamlens.mobility.tracks import ends_day, hops, is_jump
 from roamlens.operators.skew import Lookup
+from roamlens.operators.timeline import Timeline
 
 SUSPECT_SCORE = 0.5
 REMOTE_KM = 1_000.0
@@ -41,7 +42,7 @@ SIGNALS = {
 _WATCHES_PER_DAY = 8
 
 
-def spoofing_scores(tracks: DataFrame, zones: Zones) -> DataFrame:
+def spoofing_scores(track: Timeline, zones: Zones) -> DataFrame:
     """Per user: `events`, six signals, their combined `score`, `is_suspect` and `main_reason`.
 
     - `jumping`: hops that are faster than an airliner.
@@ -53,7 +54,7 @@ def spoofing_scores(tracks: DataFrame, zones: Zones) -> DataFrame:
     """
     events = F.count("*")
     damped = events + PRIOR_EVENTS
-    pause = F.log1p(micros_between("previous.event_ts", "event_ts") / 1e6)
+    pause = F.log1p(micros_between("event_ts", "next.event_ts") / 1e6)
     watch = F.floor(F.hour("event_ts") * _WATCHES_PER_DAY / 24)
     watches = [F.count_if(watch == number) for number in range(_WATCHES_PER_DAY)]
     quietest = F.least(*(watches[n - 1] + watches[n] for n in range(_WATCHES_PER_DAY)))
@@ -63,10 +64,10 @@ def spoofing_scores(tracks: DataFrame, zones: Zones) -> DataFrame:
         "nowhere": F.count_if(~plausible_position() | (F.col("distance_km") > REMOTE_KM)),
         "clockwork": F.count(pause) * F.exp(-F.zeroifnull(F.stddev_pop(pause))),
         "sleepless": quietest * _WATCHES_PER_DAY / 2,
-        "tireless": events - F.least(events, F.count_distinct(day_of()) * HUMAN_EVENTS_PER_DAY),
+        "tireless": events - F.least(events, F.count_if(ends_day()) * HUMAN_EVENTS_PER_DAY),
     }
     measured = (
-        zones.locate(hops(tracks), how="left")
+        zones.locate(hops(track), how="left")
         .groupBy("user_id")
         .agg(
             events.alias("events"),

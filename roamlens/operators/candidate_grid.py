@@ -35,7 +35,7 @@ class CandidateGrid:
 
     def __init__(self, spark: SparkSession, places: pa.Table):
         self.key, self.columns = places.column_names[0], places.column_names
-        sites = unit_vectors(places[1], places[2])
+        sites = unit_vectors(places[1], places[2]).T
         side = 2 * _EXTENT / COARSE_CUBES_PER_AXIS
         settled = np.unique(np.floor((sites + _EXTENT) / side).astype(np.int64), axis=0)
         self.parts = math.isqrt(FINE_CUBES // len(settled)) + 1

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamlens.operators.skew import Lookup
-from roamlens.scratch import stage
+from roamlens.scratch import stage, stage_counted
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -30,9 +30,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     `edges` has the bigint columns `source` and `target`; their direction does not matter.
     """
-    levels = []
-    while not levels or not edges.isEmpty():
-        parents, edges = _contract(edges, seed=len(levels))
+    levels, edges_left = [], None
+    while edges_left != 0:
+        parents, remaining = _contract(edges, seed=len(levels))
+        edges, edges_left = stage_counted(remaining, "edges")
         levels.append(parents)
     roots = levels.pop()
     while levels:
@@ -57,8 +58,7 @@ def _contract(edges: DataFrame, seed: int) -> tuple[Lookup, DataFrame]:
     stars = stage(ranked.mapInArrow(join_locally, "node long, hub long, priority long"), "stars")
     parents = Lookup(stars.groupBy("node").agg(F.min_by("hub", "priority").alias("parent")), "node")
     relabelled = parents.join(parents.join(stars, parent="source"), node="hub", parent="target")
-    remaining = relabelled.where("source != target").select("source", "target").distinct()
-    return parents, stage(remaining, "edges")
+    return parents, relabelled.where("source != target").select("source", "target").distinct()
 
 
 def _stars(edges: pa.Table) -> pa.RecordBatch:

@@ -8,6 +8,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def with_merged_start(
+    intervals: DataFrame, keys: Sequence[str], start: str, end: Column | str, max_gap: Column | int
+) -> DataFrame:
+    """Move each `start` back to that of its chain: a key's intervals at most `max_gap` apart.
+
+    One task sorts the intervals of a key, so reduce events to one interval per day or slot first.
+    """
+    in_order = Window.partitionBy(*keys).orderBy(start)
+    reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + max_gap
+    opening = F.when(F.col(start) <= reach, None).otherwise(F.col(start))
+    return (
+        intervals.withColumn("_opening", opening)
+        .withColumn(start, F.max("_opening").over(in_order))
+        .drop("_opening")
+    )
+
+
 def merge_intervals(
     intervals: DataFrame,
     keys: Sequence[str],
@@ -16,19 +33,6 @@ def merge_intervals(
     max_gap: Column | int,
     *aggregates: Column,
 ) -> DataFrame:
-    """Join the intervals of each key that are at most `max_gap` apart.
-
-    The result has the keys, `start`, `end` and the `aggregates` over the joined intervals. One
-    task sorts the intervals of a key, so reduce events to one interval per day or slot first.
-    """
-    in_order = Window.partitionBy(*keys).orderBy(start)
-    reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + max_gap
-    opens = F.when(F.col(start) <= reach, 0).otherwise(1)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        intervals.withColumn("_opens", opens)
-        .withColumn("_interval", F.sum("_opens").over(so_far))
-        .groupBy(*keys, "_interval")
-        .agg(F.min(start).alias(start), F.max(end).alias(end), *aggregates)
-        .drop("_interval")
-    )
+    """One row per chain: the keys, `start`, `end` and the `aggregates` over its intervals."""
+    chained = with_merged_start(intervals, keys, start, end, max_gap)
+    return chained.groupBy(*keys, start).agg(F.max(end).alias(end), *aggregates)

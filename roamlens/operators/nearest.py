@@ -99,8 +99,8 @@ class NearestPlace:
         @F.arrow_udf("array<bigint>")
         def candidate_tiles(lat: pa.Array, lon: pa.Array, barred: pa.Array) -> pa.Array:
             query, tiles = router.candidate_leaves(unit_vectors(lat, lon), router.index_of(barred))
-            offsets = np.searchsorted(query, np.arange(len(lat) + 1)).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, tiles)
+            offsets = np.append(0, np.bincount(query).cumsum()).astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, tiles[np.argsort(query)])
 
         points = stage(points, "points")
         questions = points.select("_question").dropna().distinct()

@@ -1,6 +1,7 @@
 """The in-task part of the nearest-place join: a k-d tree that answers a batch of points at once.
 
-The module needs only numpy and Arrow, and is sent to executors with the task.
+The module needs only numpy and Arrow, and is sent to executors with the task. Vectors are the
+columns of a 3 × n array.
 """
 
 from __future__ import annotations
@@ -8,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-LEAF_SIZE = 16
+LEAF_SIZE = 8
 
 # Chords of the unit sphere that differ by less than this are ties: it is rounding noise.
 _TIE = 4e-15
@@ -17,91 +18,110 @@ _TIE = 4e-15
 def unit_vectors(lat, lon) -> np.ndarray:
     lat, lon = np.radians(np.asarray(lat)), np.radians(np.asarray(lon))
     ring = np.cos(lat)
-    return np.column_stack([ring * np.cos(lon), ring * np.sin(lon), np.sin(lat)])
+    return np.stack([ring * np.cos(lon), ring * np.sin(lon), np.sin(lat)])
 
 
-def _length(vectors: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.einsum("...i,...i->...", vectors, vectors))
+def _chords(ends: np.ndarray, origins: np.ndarray) -> np.ndarray:
+    """The distances between vectors. `ends` is used up as working space."""
+    ends -= origins
+    ends *= ends
+    return np.sqrt(ends.sum(axis=0))
 
 
 class PointIndex:
     """A balanced tree over unit vectors. Node `n` has the children `2n` and `2n + 1` below it."""
 
     def __init__(self, points: np.ndarray):
-        self.points = points
-        size = len(points)
+        self.size = size = points.shape[1]
         self.depth = max(0, int(np.ceil(np.log2(size / LEAF_SIZE))))
         self.splits = []
         order = np.arange(size)
         for level in range(self.depth):
             edges = (np.arange((2 << level) + 1) * size) >> (level + 1)
-            starts, placed = edges[:-1:2], points[order]
-            extent = np.maximum.reduceat(placed, starts) - np.minimum.reduceat(placed, starts)
-            axis = extent.argmax(axis=1)
+            starts, placed = edges[:-1:2], points.take(order, axis=1)
+            extent = np.maximum.reduceat(placed, starts, 1) - np.minimum.reduceat(placed, starts, 1)
+            axis = extent.argmax(axis=0)
             node = np.repeat(np.arange(1 << level), np.diff(edges[::2]))
-            order = order[np.lexsort((points[order, axis[node]], node))]
-            self.splits.append((axis, points[order[edges[1::2]], axis]))
+            order = order[np.lexsort((points[axis[node], order], node))]
+            self.splits.append((axis, points[axis, order[edges[1::2]]]))
         edges = (np.arange((1 << self.depth) + 1) * size) >> self.depth
-        slots = edges[:-1, None] + np.arange(np.diff(edges).max())
-        self.members = order[np.minimum(slots, edges[1:, None] - 1)]
-        self.leaf_points = points[self.members]
+        slots = edges[:-1] + np.arange(np.diff(edges).max())[:, None]
+        self.members = order[np.minimum(slots, edges[1:] - 1)]
+        self.leaf_points = points.take(self.members, axis=1)
         self._set_boxes(self.leaf_points.min(axis=1), self.leaf_points.max(axis=1))
 
     def _set_boxes(self, low: np.ndarray, high: np.ndarray) -> None:
         self.boxes = [(low, high)]
         for _ in range(self.depth):
-            low, high = np.minimum(low[::2], low[1::2]), np.maximum(high[::2], high[1::2])
+            low, high = low.reshape(3, -1, 2).min(axis=2), high.reshape(3, -1, 2).max(axis=2)
             self.boxes.insert(0, (low, high))
 
     def widen_leaves(self, leaves: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
-        """Let leaves stand for further points, which lie in the given boxes but are not held."""
+        """Let leaves stand for further points that are not held, given a box per row."""
         leaf_low, leaf_high = self.boxes[-1]
-        np.minimum.at(leaf_low, leaves, low)
-        np.maximum.at(leaf_high, leaves, high)
+        np.minimum.at(leaf_low.T, leaves, low)
+        np.maximum.at(leaf_high.T, leaves, high)
         self._set_boxes(leaf_low, leaf_high)
 
     def leaf_of(self, queries: np.ndarray) -> np.ndarray:
         """The leaf whose part of space holds each query."""
-        rows, node = np.arange(len(queries)), np.zeros(len(queries), dtype=np.int64)
+        return self._descend(queries)[0]
+
+    def _descend(self, queries: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Each query's leaf, and per level its distance from the plane that it passed."""
+        count = queries.shape[1]
+        columns, node, margins = np.arange(count), np.zeros(count, dtype=np.int64), []
         for axis, threshold in self.splits:
-            node = 2 * node + (queries[rows, axis[node]] >= threshold[node])
-        return node
+            offset = queries.take(axis.take(node) * count + columns) - threshold.take(node)
+            node = 2 * node + (offset >= 0)
+            margins.append(np.abs(offset))
+        return node, margins
 
     def _leaf_distances(self, queries, leaves, skipped) -> np.ndarray:
-        distances = _length(self.leaf_points[leaves] - queries[:, None])
-        distances[self.members[leaves] == skipped[:, None]] = np.inf
+        distances = _chords(self.leaf_points.take(leaves, axis=2), queries[:, None])
+        if (skipped >= 0).any():
+            distances[self.members.take(leaves, axis=1) == skipped] = np.inf
         return distances
 
     def candidate_leaves(self, queries: np.ndarray, skipped: np.ndarray):
-        """(query, leaf) pairs, by query, for all leaves that may hold a query's nearest point."""
-        bound = self._leaf_distances(queries, self.leaf_of(queries), skipped).min(axis=1)
-        query, node = np.arange(len(queries)), np.zeros(len(queries), dtype=np.int64)
-        for level in range(1, self.depth + 1):
-            query, node = np.repeat(query, 2), (2 * node[:, None] + (0, 1)).ravel()
-            asked, (low, high) = queries[query], self.boxes[level]
-            gap = _length(np.clip(asked, low[node], high[node]) - asked)
-            reachable = gap <= bound[query] + 2 * _TIE
+        """(query, leaf) pairs for all leaves that may hold a query's nearest point.
+
+        The query's own leaf bounds the distance. Only where that bound reaches across a plane is
+        the other side searched, level by level, for the boxes that are within it.
+        """
+        home, margins = self._descend(queries)
+        bound = self._leaf_distances(queries, home, skipped).min(axis=0) + 2 * _TIE
+        query = node = np.zeros(0, dtype=np.int64)
+        for level, margin in enumerate(margins, start=1):
+            below, crossing = self.depth - level, np.flatnonzero(margin <= bound)
+            query = np.concatenate([query, query, crossing])
+            node = np.concatenate([2 * node, 2 * node + 1, (home[crossing] >> below) ^ 1])
+            asked = queries.take(query, axis=1)
+            low, high = (corner.take(node, axis=1) for corner in self.boxes[level])
+            reachable = _chords(np.minimum(np.maximum(asked, low), high), asked) <= bound[query]
             query, node = query[reachable], node[reachable]
             # A query that still reaches many nodes has a loose bound: try one leaf of each.
-            loose = np.bincount(query)[query] > 4
-            again, leaves = query[loose], node[loose] << (self.depth - level)
-            found = self._leaf_distances(queries[again], leaves, skipped[again])
-            np.minimum.at(bound, again, found.min(axis=1))
-        return query, node
+            loose = np.bincount(query)[query] > 8
+            again, leaves = query[loose], node[loose] << below
+            found = self._leaf_distances(queries.take(again, axis=1), leaves, skipped[again])
+            np.minimum.at(bound, again, found.min(axis=0) + 2 * _TIE)
+        return np.concatenate([np.arange(len(home)), query]), np.concatenate([home, node])
 
-    def nearest(self, queries: np.ndarray, skipped: np.ndarray) -> np.ndarray:
+    def nearest(self, queries: np.ndarray, skipped: np.ndarray | None = None) -> np.ndarray:
         """The index of the point nearest to each query; ties go to the lowest index.
 
         `skipped` names a point per query that does not count, or -1. The answer is -1 where no
         point is left.
         """
+        count = queries.shape[1]
+        skipped = np.full(count, -1) if skipped is None else skipped
         query, leaves = self.candidate_leaves(queries, skipped)
-        distances = self._leaf_distances(queries[query], leaves, skipped[query])
-        least = np.full(len(queries), np.inf)
-        np.minimum.at(least, query, distances.min(axis=1))
-        pair, slot = np.nonzero(distances < least[query, None] + _TIE)
-        best = np.full(len(queries), len(self.points))
-        np.minimum.at(best, query[pair], self.members[leaves[pair], slot])
+        distances = self._leaf_distances(queries.take(query, axis=1), leaves, skipped[query])
+        least = np.full(count, np.inf)
+        np.minimum.at(least, query, distances.min(axis=0))
+        slot, pair = np.nonzero(distances < least[query] + _TIE)
+        best = np.full(count, self.size)
+        np.minimum.at(best, query[pair], self.members[slot, leaves[pair]])
         return np.where(np.isfinite(least), best, -1)
 
 
@@ -125,5 +145,6 @@ class PlaceIndex(PointIndex):
     def nearest_rows(self, lat: pa.Array, lon: pa.Array, other_than: pa.Array) -> pa.Array:
         """The row of the place nearest to each position; null where there is none."""
         asked, best = np.asarray(lat.is_valid()), np.full(len(lat), -1)
-        best[asked] = self.nearest(unit_vectors(lat, lon)[asked], self.index_of(other_than)[asked])
+        queries = unit_vectors(lat.filter(asked), lon.filter(asked))
+        best[asked] = self.nearest(queries, self.index_of(other_than)[asked])
         return self.rows.take(pa.array(best, mask=best < 0))

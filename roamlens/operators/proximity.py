@@ -63,13 +63,18 @@ def pairs_within(
     keys = [*on, "cube"]
     probes = with_cubes_in_reach(in_space(left), side_km, radius_km)
     homes = in_space(right).withColumn("cube", cube_of(side_km))
-    pairs = block_join(
-        probes.select(*keys, F.struct(*left.drop(*on).columns).alias("left")),
-        homes.select(*keys, F.struct(*right.drop(*on).columns).alias("right")),
-        keys,
-    )
-    distance = distance_km("left.lat", "left.lon", "right.lat", "right.lon")
-    return pairs.withColumn("distance_km", distance).where(distance <= radius_km).drop("cube")
+
+    def packed(points: DataFrame, source: DataFrame, side: str) -> DataFrame:
+        columns, place = F.struct(*source.drop(*on).columns), F.struct(*_AXES)
+        return points.select(*keys, columns.alias(side), place.alias(f"{side}_at"))
+
+    pairs = block_join(packed(probes, left, "left"), packed(homes, right, "right"), keys)
+    # The straight line rules out most candidates without any trigonometry.
+    gaps = (f"(left_at.{axis} - right_at.{axis})" for axis in _AXES)
+    in_reach = F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps)) <= (radius_km + _ROUNDING_KM) ** 2
+    distance = F.when(in_reach, distance_km("left.lat", "left.lon", "right.lat", "right.lon"))
+    measured = pairs.select(*on, "left", "right", distance.alias("distance_km"))
+    return measured.where(F.col("distance_km") <= radius_km)
 
 
 def neighbour_groups(points: DataFrame, radii_km: Sequence[float]) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from roamlens.scratch import stage
+from roamlens.scratch import stage_counted
+from roamlens.session import side_by_side
 
 MAX_BROADCAST_ROWS = 500_000
 ROWS_PER_PIECE = 500_000
@@ -20,6 +22,19 @@ MAX_HOT_KEYS = 50_000
 _SAMPLES_PER_PIECE = 50
 
 
+def large_groups(rows: DataFrame, *keys: Column, piece_rows: int | None = None) -> list[Row]:
+    """The groups that are too large for one task, each with the `_pieces` that it should make.
+
+    Sizes are estimated from a sample. They only steer how work is split, never its result.
+    """
+    piece_rows = piece_rows or ROWS_PER_PIECE
+    fraction = min(1.0, _SAMPLES_PER_PIECE / piece_rows)
+    pieces = F.ceil(F.count("*") / (piece_rows * fraction)).cast("int")
+    sample = rows.sample(fraction=fraction, seed=1).select(*keys)
+    sizes = sample.groupBy(*sample.columns).agg(pieces.alias("_pieces")).where("_pieces > 1")
+    return sizes.orderBy(F.desc("_pieces")).take(MAX_HOT_KEYS)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys of a table that are too frequent for one task, with a number of pieces for each.
@@ -28,19 +43,16 @@ class HotKeys:
     """
 
     keys: tuple[str, ...]
-    pieces: DataFrame | None
+    pieces: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], piece_rows: int | None = None) -> HotKeys:
-        """Estimate key sizes from a sample. They only steer the split, never what is joined."""
-        piece_rows = piece_rows or ROWS_PER_PIECE
-        fraction = min(1.0, _SAMPLES_PER_PIECE / piece_rows)
-        pieces = F.ceil(F.count("*") / (piece_rows * fraction)).cast("int")
-        sample = rows.select(F.xxhash64(*keys).alias("_key")).sample(fraction=fraction, seed=1)
-        sizes = sample.groupBy("_key").agg(pieces.alias("_pieces")).where("_pieces > 1")
-        hot = sizes.orderBy(F.desc("_pieces")).limit(MAX_HOT_KEYS).toArrow()
-        found = rows.sparkSession.createDataFrame(hot, sizes.schema) if hot.num_rows else None
-        return cls(tuple(keys), found)
+        key = F.xxhash64(*keys).alias("_key")
+        hot = [group.asDict() for group in large_groups(rows, key, piece_rows=piece_rows)]
+        if not hot:
+            return cls(tuple(keys))
+        schema = "_key bigint, _pieces int"
+        return cls(tuple(keys), rows.sparkSession.createDataFrame(pa.Table.from_pylist(hot), schema))
 
     def __bool__(self) -> bool:
         return self.pieces is not None
@@ -80,9 +92,8 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, *keys: str, max_broadcast_rows: int | None = None):
-        self.table = stage(table, "lookup")
+        self.table, self.size = stage_counted(table, "lookup")
         self.keys = list(keys)
-        self.size = self.table.count()
         self._is_small = self.size <= min(max_broadcast_rows or self.size, MAX_BROADCAST_ROWS)
 
     def join(self, rows: DataFrame, how: str = "inner", **renamed: str) -> DataFrame:
@@ -94,6 +105,18 @@ class Lookup:
         return HotKeys.of(rows, keys).join(rows, table, how)
 
 
+class SkewedTable:
+    """A large table, computed once with its hot keys, for a loop to join with changing values."""
+
+    def __init__(self, rows: DataFrame, *keys: str):
+        self.rows, size = stage_counted(rows, "skewed")
+        self._hot = HotKeys.of(self.rows, keys) if size > ROWS_PER_PIECE else HotKeys(keys)
+
+    def join(self, values: DataFrame) -> DataFrame:
+        """Add `values`, which has one row per key. Hashing it spares the large side a sort."""
+        return self._hot.join(self.rows, values.hint("shuffle_hash"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle into the session's full number of partitions.
 
@@ -111,7 +134,11 @@ def block_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     `ROWS_PER_BLOCK` rows a side, and the blocks go to different tasks. Both inputs are read
     twice, so stage them if they are costly.
     """
-    hot_left, hot_right = (HotKeys.of(side, keys, ROWS_PER_BLOCK) for side in (left, right))
+    hot_left, hot_right = side_by_side(
+        left.sparkSession,
+        lambda: HotKeys.of(left, keys, ROWS_PER_BLOCK),
+        lambda: HotKeys.of(right, keys, ROWS_PER_BLOCK),
+    )
     if not (hot_left or hot_right):
         return left.join(right, list(keys))
     block = [*keys, "_row", "_column"]

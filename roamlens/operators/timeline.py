@@ -1,9 +1,9 @@
-"""Window functions over the events of a key in time order, without one task holding a whole key.
+"""Window functions over each user's rows in time order, without one task holding a busy account.
 
-A plain window sends all rows of a key to one task, and one account may hold a third of all rows.
-Here a key's rows are first cut into time slices, which are processed apart. Only the first and
-the last row of each slice then meet in one group per key, the *edges*, where values cross from
-slice to slice. A slice is bounded by the rate of events and the edges by the calendar.
+A plain window sends all rows of a user to one task, and one account may hold a third of all rows.
+So a sample first finds the busy users. Their rows are cut into time slices, which are shuffled and
+sorted apart; everybody else stays in one piece. What a slice has to know of the others is carried
+over from a summary with one row per slice, which the calendar bounds. Rows are shuffled once.
 """
 
 from __future__ import annotations
@@ -12,166 +12,150 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roamlens.functions.arrays import merge_neighbours
 from roamlens.functions.times import time_slot
+from roamlens.operators.skew import large_groups
+from roamlens.scratch import stage
 
 SLICE = timedelta(minutes=15)
+FLOOD_SLICE = timedelta(seconds=1)
 
-_WORK_COLUMNS = ("_slice", "_place", "_is_last", "_lane")
+_ALL_TIME, _NO_TIME = -1, -2
+_EARLIER = Window.unboundedPreceding, -1
+_SO_FAR = Window.unboundedPreceding, Window.currentRow
+
+Aggregate = Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
-class Timeline:
-    """An order of rows: per `keys`, by the non-null `time` and then by the `ties` columns."""
+class Slicing:
+    """Whose rows are too many for one task, and in which slots, the `floods`, they still are."""
+
+    busy_users: Sequence[int] = ()
+    floods: Sequence[int] = ()
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Slicing:
+        """Measure rows of `user_id` and `event_ts`. Pass the cheapest ones that have the skew."""
+        slot = F.coalesce(time_slot("event_ts", SLICE), F.lit(_NO_TIME))
+        slots = F.explode(F.array(F.lit(_ALL_TIME), slot)).alias("slot")
+        large = large_groups(rows.where("user_id is not null"), F.col("user_id"), slots)
+        users, floods = {row.user_id for row in large}, {row.slot for row in large} - {_ALL_TIME}
+        return cls(sorted(users), sorted(floods))
+
+    def __bool__(self) -> bool:
+        return bool(self.busy_users)
+
+    def is_busy(self) -> Column:
+        return F.col("user_id").isin(*self.busy_users)
+
+    def slice_of(self, time: str) -> Column:
+        """The second at which a row's slice starts; 0 for all rows of a user who is not busy."""
+        slot = time_slot(time, SLICE)
+        return (
+            F.when(~self.is_busy(), 0)
+            .when(slot.isin(*self.floods), time_slot(time, FLOOD_SLICE))
+            .otherwise(slot * (SLICE // FLOOD_SLICE))
+        )
 
-    ties: Sequence[str] = ()
-    keys: Sequence[str] = ("user_id",)
-    time: str = "event_ts"
 
-    def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add the struct `previous`: `columns` of the row before, null for a key's first row."""
-        before = F.lag(F.struct(*columns))
-        local = self._placed(self._sliced(rows), previous=before.over(self._slice_in_order()))
-        previous = F.coalesce("previous", before.over(self._lane_in_order()))
-        return local.withColumn("previous", previous).drop(*_WORK_COLUMNS)
+class Timeline:
+    """The `rows` of each `user_id`, ordered by `time` and then by the `ties` columns.
+
+    With `distinct`, equal rows count once; the sort that is needed anyway finds them. Without it
+    they may or may not be merged, which suits rows that are unique or are not counted.
+    """
 
-    def running_sum(self, rows: DataFrame, name: str, amount: Column) -> DataFrame:
+    def __init__(
+        self,
+        rows: DataFrame,
+        slicing: Slicing,
+        ties: Sequence[str],
+        time: str = "event_ts",
+        distinct: bool = False,
+    ):
+        self.slicing, self.ties, self.time, self.columns = slicing, ties, time, rows.columns
+        piece = Window.partitionBy(["user_id", "_slice"] if slicing else ["user_id"])
+        self._in_order = piece.orderBy(time, *ties)
+        self._with_copies = self._rows = rows.withColumn("_slice", slicing.slice_of(time))
+        if slicing.floods:
+            # No slice is short enough for copies of one row, so they are merged before they meet.
+            self._rows = self._rows.distinct()
+        elif distinct:
+            whole_row = piece.orderBy(time, *ties, *rows.drop("user_id", time, *ties).columns)
+            is_copy = F.row_number().over(whole_row) > F.rank().over(whole_row)
+            self._rows = self._rows.withColumn("_is_copy", is_copy).where("not _is_copy")
+
+    def rows(self) -> DataFrame:
+        return self._rows.select(*self.columns)
+
+    def derive(self, rows: DataFrame, time: str | None = None) -> Timeline:
+        """A timeline of rows that were worked out from this one's. Slices read them twice."""
+        rows = stage(rows, "timeline") if self.slicing else rows
+        return Timeline(rows, self.slicing, self.ties, time or self.time)
+
+    def with_next(self, *columns: str) -> DataFrame:
+        """Add the struct `next`: `columns` of the row after, null for a user's last row."""
+        row = F.struct(*columns)
+        linked = self._rows.withColumn("_next", F.lead(row).over(self._in_order))
+        first = F.struct(self.time, *self.ties, row.alias("row"))
+        linked = self._carry(linked, self._with_copies, F.min, first, (1, 1))
+        return linked.select(*self.columns, F.coalesce("_next", "_carried.row").alias("next"))
+
+    def running_sum(self, name: str, amount: Column) -> DataFrame:
         """Add the sum of the non-null `amount` up to and including each row."""
-        return self._running(
-            rows, name, amount, F.sum, lambda own, earlier: own + F.zeroifnull(earlier), F.lit(True)
-        )
+        own = self._rows.withColumn("_own", F.sum(amount).over(self._in_order.rowsBetween(*_SO_FAR)))
+        summed = self._carry(own, self._rows, F.sum, amount, _EARLIER)
+        return summed.select(*self.columns, (F.col("_own") + F.zeroifnull("_carried")).alias(name))
 
-    def running_max(self, rows: DataFrame, name: str, value: Column, keep: Column) -> DataFrame:
-        """The rows that satisfy `keep`, each with the greatest `value` of all rows up to it.
+    def running_max(self, name: str, value: Column) -> DataFrame:
+        """Add the greatest `value` up to and including each row.
 
         With a struct that starts with the time as `value`, this is an as-of join.
         """
-        return self._running(rows, name, value, F.max, F.greatest, keep)
+        own = self._rows.withColumn("_own", F.max(value).over(self._in_order.rowsBetween(*_SO_FAR)))
+        found = self._carry(own, self._with_copies, F.max, value, _EARLIER)
+        return found.select(*self.columns, F.greatest("_own", "_carried").alias(name))
 
-    def run_ends(self, rows: DataFrame, column: str) -> DataFrame:
-        """Of consecutive rows in one slice with the same non-null `column`, only the last.
+    def stretches(self, column: str, cut: Column) -> DataFrame:
+        """Consecutive rows with the same `column` as their last row, with `first_ts` and `events`.
 
-        This leaves a key one row per slice and per change, however many events it has, so what
-        remains can be grouped by key alone. Rows without a time share a slice.
-        """
-        after = F.lead(column).over(self._slice_in_order())
-        ends = self._sliced(rows).withColumn("_after", after)
-        return ends.where(~F.col(column).eqNullSafe(F.col("_after"))).select(*rows.columns)
-
-    def sequence(self, run_ends: DataFrame, column: str, name: str) -> DataFrame:
-        """One row per key with the values of its timed `run_ends` in order, neighbours merged."""
-        step = F.when(F.isnotnull(self.time), F.struct(self.time, *self.ties, column))
-        in_order = F.sort_array(F.collect_list(step))[column].alias(name)
-        return run_ends.groupBy(*self.keys).agg(in_order).withColumn(name, merge_neighbours(name))
-
-    def runs(self, rows: DataFrame, column: str) -> DataFrame:
-        """One row per maximal series of consecutive rows with the same non-null `column`.
-
-        Columns: the keys, `run_no` (from 1), `column`, `first_ts`, `last_ts`, `events`, and of
-        the runs around it `previous_<column>`, `next_<column>` and `next_ts`. `tie_no` orders runs
-        with the same `last_ts`; unlike `run_no`, it costs no further shuffle.
+        A stretch also ends with its slice, and wherever `cut` holds for a row and `next_ts`. This
+        leaves a user one row per slice and per change, however many events they have.
         """
-        value, lane = F.col(column), self._lane_in_order()
-        linked = self._segments(rows, column).withColumns(
-            {
-                "_before": F.coalesce("_before", F.lag(value).over(lane)),
-                "_after": F.coalesce("_after", F.lead(value).over(lane)),
-                "next_ts": F.coalesce("next_ts", F.lead("first_ts").over(lane)),
-                "_seen": F.sum("events").over(_so_far(lane)),
-            }
-        )
-        opens = ~value.eqNullSafe(F.col("_before"))
-        opening = F.struct("first_ts", "_before", (F.col("_seen") - F.col("events")).alias("seen"))
-        # Among the edges, a slice's last segment also stands for the runs inside the slice.
-        new_runs = F.when(F.col("_place") == 1, opens.cast("long")).otherwise(F.col("_place") - 1)
-        ends = linked.withColumns(
+        in_order = self._in_order
+        ends = self._rows.withColumns(
             {
-                "_opening": F.last(F.when(opens, opening), ignorenulls=True).over(_so_far(lane)),
-                "_edge_no": F.sum(new_runs).over(_so_far(lane)),
+                "_seen": F.row_number().over(in_order),
+                "_after": F.lead(column).over(in_order),
+                "next_ts": F.lead(self.time).over(in_order),
+                "first_ts": F.first(self.time).over(in_order.rowsBetween(*_SO_FAR)),
             }
-        ).where(~value.eqNullSafe(F.col("_after")))
-        first_no = F.first("_edge_no").over(_so_far(self._slice_by_place()))
+        ).where(~F.col(column).eqNullSafe(F.col("_after")) | cut)
         return ends.select(
-            *self.keys,
-            (first_no + F.col("_place") - 1).alias("run_no"),
-            column,
-            "_opening.first_ts",
-            F.col(self.time).alias("last_ts"),
-            F.col("_place").alias("tie_no"),
-            (F.col("_seen") - F.col("_opening.seen")).alias("events"),
-            F.col("_opening._before").alias(f"previous_{column}"),
-            F.col("_after").alias(f"next_{column}"),
-            "next_ts",
+            *self.columns,
+            F.coalesce(F.lag("next_ts").over(in_order), "first_ts").alias("first_ts"),
+            (F.col("_seen") - F.lag("_seen", 1, 0).over(in_order)).alias("events"),
         )
 
-    def _segments(self, rows: DataFrame, column: str) -> DataFrame:
-        """The runs inside each slice, each represented by its last row."""
-        in_slice = self._slice_in_order()
-        ends = self._sliced(rows).withColumns(
-            {
-                "_seen": F.row_number().over(in_slice),
-                "_after": F.lead(column).over(in_slice),
-                "next_ts": F.lead(self.time).over(in_slice),
-                "first_ts": F.first(self.time).over(_so_far(in_slice)),
-            }
-        )
-        return self._placed(
-            ends.where(~F.col(column).eqNullSafe(F.col("_after"))),
-            _before=F.lag(column).over(in_slice),
-            first_ts=F.coalesce(F.lag("next_ts").over(in_slice), "first_ts"),
-            events=F.col("_seen") - F.lag("_seen", 1, 0).over(in_slice),
-        )
-
-    def _running(
+    def _carry(
         self,
         rows: DataFrame,
-        name: str,
+        source: DataFrame,
+        aggregate: Aggregate,
         value: Column,
-        aggregate: Callable[[Column], Column],
-        combine: Callable[[Column, Column], Column],
-        keep: Column,
+        frame: tuple[int, int],
     ) -> DataFrame:
-        is_first, is_last = F.col("_place") == 1, F.col("_is_last")
-        own = aggregate(value).over(_so_far(self._slice_in_order()))
-        earlier_slices = self._lane_in_order().rowsBetween(Window.unboundedPreceding, -1)
-        carried = F.first("_earlier").over(_so_far(self._slice_by_place()))
-        return (
-            self._placed(self._sliced(rows), _own=own)
-            .where(keep | is_first | is_last)
-            .withColumn("_earlier", aggregate(F.when(is_last, F.col("_own"))).over(earlier_slices))
-            .where(keep | (is_first & ~is_last))
-            .withColumn(name, combine(F.col("_own"), carried))
-            .where(keep)
-            .drop("_own", "_earlier", *_WORK_COLUMNS)
+        """Add `_carried`: the aggregate of `value` over the user's slices in the frame, if any."""
+        if not self.slicing:
+            return rows.withColumn("_carried", F.when(F.lit(False), value))
+        others = Window.partitionBy("user_id").orderBy("_slice").rowsBetween(*frame)
+        carried = (
+            source.where(self.slicing.is_busy())
+            .groupBy("user_id", "_slice")
+            .agg(aggregate(value).alias("_carried"))
+            .withColumn("_carried", aggregate(F.col("_carried")).over(others))
         )
-
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_slice", time_slot(self.time, SLICE))
-
-    def _placed(self, sliced: DataFrame, **columns: Column) -> DataFrame:
-        """Number the rows of each slice, and put them in lanes: null for edges, else the slice."""
-        in_slice = self._slice_in_order()
-        place = {
-            "_place": F.row_number().over(in_slice),
-            "_is_last": F.lead("_slice").over(in_slice).isNull(),
-        }
-        is_inside = (F.col("_place") > 1) & ~F.col("_is_last")
-        return sliced.withColumns(place | columns).withColumn(
-            "_lane", F.when(is_inside, F.col("_slice"))
-        )
-
-    def _slice_in_order(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_slice").orderBy(self.time, *self.ties)
-
-    def _slice_by_place(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_slice").orderBy("_place")
-
-    def _lane_in_order(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, "_lane").orderBy("_slice", "_place")
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.join(carried, ["user_id", "_slice"], "left")

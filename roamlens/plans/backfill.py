@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from roamlens.events.facts import attributed
 from roamlens.events.locate import Zones, sightings
 from roamlens.functions.times import Period
-from roamlens.scratch import stage
+from roamlens.scratch import stage_measured
 from roamlens.sources import files, sinks
-from roamlens.visits.homes import join_streaks, single_day_streaks, user_cities
+from roamlens.visits.homes import daily_spans, extended, user_cities
 
 
 def user_cities_by_run_date(
@@ -26,12 +26,12 @@ def user_cities_by_run_date(
     read = Period(Period.ending(run_dates.first, days_count).first, run_dates.last)
     folder = F.col("folder_date")
     seen = attributed(sightings(events.where(read.contains(folder)), zones, "folder_date"))
-    visits = single_day_streaks(seen, ["folder_date", "user_id"]).withColumn(
+    visits = daily_spans(seen, ["folder_date", "user_id"]).withColumn(
         "run_date", run_dates.each_day_between(folder, folder + (days_count - 1))
     )
-    keys = ["run_date", "user_id"]
-    cities = user_cities(join_streaks(visits, keys), home_days, keys)
-    return cities.select(*keys, "act_city", "home_city")
+    keys = ["user_id", "run_date"]
+    cities = user_cities(extended(visits, keys), home_days, keys)
+    return cities.select("run_date", "user_id", "act_city", "home_city")
 
 
 def write_run_dates(rows: DataFrame, path: str, run_dates: Period) -> DataFrame:
@@ -40,8 +40,8 @@ def write_run_dates(rows: DataFrame, path: str, run_dates: Period) -> DataFrame:
     redone = {day for day in stored if run_dates.first <= day <= run_dates.last}
     if redone:
         # A date that has no rows any more is not written below, and would keep its old ones.
-        rows = stage(rows, "backfill")
-        for day in redone.difference(rows.agg(F.collect_set("run_date")).first()[0]):
+        rows, filled = stage_measured(rows, "backfill", F.collect_set("run_date"))
+        for day in redone.difference(filled):
             sinks.overwrite(rows.drop("run_date").limit(0), f"{path}/run_date={day}")
     sinks.overwrite_folders(rows, path, "run_date")
     return sinks.read_back(rows, path)

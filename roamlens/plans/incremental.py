@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 
 from roamlens.events.ledger import EventLedger
 from roamlens.events.locate import Zones, sightings
-from roamlens.functions.arrays import merge_neighbours
 from roamlens.functions.times import Period, week_number
 from roamlens.operators.skew import Lookup
+from roamlens.operators.timeline import Slicing
 from roamlens.plans import marts
 from roamlens.scratch import staging_scope
 from roamlens.sources.batch_folders import BatchFolders
 from roamlens.sources.day_folders import DayFolders
 from roamlens.sources.sinks import overwrite_folders, read_back
-from roamlens.visits import homes
-from roamlens.visits.travel import departures, itineraries
+from roamlens.sources.state_table import StateTable
+from roamlens.visits import homes, travel
 
 _FIRST_LOAD = 0
 _USER_WEEK = ["user_id", "week"]
@@ -84,22 +84,17 @@ class IncrementalZoneMart(IncrementalMart):
 class IncrementalUserMart(IncrementalMart):
     """The user mart, merged by `user_id`. Only the users of the new folder are worked out again.
 
-    A stored user also carries their streaks and their itinerary week by week. New days are merged
-    into the streaks. A late event may split a stay, so the weeks in which a user has new events
-    are put in order again from the stored sightings; all other weeks are reused.
+    A stored user also carries their stays, cut at the end of each week. A late event may split a
+    stay, so the weeks in which a user has new events are put in order again from the stored
+    sightings. The stays of all other weeks are reused.
 
-    Every zone needs a `tz_name`, as `with_time_zone` gives it.
+    Every zone needs a `tz_name`, so the zones must not be the strict ones.
     """
 
     _SIGHTINGS = "user_id bigint, event_ts timestamp_ntz, zone_id bigint, city string, week int"
-    _USERS = """
+    _USERS = f"""
         user_id bigint, act_city string, home_city string, travel_count bigint,
-        travel_array array<string>, local_time timestamp_ntz,
-        weeks array<struct<week: int, cities: array<string>>>,
-        streaks array<struct<
-            city: string, first_day: date, last_day: date,
-            last_event: struct<event_ts: timestamp_ntz, zone_id: bigint>
-        >>
+        travel_array array<string>, local_time timestamp_ntz, stays {homes.SPAN_ARRAY}
     """
 
     def __init__(
@@ -108,41 +103,32 @@ class IncrementalUserMart(IncrementalMart):
         super().__init__(source, zones)
         self.home_days = home_days
         self.sightings = BatchFolders(self.spark, f"{path}/sightings", self._SIGHTINGS)
-        self.users = BatchFolders(self.spark, f"{path}/mart", self._USERS)
+        self.users = StateTable(self.spark, f"{path}/mart", self._USERS)
 
     def read(self) -> DataFrame:
-        return self.users.read_latest().select(*marts.USER_COLUMNS)
+        return self.users.read().select(*marts.USER_COLUMNS)
 
     def _take(self, events: DataFrame, batch: int) -> None:
         seen = sightings(events, self.zones).withColumn("week", week_number())
         seen = self.sightings.write(seen, batch, "week")
-        stored = self.users.read_latest()
-        if self.users.latest() is None:
-            before, history = stored, seen
-        else:
-            touched = Lookup(seen.select(*_USER_WEEK).distinct(), *_USER_WEEK)
-            before = stored.join(touched.table, "user_id", "semi")
-            stored = stored.join(touched.table, "user_id", "anti")
-            in_weeks = F.col("week").isin(self.sightings.partitions(batch, "week"))
-            history = touched.join(self.sightings.read_all().where(in_weeks), "semi")
-        history = departures(history, _USER_WEEK)
-        users = self._homes(history, before).join(self._itineraries(history, before), "user_id")
-        changes = marts.with_trips_and_local_time(users, self.zones).select(*stored.columns)
-        self.users.write(stored.union(changes), (self.users.latest() or 0) + 1)
-
-    def _homes(self, history: DataFrame, before: DataFrame) -> DataFrame:
-        known = before.select("user_id", F.inline("streaks"))
-        streaks = homes.join_streaks(known.unionByName(homes.single_day_streaks(history)))
-        packed = F.collect_list(F.struct(*known.columns[1:])).alias("streaks")
-        return homes.user_cities(streaks, self.home_days, extra=[packed])
-
-    def _itineraries(self, history: DataFrame, before: DataFrame) -> DataFrame:
-        redone = itineraries(history, _USER_WEEK)
-        reused = before.select("user_id", F.inline("weeks")).join(redone, _USER_WEEK, "anti")
-        return (
-            reused.unionByName(redone)
-            .groupBy("user_id")
-            .agg(F.sort_array(F.collect_list(F.struct("week", "cities"))).alias("weeks"))
-            .withColumn("cities", F.flatten("weeks.cities"))
-            .withColumn("cities", merge_neighbours("cities"))
-        )
+        version = self.users.version()
+        if version is None:
+            self.users.write(self._users(self._stays(seen, Slicing.of(seen))), 0)
+            return
+        touched = Lookup(seen.select(*_USER_WEEK).distinct(), *_USER_WEEK)
+        weeks = self.sightings.partitions(batch, "week")
+        history = self.sightings.read_all().where(F.col("week").isin(weeks))
+        redone = self._stays(touched.join(history, "semi"), Slicing.of(history))
+        changed = touched.table.select("user_id")
+        stored = self.users.read().join(changed, "user_id", "semi")
+        known = stored.select("user_id", F.inline("stays")).withColumn("week", week_number("last_ts"))
+        reused = touched.join(known, "anti").drop("week")
+        self.users.upsert(self._users(reused.unionByName(redone)), changed, version + 1)
+
+    def _stays(self, seen: DataFrame, slicing: Slicing) -> DataFrame:
+        timeline = travel.in_order(seen.drop("week"), slicing)
+        return travel.stays(timeline, weekly=True).select("user_id", *homes.SPAN)
+
+    def _users(self, stays: DataFrame) -> DataFrame:
+        packed = homes.packed_spans()
+        return marts.user_mart_from_stays(stays, self.zones, self.home_days, stays=packed)

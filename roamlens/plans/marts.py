@@ -9,18 +9,19 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roamlens.events.facts import count_by_type
+from roamlens.events.facts import count_by_type, flatten
 from roamlens.events.locate import Zones, located_events, sightings
-from roamlens.events.time_zones import with_own_time_zone, with_time_zone
+from roamlens.functions.arrays import merge_neighbours
 from roamlens.functions.times import day_of, wall_clock
 from roamlens.mobility.positions import all_last_positions, last_positions
+from roamlens.operators.timeline import Slicing
 from roamlens.social.relations import PAIR
 from roamlens.social.suggestions import in_zones, left_zone, suggested_pairs
-from roamlens.visits.homes import HOME_DAYS, user_cities, visit_streaks
-from roamlens.visits.travel import departures, itineraries
+from roamlens.visits import travel
+from roamlens.visits.homes import HOME_DAYS, extended, user_cities
 
 USER_COLUMNS = ("user_id", "act_city", "home_city", "travel_count", "travel_array", "local_time")
 
@@ -35,33 +36,30 @@ ZONE_MEASURES = {
 }
 
 
-def with_clocks(zones: Zones, time_zones: DataFrame, strict: bool = False) -> Zones:
-    """The zones with the `tz_name` that the user mart and the pair mart need."""
-    return (with_own_time_zone if strict else with_time_zone)(zones, time_zones)
-
-
 def user_mart(events: DataFrame, zones: Zones, home_days: int = HOME_DAYS) -> DataFrame:
     """Per user: latest city, home city, trips, and the local time of the last event.
 
-    Users whose latest zone has no `tz_name` are left out. Homes and trips are both read from one
-    shuffle by user, so the events are scanned once and the join moves no rows.
+    Users whose latest zone has no `tz_name` are left out. The events are shuffled once, and
+    reduced to stays there and then.
     """
-    seen = departures(sightings(events, zones))
-    users = user_cities(visit_streaks(seen), home_days).join(itineraries(seen), "user_id")
-    return with_trips_and_local_time(users, zones).select(*USER_COLUMNS)
+    timeline = travel.in_order(sightings(events, zones), Slicing.of(flatten(events)))
+    return user_mart_from_stays(travel.stays(timeline), zones, home_days)
 
 
-def with_trips_and_local_time(users: DataFrame, zones: Zones) -> DataFrame:
-    """Complete the mart's columns. Trips are the stays in `cities` outside home, null if none."""
-    away = F.when(F.isnull("home_city"), F.col("cities")).otherwise(
-        F.array_remove("cities", F.col("home_city"))
-    )
+def user_mart_from_stays(
+    stays: DataFrame, /, zones: Zones, home_days: int, **extra: Column
+) -> DataFrame:
+    """The user mart with `extra` aggregates. Trips are the runs outside home, null if none."""
+    aggregates = extra | {"cities": travel.itinerary(F.isnotnull("last_ts"))}
+    users = user_cities(extended(stays), home_days, **aggregates)
+    runs, home = merge_neighbours("cities"), F.col("home_city")
     return (
         zones.attach(users, "tz_name")
-        .withColumn("travel_array", away)
+        .withColumn("travel_array", F.filter(runs, lambda city: ~city.eqNullSafe(home)))
         .withColumn("travel_count", F.nullifzero(F.array_size("travel_array")).cast("long"))
         .withColumn("travel_array", F.when(F.col("travel_count") > 0, F.col("travel_array")))
         .withColumn("local_time", wall_clock("last_ts"))
+        .select(*USER_COLUMNS, *extra)
     )
 
 

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamlens.events.locate import Zones
+from roamlens.events.time_zones import zones_with_clocks
 from roamlens.functions.times import Period
 from roamlens.plans import marts
 from roamlens.scratch import staging_scope
@@ -56,8 +56,7 @@ class MartsJob:
         events = DayFolders(spark, self.events_path).read(window)
         cities_path = self.cities_path or f"{self.output_path}/{directory.CITY_FILE}"
         time_zones = directory.load_time_zones(spark, self.time_zones_path)
-        cities = Zones(directory.load_zones(spark, cities_path))
-        zones = marts.with_clocks(cities, time_zones, self.strict)
+        zones = zones_with_clocks(directory.load_zones(spark, cities_path), time_zones, self.strict)
 
         def users() -> DataFrame:
             mart = marts.user_mart(events, zones, self.home_days)

@@ -6,14 +6,11 @@ returns what it stored.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import date
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from roamlens import cli
 from roamlens.events.locate import Zones, located_events
+from roamlens.events.time_zones import zones_with_clocks
 from roamlens.plans import backfill, marts
 from roamlens.plans.incremental import IncrementalMart, IncrementalUserMart, IncrementalZoneMart
 from roamlens.plans.marts_job import processing_time
@@ -31,13 +28,13 @@ DAILY_HOME_DAYS = 3
 
 
 def _production_inputs(
-    data: Snapshot, prepare: Callable[[Zones, DataFrame], Zones] | None = None
+    data: Snapshot, clocks: bool = True, strict: bool = False
 ) -> tuple[DayFolders, Zones]:
-    """The day folders, and the zones of the city file with the time zones from `prepare`."""
+    """The day folders, and the zones of the city file, with their time zones if `clocks`."""
 
     def load_zones() -> Zones:
-        zones = Zones(directory.load_zones(data.spark, data.export_city_file()))
-        return prepare(zones, data.time_zones) if prepare else zones
+        table = directory.load_zones(data.spark, data.export_city_file())
+        return zones_with_clocks(table, data.time_zones, strict) if clocks else Zones(table)
 
     return side_by_side(data.spark, data.export_day_folders, load_zones)
 
@@ -46,7 +43,7 @@ def marts_run(spark: SparkSession, folder: str) -> DataFrame:
     """The daily run from its command line: three marts written, previewed and summarised."""
     data = Snapshot(spark, folder)
     source, cities = side_by_side(spark, data.export_day_folders, data.export_city_file)
-    window = [str(value) for value in (data.period.last, DAILY_DAYS_COUNT, DAILY_HOME_DAYS)]
+    window = [str(value) for value in (source.period().last, DAILY_DAYS_COUNT, DAILY_HOME_DAYS)]
     inputs = ["--cities", cities, "--time-zones", data.path_of("time_zones")]
     command = cli.parse(["marts", *window, source.path, scratch_path(spark, "marts"), *inputs])
     return command(spark)
@@ -56,8 +53,7 @@ def user_mart(
     spark: SparkSession, folder: str, home_days: int = HOME_DAYS, strict: bool = False
 ) -> DataFrame:
     """Every user's latest city, home city (27 days in a row), trips and local time."""
-    data = Snapshot(spark, folder)
-    source, zones = _production_inputs(data, partial(marts.with_clocks, strict=strict))
+    source, zones = _production_inputs(Snapshot(spark, folder), strict=strict)
     mart = marts.user_mart(source.read(), zones, home_days)
     return publish(mart, scratch_path(spark, "user-mart"))
 
@@ -69,16 +65,15 @@ def user_mart_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Messages, reactions, subscriptions and registrations per zone, by week and by month."""
-    source, zones = _production_inputs(Snapshot(spark, folder))
+    source, zones = _production_inputs(Snapshot(spark, folder), clocks=False)
     mart = marts.zone_mart(source.read(), zones)
     return publish(mart, scratch_path(spark, "zone-mart"), *marts.ZONE_FOLDERS)
 
 
 def pair_mart(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Friend suggestions: nearby users who share a channel and never wrote to each other."""
-    data = Snapshot(spark, folder)
-    source, zones = _production_inputs(data, partial(marts.with_clocks, strict=strict))
-    as_of = processing_time(max(source.days(), default=date.min))
+    source, zones = _production_inputs(Snapshot(spark, folder), strict=strict)
+    as_of = processing_time(source.period().last)
     with staging_scope(spark):
         mart = marts.pair_mart(source.read(), zones, as_of, strict)
         return publish(mart, scratch_path(spark, "pair-mart"))
@@ -89,27 +84,25 @@ def pair_mart_strict(spark: SparkSession, folder: str) -> DataFrame:
     return pair_mart(spark, folder, strict=True)
 
 
-def _load_then_update(mart: IncrementalMart, data: Snapshot) -> DataFrame:
+def _load_then_update(mart: IncrementalMart) -> DataFrame:
     """Load all but the last three days, apply those one by one, and retry the last."""
-    mart.load(data.period.before_end(3))
+    period = mart.source.period()
+    mart.load(period.before_end(3))
     for days_back in (2, 1, 0, 0):
-        mart.update(data.period.before_end(days_back))
+        mart.update(period.before_end(days_back))
     return mart.read()
 
 
 def zone_mart_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """The zone mart, kept current as the last day folders arrive."""
-    data = Snapshot(spark, folder)
-    mart = IncrementalZoneMart(*_production_inputs(data), scratch_path(spark, "zone-mart"))
-    return _load_then_update(mart, data)
+    source, zones = _production_inputs(Snapshot(spark, folder), clocks=False)
+    return _load_then_update(IncrementalZoneMart(source, zones, scratch_path(spark, "zone-mart")))
 
 
 def user_mart_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The user mart, kept current as the last day folders arrive."""
-    data = Snapshot(spark, folder)
-    source, zones = _production_inputs(data, marts.with_clocks)
-    mart = IncrementalUserMart(source, zones, scratch_path(spark, "user-mart"))
-    return _load_then_update(mart, data)
+    source, zones = _production_inputs(Snapshot(spark, folder))
+    return _load_then_update(IncrementalUserMart(source, zones, scratch_path(spark, "user-mart")))
 
 
 def user_city_backfill(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,8 +13,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from roamlens.sources import files
 
@@ -51,6 +53,18 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_measured(rows: DataFrame, label: str, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Stage `rows`, and take an aggregate of them while they are written rather than afterwards."""
+    observation = Observation()
+    table = stage(rows.observe(observation, aggregate.alias("value")), label)
+    return table, observation.get["value"]
+
+
+def stage_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Stage `rows`, and return their number as well."""
+    return stage_measured(rows, label, F.count(F.lit(1)))
+
+
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
     """At the end of a `with` block, remove the tables that `stage` created inside it.

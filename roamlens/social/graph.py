@@ -11,49 +11,22 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roamlens.operators.pagerank import pagerank
 from roamlens.operators.ranking import first_per_group
-from roamlens.operators.skew import HotKeys, Lookup, block_join
+from roamlens.operators.skew import Lookup, SkewedTable, block_join
 from roamlens.scratch import scratch_path, stage
 from roamlens.social.relations import PAIR
 from roamlens.sources.sinks import publish
 
-_STEPS_PER_JOB = 10
+_STEPS_PER_JOB = 4
 
 
-def influence(message_counts: DataFrame, damping: float = 0.85, error: float = 1e-3) -> DataFrame:
-    """PageRank over who writes to whom, each value within the relative `error`, and `senders`.
-
-    Users who send nothing pass their value evenly to everybody. That only scales the solution, so
-    it is left out of the steps and the values are scaled to a sum of 1 at the end.
-    """
-    counts = stage(message_counts, "messages")
-    sent = Lookup(counts.groupBy("sender").agg(F.sum("messages").alias("sent")), "sender")
-    shares = sent.join(counts).select("sender", "recipient", F.col("messages") / F.col("sent"))
-    ends = F.posexplode(F.array("sender", "recipient")).alias("is_recipient", "user_id")
-    users = counts.select(ends).groupBy("user_id").agg(F.sum("is_recipient").alias("senders"))
-    users = stage(users, "users")
-    # A loop without weight keeps every user in the result and hands them their own last value.
-    loops = users.select("user_id", "user_id", F.lit(0.0))
-    edges = stage(shares.union(loops).toDF("user_id", "target", "share"), "edges")
-    hubs = HotKeys.of(edges, ["user_id"])
-
-    received = (1 - damping) + damping * F.sum(F.col("share") * F.col("value"))
-    own = F.max(F.when(F.col("share") == 0, F.col("value")))
-    values = users.select("user_id", F.lit(1.0).alias("value"))
-    # If no value moves by more than e * (1 - damping), each is within the fraction e of its limit.
-    tolerance = 0.45 * error * (1 - damping)
-    while True:
-        for _ in range(_STEPS_PER_JOB):
-            values = (
-                hubs.join(edges, values.select("user_id", "value"))
-                .groupBy(F.col("target").alias("user_id"))
-                .agg(received.alias("value"), F.abs(received - own).alias("change"))
-            )
-        values = stage(values, "influence")
-        change, total = values.agg(F.max("change"), F.sum("value")).first()
-        if change is None or change <= tolerance:
-            scaled = values.select("user_id", (F.col("value") / (total or 1.0)).alias("influence"))
-            return scaled.join(users, "user_id")
+def influence(message_counts: DataFrame) -> DataFrame:
+    """Per user: their PageRank in the graph of who writes to whom, and their distinct `senders`."""
+    links = stage(message_counts.toDF("node", "target", "weight"), "messages")
+    senders = links.groupBy(F.col("target").alias("node")).agg(F.count("*").alias("senders"))
+    ranked = pagerank(links).join(senders, "node", "left").fillna(0, ["senders"])
+    return ranked.toDF("user_id", "influence", "senders")
 
 
 def communities(contacts: DataFrame, steps: int = 10) -> DataFrame:
@@ -62,18 +35,16 @@ def communities(contacts: DataFrame, steps: int = 10) -> DataFrame:
     In each step all users at once take the label that is most common among themselves and their
     contacts, the lowest on a tie.
     """
-    contacts = stage(contacts, "contacts")
-    users = contacts.select("user_id").distinct()
-    voters = stage(contacts.union(users.select("user_id", "user_id")), "voters")
-    hubs = HotKeys.of(voters, ["contact"])
-    labels = users.select("user_id", "user_id").toDF("contact", "label")
+    themselves = contacts.select("user_id", F.col("user_id").alias("contact")).distinct()
+    voters = SkewedTable(contacts.union(themselves), "contact")
+    labels = voters.rows.where("user_id = contact").toDF("contact", "label")
     for step in range(1, steps + 1):
-        votes = hubs.join(voters, labels).groupBy("user_id", "label").count()
+        votes = voters.join(labels).groupBy("user_id", "label").count()
         winners = first_per_group(votes, ["user_id"], [F.desc("count"), "label"])
         labels = winners.select("user_id", "label").toDF("contact", "label")
-        if step % (_STEPS_PER_JOB // 2) == 0 or step == steps:
+        if step % _STEPS_PER_JOB == 0 or step == steps:
             labels = stage(labels, "labels")
-    around = hubs.join(contacts, labels).groupBy("user_id", "label")
+    around = voters.join(labels).where("user_id != contact").groupBy("user_id", "label")
     inside = around.agg(F.count("*").alias("inside_contacts"))
     sizes = Lookup(labels.groupBy("label").agg(F.count("*").alias("community_size")), "label")
     return (
@@ -91,15 +62,14 @@ def spread_homes(homes: DataFrame, contacts: DataFrame) -> DataFrame:
     can only have contacts in the latest wave, so each wave looks at no more than the last two.
     """
     spark = homes.sparkSession
-    contacts = stage(contacts, "contacts")
-    hubs = HotKeys.of(contacts, ["contact"])
+    links = SkewedTable(contacts, "contact")
     waves = scratch_path(spark, "home-waves")
     latest = before = publish(homes, f"{waves}/round_no=0")
     for number in count(1):
         if latest.isEmpty():
             break
         votes = (
-            hubs.join(contacts, latest.withColumnRenamed("user_id", "contact"))
+            links.join(latest.withColumnRenamed("user_id", "contact"))
             .groupBy("user_id", "home_city")
             .count()
             .join(latest.union(before), "user_id", "anti")

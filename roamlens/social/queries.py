@@ -10,7 +10,7 @@ from roamlens.operators.components import connected_components
 from roamlens.social import graph, relations, similarity, suggestions
 from roamlens.social.relations import PAIR
 from roamlens.sources.snapshot import Snapshot
-from roamlens.visits.homes import home_cities
+from roamlens.visits.homes import daily_spans, extended, home_cities
 
 
 def messaged_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,5 +84,5 @@ def user_influence(spark: SparkSession, folder: str) -> DataFrame:
 def home_from_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """Home cities, inferred from contacts for users without a long enough streak."""
     data = Snapshot(spark, folder)
-    homes = home_cities(sightings(data.events, data.zones))
+    homes = home_cities(extended(daily_spans(sightings(data.events, data.zones))))
     return graph.spread_homes(homes, relations.contacts(data.events))

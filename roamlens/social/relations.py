@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roamlens.events.facts import distinct_activity
+from roamlens.events.facts import distinct_activity, is_direct_message
 
 PAIR = ["user_left", "user_right"]
 
@@ -33,7 +33,7 @@ def follows(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def direct_messages(events: DataFrame) -> DataFrame:
     """The delivered rows that are messages from one user to another."""
-    return events.where("event_type = 'message' and event.message_from != event.message_to")
+    return events.where(is_direct_message())
 
 
 def first_exchanges(events: DataFrame) -> DataFrame:

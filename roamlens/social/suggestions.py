@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamlens.events.facts import delivered_by
@@ -25,10 +25,11 @@ from roamlens.social.relations import PAIR, both_ways, first_exchanges, follows
 BACKTEST_BANDS_M = (250, 500, 1000)
 
 
-def in_zones(positions: DataFrame, zones: Zones) -> DataFrame:
-    """Add `zone_id`, and `zone_km` as the distance to its centre."""
-    zone_km = F.col("distance_km").alias("zone_km")
-    return zones.locate(positions).select(*positions.columns, "zone_id", zone_km)
+def in_zones(positions: DataFrame, zones: Zones, by: Sequence[str] = ()) -> DataFrame:
+    """Add `zone_id`, and `zone_rank` to order a user's positions by how close they are to it."""
+    closest_first = Window.partitionBy(*by, "user_id").orderBy("distance_km", "zone_id")
+    zone_rank = F.rank().over(closest_first).alias("zone_rank")
+    return zones.locate(positions).select(*positions.columns, "zone_id", zone_rank)
 
 
 def close_followers(
@@ -52,7 +53,7 @@ def close_followers(
 
 def left_zone() -> Column:
     """Detail: `zone_id`, the zone closest to any matching position of the left user."""
-    return F.min(F.struct("left.zone_km", "left.zone_id"))["zone_id"].alias("zone_id")
+    return F.min_by("left.zone_id", "left.zone_rank").alias("zone_id")
 
 
 def suggested_pairs(events: DataFrame, positions: DataFrame, *details: Column) -> DataFrame:
@@ -77,13 +78,11 @@ def top_suggestions(events: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
-def suggestion_changes(
-    events: DataFrame, zones: Zones, old_day: date, new_day: date
-) -> DataFrame:
+def suggestion_changes(events: DataFrame, zones: Zones, old_day: date, new_day: date) -> DataFrame:
     """What turns the suggestions of one day into those of a later one, and why."""
     by = ["as_of"]
     history = as_of_each(events, [old_day, new_day])
-    positions = in_zones(last_positions(history, by), zones)
+    positions = in_zones(last_positions(history, by), zones, by)
 
     def zone_on(day: date) -> Column:
         strangers = F.col("first_folder").isNull() | (F.col("first_folder") > day)

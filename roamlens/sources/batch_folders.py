@@ -1,9 +1,9 @@
-"""Tables that incremental and streaming jobs update, on plain Parquet."""
+"""Tables that incremental and streaming jobs add to, on plain Parquet."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,19 +19,22 @@ class BatchFolders:
     """One Parquet folder `batch=N` per update, which counts once Spark has marked it complete.
 
     An update only ever writes its own folder and never reads it, so it can be repeated after a
-    stop at any point. A folder holds either the rows that its update added, to be read with the
-    others, or the whole state after it, to be read alone.
+    stop at any point.
     """
 
     spark: SparkSession
     path: str
     schema: str
 
-    def write(self, rows: DataFrame, batch: int, *folders: str) -> DataFrame:
+    def write(self, rows: DataFrame, batch: int, *folders: str, regroup: bool = True) -> DataFrame:
         """Store the rows of an update and return them as stored."""
-        overwrite(rows, f"{self.path}/{_KEY}={batch}", *folders)
+        overwrite(rows, f"{self.path}/{_KEY}={batch}", *folders, regroup=regroup)
         return self.read([batch])
 
+    def add(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store and return those of the distinct, non-null `rows` that no other update holds."""
+        return self.write(rows.join(self.read_all(but=batch), rows.columns, "anti"), batch)
+
     def read(self, batches: Iterable[int]) -> DataFrame:
         names = [f"{_KEY}={batch}" for batch in batches]
         return files.read_partitions(self.spark, self.path, names, self.schema).drop(_KEY)
@@ -54,11 +57,6 @@ class BatchFolders:
         batch = self.latest(before)
         return self.read([] if batch is None else [batch])
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], batch: int) -> DataFrame:
-        """Store the state before `batch`, with all rows of the keys in `changes` replaced."""
-        unchanged = self.read_latest(batch).join(changes, list(keys), "anti")
-        return self.write(unchanged.unionByName(changes).hint("rebalance"), batch)
-
     def _numbers(self) -> list[int]:
         return files.list_keys(self.spark, self.path, _KEY, int)
 

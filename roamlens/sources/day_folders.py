@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from roamlens.functions.times import Period
@@ -27,6 +28,10 @@ class DayFolders:
         """The days that have a folder, oldest first."""
         return files.list_keys(self.spark, self.path, _KEY, date.fromisoformat)
 
+    def period(self) -> Period:
+        """From the first to the last day that has a folder."""
+        return Period.spanning(self.days())
+
     def read(self, period: Period = Period(date.min, date.max)) -> DataFrame:
         """The rows of a period's folders; no other folder is opened. A missing day is empty."""
         names = [f"{_KEY}={day}" for day in self.days() if period.first <= day <= period.last]
@@ -38,9 +43,9 @@ class DayFolders:
         rows = self.spark.readStream.schema(self._stored_schema()).parquet(self.path)
         return rows.withColumnRenamed(_KEY, "folder_date")
 
-    def write(self, rows: DataFrame) -> DayFolders:
+    def write(self, rows: DataFrame, regroup: bool = True) -> DayFolders:
         """Replace the table with `rows`, each in the folder of its `folder_date`."""
-        overwrite(rows.withColumnRenamed("folder_date", _KEY), self.path, _KEY)
+        overwrite(rows.withColumnRenamed("folder_date", _KEY), self.path, _KEY, regroup=regroup)
         return self
 
     def append(self, rows: DataFrame) -> None:
@@ -55,3 +60,15 @@ class DayFolders:
                 for field in StructType.fromDDL(self.schema)
             ]
         )
+
+
+def is_scattered(rows: DataFrame) -> bool:
+    """Whether a table has to be shuffled before it is written to day folders.
+
+    It does not if its scan keeps all cores busy and each task holds only a few days, as in any
+    table that is kept in the order of delivery. Finding out reads nothing but `folder_date`.
+    """
+    would_be_files = rows.select("folder_date", F.spark_partition_id().alias("task")).distinct()
+    days, tasks = F.size(F.collect_set("folder_date")), F.zeroifnull(F.max("task") + 1)
+    count, days, tasks = would_be_files.agg(F.count("*"), days, tasks).first()
+    return tasks < rows.sparkSession.sparkContext.defaultParallelism or count > 2 * (days + tasks)

@@ -34,13 +34,14 @@ def write_city_file(cities: DataFrame, path: str) -> None:
     cities.write.mode("overwrite").options(**_CITY_FILE_FORMAT).csv(path)
 
 
-def _zone_columns() -> dict[str, Column]:
-    return {
-        "zone_id": parse_id("id", max_digits=18),
-        "city": F.when(has_text("city"), F.col("city")),
-        "city_lat": parse_degrees("lat", 90),
-        "city_lon": parse_degrees("lng", 180),
-    }
+def _typed(cities: DataFrame) -> DataFrame:
+    """Every row, with null for a bad value. A file that is kept by hand needs only one task."""
+    return cities.coalesce(1).select(
+        parse_id("id", max_digits=18).alias("zone_id"),
+        F.when(has_text("city"), F.col("city")).alias("city"),
+        parse_degrees("lat", 90).alias("city_lat"),
+        parse_degrees("lng", 180).alias("city_lon"),
+    )
 
 
 def parse_zones(cities: DataFrame) -> DataFrame:
@@ -50,13 +51,13 @@ def parse_zones(cities: DataFrame) -> DataFrame:
     by name, latitude and longitude is kept, so that the order of the file does not matter.
     """
     least = F.min(F.struct("city", "city_lat", "city_lon")).alias("zone")
-    valid = cities.select(*(value.alias(name) for name, value in _zone_columns().items())).dropna()
-    return valid.groupBy("zone_id").agg(least).select("zone_id", "zone.*")
+    return _typed(cities).dropna().groupBy("zone_id").agg(least).select("zone_id", "zone.*")
 
 
 def count_rejected(cities: DataFrame) -> int:
     """How many rows of the city file have a missing or malformed value."""
-    return cities.where(F.greatest(*map(F.isnull, _zone_columns().values()))).count()
+    typed = _typed(cities)
+    return typed.where(F.greatest(*map(F.isnull, typed.columns))).count()
 
 
 def load_zones(spark: SparkSession, path: str) -> DataFrame:

@@ -22,8 +22,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    file_system, hadoop_path = resolve(spark, path)
+    file_system.create(hadoop_path).close()
+
+
 def list_keys(spark: SparkSession, table: str, column: str, parse: Callable[[str], T]) -> list[T]:
-    """The values of a table's partition folders `column=value`, sorted; none if it is absent."""
+    """The values of a folder's entries `column=value`, sorted; none if it is absent."""
     file_system, hadoop_path = resolve(spark, table)
     if not file_system.exists(hadoop_path):
         return []
@@ -37,6 +43,11 @@ def read_partitions(
 ) -> DataFrame:
     """The rows in the named partition folders of a Parquet table; no other folder is listed."""
     if not names:
-        return spark.createDataFrame([], schema).limit(0)
+        return no_rows(spark, schema)
     folders = [f"{table}/{name}" for name in names]
     return spark.read.schema(schema).option("basePath", table).parquet(*folders)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """What a table holds before it is written. The limit tells the optimiser that it is empty."""
+    return spark.createDataFrame([], schema).limit(0)

@@ -5,21 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def _write(rows: DataFrame, path: str, folders: tuple[str, ...], scope: str) -> None:
+def _write(rows: DataFrame, path: str, folders: tuple[str, ...], scope: str, regroup: bool) -> None:
     # Rebalancing gives each folder few files, yet lets several tasks share a very large folder.
-    arranged = rows.hint("rebalance", *folders) if folders else rows
+    arranged = rows.hint("rebalance", *folders) if folders and regroup else rows
     writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", scope)
     writer.partitionBy(*folders).parquet(path)
 
 
-def overwrite(rows: DataFrame, path: str, *folders: str) -> None:
-    """Replace a whole table, stale folders and unfinished output included."""
-    _write(rows, path, folders, "static")
+def overwrite(rows: DataFrame, path: str, *folders: str, regroup: bool = True) -> None:
+    """Replace a whole table, stale folders and unfinished output included.
+
+    Turn `regroup` off to save a shuffle where each task has rows for only a few folders.
+    """
+    _write(rows, path, folders, "static", regroup)
 
 
 def overwrite_folders(rows: DataFrame, path: str, *folders: str) -> None:
     """Replace only the partition folders that `rows` fall into."""
-    _write(rows, path, folders, "dynamic")
+    _write(rows, path, folders, "dynamic", regroup=True)
 
 
 def read_back(rows: DataFrame, path: str) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlens.events.locate import Zones
+from roamlens.events.time_zones import zones_with_clocks
 from roamlens.functions.times import Period
 from roamlens.scratch import scratch_path
 from roamlens.sources import directory, schemas
-from roamlens.sources.day_folders import DayFolders
+from roamlens.sources.day_folders import DayFolders, is_scattered
 
 
 class Snapshot:
@@ -44,6 +45,11 @@ class Snapshot:
     def zones(self) -> Zones:
         return Zones(directory.parse_zones(self.cities))
 
+    @cached_property
+    def zones_with_clocks(self) -> Zones:
+        """The zones, each with a time zone of its own or a borrowed one."""
+        return zones_with_clocks(directory.parse_zones(self.cities), self.time_zones)
+
     @cached_property
     def next_zones(self) -> Zones:
         """The zones of the next edition of the city directory."""
@@ -59,13 +65,13 @@ class Snapshot:
 
     @cached_property
     def period(self) -> Period:
-        """From the first to the last folder day; without any event, the first day of 1970."""
-        first, last = self.events.agg(F.min("folder_date"), F.max("folder_date")).first()
-        return Period(first or date(1970, 1, 1), last or date(1970, 1, 1))
+        """From the first to the last folder day."""
+        return Period.spanning(self.events.agg(F.min("folder_date"), F.max("folder_date")).first())
 
     def export_day_folders(self) -> DayFolders:
         """Lay the events out as the day folders that scheduled jobs read."""
-        return DayFolders(self.spark, scratch_path(self.spark, "events")).write(self.events)
+        folders = DayFolders(self.spark, scratch_path(self.spark, "events"))
+        return folders.write(self.events, regroup=is_scattered(self.events))
 
     def export_city_file(self) -> str:
         """Write the cities as the text file that scheduled jobs read, and return its path."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roamlens.events.facts import activity, attributed, is_core
 from roamlens.events.ledger import EventLedger
+from roamlens.events.locate import Zones
 from roamlens.functions.geo import has_position
 from roamlens.mobility import positions
 from roamlens.operators.proximity import pairs_within
@@ -21,7 +22,9 @@ from roamlens.social import relations
 from roamlens.social.relations import PAIR
 from roamlens.sources import files
 from roamlens.sources.batch_folders import BatchFolders
+from roamlens.sources.day_folders import DayFolders
 from roamlens.sources.sinks import overwrite_folders
+from roamlens.sources.state_table import StateTable
 from roamlens.streaming.job import StreamJob
 from roamlens.visits import homes
 
@@ -51,50 +54,46 @@ class LocatedEvents(StreamJob):
 class UserCities(StreamJob):
     """Every user's latest and home city. The state is their streaks, which late days can join."""
 
-    _STREAKS = """
-        user_id bigint, city string, first_day date, last_day date,
-        last_event struct<event_ts: timestamp_ntz, zone_id: bigint>
+    _USERS = f"""
+        user_id bigint, act_city string, last_ts timestamp_ntz, home_city string,
+        streaks {homes.SPAN_ARRAY}
     """
-    _USERS = "user_id bigint, act_city string, last_ts timestamp_ntz, home_city string"
 
     @property
-    def users(self) -> BatchFolders:
-        return BatchFolders(self.spark, f"{self.path}/users", self._USERS)
+    def users(self) -> StateTable:
+        return StateTable(self.spark, f"{self.path}/users", self._USERS)
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return attributed(activity(events.where(has_position())))
+        return attributed(activity(events.where(has_position()))).drop("event_type")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        state = BatchFolders(self.spark, f"{self.path}/streaks", self._STREAKS)
-        days = stage(homes.single_day_streaks(self.zones.locate(rows)), "days")
-        known = state.read_latest(batch).join(days, "user_id", "semi")
-        streaks = stage(homes.join_streaks(known.unionByName(days)), "streaks")
-        cities = homes.user_cities(streaks).drop("zone_id")
-        side_by_side(
-            self.spark,
-            lambda: state.upsert(streaks, ["user_id"], batch),
-            lambda: self.users.upsert(cities, ["user_id"], batch),
-        )
+        days = stage(homes.daily_spans(self.zones.locate(rows)), "days")
+        changed = days.select("user_id").distinct()
+        stored = self.users.read(before=batch).join(changed, "user_id", "semi")
+        spans = stored.select("user_id", F.inline("streaks")).unionByName(days)
+        streaks = homes.compacted(homes.extended(spans))
+        users = homes.user_cities(streaks, streaks=homes.packed_spans()).drop("zone_id")
+        self.users.upsert(users, changed, batch)
 
     def read(self) -> DataFrame:
-        return self.users.read_latest()
+        return self.users.read().drop("streaks")
 
 
 class FriendSuggestions(StreamJob):
     """The current friend suggestions. Only users who moved or subscribed are matched again."""
 
-    _TABLES = {
-        "positions": """
-            user_id bigint, lat double, lon double, position_ts timestamp_ntz, zone_id bigint
-        """,
-        "follows": "user_id bigint, channel_id bigint",
-        "exchanges": "user_left bigint, user_right bigint",
-        "suggestions": "user_left bigint, user_right bigint, zone_id bigint, distance_km double",
-    }
     _FIELDS = ("message_from", "message_to", "user", "datetime", "subscription_channel")
 
-    def _table(self, name: str) -> BatchFolders:
-        return BatchFolders(self.spark, f"{self.path}/{name}", self._TABLES[name])
+    def __init__(self, source: DayFolders, zones: Zones, path: str):
+        super().__init__(source, zones, path)
+        pair = "user_left bigint, user_right bigint"
+        position = "user_id bigint, lat double, lon double, position_ts timestamp_ntz"
+        follow = "user_id bigint, channel_id bigint"
+        suggestion = f"{pair}, zone_id bigint, distance_km double"
+        self.positions = StateTable(self.spark, f"{path}/positions", position)
+        self.follows = BatchFolders(self.spark, f"{path}/follows", follow)
+        self.exchanges = BatchFolders(self.spark, f"{path}/exchanges", pair)
+        self.suggestions = StateTable(self.spark, f"{path}/suggestions", suggestion)
 
     def prepare(self, events: DataFrame) -> DataFrame:
         relevant = events.where("event.user is not null or event.message_to is not null")
@@ -102,46 +101,40 @@ class FriendSuggestions(StreamJob):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         rows = stage(rows, "batch")
-        reported = positions.last_positions(rows)
-        current, new_follows, new_exchanges = side_by_side(
+        reported, followed = positions.reported_positions(rows), relations.follows(rows)
+        latest = positions.latest(self.positions.read(before=batch).union(reported))
+        active = reported.select("user_id").union(followed.select("user_id")).distinct()
+        current, changed, _, new_exchanges = side_by_side(
             self.spark,
-            lambda: self._move(reported, batch),
-            lambda: self._add("follows", relations.follows(rows), batch),
-            lambda: self._add("exchanges", relations.first_exchanges(rows).select(*PAIR), batch),
+            lambda: Lookup(self.positions.write(latest, batch).drop("position_ts"), "user_id"),
+            lambda: Lookup(active.withColumn("changed", F.lit(True)), "user_id"),
+            lambda: self.follows.add(followed, batch),
+            lambda: self.exchanges.add(relations.first_exchanges(rows).select(*PAIR), batch),
         )
-        changed = reported.select("user_id").union(new_follows.select("user_id")).distinct()
-        changed = Lookup(changed.withColumn("changed", F.lit(True)), "user_id")
-
-        stored = self._table("suggestions")
-        kept = stored.read_latest(batch).join(new_exchanges, PAIR, "anti")
+        kept = self.suggestions.read(before=batch).join(new_exchanges, PAIR, "anti")
         for side in PAIR:
             kept = changed.join(kept, "anti", user_id=side)
-        matched = self._match(changed.join(current.drop("position_ts"), "left"))
-        strangers = matched.join(self._table("exchanges").read_all(), PAIR, "anti")
-        stored.write(kept.unionByName(strangers), batch)
-
-    def _move(self, reported: DataFrame, batch: int) -> DataFrame:
-        table = self._table("positions")
-        known = table.read_latest(batch)
-        located = self.zones.locate(reported).select(*known.columns)
-        return table.write(positions.latest(known.union(located)), batch)
-
-    def _add(self, name: str, rows: DataFrame, batch: int) -> DataFrame:
-        table = self._table(name)
-        return table.write(rows.join(table.read_all(but=batch), rows.columns, "anti"), batch)
-
-    def _match(self, users: DataFrame) -> DataFrame:
-        """The close followers of whom at least one has changed."""
-        placed = Lookup(users, "user_id").join(self._table("follows").read_all())
-        placed = stage(placed, "followers")
+        followers = changed.join(current.join(self.follows.read_all()), "left")
+        matched = self._match(stage(followers, "followers"))
+        strangers = matched.join(self.exchanges.read_all(), PAIR, "anti")
+        self.suggestions.write(kept.unionByName(strangers), batch)
+
+    def _match(self, followers: DataFrame) -> DataFrame:
+        """The close followers of whom at least one has changed, with the left user's zone."""
         in_order = F.col("left.user_id") < F.col("right.user_id")
-        zone = F.when(in_order, F.col("left.zone_id")).otherwise(F.col("right.zone_id"))
-        return (
-            pairs_within(placed.where("changed"), placed, positions.NEARBY_KM, on=["channel_id"])
+        first = F.when(in_order, F.col("left")).otherwise(F.col("right"))
+        pairs = (
+            pairs_within(followers.where("changed"), followers, positions.NEARBY_KM, ["channel_id"])
             .where(in_order | F.isnull("right.changed"))
             .groupBy(*relations.as_pair("left.user_id", "right.user_id"))
-            .agg(F.min(zone).alias("zone_id"), F.min("distance_km").alias("distance_km"))
+            .agg(
+                F.min(first["lat"]).alias("lat"),
+                F.min(first["lon"]).alias("lon"),
+                F.min("distance_km").alias("apart_km"),
+            )
         )
+        apart = F.col("apart_km").alias("distance_km")
+        return self.zones.locate(pairs).select(*PAIR, "zone_id", apart)
 
     def read(self) -> DataFrame:
-        return self._table("suggestions").read_latest()
+        return self.suggestions.read()

@@ -12,8 +12,12 @@ from roamlens.scratch import staging_scope
 from roamlens.session import session_settings
 from roamlens.sources.day_folders import DayFolders
 
-# No job emits anything when only the watermark moves, so batches without data would be wasted.
-_STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_STREAM_SETTINGS = {
+    # No job emits anything when only the watermark moves, so batches without data would be wasted.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Every batch lists the day folders. Up to a year of them is not worth a job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "366",
+}
 
 
 class StreamJob(ABC):
@@ -29,7 +33,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def prepare(self, events: DataFrame) -> DataFrame:
-        """The streaming part of the job: filters, projections and the removal of repeats."""
+        """The streaming part of the job: filters, the removal of repeats and windowed counts."""
 
     @abstractmethod
     def apply(self, rows: DataFrame, batch: int) -> None:
@@ -41,7 +45,8 @@ class StreamJob(ABC):
 
     def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
         """The streaming queries of the job, by the name of their checkpoint."""
-        return {"main": self.prepare(events).writeStream.foreachBatch(self._apply_batch)}
+        changes = self.prepare(events).writeStream.outputMode("update")
+        return {"main": changes.foreachBatch(self._apply_batch)}
 
     def start(self, **trigger) -> list[StreamingQuery]:
         """Start or resume the job, with the arguments of `DataStreamWriter.trigger`."""

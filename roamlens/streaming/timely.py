@@ -14,21 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from roamlens.events.facts import (
-    CORE_TYPES,
-    EVENT_KEY,
-    actor,
-    count_by_type,
-    fingerprinted,
-    is_core,
-)
+from roamlens.events.facts import CORE_TYPES, actor, count_by_type, fingerprinted, is_core
 from roamlens.events.quality import days_late
 from roamlens.functions.geo import distance_km, has_position
-from roamlens.functions.times import as_instant, day_of, duration, time_slot
+from roamlens.functions.times import as_instant, as_wall_clock, duration, time_slot
 from roamlens.operators.intervals import merge_intervals
-from roamlens.scratch import stage
+from roamlens.scratch import stage_measured
 from roamlens.social.relations import as_pair, direct_messages
 from roamlens.sources.batch_folders import BatchFolders
+from roamlens.sources.state_table import StateTable
 from roamlens.streaming.job import StreamJob
 
 MAX_DAYS_LATE = 3
@@ -41,18 +35,17 @@ def is_timely() -> Column:
 
 
 def timely_events(events: DataFrame, *extra: str) -> DataFrame:
-    """The timely core events of a stream, each once, with their `folder_date`.
+    """The timely core events of a stream, each once, with `folder_date` and a watermarked `instant`.
 
     The watermark trails by one day more than the limit. It never drops a timely row, and only
-    lets the state store forget events that can no longer come again in time. Stage each batch
-    before using it: the state store needs it to be evaluated in full, and only once.
+    lets the state store forget events that can no longer come again in time.
     """
     return (
         fingerprinted(events.where(is_core() & is_timely()), "folder_date", *extra)
         .withColumn("instant", as_instant("event_ts"))
         .withWatermark("instant", f"{MAX_DAYS_LATE + 1} days")
-        .dropDuplicates([*EVENT_KEY, "instant"])
-        .drop("instant", "fingerprint")
+        .dropDuplicates(["user_id", "instant", "fingerprint"])
+        .drop("fingerprint")
     )
 
 
@@ -62,32 +55,33 @@ class ZoneCounts(StreamJob):
     _MEASURES = [f"{kind}s" for kind in CORE_TYPES]
 
     @property
-    def counts(self) -> BatchFolders:
+    def counts(self) -> StateTable:
         measures = ", ".join(f"{name} bigint" for name in self._MEASURES)
         schema = f"zone_id bigint, hour_start timestamp_ntz, {measures}"
-        return BatchFolders(self.spark, f"{self.path}/counts", schema)
+        return StateTable(self.spark, f"{self.path}/counts", schema)
 
     def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
         untimely = events.where(~is_timely()).writeStream.format("parquet")
         return super().writers(events) | {"side": untimely.option("path", f"{self.path}/untimely")}
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        return timely_events(events.where(has_position()))
+        located = self.zones.locate(timely_events(events.where(has_position())))
+        counts = located.groupBy("zone_id", F.window("instant", "1 hour")).agg(*count_by_type())
+        hour_start = as_wall_clock("window.start").alias("hour_start")
+        return counts.select("zone_id", hour_start, *self._MEASURES)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        rows = stage(rows.drop("user_id", "folder_date"), "batch")
-        hour = day_of().cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour("event_ts"))
-        added = self.zones.locate(rows).groupBy("zone_id", hour.alias("hour_start"))
+        """Take in the new totals of the hours that changed. Totals only ever grow."""
         totals = (
-            self.counts.read_latest(batch)
-            .union(added.agg(*count_by_type()))
+            self.counts.read(before=batch)
+            .unionByName(rows)
             .groupBy("zone_id", "hour_start")
-            .agg(*(F.sum(name).alias(name) for name in self._MEASURES))
+            .agg(*(F.max(name).alias(name) for name in self._MEASURES))
         )
         self.counts.write(totals, batch)
 
     def read(self) -> DataFrame:
-        return self.counts.read_latest()
+        return self.counts.read()
 
     def read_untimely(self) -> DataFrame:
         return self.spark.read.schema(self.source.schema).parquet(f"{self.path}/untimely")
@@ -114,24 +108,29 @@ class _SettlingJob(StreamJob):
     def open_until(self) -> Column:
         """The latest time of an event that could still change a row."""
 
+    def is_result(self) -> Column:
+        """False for rows that are only held in case an event changes them."""
+        return F.lit(True)
+
     def apply(self, rows: DataFrame, batch: int) -> None:
-        rows = stage(rows, "batch")
-        newest_folder = F.lit(rows.agg(F.max("folder_date")).first()[0]).cast("date")
-        earliest_to_come = (newest_folder - MAX_DAYS_LATE).cast("timestamp_ntz")
+        # The state store needs a batch to be evaluated in full, and only once.
+        rows, newest_folder = stage_measured(rows.drop("instant"), "batch", F.max("folder_date"))
+        earliest_to_come = (F.lit(newest_folder).cast("date") - MAX_DAYS_LATE).cast("timestamp_ntz")
         settled = F.when(self.open_until() < earliest_to_come, 1).otherwise(0)
         unsettled = self.table.read_latest(batch).where("settled = 0").drop("settled")
         reworked = self.rework(unsettled, rows).withColumn("settled", settled)
-        self.table.write(reworked, batch, "settled")
+        needed = reworked.where(self.is_result() | (F.col("settled") == 0))
+        self.table.write(needed, batch, "settled", regroup=False)
 
     def stored(self) -> DataFrame:
         unsettled = self.table.read_latest().where("settled = 0")
-        return self.table.read_all().where("settled = 1").union(unsettled)
+        return self.table.read_all().where("settled = 1").union(unsettled).where(self.is_result())
 
 
 class UserSessions(_SettlingJob):
     """Sessions: a user's events until a gap of more than 30 minutes, and where each began.
 
-    Events are first reduced to one interval per user and half hour. Unlike `session_window`,
+    Events are first reduced to one interval per user, zone and half hour. Unlike `session_window`,
     this never puts all events of a busy account in one task, and open sessions can be read.
     """
 
@@ -144,12 +143,13 @@ class UserSessions(_SettlingJob):
         return timely_events(events.where(actor().isNotNull())).drop("event_type")
 
     def rework(self, unsettled: DataFrame, rows: DataFrame) -> DataFrame:
-        fix = F.when(F.isnotnull("zone_id"), F.struct("event_ts", "zone_id"))
+        start = F.min("event_ts")
+        fix = F.when(F.isnotnull("zone_id"), F.struct(start.alias("event_ts"), "zone_id"))
         pieces = (
             self.zones.locate(rows, how="left")
-            .groupBy("user_id", time_slot("event_ts", SESSION_GAP).alias("slot"))
-            .agg(F.min("event_ts"), F.max("event_ts"), F.count("*"), F.min(fix))
-            .drop("slot")
+            .groupBy("user_id", "zone_id", time_slot("event_ts", SESSION_GAP).alias("slot"))
+            .agg(start, F.max("event_ts"), F.count("*"), fix)
+            .drop("zone_id", "slot")
         )
         totals = F.sum("events").alias("events"), F.min("first_fix").alias("first_fix")
         gap = duration(SESSION_GAP)
@@ -208,9 +208,11 @@ class MessageReplies(_SettlingJob):
     def open_until(self) -> Column:
         return F.col("sent_ts") + duration(REPLY_WITHIN)
 
+    def is_result(self) -> Column:
+        return F.isnotnull("reply.sent_ts")
+
     def read(self) -> DataFrame:
-        answered = self.stored().where("reply.sent_ts is not null")
-        return answered.select(
+        return self.stored().select(
             "message_from",
             "message_to",
             "sent_ts",

@@ -1,4 +1,9 @@
-"""Latest and home cities. Home is where a user most recently spent many days in a row."""
+"""Latest and home cities. Home is where a user most recently spent many days in a row.
+
+The work is done on *spans*. A span says that a user was in a `city` on every day from `first_day`
+up to an event at `last_ts` in `zone_id`. A *streak* is a span that cannot be made longer; being
+seen elsewhere on the same days breaks nothing. Events without a time give spans without days.
+"""
 
 from __future__ import annotations
 
@@ -8,10 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamlens.functions.times import day_of
-from roamlens.operators.intervals import merge_intervals
+from roamlens.operators.intervals import with_merged_start
 
 HOME_DAYS = 27
 
+SPAN = ("city", "zone_id", "first_day", "last_ts")
+SPAN_ARRAY = "array<struct<city: string, zone_id: bigint, first_day: date, last_ts: timestamp_ntz>>"
+
 _USER = ("user_id",)
 
 
@@ -22,81 +30,80 @@ def daily_visits(located: DataFrame) -> DataFrame:
     )
 
 
-def single_day_streaks(sightings: DataFrame, keys: Sequence[str] = _USER) -> DataFrame:
-    """One row per user, zone and day, which the calendar bounds even for the busiest account."""
-    return (
-        sightings.groupBy(*keys, "city", "zone_id", day_of().alias("day"))
-        .agg(F.max("event_ts").alias("event_ts"))
-        .select(
-            *keys,
-            "city",
-            F.col("day").alias("first_day"),
-            F.col("day").alias("last_day"),
-            F.struct("event_ts", "zone_id").alias("last_event"),
-        )
-    )
+def daily_spans(sightings: DataFrame, keys: Sequence[str] = _USER) -> DataFrame:
+    """One span per user, zone and day, which the calendar bounds even for the busiest account."""
+    days = sightings.groupBy(*keys, "city", "zone_id", day_of().alias("first_day"))
+    return days.agg(F.max("event_ts").alias("last_ts"))
 
 
-def join_streaks(streaks: DataFrame, keys: Sequence[str] = _USER) -> DataFrame:
-    """Join the streaks of a user in a city that overlap or touch.
+def extended(spans: DataFrame, keys: Sequence[str] = _USER) -> DataFrame:
+    """The spans, each extended back to the first day of its streak.
 
     The one shuffle is by user, so that whatever is then asked per user needs no other.
     """
-    last_event = F.max("last_event").alias("last_event")
-    by_user = streaks.repartition(*keys)
-    return merge_intervals(by_user, [*keys, "city"], "first_day", "last_day", 1, last_event)
+    by_user = spans.repartition(*keys)
+    return with_merged_start(by_user, [*keys, "city"], "first_day", day_of("last_ts"), 1)
 
 
-def visit_streaks(sightings: DataFrame, keys: Sequence[str] = _USER) -> DataFrame:
-    """The maximal series of consecutive days on which a user was seen in a city.
+def compacted(spans: DataFrame) -> DataFrame:
+    """Extended spans reduced to one per streak and zone, which says all that they say."""
+    return spans.groupBy("user_id", *SPAN[:-1]).agg(F.max("last_ts").alias("last_ts"))
 
-    Columns: the keys, `city`, `first_day`, `last_day` and the struct `last_event`. Being seen
-    elsewhere on the same days breaks nothing. Sightings without a time give rows without days.
-    """
-    return join_streaks(single_day_streaks(sightings, keys), keys)
+
+def packed_spans() -> Column:
+    """Aggregate: a user's spans as one value of the type `SPAN_ARRAY`, to be stored with them."""
+    return F.collect_list(F.struct(*SPAN))
+
+
+def span_days() -> Column:
+    return F.datediff(day_of("last_ts"), "first_day") + 1
 
 
-def streak_days() -> Column:
-    return F.datediff("last_day", "first_day") + 1
+def visit_streaks(spans: DataFrame) -> DataFrame:
+    """One row per streak of the extended spans, with its ends, its length and its last time."""
+    streaks = spans.groupBy("user_id", "city", "first_day").agg(F.max("last_ts").alias("last_ts"))
+    ends = "first_day", day_of("last_ts").alias("last_day")
+    return streaks.select("user_id", "city", *ends, span_days().alias("days"), "last_ts")
 
 
 def latest_home(home_days: int = HOME_DAYS) -> Column:
-    """Aggregate over streaks: a struct whose `city` is the home, or null without a long streak."""
-    return F.max(F.when(streak_days() >= home_days, F.struct("last_event", "city")))
+    """Aggregate over extended spans: a struct whose `city` is the home, or null if none is long."""
+    return F.max(F.when(span_days() >= home_days, F.struct("last_ts", "zone_id", "city")))
 
 
 def user_cities(
-    streaks: DataFrame,
-    home_days: int = HOME_DAYS,
-    keys: Sequence[str] = _USER,
-    extra: Sequence[Column] = (),
+    spans: DataFrame, home_days: int = HOME_DAYS, keys: Sequence[str] = _USER, **extra: Column
 ) -> DataFrame:
-    """Per user: `act_city`, `last_ts` and `zone_id` of the last event, `home_city` and `extra`."""
-    latest = F.max(F.struct("last_event.event_ts", "last_event.zone_id", "city"))
-    return streaks.groupBy(*keys).agg(
+    """Per user of extended spans: `home_city`, `extra`, and where and when they were last seen."""
+    latest = F.max(F.struct("last_ts", "zone_id", "city"))
+    return spans.groupBy(*keys).agg(
         latest["city"].alias("act_city"),
-        latest["event_ts"].alias("last_ts"),
+        latest["last_ts"].alias("last_ts"),
         latest["zone_id"].alias("zone_id"),
         latest_home(home_days)["city"].alias("home_city"),
-        *extra,
+        *(aggregate.alias(name) for name, aggregate in extra.items()),
     )
 
 
-def home_cities(sightings: DataFrame, home_days: int = HOME_DAYS) -> DataFrame:
-    """`user_id` and `home_city` of the users who have one."""
-    return user_cities(visit_streaks(sightings), home_days).select("user_id", "home_city").dropna()
+def home_cities(spans: DataFrame, home_days: int = HOME_DAYS) -> DataFrame:
+    """`user_id` and `home_city` of the users whose extended spans give them one."""
+    long_spans = spans.where(span_days() >= home_days)
+    return user_cities(long_spans, home_days).select("user_id", "home_city")
 
 
-def home_history(streaks: DataFrame, home_days: int = HOME_DAYS) -> DataFrame:
+def home_history(spans: DataFrame, home_days: int = HOME_DAYS) -> DataFrame:
     """The periods in which a user had one home: long streaks in order, neighbours merged."""
     in_order = Window.partitionBy("user_id").orderBy("last_event")
     moved = ~F.col("city").eqNullSafe(F.lag("city").over(in_order))
+    last_day = day_of("last_event.last_ts")
     periods = (
-        streaks.where(streak_days() >= home_days)
+        spans.where(span_days() >= home_days)
+        .groupBy("user_id", "city", "first_day")
+        .agg(F.max(F.struct("last_ts", "zone_id")).alias("last_event"))
         .withColumn("moved", moved)
         .withColumn("period_no", F.count_if("moved").over(in_order).cast("int"))
         .groupBy("user_id", "period_no", F.col("city").alias("home_city"))
-        .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
+        .agg(F.min("first_day").alias("first_day"), F.max(last_day).alias("last_day"))
     )
     by_number = Window.partitionBy("user_id").orderBy("period_no")
     return periods.withColumns(

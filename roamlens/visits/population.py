@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roamlens.functions.times import Period, day_of, each_day, month_start
-from roamlens.visits.homes import latest_home
+from roamlens.functions.times import Period, day_of, month_start
+from roamlens.visits.homes import daily_spans, extended, latest_home
 
 
-def city_visitors(streaks: DataFrame) -> DataFrame:
+def city_visitors(sightings: DataFrame) -> DataFrame:
     """Per city and month: users who live there, elsewhere or nowhere, and the top origin."""
     origins = (
-        streaks.withColumn("home", latest_home().over(Window.partitionBy("user_id"))["city"])
-        .withColumn("day", each_day(F.col("first_day"), F.col("last_day")))
-        .select("user_id", "city", month_start("day").alias("month_start"), "home")
+        extended(daily_spans(sightings))
+        .withColumn("home", latest_home().over(Window.partitionBy("user_id"))["city"])
+        .select("user_id", "city", month_start("last_ts").alias("month_start"), "home")
         .distinct()
         .groupBy("city", "month_start", "home")
         .agg(F.count("*").alias("users"))

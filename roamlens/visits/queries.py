@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roamlens.events.facts import attributed
 from roamlens.events.locate import located_events, sightings
@@ -15,13 +14,13 @@ def _sightings(data: Snapshot) -> DataFrame:
     return attributed(sightings(data.events, data.zones))
 
 
-def _streaks(data: Snapshot) -> DataFrame:
-    return homes.visit_streaks(_sightings(data))
+def _spans(data: Snapshot) -> DataFrame:
+    return homes.extended(homes.daily_spans(_sightings(data)))
 
 
 def actual_home_city(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's latest city beside their home city."""
-    return homes.user_cities(_streaks(Snapshot(spark, folder))).drop("zone_id")
+    return homes.user_cities(_spans(Snapshot(spark, folder))).drop("zone_id")
 
 
 def daily_visits(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,41 +31,41 @@ def daily_visits(spark: SparkSession, folder: str) -> DataFrame:
 
 def visit_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every series of consecutive days that a user spent in a city."""
-    details = {"days": homes.streak_days(), "last_ts": F.col("last_event.event_ts")}
-    return _streaks(Snapshot(spark, folder)).withColumns(details).drop("last_event")
+    return homes.visit_streaks(_spans(Snapshot(spark, folder)))
 
 
 def home_history(spark: SparkSession, folder: str) -> DataFrame:
     """Who moved house, where to and when."""
-    return homes.home_history(_streaks(Snapshot(spark, folder)))
+    return homes.home_history(_spans(Snapshot(spark, folder)))
 
 
 def city_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Each user's itinerary, one row per stay in a city."""
+    """Each user's itinerary, one row per series of events in a city."""
     data = Snapshot(spark, folder)
-    runs = travel.city_runs(located_events(data.events, data.zones))
-    return runs.select("user_id", "run_no", "city", "first_ts", "last_ts", "events", "next_city")
+    return travel.city_runs(travel.city_timeline(data.events, data.zones, counted=True))
 
 
 def round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Journeys from home and back, with the cities visited on the way."""
-    seen = _sightings(Snapshot(spark, folder))
-    return travel.round_trips(seen, homes.home_cities(seen))
+    data = Snapshot(spark, folder)
+    return travel.round_trips(travel.city_timeline(data.events, data.zones))
 
 
 def city_flows(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly origin-destination matrix of moves between cities."""
-    return travel.city_flows(_sightings(Snapshot(spark, folder)))
+    data = Snapshot(spark, folder)
+    return travel.city_flows(travel.city_timeline(data.events, data.zones))
 
 
 def frequent_routes(spark: SparkSession, folder: str) -> DataFrame:
     """Three-city routes that several users travel."""
-    return travel.frequent_routes(_sightings(Snapshot(spark, folder)))
+    data = Snapshot(spark, folder)
+    return travel.frequent_routes(travel.city_timeline(data.events, data.zones))
 
 
 def city_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Residents and visitors of each city per month, and where most visitors come from."""
-    return population.city_visitors(_streaks(Snapshot(spark, folder)))
+    return population.city_visitors(_sightings(Snapshot(spark, folder)))
 
 
 def city_daily_population(spark: SparkSession, folder: str) -> DataFrame:

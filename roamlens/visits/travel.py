@@ -1,54 +1,92 @@
-"""Travel between cities, built on runs: series of a user's consecutive events in one city."""
+"""Travel between cities.
 
-from __future__ import annotations
+A *run* is a maximal series of a user's consecutive events in one city, and a *move* is the step
+from one run to the next. A *stay* is a part of a run without a silent day. That makes it a span as
+well, so homes and trips can both be read from the stays.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roamlens.events.facts import attributed
-from roamlens.functions.times import micros_between, month_start
+from roamlens.events.facts import attributed, fingerprint, flatten
+from roamlens.events.locate import Zones, sightings
+from roamlens.functions.arrays import merge_neighbours
+from roamlens.functions.times import day_of, micros_between, month_start, week_start
 from roamlens.operators.median import exact_median
 from roamlens.operators.skew import Lookup
-from roamlens.operators.timeline import Timeline
+from roamlens.operators.timeline import Slicing, Timeline
 from roamlens.scratch import stage
+from roamlens.visits.homes import extended, home_cities
+
+
+def in_order(seen: DataFrame, slicing: Slicing, distinct: bool = False) -> Timeline:
+    """Sightings by time and then by zone. Those without a time come first."""
+    return Timeline(seen, slicing, ["zone_id"], distinct=distinct)
+
 
+def city_timeline(events: DataFrame, zones: Zones, counted: bool = False) -> Timeline:
+    """The sightings that have a time. Repeats are only looked for if events are `counted`."""
+    seen = sightings(events, zones, fingerprint(events)) if counted else sightings(events, zones)
+    return in_order(attributed(seen), Slicing.of(flatten(events)), distinct=counted)
 
-def city_runs(located: DataFrame) -> DataFrame:
-    """One row per run, with its number, times and events, and the cities before and after it."""
-    rows = attributed(located).select("user_id", "event_ts", "zone_id", "city")
-    return Timeline(ties=["zone_id"]).runs(rows, "city")
 
+def stays(timeline: Timeline, weekly: bool = False) -> DataFrame:
+    """Spans in their order, with `first_ts` and `events`. `weekly` ones end with their week."""
+    unbroken = F.datediff(day_of("next_ts"), day_of("event_ts")) <= 1
+    if weekly:
+        unbroken &= week_start("next_ts") == week_start("event_ts")
+    return timeline.stretches("city", cut=~unbroken.eqNullSafe(True)).select(
+        "user_id",
+        "city",
+        "zone_id",
+        day_of("first_ts").alias("first_day"),
+        F.col("event_ts").alias("last_ts"),
+        "first_ts",
+        "events",
+    )
 
-def departures(sightings: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
-    """The sightings that end a run or a time slice, partitioned by user.
 
-    They include each user's last sighting per city and day, so homes as well as itineraries can
-    be worked out from them, without another shuffle.
-    """
-    return Timeline(["zone_id"], keys).run_ends(sightings.distinct(), "city").repartition("user_id")
+def itinerary(included: Column) -> Column:
+    """Aggregate over stays: the cities of the `included` ones, in order."""
+    stay = F.when(included, F.struct("last_ts", "zone_id", "city"))
+    return F.sort_array(F.collect_list(stay))["city"]
 
 
-def itineraries(departures: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
-    """Per user, the array `cities` of all runs in order. Events without a time are in no run."""
-    return Timeline(["zone_id"], keys).sequence(departures, "city", "cities")
+def city_runs(timeline: Timeline) -> DataFrame:
+    """One row per run, with its number, times and events, and the city after it."""
+    ordered = timeline.derive(stays(timeline).drop("first_day"), "last_ts")
+    ends_run = ~F.col("city").eqNullSafe(F.col("next.city"))
+    counted = ordered.derive(ordered.with_next("city")).running_sum("ended", ends_run.cast("long"))
+    run_no = (F.col("ended") + (~ends_run).cast("long")).alias("run_no")
+    return counted.groupBy("user_id", run_no, "city").agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("events").alias("events"),
+        F.max(F.when(ends_run, F.col("next.city"))).alias("next_city"),
+    )
 
 
-def moves(sightings: DataFrame) -> DataFrame:
-    """Each change of city: `move_no`, `from_city`, `to_city`, `left_ts` and `arrived_ts`."""
+def moves(timeline: Timeline) -> DataFrame:
+    """Each move: `from_city`, `to_city`, `left_ts`, `arrived_ts`, and the `zone_id` that it left."""
     return (
-        city_runs(sightings.distinct())
-        .where("next_city is not null")
-        .select("user_id", "run_no", "city", "next_city", "last_ts", "next_ts")
-        .toDF("user_id", "move_no", "from_city", "to_city", "left_ts", "arrived_ts")
+        timeline.with_next("city", "event_ts")
+        .where("city != next.city")
+        .select("user_id", "city", "next.city", "event_ts", "next.event_ts", "zone_id")
+        .toDF("user_id", "from_city", "to_city", "left_ts", "arrived_ts", "zone_id")
     )
 
 
-def city_flows(sightings: DataFrame) -> DataFrame:
+def numbered_moves(timeline: Timeline) -> DataFrame:
+    """The moves with a `move_no` that counts from 1 per user."""
+    return timeline.derive(moves(timeline), "left_ts").running_sum("move_no", F.lit(1))
+
+
+def city_flows(timeline: Timeline) -> DataFrame:
     """The monthly origin-destination matrix, with the exact median time that a move takes."""
     flow = ["from_city", "to_city", "month_start"]
-    timed = moves(sightings).withColumns(
+    timed = moves(timeline).withColumns(
         {"month_start": month_start("arrived_ts"), "gap": micros_between("left_ts", "arrived_ts")}
     )
     timed = stage(timed.select(*flow, "user_id", "gap"), "moves")
@@ -59,13 +97,14 @@ def city_flows(sightings: DataFrame) -> DataFrame:
     return counts.join(exact_median(timed, flow, "gap").select(*flow, seconds), flow)
 
 
-def frequent_routes(sightings: DataFrame, min_users: int = 2) -> DataFrame:
+def frequent_routes(timeline: Timeline, min_users: int = 2) -> DataFrame:
     """Routes of three consecutive runs, and their share among routes that start the same way."""
     routes = (
-        city_runs(sightings.distinct())
-        .select("user_id", "previous_city", "city", "next_city")
+        timeline.derive(moves(timeline), "left_ts")
+        .with_next("to_city")
+        .select("user_id", "from_city", "to_city", "next.to_city")
         .toDF("user_id", "first_city", "second_city", "third_city")
-        .dropna()
+        .where("third_city is not null")
         .groupBy("first_city", "second_city", "third_city")
         .agg(F.count_distinct("user_id").alias("users"), F.count("*").alias("occurrences"))
     )
@@ -75,19 +114,24 @@ def frequent_routes(sightings: DataFrame, min_users: int = 2) -> DataFrame:
     )
 
 
-def round_trips(sightings: DataFrame, homes: DataFrame) -> DataFrame:
+def round_trips(timeline: Timeline) -> DataFrame:
     """Journeys that leave a user's home city and come back to it, with the cities on the way."""
-    runs = city_runs(sightings.distinct()).drop("run_no", "first_ts", "events", "previous_city")
-    runs = Lookup(homes, "user_id").join(stage(runs, "runs"))
-    at_home = F.col("city") == F.col("home_city")
-    timeline = Timeline(ties=["tie_no"], time="last_ts")
-    legs = stage(timeline.running_sum(runs, "trip_no", at_home.cast("long")), "legs")
-    trip = ["user_id", "trip_no"]
-    comes_back = F.col("next_city") == F.col("home_city")
-    ends = legs.groupBy(*trip, "home_city").agg(
-        F.max(F.when(at_home, F.col("last_ts"))).alias("left_ts"),
-        F.max(F.when(comes_back, F.col("next_ts"))).alias("back_ts"),
+    all_stays = stage(stays(timeline), "stays")
+    settled = Lookup(home_cities(extended(all_stays)), "user_id").join(all_stays)
+    ordered = Timeline(settled, timeline.slicing, timeline.ties, "last_ts")
+    at_home, home_next = F.expr("city = home_city"), F.expr("next.city = home_city")
+    # Of the stays at home only those remain that are left for elsewhere, and each starts a trip.
+    legs = ordered.with_next("city", "first_ts").where(~at_home | ~home_next)
+    return (
+        ordered.derive(legs)
+        .running_sum("trip_no", at_home.cast("long"))
+        .where("trip_no > 0")
+        .groupBy("user_id", "trip_no", "home_city")
+        .agg(
+            F.max(F.when(at_home, F.col("last_ts"))).alias("left_ts"),
+            F.max(F.when(home_next, F.col("next.first_ts"))).alias("back_ts"),
+            itinerary(~at_home).alias("cities"),
+        )
+        .where("back_ts is not null")
+        .withColumn("cities", merge_neighbours("cities"))
     )
-    away = legs.where(~at_home & (F.col("trip_no") > 0))
-    cities = Timeline(["tie_no"], trip, "last_ts").sequence(away, "city", "cities")
-    return ends.dropna().join(cities, trip)

@@ -9,11 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roamlens.events.facts import CORE_TYPES, count_by_type
+from roamlens.events.facts import (
+    CORE_TYPES,
+    activity,
+    attributed,
+    count_by_type,
+    fingerprint,
+    is_direct_message,
+)
 from roamlens.events.locate import Zones
 from roamlens.functions.arrays import array_median
 from roamlens.functions.times import Period, day_of, month_start, wall_clock, week_start
-from roamlens.operators.timeline import Timeline
+from roamlens.operators.timeline import Slicing, Timeline
 
 
 def daily_counts(located: DataFrame, zones: Zones, period: Period) -> DataFrame:
@@ -83,29 +90,26 @@ def spikes(daily: DataFrame, history_days: int = 28, min_score: float = 5.0) ->
     )
 
 
-def message_flows(located: DataFrame) -> DataFrame:
+def message_flows(events: DataFrame, zones: Zones) -> DataFrame:
     """Messages between zones. The recipient is placed where they were last seen at the time.
 
-    `located` needs `message_from` and `message_to`. Each message is put on its recipient's
-    timeline, where it picks up the latest sighting: an as-of join in one pass over the events.
+    Each message is put on its recipient's timeline, where it picks up the latest sighting: an
+    as-of join in one pass over the events.
     """
-    is_direct = (F.col("event_type") == "message") & (F.col("message_from") != F.col("message_to"))
-    entries = located.withColumn(
-        "is_delivery",
-        F.explode(F.when(is_direct, F.lit([False, True])).otherwise(F.lit([False]))),
-    )
-    is_delivery = F.col("is_delivery")
-    entries = entries.select(
-        F.when(is_delivery, F.col("message_to")).otherwise(F.col("user_id")).alias("user_id"),
-        F.when(is_delivery, F.col("message_from")).alias("sender"),
+    recipient = F.when(is_direct_message(), F.col("event.message_to")).alias("recipient")
+    rows = attributed(activity(events, recipient, fingerprint(events)))
+    slicing = Slicing.of(rows.withColumn("user_id", F.explode(F.array("user_id", "recipient"))))
+    as_sighting, as_delivery = "user_id, false, null, null", "recipient, true, user_id, fingerprint"
+    entries = zones.locate(rows).selectExpr(
+        f"stack(2, {as_sighting}, {as_delivery}) as (user_id, is_delivery, sender, fingerprint)",
         "event_ts",
         "zone_id",
-        "is_delivery",
     )
-    sighting = F.when(~is_delivery, F.struct("event_ts", "zone_id"))
+    sighting = F.when(~F.col("is_delivery"), F.struct("event_ts", "zone_id"))
     return (
-        Timeline(ties=["is_delivery"])
-        .running_max(entries, "last_seen", sighting, keep=is_delivery)
+        Timeline(entries.where("user_id is not null"), slicing, ["is_delivery"], distinct=True)
+        .running_max("last_seen", sighting)
+        .where("is_delivery")
         .groupBy(F.col("zone_id").alias("from_zone"), F.col("last_seen.zone_id").alias("to_zone"))
         .agg(
             F.count("*").alias("messages"),

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roamlens.events.facts import attributed
 from roamlens.events.locate import located_events, sightings
-from roamlens.events.time_zones import with_time_zone
 from roamlens.mobility.positions import last_positions
 from roamlens.plans.marts_job import processing_time
 from roamlens.scratch import scratch_path
@@ -34,7 +33,7 @@ def zone_activity_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def zone_local_hours(spark: SparkSession, folder: str) -> DataFrame:
     """When each zone is active, by local weekday and hour."""
     data = Snapshot(spark, folder)
-    located = located_events(data.events, with_time_zone(data.zones, data.time_zones))
+    located = located_events(data.events, data.zones_with_clocks)
     return activity.local_hours(located.where("event_ts is not null"))
 
 
@@ -47,8 +46,7 @@ def zone_activity_spikes(spark: SparkSession, folder: str) -> DataFrame:
 def zone_message_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Message traffic between zones."""
     data = Snapshot(spark, folder)
-    located = located_events(data.events, data.zones, "message_from", "message_to")
-    return activity.message_flows(attributed(located))
+    return activity.message_flows(data.events, data.zones)
 
 
 def zone_active_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,6 +97,6 @@ def zone_heavy_users(spark: SparkSession, folder: str) -> DataFrame:
 def zone_audit(spark: SparkSession, folder: str) -> DataFrame:
     """What is wrong with each entry of the city directory, and how much activity it affects."""
     data = Snapshot(spark, folder)
-    zones = with_time_zone(data.zones, data.time_zones)
+    zones = data.zones_with_clocks
     located = located_events(data.events, zones)
     return audit.audit_zones(located, zones, processing_time(data.period.last))

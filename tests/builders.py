@@ -79,8 +79,12 @@ def events_frame(spark: SparkSession, events: Sequence[dict]) -> DataFrame:
     return frame(spark, events, schemas.EVENTS)
 
 
+def zones_frame(spark: SparkSession, cities: Sequence[tuple] = CITIES) -> DataFrame:
+    return parse_zones(frame(spark, cities, schemas.CITIES))
+
+
 def zones_of(spark: SparkSession, cities: Sequence[tuple] = CITIES) -> Zones:
-    return Zones(parse_zones(frame(spark, cities, schemas.CITIES)))
+    return Zones(zones_frame(spark, cities))
 
 
 def time_zones_frame(spark: SparkSession, names: Sequence[str] = TIME_ZONES) -> DataFrame:

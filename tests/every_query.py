@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from roamlens import catalog
-from roamlens.mobility import stays
+from roamlens.mobility import encounters, stays
 from roamlens.operators import components, median, nearest, overlap, proximity, skew
 from tests import brute_force
 from tests.builders import plan_of
@@ -63,4 +63,5 @@ def lower_size_limits(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(median, "MAX_SORTED_ROWS", 4)
     patch.setattr(median, "BUCKETS", 16)
     patch.setattr(stays, "EVENTS_PER_BLOCK", 150)
+    patch.setattr(encounters, "REGULAR_EVENTS", 4)
     patch.setattr(components, "ARROW_BATCHES_AT_ONCE", 1)

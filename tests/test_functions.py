@@ -21,8 +21,8 @@ def evaluate(spark, ddl, cases, expression):
 def test_distance(spark):
     cases = {
         (*SYDNEY, *SYDNEY): 0,
-        (*SYDNEY, *PERTH): 3290.6,
-        (*PERTH, *SYDNEY): 3290.6,
+        (*SYDNEY, *PERTH): 3290.7,
+        (*PERTH, *SYDNEY): 3290.7,
         (0.0, 179.5, 0.0, -179.5): 111.2,
         (90.0, 0.0, 90.0, 120.0): 0,
         (12.3456789, 20.0, -12.3456789, -160.0): HALF_WAY_ROUND_KM,

@@ -3,10 +3,12 @@
 import pytest
 
 from roamlens import cli
-from roamlens.events.time_zones import with_time_zone
+from roamlens.events.time_zones import zones_with_clocks
 from roamlens.functions.times import Period
 from roamlens.plans import backfill, incremental, marts
+from roamlens.sources import files
 from roamlens.sources.batch_folders import BatchFolders
+from roamlens.sources.state_table import StateTable
 from tests.builders import (
     CITIES,
     PERTH,
@@ -18,14 +20,14 @@ from tests.builders import (
     events_frame,
     frame,
     time_zones_frame,
-    zones_of,
+    zones_frame,
 )
 from tests.compare import assert_rows
 
 
 @pytest.fixture(scope="module")
 def zones(spark):
-    return with_time_zone(zones_of(spark), time_zones_frame(spark))
+    return zones_with_clocks(zones_frame(spark), time_zones_frame(spark))
 
 
 @pytest.mark.parametrize(
@@ -71,13 +73,11 @@ def test_a_run_replaces_what_an_earlier_and_an_unfinished_run_left(spark, tmp_pa
     assert not unfinished.exists() and (output / "geo.csv").exists()
 
 
-def stop_once(monkeypatch, owner, name, when=lambda *arguments: True):
-    """Make the next matching call of a function fail before it has done anything."""
+def stop_once(monkeypatch, owner, name):
+    """Make the next call of a function fail before it has done anything."""
     original = getattr(owner, name)
 
     def stopping(*arguments):
-        if not when(*arguments):
-            return original(*arguments)
         monkeypatch.setattr(owner, name, original)
         raise InterruptedError
 
@@ -123,7 +123,7 @@ def test_a_late_event_completes_a_streak_and_splits_a_stay(spark, zones, tmp_pat
     mart.load(day(19))
     spoil(tmp_path / "events" / f"date={day(6)}")
 
-    stop_once(monkeypatch, BatchFolders, "write", lambda table, *_: table is mart.users)
+    stop_once(monkeypatch, files, "mark")
     with pytest.raises(InterruptedError):
         mart.update(day(20))
     assert mart.read().count() == 3
@@ -153,3 +153,21 @@ def test_an_unfinished_batch_folder_does_not_count(spark, tmp_path):
     (tmp_path / "batch=2" / "_SUCCESS").unlink()
     assert table.latest() == 1
     assert_rows(table.read_all(), [(1,)])
+
+
+def test_a_state_table_survives_a_stop_and_a_repeat_in_two_folders(spark, tmp_path, monkeypatch):
+    table = StateTable(spark, str(tmp_path), "id bigint")
+
+    def double(version):
+        table.write(table.read(before=version).selectExpr("id * 2 AS id"), version)
+
+    table.write(spark.range(1, 2), 0)
+    double(1)
+    stop_once(monkeypatch, files, "mark")
+    with pytest.raises(InterruptedError):
+        double(2)
+    assert_rows(table.read(), [(2,)])
+    for version in (2, 2, 3):
+        double(version)
+    assert_rows(table.read(), [(8,)])
+    assert len(list(tmp_path.iterdir())) == 2

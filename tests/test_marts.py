@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from roamlens.events.time_zones import with_time_zone
+from roamlens.events.time_zones import with_time_zone, zones_with_clocks
 from roamlens.plans import marts
 from tests.builders import (
     CITIES,
@@ -17,6 +17,7 @@ from tests.builders import (
     events_frame,
     plan_of,
     time_zones_frame,
+    zones_frame,
     zones_of,
 )
 from tests.compare import assert_rows
@@ -40,8 +41,8 @@ DIARIES = {
 @pytest.fixture(scope="module")
 def clocks(spark):
     """The zones with time zones, by whether they are the strict ones."""
-    zones, names = zones_of(spark), time_zones_frame(spark)
-    return {strict: marts.with_clocks(zones, names, strict) for strict in (False, True)}
+    zones, names = zones_frame(spark), time_zones_frame(spark)
+    return {strict: zones_with_clocks(zones, names, strict) for strict in (False, True)}
 
 
 @pytest.fixture(scope="module")
@@ -96,12 +97,14 @@ def test_a_city_without_a_time_zone_borrows_one_or_is_left_out(users):
 def test_time_zones_match_names_as_written(spark):
     names = ["York", "perth", "Broken Hill", "Australia"]
     cities = [(str(n), name, "0", str(n * n)) for n, name in enumerate(names)]
-    zones = zones_of(spark, cities)
-    found = with_time_zone(zones, time_zones_frame(spark)).table
+    zones = zones_frame(spark, cities)
+    found = with_time_zone(zones, time_zones_frame(spark))
     expected = [("America/New_York", 0)] * 3 + [("Australia/Broken_Hill", 3)]
     assert_rows(found.select("tz_name", "source_zone_id"), expected)
-    lost = with_time_zone(zones, time_zones_frame(spark, ["Asia/Tokyo"])).table
+    lost = with_time_zone(zones, time_zones_frame(spark, ["Asia/Tokyo"]))
     assert_rows(lost.select("tz_name", "source_zone_id"), [("Australia/Canberra", None)] * 4)
+    spaced = with_time_zone(zones, time_zones_frame(spark), match_spaces=True).where("zone_id = 2")
+    assert_rows(spaced.select("tz_name", "source_zone_id"), [("Australia/Broken_Hill", 2)])
 
 
 def test_zone_mart(spark):
@@ -148,11 +151,10 @@ def test_pair_mart(spark, clocks, strict):
     assert_rows(marts.pair_mart(events_frame(spark, rows), clocks[strict], at(2), strict), expected)
 
 
-def test_the_user_mart_scans_once_and_skips_the_texts(spark, clocks, tmp_path):
+def test_the_user_mart_scans_and_shuffles_once_and_skips_the_texts(spark, clocks, tmp_path):
     rows = [event("message", 1, at(days), SYDNEY, message="hi") for days in range(3)]
     mart = marts.user_mart(day_folders(spark, tmp_path, rows).read(), clocks[False])
     mart.collect()
-    plan = mart._jdf.queryExecution().executedPlan().finalPhysicalPlan()
-    assert "ReusedExchange" in plan.toString() and "Python" not in plan_of(mart)
-    optimized = mart._jdf.queryExecution().optimizedPlan().toString()
-    assert "event_type" in optimized and "message:" not in plan_of(mart)
+    plan = plan_of(mart)
+    assert plan.count("FileScan") == 1 and plan.count(" Exchange ") == 1
+    assert "message_ts:" in plan and "message:" not in plan and "Python" not in plan

@@ -5,8 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from roamlens.events.facts import tracks
 from roamlens.functions.times import Period
+from roamlens.mobility.tracks import track
 from roamlens.models import forecast, queries, regions, spoofing
 from tests import brute_force
 from tests.builders import SYDNEY, at, day, event, events_frame, zones_of
@@ -62,7 +62,7 @@ def test_made_up_robots_are_caught_and_people_are_not(spark):
         for n in range(count)
     ]
     events = events_frame(spark, rows)
-    scores = spoofing.spoofing_scores(tracks(events), zones_of(spark))
+    scores = spoofing.spoofing_scores(track(events), zones_of(spark))
     verdicts = [(row.is_suspect, row.main_reason) for row in scores.orderBy("user_id").collect()]
     assert verdicts == [(reason is not None, reason) for reason in habits]
     assert spoofing.without_suspects(events, scores).count() == 100

@@ -81,6 +81,6 @@ positions = st.lists(st.tuples(st.floats(-90, 90), st.floats(-180, 180)), min_si
 @settings(max_examples=200, deadline=None, database=None)
 def test_no_point_of_the_tree_is_nearer_than_its_answer(held, asked):
     points, queries = unit_vectors(*zip(*held)), unit_vectors(*zip(*asked))
-    answers = PointIndex(points).nearest(queries, np.full(len(queries), -1))
-    chords = np.linalg.norm(queries[:, None] - points, axis=2)
-    assert (chords[np.arange(len(queries)), answers] <= chords.min(axis=1) + 1e-14).all()
+    answers = PointIndex(points).nearest(queries)
+    chords = np.linalg.norm(queries.T[:, None] - points.T, axis=2)
+    assert (chords[np.arange(len(asked)), answers] <= chords.min(axis=1) + 1e-14).all()

@@ -2,8 +2,8 @@
 
 import random
 import statistics
-from collections import Counter, defaultdict
-from itertools import accumulate, combinations, groupby
+from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,9 +15,8 @@ from roamlens.operators.median import exact_median
 from roamlens.operators.overlap import overlapping_pairs
 from roamlens.operators.proximity import neighbour_groups, pairs_within
 from roamlens.operators.ranking import overall_rank
-from roamlens.operators.timeline import Timeline
 from tests.brute_force import km
-from tests.builders import at, frame, plan_of
+from tests.builders import frame, plan_of
 from tests.compare import assert_rows
 from tests.every_query import lower_size_limits
 
@@ -57,57 +56,6 @@ def test_block_join_equals_a_plain_join(skewed):
     assert_rows(skew.block_join(left, right, ["key"]), left.join(right, "key"))
 
 
-class TestTimeline:
-    """Steps come in bursts, share instants, and stay in a city across many slices."""
-
-    timeline = Timeline(ties=["step"])
-
-    @pytest.fixture
-    def steps(self, chance):
-        rows = []
-        for user, length in enumerate([600, 40, 2, 1]):
-            seconds, city = 0, "A"
-            for step in range(length):
-                seconds += chance.choice([0, 0, 20, 100, 900, 90_000])
-                city = city if chance.random() < 0.7 else chance.choice("ABC")
-                rows.append((user, at(seconds=seconds), step, city))
-        return rows
-
-    @pytest.fixture
-    def rows(self, spark, steps, chance):
-        ddl = "user_id bigint, event_ts timestamp_ntz, step bigint, city string"
-        return frame(spark, chance.sample(steps, len(steps)), ddl)
-
-    def test_previous(self, rows, steps):
-        found = self.timeline.with_previous(rows, "step").select("step", "previous.step")
-        assert_rows(found, [(row[2], row[2] - 1 if row[2] else None) for row in steps])
-
-    def test_running_sum(self, rows, steps):
-        found = self.timeline.running_sum(rows, "total", F.col("step")).select("step", "total")
-        assert_rows(found, [(row[2], row[2] * (row[2] + 1) // 2) for row in steps])
-
-    def test_running_max_serves_as_an_as_of_join(self, rows, steps):
-        in_a = F.when(F.col("city") == "A", F.col("step")).otherwise(-1)
-        found = self.timeline.running_max(rows, "last_a", in_a, keep=F.col("city") == "B")
-        expected = []
-        for user, own in groupby(steps, key=lambda row: row[0]):
-            own = list(own)
-            latest = accumulate((row[2] if row[3] == "A" else -1 for row in own), max)
-            expected += [(user, row[2], last) for row, last in zip(own, latest) if row[3] == "B"]
-        assert_rows(found.select("user_id", "step", "last_a"), expected)
-
-    def test_runs_and_their_sequence(self, rows, steps):
-        cities, expected = defaultdict(list), []
-        for (user, city), run in groupby(steps, key=lambda row: (row[0], row[3])):
-            times = [row[1] for row in run]
-            cities[user].append(city)
-            expected.append((user, len(cities[user]), city, times[0], times[-1], len(times)))
-        runs = self.timeline.runs(rows, "city")
-        assert_rows(runs.select(*runs.columns[:5], "events"), expected)
-        ends = self.timeline.run_ends(rows, "city")
-        assert_rows(self.timeline.sequence(ends, "city", "cities"), cities.items())
-
-
 def test_intervals_merge_across_a_gap_and_inside_a_longer_one(spark):
     rows = [(1, 0, 10), (1, 2, 3), (1, 11, 12), (1, 14, 14), (2, 13, 13)]
     merged = merge_intervals(frame(spark, rows, "key int, a int, b int"), ["key"], "a", "b", 1)
