@@ -7,23 +7,32 @@ import logging
 import re
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roamlens import catalog
-from roamlens.events.locate import Zones
+from roamlens.events import intake
+from roamlens.events.locate import Zones, located_events
 from roamlens.events.time_zones import zones_with_clocks
 from roamlens.functions.times import Period
 from roamlens.plans import backfill, marts_job
 from roamlens.plans.incremental import IncrementalUserMart, IncrementalZoneMart
 from roamlens.scratch import staging_scope
 from roamlens.session import build_session
-from roamlens.sources import directory, sinks
+from roamlens.sources import directory, schemas, sinks
 from roamlens.sources.day_folders import DayFolders
 from roamlens.streaming import complete, timely
 
 Command = Callable[[SparkSession], DataFrame | None]
 
+# The intake jobs, each with the schema of the folders that it reads.
+INTAKE = {
+    "validate": (intake.validate, schemas.EVENTS),
+    "deduplicate": (intake.deduplicate, schemas.EVENTS),
+    "normalize": (intake.normalize, schemas.TEXT_EVENTS),
+}
+
 STREAMS = {
     "located-events": complete.LocatedEvents,
     "user-cities": complete.UserCities,
@@ -50,6 +59,7 @@ def _marts(args: argparse.Namespace) -> Command:
         args.cities,
         args.time_zones,
         strict=not args.borrow_time_zones,
+        by_year=args.by_year,
     )
 
     def run(spark: SparkSession) -> DataFrame:
@@ -90,6 +100,21 @@ def _backfill(args: argparse.Namespace) -> Command:
     return run
 
 
+def _rezone(args: argparse.Namespace) -> Command:
+    def run(spark: SparkSession) -> DataFrame:
+        source, zones = _inputs(spark, args)
+        new_zones = Zones(directory.load_zones(spark, args.new_cities))
+        rezoned = backfill.rezone(located_events(source.read(), zones), new_zones)
+        return backfill.rezoning_report(sinks.publish(rezoned, args.output_path))
+
+    return run
+
+
+def _intake(args: argparse.Namespace) -> Command:
+    job, schema = INTAKE[args.name]
+    return lambda spark: job(DayFolders(spark, args.events_path, schema).read(), args.output_path)
+
+
 def _stream(args: argparse.Namespace) -> Command:
     def run(spark: SparkSession) -> None:
         job = STREAMS[args.name](*_inputs(spark, args), args.output_path)
@@ -111,15 +136,23 @@ def _inputs(spark: SparkSession, args: argparse.Namespace) -> tuple[DayFolders,
     return DayFolders(spark, args.events_path), Zones(directory.load_zones(spark, args.cities))
 
 
+def _check_apart(events_path: str, output_path: str) -> None:
+    if PurePosixPath(events_path) == PurePosixPath(output_path):
+        raise ValueError("output_path must differ from events_path, which it would replace")
+
+
 def _add_window(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("days_count", type=int, help="day folders that a run reads")
     parser.add_argument("home_days", type=int, help="days in a row that make a city a home")
 
 
-def _add_paths(parser: argparse.ArgumentParser, needs_cities: bool = True) -> None:
+def _add_paths(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("events_path", help="folder that holds the folders date=YYYY-MM-DD")
     parser.add_argument("output_path")
-    parser.add_argument("--cities", required=needs_cities, help="the ';' city file")
+
+
+def _add_cities(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--cities", required=True, help="the ';' city file")
 
 
 def _add_time_zones(parser: argparse.ArgumentParser) -> None:
@@ -133,19 +166,22 @@ def _parser() -> argparse.ArgumentParser:
     marts = commands.add_parser("marts", help="rebuild the user, zone and pair marts")
     marts.add_argument("date", type=day, help="the last day folder to read")
     _add_window(marts)
-    _add_paths(marts, needs_cities=False)
+    _add_paths(marts)
+    marts.add_argument("--cities", help="the ';' city file (default: geo.csv in output_path)")
     _add_time_zones(marts)
     marts.add_argument(
         "--borrow-time-zones",
         action="store_true",
         help="keep cities without a time zone of their own, and place each user once",
     )
+    marts.add_argument("--by-year", action="store_true", help="keep years apart in the zone mart")
     marts.set_defaults(build=_marts)
 
     update = commands.add_parser("update", help="merge one day folder into a stored mart")
     update.add_argument("mart", choices=["user", "zone"])
     update.add_argument("date", type=day)
     _add_paths(update)
+    _add_cities(update)
     _add_time_zones(update)
     update.add_argument("--first-load", action="store_true", help="read all folders up to the date")
     update.set_defaults(build=_update)
@@ -155,11 +191,24 @@ def _parser() -> argparse.ArgumentParser:
     past.add_argument("last_date", type=day)
     _add_window(past)
     _add_paths(past)
+    _add_cities(past)
     past.set_defaults(build=_backfill)
 
+    rezone = commands.add_parser("rezone", help="store the events under a new city directory")
+    _add_paths(rezone)
+    _add_cities(rezone)
+    rezone.add_argument("--new-cities", required=True, help="the next edition of the city file")
+    rezone.set_defaults(build=_rezone)
+
+    clean = commands.add_parser("intake", help="write checked, unique or typed day folders")
+    clean.add_argument("name", choices=INTAKE)
+    _add_paths(clean)
+    clean.set_defaults(build=_intake)
+
     stream = commands.add_parser("stream", help="start or resume a streaming job")
     stream.add_argument("name", choices=STREAMS)
     _add_paths(stream)
+    _add_cities(stream)
     stream.add_argument("--every", help="keep running, with a batch every e.g. '5 minutes'")
     stream.set_defaults(build=_stream)
 
@@ -176,6 +225,8 @@ def parse(argv: Sequence[str] | None = None) -> Command:
     parser = _parser()
     args = parser.parse_args(argv)
     try:
+        if "events_path" in args:
+            _check_apart(args.events_path, args.output_path)
         return args.build(args)
     except ValueError as problem:
         parser.error(str(problem))

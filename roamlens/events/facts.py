@@ -7,8 +7,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roamlens.functions.geo import has_position
-
 # The event types that count as activity. Logins, profile edits and misspelt types do not.
 CORE_TYPES = ("message", "reaction", "subscription", "registration")
 

@@ -33,9 +33,9 @@ class Zones:
         return Lookup(values, "zone_id").join(rows)
 
 
-def located_events(events: DataFrame, zones: Zones, *fields: str) -> DataFrame:
+def located_events(events: DataFrame, zones: Zones) -> DataFrame:
     """The core events that have a position, each once, with their zone."""
-    return zones.locate(distinct_activity(events, *fields))
+    return zones.locate(distinct_activity(events))
 
 
 def sightings(events: DataFrame, zones: Zones, *extra: Column | str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roamlens.events.facts import actor, event_time, flatten, is_core
+from roamlens.events.facts import EVENT_KEY, actor, event_time, fingerprinted, flatten, is_core
 from roamlens.functions.geo import has_position, plausible_position
 from roamlens.functions.times import Period, day_of
 
@@ -80,6 +80,24 @@ def validation_report(events: DataFrame) -> DataFrame:
     )
 
 
+def delivery_delays(events: DataFrame) -> DataFrame:
+    """Per core type and delay: the events that first came `days_late`, and the share in by then.
+
+    Events without a time, or dated after the folder in which they first came, are left out.
+    """
+    delays = (
+        fingerprinted(events.where(is_core()), days_late().alias("days_late"))
+        .groupBy(*EVENT_KEY)
+        .agg(F.min("days_late").alias("days_late"))
+        .where("days_late >= 0")
+        .groupBy("event_type", "days_late")
+        .agg(F.count("*").alias("events"))
+    )
+    of_type, total = Window.partitionBy("event_type"), F.sum("events")
+    arrived = total.over(of_type.orderBy("days_late")) / total.over(of_type)
+    return delays.withColumn("share_arrived", arrived)
+
+
 def first_deliveries(events: DataFrame) -> DataFrame:
     """Every event once, whole, in the folder where it first came, with its `deliveries`.
 

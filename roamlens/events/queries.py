@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamlens.events import facts, locate, quality, swaps, text
+from roamlens.events import intake, locate, quality, swaps
 from roamlens.events.time_zones import with_time_zone
 from roamlens.functions.times import Period
-from roamlens.scratch import scratch_path
-from roamlens.session import side_by_side
-from roamlens.sources import directory, sinks
-from roamlens.sources.day_folders import DayFolders, is_scattered
+from roamlens.scratch import scratch_path, staging_scope
+from roamlens.sources import directory
+from roamlens.sources.sinks import publish
 from roamlens.sources.snapshot import Snapshot
 
 
@@ -30,9 +29,16 @@ def city_time_zone(spark: SparkSession, folder: str) -> DataFrame:
 
 def trailing_days(spark: SparkSession, folder: str, days_count: int = 30) -> DataFrame:
     """What each of the last day folders delivered, missing days included."""
-    source = Snapshot(spark, folder).export_day_folders()
-    window = Period.ending(source.period().last, days_count)
-    return quality.delivery_report(source.read(window), window)
+    output = scratch_path(spark, "deliveries")
+    with staging_scope(spark):
+        source = Snapshot(spark, folder).export_day_folders()
+        window = Period.ending(source.period().last, days_count)
+        return publish(quality.delivery_report(source.read(window), window), output)
+
+
+def delivery_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days events take to arrive, to choose how many folders a run should read."""
+    return quality.delivery_delays(Snapshot(spark, folder).events)
 
 
 def located_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,33 +55,14 @@ def swapped_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 def text_events_normalize(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the text feed into day folders of typed events, and list the stored rows."""
-    typed = text.normalize(Snapshot(spark, folder).text_events)
-    stored = DayFolders(spark, scratch_path(spark, "typed-events"), typed.schema.toDDL())
-    rows = facts.flatten(
-        stored.write(typed).read(),
-        "event.message_to",
-        "event.subscription_channel",
-        "faults",
-        "folder_date",
-    )
-    first = ["folder_date", "event_type"]
-    return rows.select(*first, *rows.drop(*first).columns)
+    return intake.normalize(Snapshot(spark, folder).text_events, scratch_path(spark, "typed"))
 
 
 def event_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Split the rows into accepted day folders and a quarantine table, and report per folder."""
-    events, output = Snapshot(spark, folder).events, scratch_path(spark, "validation")
-    accepted = DayFolders(spark, f"{output}/accepted")
-    side_by_side(
-        spark,
-        lambda: accepted.write(quality.accepted(events), regroup=is_scattered(events)),
-        lambda: sinks.overwrite(quality.quarantined(events), f"{output}/quarantine"),
-    )
-    return quality.validation_report(events)
+    return intake.validate(Snapshot(spark, folder).events, scratch_path(spark, "validation"))
 
 
 def duplicate_events(spark: SparkSession, folder: str) -> DataFrame:
     """Write every event once, and report the events that came more than once."""
-    unique = quality.first_deliveries(Snapshot(spark, folder).events)
-    stored = DayFolders(spark, scratch_path(spark, "unique-events"), unique.schema.toDDL())
-    return quality.repeat_report(stored.write(unique).read())
+    return intake.deduplicate(Snapshot(spark, folder).events, scratch_path(spark, "unique"))

@@ -1,4 +1,4 @@
-"""Positions whose latitude and longitude were sent the wrong way round.
+"""Positions whose latitude and longitude were sent in each other's place.
 
 Every position has a nearest zone, however far it is. So a swapped one puts its user in an arbitrary
 city for a moment, and adds trips that never happened.

@@ -78,10 +78,8 @@ def impossible_travel(events: DataFrame) -> DataFrame:
 
 def user_mobility(events: DataFrame) -> DataFrame:
     """Per user: events, active days, path length, longest hop and radius of gyration."""
-    steps = hops(track(events)).select(
-        "user_id", "lat", "lon", F.zeroifnull("hop_km").alias("hop_km"), ends_day().alias("ends_day")
-    )
-    steps = stage(steps, "hops")
+    steps = hops(track(events)).withColumn("ends_day", ends_day()).fillna(0, ["hop_km"])
+    steps = stage(steps.select("user_id", "lat", "lon", "hop_km", "ends_day"), "hops")
     totals = steps.groupBy("user_id").agg(
         F.count("*").alias("events"),
         F.count_if("ends_day").alias("active_days"),
@@ -104,10 +102,11 @@ def position_backfill(
     Of several positions at one instant, the least by latitude and longitude is taken.
     """
     is_blind = F.col("is_blind")
+    only_if_blind = {name: F.when(is_blind, F.col(name)) for name in ("event_type", "fingerprint")}
     points = (
         attributed(activity(events, fingerprint(events)))
         .withColumn("is_blind", ~has_position().eqNullSafe(True))
-        .withColumns({name: F.when(is_blind, F.col(name)) for name in ("event_type", "fingerprint")})
+        .withColumns(only_if_blind)
     )
     timeline = Timeline(points, Slicing.of(flatten(events)), ["is_blind"], distinct=True)
     fix = F.struct("event_ts", (-F.col("lat")).alias("south"), (-F.col("lon")).alias("west"))

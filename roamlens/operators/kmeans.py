@@ -35,7 +35,7 @@ def spherical_kmeans(points: DataFrame, centres: DataFrame, steps: int) -> DataF
     points = points.select("lat", "lon")
     angles = np.array([start[1].to_numpy(), start[2].to_numpy()])
     for _ in range(steps):
-        pull = partial(_sums_by_centre, index=PointIndex(unit_vectors(*angles)))
+        pull = partial(_sums, index=PointIndex(unit_vectors(*angles)))
         partial_sums = points.mapInArrow(pull, "centre long, x double, y double, z double")
         sums = partial_sums.groupBy("centre").sum("x", "y", "z").toArrow()
         centre, x, y, z = (column.to_numpy() for column in sums)
@@ -46,7 +46,7 @@ def spherical_kmeans(points: DataFrame, centres: DataFrame, steps: int) -> DataF
     return centres.sparkSession.createDataFrame(fitted, centres.schema)
 
 
-def _sums_by_centre(batches: Iterator[pa.RecordBatch], index: PointIndex) -> Iterator[pa.RecordBatch]:
+def _sums(batches: Iterator[pa.RecordBatch], index: PointIndex) -> Iterator[pa.RecordBatch]:
     sums = np.zeros((3, index.size))
     for batch in batches:
         vectors = unit_vectors(*batch.columns)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamlens.operators.ranking import top_per_group
-from roamlens.operators.skew import Lookup, block_join
+from roamlens.operators.skew import Lookup, block_join, spread
 from roamlens.scratch import stage
 
 # A set is small if it has at most this many combinations of the required size.
@@ -44,7 +44,8 @@ def overlapping_pairs(memberships: DataFrame, min_shared: int) -> DataFrame:
 
 def _pairs_of_small_sets(members: DataFrame, min_shared: int, small_size: int) -> DataFrame:
     items = F.sort_array(F.collect_list(F.struct("item", "weight")))
-    picks = members.groupBy("owner", "size").agg(items.alias("rest"), F.lit(0.0).alias("weight"))
+    sets = spread(members, "owner").groupBy("owner", "size")
+    picks = sets.agg(items.alias("rest"), F.lit(0.0).alias("weight"))
     combination = [f"item_{number}" for number in range(min_shared)]
     for name in combination:
         picks = (

@@ -71,7 +71,8 @@ def pairs_within(
     pairs = block_join(packed(probes, left, "left"), packed(homes, right, "right"), keys)
     # The straight line rules out most candidates without any trigonometry.
     gaps = (f"(left_at.{axis} - right_at.{axis})" for axis in _AXES)
-    in_reach = F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps)) <= (radius_km + _ROUNDING_KM) ** 2
+    squared_chord = F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+    in_reach = squared_chord <= (radius_km + _ROUNDING_KM) ** 2
     distance = F.when(in_reach, distance_km("left.lat", "left.lon", "right.lat", "right.lon"))
     measured = pairs.select(*on, "left", "right", distance.alias("distance_km"))
     return measured.where(F.col("distance_km") <= radius_km)

@@ -51,8 +51,8 @@ class HotKeys:
         hot = [group.asDict() for group in large_groups(rows, key, piece_rows=piece_rows)]
         if not hot:
             return cls(tuple(keys))
-        schema = "_key bigint, _pieces int"
-        return cls(tuple(keys), rows.sparkSession.createDataFrame(pa.Table.from_pylist(hot), schema))
+        pieces, schema = pa.Table.from_pylist(hot), "_key bigint, _pieces int"
+        return cls(tuple(keys), rows.sparkSession.createDataFrame(pieces, schema))
 
     def __bool__(self) -> bool:
         return self.pieces is not None
@@ -139,9 +139,11 @@ def block_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
         lambda: HotKeys.of(left, keys, ROWS_PER_BLOCK),
         lambda: HotKeys.of(right, keys, ROWS_PER_BLOCK),
     )
-    if not (hot_left or hot_right):
-        return left.join(right, list(keys))
-    block = [*keys, "_row", "_column"]
-    rows = hot_right.replicate(hot_left.scatter(left, "_row"), "_column")
-    columns = hot_left.replicate(hot_right.scatter(right, "_column"), "_row")
-    return spread(rows, *block).join(spread(columns, *block), block).drop("_row", "_column")
+    block = list(keys)
+    if hot_left or hot_right:
+        block += ["_row", "_column"]
+        left = hot_right.replicate(hot_left.scatter(left, "_row"), "_column")
+        right = hot_left.replicate(hot_right.scatter(right, "_column"), "_row")
+    # Spark's size estimates ignore `explode`, so it must not choose a broadcast by them.
+    matches = spread(left, *block).join(spread(right, *block).hint("merge"), block)
+    return matches.drop("_row", "_column")

@@ -24,7 +24,7 @@ FLOOD_SLICE = timedelta(seconds=1)
 
 _ALL_TIME, _NO_TIME = -1, -2
 _EARLIER = Window.unboundedPreceding, -1
-_SO_FAR = Window.unboundedPreceding, Window.currentRow
+_FOLLOWING = 1, 1
 
 Aggregate = Callable[[Column], Column]
 
@@ -37,13 +37,21 @@ class Slicing:
     floods: Sequence[int] = ()
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Slicing:
-        """Measure rows of `user_id` and `event_ts`. Pass the cheapest ones that have the skew."""
-        slot = F.coalesce(time_slot("event_ts", SLICE), F.lit(_NO_TIME))
-        slots = F.explode(F.array(F.lit(_ALL_TIME), slot)).alias("slot")
-        large = large_groups(rows.where("user_id is not null"), F.col("user_id"), slots)
-        users, floods = {row.user_id for row in large}, {row.slot for row in large} - {_ALL_TIME}
-        return cls(sorted(users), sorted(floods))
+    def of(cls, rows: DataFrame, users: Sequence[str] = ("user_id",)) -> Slicing:
+        """Measure rows with `event_ts` that each count for the named `users`.
+
+        Pass the cheapest rows that have the skew, such as events before they are located.
+        """
+        slots = F.lit(_ALL_TIME), F.coalesce(time_slot("event_ts", SLICE), F.lit(_NO_TIME))
+        groups = [
+            F.struct(F.col(user).alias("user"), slot.cast("long").alias("slot"))
+            for user in users
+            for slot in slots
+        ]
+        large = large_groups(rows, F.inline(F.array(*groups)))
+        large = [group for group in large if group.user is not None]
+        floods = {group.slot for group in large} - {_ALL_TIME}
+        return cls(sorted({group.user for group in large}), sorted(floods))
 
     def __bool__(self) -> bool:
         return bool(self.busy_users)
@@ -79,6 +87,7 @@ class Timeline:
         self.slicing, self.ties, self.time, self.columns = slicing, ties, time, rows.columns
         piece = Window.partitionBy(["user_id", "_slice"] if slicing else ["user_id"])
         self._in_order = piece.orderBy(time, *ties)
+        self._so_far = self._in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         self._with_copies = self._rows = rows.withColumn("_slice", slicing.slice_of(time))
         if slicing.floods:
             # No slice is short enough for copies of one row, so they are merged before they meet.
@@ -101,12 +110,12 @@ class Timeline:
         row = F.struct(*columns)
         linked = self._rows.withColumn("_next", F.lead(row).over(self._in_order))
         first = F.struct(self.time, *self.ties, row.alias("row"))
-        linked = self._carry(linked, self._with_copies, F.min, first, (1, 1))
+        linked = self._carry(linked, self._with_copies, F.min, first, _FOLLOWING)
         return linked.select(*self.columns, F.coalesce("_next", "_carried.row").alias("next"))
 
     def running_sum(self, name: str, amount: Column) -> DataFrame:
         """Add the sum of the non-null `amount` up to and including each row."""
-        own = self._rows.withColumn("_own", F.sum(amount).over(self._in_order.rowsBetween(*_SO_FAR)))
+        own = self._rows.withColumn("_own", F.sum(amount).over(self._so_far))
         summed = self._carry(own, self._rows, F.sum, amount, _EARLIER)
         return summed.select(*self.columns, (F.col("_own") + F.zeroifnull("_carried")).alias(name))
 
@@ -115,7 +124,7 @@ class Timeline:
 
         With a struct that starts with the time as `value`, this is an as-of join.
         """
-        own = self._rows.withColumn("_own", F.max(value).over(self._in_order.rowsBetween(*_SO_FAR)))
+        own = self._rows.withColumn("_own", F.max(value).over(self._so_far))
         found = self._carry(own, self._with_copies, F.max, value, _EARLIER)
         return found.select(*self.columns, F.greatest("_own", "_carried").alias(name))
 
@@ -131,7 +140,7 @@ class Timeline:
                 "_seen": F.row_number().over(in_order),
                 "_after": F.lead(column).over(in_order),
                 "next_ts": F.lead(self.time).over(in_order),
-                "first_ts": F.first(self.time).over(in_order.rowsBetween(*_SO_FAR)),
+                "first_ts": F.first(self.time).over(self._so_far),
             }
         ).where(~F.col(column).eqNullSafe(F.col("_after")) | cut)
         return ends.select(
@@ -154,7 +163,7 @@ class Timeline:
         others = Window.partitionBy("user_id").orderBy("_slice").rowsBetween(*frame)
         carried = (
             source.where(self.slicing.is_busy())
-            .groupBy("user_id", "_slice")
+            .groupBy("_slice", "user_id")
             .agg(aggregate(value).alias("_carried"))
             .withColumn("_carried", aggregate(F.col("_carried")).over(others))
         )

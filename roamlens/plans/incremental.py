@@ -121,8 +121,8 @@ class IncrementalUserMart(IncrementalMart):
         redone = self._stays(touched.join(history, "semi"), Slicing.of(history))
         changed = touched.table.select("user_id")
         stored = self.users.read().join(changed, "user_id", "semi")
-        known = stored.select("user_id", F.inline("stays")).withColumn("week", week_number("last_ts"))
-        reused = touched.join(known, "anti").drop("week")
+        known = stored.select("user_id", F.inline("stays"))
+        reused = touched.join(known.withColumn("week", week_number("last_ts")), "anti").drop("week")
         self.users.upsert(self._users(reused.unionByName(redone)), changed, version + 1)
 
     def _stays(self, seen: DataFrame, slicing: Slicing) -> DataFrame:

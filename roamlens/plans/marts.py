@@ -63,24 +63,28 @@ def user_mart_from_stays(
     )
 
 
-def zone_mart(events: DataFrame, zones: Zones) -> DataFrame:
-    """Events by type per month number, ISO week number and zone, beside those of the month."""
-    return zone_mart_from_counts(weekly_counts(located_events(events, zones)))
+def zone_mart(events: DataFrame, zones: Zones, by_year: bool = False) -> DataFrame:
+    """Events by type per month number, ISO week number and zone, beside those of the month.
+
+    The same month of different years is one month, unless `by_year` puts the `year` in front.
+    """
+    return zone_mart_from_counts(weekly_counts(located_events(events, zones), by_year))
 
 
-def weekly_counts(located: DataFrame) -> DataFrame:
+def weekly_counts(located: DataFrame, by_year: bool = False) -> DataFrame:
     """Events by type per `month`, `week` and zone. Counts of separate events can be added up."""
-    calendar = F.month("event_ts").alias("month"), F.weekofyear("event_ts").alias("week")
+    calendar = [F.year("event_ts").alias("year")] if by_year else []
+    calendar += [F.month("event_ts").alias("month"), F.weekofyear("event_ts").alias("week")]
     timed = located.where("event_ts is not null")
     return timed.groupBy(*calendar, "zone_id").agg(*count_by_type())
 
 
 def zone_mart_from_counts(counts: DataFrame) -> DataFrame:
     """Add up weekly counts and repeat the month's totals on each of its weeks. Zero is null."""
-    weeks = counts.groupBy(*ZONE_FOLDERS, "zone_id").agg(
+    weeks = counts.groupBy(*counts.drop(*ZONE_MEASURES).columns).agg(
         *(F.nullifzero(F.sum(count)).alias(f"week_{name}") for count, name in ZONE_MEASURES.items())
     )
-    month = Window.partitionBy("zone_id", "month")
+    month = Window.partitionBy(*counts.drop("week", *ZONE_MEASURES).columns)
     return weeks.withColumns(
         {f"month_{name}": F.sum(f"week_{name}").over(month) for name in ZONE_MEASURES.values()}
     )

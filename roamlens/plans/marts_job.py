@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 from functools import reduce
@@ -19,6 +20,8 @@ from roamlens.sources import directory
 from roamlens.sources.day_folders import DayFolders
 from roamlens.sources.sinks import publish
 
+log = logging.getLogger(__name__)
+
 PREVIEW_ROWS = 20
 
 
@@ -46,6 +49,7 @@ class MartsJob:
     cities_path: str | None = None
     time_zones_path: str | None = None
     strict: bool = True
+    by_year: bool = False
 
     def __post_init__(self):
         check_window(self.days_count, self.home_days)
@@ -53,7 +57,10 @@ class MartsJob:
     def run(self, spark: SparkSession) -> dict[str, DataFrame]:
         """Replace the three marts, whatever an earlier run left, and return them as stored."""
         window = Period.ending(self.date, self.days_count)
-        events = DayFolders(spark, self.events_path).read(window)
+        source = DayFolders(spark, self.events_path)
+        if missing := source.missing_days(window):
+            log.warning("no folder for %s", ", ".join(map(str, missing)))
+        events = source.read(window)
         cities_path = self.cities_path or f"{self.output_path}/{directory.CITY_FILE}"
         time_zones = directory.load_time_zones(spark, self.time_zones_path)
         zones = zones_with_clocks(directory.load_zones(spark, cities_path), time_zones, self.strict)
@@ -63,8 +70,9 @@ class MartsJob:
             return publish(mart, f"{self.output_path}/user_mart")
 
         def activity() -> DataFrame:
-            mart = marts.zone_mart(events, zones)
-            return publish(mart, f"{self.output_path}/zone_mart", *marts.ZONE_FOLDERS)
+            mart = marts.zone_mart(events, zones, self.by_year)
+            folders = ("year", *marts.ZONE_FOLDERS) if self.by_year else marts.ZONE_FOLDERS
+            return publish(mart, f"{self.output_path}/zone_mart", *folders)
 
         def pairs() -> DataFrame:
             mart = marts.pair_mart(events, zones, processing_time(self.date), self.strict)

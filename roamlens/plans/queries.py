@@ -6,6 +6,9 @@ returns what it stored.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roamlens import cli
@@ -27,35 +30,37 @@ DAILY_DAYS_COUNT = 3
 DAILY_HOME_DAYS = 3
 
 
+@contextmanager
 def _production_inputs(
     data: Snapshot, clocks: bool = True, strict: bool = False
-) -> tuple[DayFolders, Zones]:
-    """The day folders, and the zones of the city file, with their time zones if `clocks`."""
+) -> Iterator[tuple[DayFolders, Zones]]:
+    """For a `with` block: day folders, and the city file's zones, with time zones if `clocks`."""
 
     def load_zones() -> Zones:
         table = directory.load_zones(data.spark, data.export_city_file())
         return zones_with_clocks(table, data.time_zones, strict) if clocks else Zones(table)
 
-    return side_by_side(data.spark, data.export_day_folders, load_zones)
+    with staging_scope(data.spark):
+        yield side_by_side(data.spark, data.export_day_folders, load_zones)
 
 
 def marts_run(spark: SparkSession, folder: str) -> DataFrame:
     """The daily run from its command line: three marts written, previewed and summarised."""
-    data = Snapshot(spark, folder)
-    source, cities = side_by_side(spark, data.export_day_folders, data.export_city_file)
-    window = [str(value) for value in (source.period().last, DAILY_DAYS_COUNT, DAILY_HOME_DAYS)]
-    inputs = ["--cities", cities, "--time-zones", data.path_of("time_zones")]
-    command = cli.parse(["marts", *window, source.path, scratch_path(spark, "marts"), *inputs])
-    return command(spark)
+    data, output = Snapshot(spark, folder), scratch_path(spark, "marts")
+    with staging_scope(spark):
+        source, cities = side_by_side(spark, data.export_day_folders, data.export_city_file)
+        window = map(str, (source.period().last, DAILY_DAYS_COUNT, DAILY_HOME_DAYS))
+        inputs = ["--cities", cities, "--time-zones", data.path_of("time_zones")]
+        return cli.parse(["marts", *window, source.path, output, *inputs])(spark)
 
 
 def user_mart(
     spark: SparkSession, folder: str, home_days: int = HOME_DAYS, strict: bool = False
 ) -> DataFrame:
     """Every user's latest city, home city (27 days in a row), trips and local time."""
-    source, zones = _production_inputs(Snapshot(spark, folder), strict=strict)
-    mart = marts.user_mart(source.read(), zones, home_days)
-    return publish(mart, scratch_path(spark, "user-mart"))
+    output = scratch_path(spark, "user-mart")
+    with _production_inputs(Snapshot(spark, folder), strict=strict) as (source, zones):
+        return publish(marts.user_mart(source.read(), zones, home_days), output)
 
 
 def user_mart_strict(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,18 +70,17 @@ def user_mart_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Messages, reactions, subscriptions and registrations per zone, by week and by month."""
-    source, zones = _production_inputs(Snapshot(spark, folder), clocks=False)
-    mart = marts.zone_mart(source.read(), zones)
-    return publish(mart, scratch_path(spark, "zone-mart"), *marts.ZONE_FOLDERS)
+    output = scratch_path(spark, "zone-mart")
+    with _production_inputs(Snapshot(spark, folder), clocks=False) as (source, zones):
+        return publish(marts.zone_mart(source.read(), zones), output, *marts.ZONE_FOLDERS)
 
 
 def pair_mart(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Friend suggestions: nearby users who share a channel and never wrote to each other."""
-    source, zones = _production_inputs(Snapshot(spark, folder), strict=strict)
-    as_of = processing_time(source.period().last)
-    with staging_scope(spark):
-        mart = marts.pair_mart(source.read(), zones, as_of, strict)
-        return publish(mart, scratch_path(spark, "pair-mart"))
+    output = scratch_path(spark, "pair-mart")
+    with _production_inputs(Snapshot(spark, folder), strict=strict) as (source, zones):
+        as_of = processing_time(source.period().last)
+        return publish(marts.pair_mart(source.read(), zones, as_of, strict), output)
 
 
 def pair_mart_strict(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,14 +99,16 @@ def _load_then_update(mart: IncrementalMart) -> DataFrame:
 
 def zone_mart_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """The zone mart, kept current as the last day folders arrive."""
-    source, zones = _production_inputs(Snapshot(spark, folder), clocks=False)
-    return _load_then_update(IncrementalZoneMart(source, zones, scratch_path(spark, "zone-mart")))
+    output = scratch_path(spark, "zone-mart")
+    with _production_inputs(Snapshot(spark, folder), clocks=False) as (source, zones):
+        return _load_then_update(IncrementalZoneMart(source, zones, output))
 
 
 def user_mart_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The user mart, kept current as the last day folders arrive."""
-    source, zones = _production_inputs(Snapshot(spark, folder))
-    return _load_then_update(IncrementalUserMart(source, zones, scratch_path(spark, "user-mart")))
+    output = scratch_path(spark, "user-mart")
+    with _production_inputs(Snapshot(spark, folder)) as (source, zones):
+        return _load_then_update(IncrementalUserMart(source, zones, output))
 
 
 def user_city_backfill(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,7 +40,10 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path in this application's part of the shared folder."""
     application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/roamlens-{application}/{label}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/roamlens-{application}/{label}-{uuid.uuid4().hex}"
+    if (made := _made_in_scope.get()) is not None:
+        made.append(path)
+    return path
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
@@ -48,8 +51,6 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.mode("errorifexists").parquet(path)
-    if (made := _made_in_scope.get()) is not None:
-        made.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -67,7 +68,7 @@ def stage_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
 
 @contextmanager
 def staging_scope(spark: SparkSession) -> Iterator[None]:
-    """At the end of a `with` block, remove the tables that `stage` created inside it.
+    """At the end of a `with` block, remove the scratch tables that were created inside it.
 
     Jobs that write their results, and above all streams, would otherwise pile them up.
     """

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from roamlens.operators.overlap import jaccard, overlapping_pairs
 from roamlens.operators.ranking import top_per_group
 from roamlens.operators.skew import Lookup
-from roamlens.scratch import stage
+from roamlens.scratch import stage, stage_counted
 from roamlens.social.relations import PAIR
 
-# 2^12 registers give a standard error of 1.6% in at most about 2 kB per channel.
+# Spark's default of 2^12 registers gives a standard error of 1.6% in about 2 kB per channel.
 HLL_PRECISION = 12
 MAX_BROADCAST_SKETCHES = 30_000
 
@@ -55,15 +55,31 @@ def channel_peers(follows: DataFrame) -> DataFrame:
     """Per user: their `channels`, and an estimate of the other users who follow any of them.
 
     Each channel's audience is one HyperLogLog sketch, and a user's peers are the union of theirs.
+    Large channels have both the large sketches and the hot keys. Only so many channels can hold
+    such a share of all follows, so theirs are broadcast, and added after the shuffle by user.
     """
-    follows = stage(follows, "follows")
+    follows, total = stage_counted(follows, "follows")
     audiences = follows.groupBy("channel_id").agg(
-        F.hll_sketch_agg("user_id", HLL_PRECISION).alias("audience")
+        F.hll_sketch_agg("user_id", HLL_PRECISION).alias("sketch"),
+        (F.count("*") > total / MAX_BROADCAST_SKETCHES).alias("is_large"),
     )
-    reach = F.hll_sketch_estimate(F.hll_union_agg("audience"))
-    return (
-        Lookup(audiences, "channel_id", max_broadcast_rows=MAX_BROADCAST_SKETCHES)
-        .join(follows)
+    audiences = stage(audiences, "audiences")
+    large = F.broadcast(audiences.where("is_large"))
+    of_small = follows.join(large, "channel_id", "anti").join(audiences, "channel_id")
+    users = (
+        follows.join(large, "channel_id", "semi")
+        .unionByName(of_small, allowMissingColumns=True)
         .groupBy("user_id")
-        .agg(F.count("*").alias("channels"), F.greatest(reach - 1, F.lit(0)).alias("peers"))
+        .agg(
+            F.count("*").alias("channels"),
+            F.hll_union_agg("sketch").alias("small"),
+            F.collect_list(F.when(F.isnull("sketch"), F.col("channel_id"))).alias("large_ids"),
+        )
+    )
+    reach = F.hll_sketch_estimate(F.hll_union(F.hll_union_agg("small"), F.hll_union_agg("sketch")))
+    return (
+        users.withColumn("channel_id", F.explode_outer("large_ids"))
+        .join(large, "channel_id", "left")
+        .groupBy("user_id", "channels")
+        .agg(F.greatest(reach - 1, F.lit(0)).alias("peers"))
     )

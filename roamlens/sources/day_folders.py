@@ -32,6 +32,11 @@ class DayFolders:
         """From the first to the last day that has a folder."""
         return Period.spanning(self.days())
 
+    def missing_days(self, period: Period) -> list[date]:
+        """The days of a period that have no folder."""
+        length = (period.last - period.first).days + 1
+        return sorted(set(map(period.before_end, range(length))).difference(self.days()))
+
     def read(self, period: Period = Period(date.min, date.max)) -> DataFrame:
         """The rows of a period's folders; no other folder is opened. A missing day is empty."""
         names = [f"{_KEY}={day}" for day in self.days() if period.first <= day <= period.last]

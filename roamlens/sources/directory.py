@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import zoneinfo
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlens.functions.parsing import has_text, parse_degrees, parse_id
@@ -68,7 +68,7 @@ def load_zones(spark: SparkSession, path: str) -> DataFrame:
     return parse_zones(cities)
 
 
-def load_time_zones(spark: SparkSession, path: str | None) -> DataFrame:
+def load_time_zones(spark: SparkSession, path: str | None = None) -> DataFrame:
     """The time zone names in a Parquet table, or without one the `Area/City` names of IANA."""
     if path:
         return spark.read.schema(schemas.TIME_ZONES).parquet(path)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamlens.scratch import scratch_path
+from roamlens.scratch import scratch_path, staging_scope
 from roamlens.sources.day_folders import DayFolders
 from roamlens.sources.snapshot import Snapshot
 from roamlens.streaming import complete, timely
@@ -17,13 +19,14 @@ def replay(data: Snapshot, job_type: type[StreamJob], batches: int = 3) -> Strea
 
     The job stops after each portion and resumes from its checkpoint for the next.
     """
-    folder = scratch_path(data.spark, "stream")
-    source = DayFolders(data.spark, f"{folder}/input")
-    job = job_type(source, data.zones, f"{folder}/output")
+    output = scratch_path(data.spark, "stream")
     days = sorted(data.events.agg(F.collect_set("folder_date")).first()[0])
-    for number in range(batches):
-        portion = days[number * len(days) // batches : (number + 1) * len(days) // batches]
-        if portion:
+    cuts = [number * len(days) // batches for number in range(batches + 1)]
+    portions = [days[start:end] for start, end in pairwise(cuts)]
+    with staging_scope(data.spark):
+        source = DayFolders(data.spark, scratch_path(data.spark, "deliveries"))
+        job = job_type(source, data.zones, output)
+        for portion in filter(None, portions):
             source.append(data.events.where(F.col("folder_date").between(portion[0], portion[-1])))
             job.catch_up()
     return job

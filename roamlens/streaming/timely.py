@@ -1,7 +1,7 @@
 """Streams with a limit on lateness, and therefore with bounded state.
 
 A row is timely if it is dated on the day of its folder or up to three days before. Lateness is
-judged against the folder and not against other events, so a clock that runs ahead cannot move the
+measured against the folder, not against other events, so a clock that runs ahead cannot move the
 watermark, and the result does not depend on where batches are cut.
 """
 
@@ -35,7 +35,7 @@ def is_timely() -> Column:
 
 
 def timely_events(events: DataFrame, *extra: str) -> DataFrame:
-    """The timely core events of a stream, each once, with `folder_date` and a watermarked `instant`.
+    """A stream's timely core events, each once, with `folder_date` and a watermarked `instant`.
 
     The watermark trails by one day more than the limit. It never drops a timely row, and only
     lets the state store forget events that can no longer come again in time.

@@ -143,7 +143,7 @@ zone_mart AS (
     WHERE w.week IS NOT NULL AND m.week IS NULL
 ),
 
--- Relations between users. `days_ago` looks only at the folders up to that many days before the last.
+-- Relations between users. `days_ago` leaves out the folders of that many days at the end.
 history AS (
     SELECT days_ago, d.* FROM deliveries d, period, (VALUES (0), (7), (28)) pasts(days_ago)
     WHERE folder_date <= last_day - days_ago

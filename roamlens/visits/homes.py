@@ -112,3 +112,31 @@ def home_history(spans: DataFrame, home_days: int = HOME_DAYS) -> DataFrame:
             "is_current": F.lead("period_no").over(by_number).isNull(),
         }
     )
+
+
+def home_rule_sweep(spans: DataFrame, max_home_days: int = 60) -> DataFrame:
+    """What each choice of `home_days` would give, all from one pass over the extended spans.
+
+    `users` have a home under that rule. Of these, `at_home` were last seen there, and
+    `other_home` have a different one under the default rule. A streak is the home under every
+    rule that it meets and no later streak does, so it is only copied into those.
+    """
+    whole = Window.partitionBy("user_id")
+    latest_first = whole.orderBy(F.desc("last_ts"), F.desc("zone_id"))
+    longest_since = F.max(span_days()).over(latest_first.rowsBetween(Window.unboundedPreceding, -1))
+    streaks = compacted(spans).select(
+        (F.zeroifnull(longest_since) + 1).alias("from_rule"),
+        F.least(span_days(), F.lit(max_home_days)).alias("to_rule"),
+        (F.col("city") == F.first("city").over(latest_first)).alias("at_home"),
+        (F.col("city") != latest_home().over(whole)["city"]).alias("other_home"),
+    )
+    return (
+        streaks.where("from_rule <= to_rule")
+        .withColumn("home_days", F.explode(F.sequence("from_rule", "to_rule")))
+        .groupBy("home_days")
+        .agg(
+            F.count("*").alias("users"),
+            F.count_if("at_home").alias("at_home"),
+            F.count_if("other_home").alias("other_home"),
+        )
+    )

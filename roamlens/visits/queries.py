@@ -39,6 +39,11 @@ def home_history(spark: SparkSession, folder: str) -> DataFrame:
     return homes.home_history(_spans(Snapshot(spark, folder)))
 
 
+def home_rule_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """How many users get a home, and which, for every length of streak up to 60 days."""
+    return homes.home_rule_sweep(_spans(Snapshot(spark, folder)))
+
+
 def city_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's itinerary, one row per series of events in a city."""
     data = Snapshot(spark, folder)

@@ -56,20 +56,20 @@ def itinerary(included: Column) -> Column:
 
 def city_runs(timeline: Timeline) -> DataFrame:
     """One row per run, with its number, times and events, and the city after it."""
-    ordered = timeline.derive(stays(timeline).drop("first_day"), "last_ts")
+    ordered = timeline.derive(timeline.stretches("city", cut=F.lit(False)).drop("fingerprint"))
     ends_run = ~F.col("city").eqNullSafe(F.col("next.city"))
     counted = ordered.derive(ordered.with_next("city")).running_sum("ended", ends_run.cast("long"))
     run_no = (F.col("ended") + (~ends_run).cast("long")).alias("run_no")
     return counted.groupBy("user_id", run_no, "city").agg(
         F.min("first_ts").alias("first_ts"),
-        F.max("last_ts").alias("last_ts"),
+        F.max("event_ts").alias("last_ts"),
         F.sum("events").alias("events"),
         F.max(F.when(ends_run, F.col("next.city"))).alias("next_city"),
     )
 
 
 def moves(timeline: Timeline) -> DataFrame:
-    """Each move: `from_city`, `to_city`, `left_ts`, `arrived_ts`, and the `zone_id` that it left."""
+    """Each move: `from_city`, `to_city`, `left_ts`, `arrived_ts`, and the `zone_id` it left."""
     return (
         timeline.with_next("city", "event_ts")
         .where("city != next.city")

@@ -1,7 +1,7 @@
 """How much happens in each zone, and when.
 
-Every function first reduces events to counts, so that windows only see rows bounded by the
-directory and the calendar.
+Events are reduced to counts before any window over a zone, which then only sees rows bounded by
+the directory and the calendar.
 """
 
 from __future__ import annotations
@@ -14,12 +14,16 @@ from roamlens.events.facts import (
     activity,
     attributed,
     count_by_type,
+    distinct_activity,
     fingerprint,
     is_direct_message,
 )
 from roamlens.events.locate import Zones
 from roamlens.functions.arrays import array_median
+from roamlens.functions.geo import distance_km, has_position
 from roamlens.functions.times import Period, day_of, month_start, wall_clock, week_start
+from roamlens.operators.ranking import first_per_group
+from roamlens.operators.skew import Lookup
 from roamlens.operators.timeline import Slicing, Timeline
 
 
@@ -98,7 +102,7 @@ def message_flows(events: DataFrame, zones: Zones) -> DataFrame:
     """
     recipient = F.when(is_direct_message(), F.col("event.message_to")).alias("recipient")
     rows = attributed(activity(events, recipient, fingerprint(events)))
-    slicing = Slicing.of(rows.withColumn("user_id", F.explode(F.array("user_id", "recipient"))))
+    slicing = Slicing.of(rows, ["user_id", "recipient"])
     as_sighting, as_delivery = "user_id, false, null, null", "recipient, true, user_id, fingerprint"
     entries = zones.locate(rows).selectExpr(
         f"stack(2, {as_sighting}, {as_delivery}) as (user_id, is_delivery, sender, fingerprint)",
@@ -117,3 +121,25 @@ def message_flows(events: DataFrame, zones: Zones) -> DataFrame:
             F.count_distinct("user_id").alias("recipients"),
         )
     )
+
+
+def reaction_reach(events: DataFrame, zones: Zones) -> DataFrame:
+    """How far the messages of each zone carry, by the reactions that they get.
+
+    Per zone: the `messages` with reactions, the `reactions`, the `local_share` made in the same
+    zone, and their `mean_km` from the message. Of several messages with one id, the earliest
+    counts. A message that everybody reacts to is a hot key, which the lookup spreads.
+    """
+    placed = events.where(has_position() & F.isnotnull("event.message_id"))
+    sent = activity(placed, "event.message_id").where("event_type = 'message'")
+    order = [F.asc_nulls_last("event_ts"), "lat", "lon"]
+    origins = zones.locate(first_per_group(sent, ["message_id"], order))
+    origins = Lookup(origins.select("message_id", "zone_id", "lat", "lon"), "message_id")
+    reactions = distinct_activity(placed.where("event_type = 'reaction'"), "message_id")
+    reached = zones.locate(origins.join(reactions, zone_id="origin", lat="y", lon="x"))
+    return reached.groupBy(F.col("origin").alias("zone_id")).agg(
+        F.count_distinct("message_id").alias("messages"),
+        F.count("*").alias("reactions"),
+        F.avg(F.expr("zone_id = origin").cast("int")).alias("local_share"),
+        F.avg(distance_km("y", "x", "lat", "lon")).alias("mean_km"),
+    )

@@ -49,6 +49,12 @@ def zone_message_flows(spark: SparkSession, folder: str) -> DataFrame:
     return activity.message_flows(data.events, data.zones)
 
 
+def zone_reaction_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """From how far away the messages of each zone get their reactions."""
+    data = Snapshot(spark, folder)
+    return activity.reaction_reach(data.events, data.zones)
+
+
 def zone_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Exact daily, 7-day and 28-day active users per zone."""
     data = Snapshot(spark, folder)

@@ -95,6 +95,11 @@ def day_folders(spark: SparkSession, path: Path, events: Sequence[dict]) -> DayF
     return DayFolders(spark, str(path)).write(events_frame(spark, events))
 
 
+def city_file(path: Path, cities: Sequence[tuple] = CITIES) -> Path:
+    path.write_text("\n".join(map(";".join, [("id", "city", "lat", "lng"), *cities])))
+    return path
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as it stands: final if the rows have been collected."""
     plan = rows._jdf.queryExecution().executedPlan().toString()

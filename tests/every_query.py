@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roamlens import catalog
 from roamlens.mobility import encounters, stays
 from roamlens.operators import components, median, nearest, overlap, proximity, skew
+from roamlens.social import similarity
 from tests import brute_force
 from tests.builders import plan_of
 from tests.compare import assert_matches_sql
@@ -42,7 +44,7 @@ def checks_under_way(request, spark: SparkSession, folder: str) -> Iterator[Call
     """
     selected = [item for item in request.session.items if item.module is request.module]
     names = [item.callspec.params["name"] for item in selected]
-    pool = ThreadPoolExecutor(max_workers=5)
+    pool = ThreadPoolExecutor(max_workers=os.cpu_count())
     try:
         outcomes = {name: pool.submit(check_query, spark, name, folder) for name in names}
         yield lambda name: outcomes[name].result()
@@ -64,4 +66,5 @@ def lower_size_limits(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(median, "BUCKETS", 16)
     patch.setattr(stays, "EVENTS_PER_BLOCK", 150)
     patch.setattr(encounters, "REGULAR_EVENTS", 4)
+    patch.setattr(similarity, "MAX_BROADCAST_SKETCHES", 15)
     patch.setattr(components, "ARROW_BATCHES_AT_ONCE", 1)

@@ -7,6 +7,7 @@ from roamlens.events import facts, quality, swaps
 from roamlens.events.locate import located_events
 from roamlens.functions.times import Period
 from roamlens.sources import directory, schemas
+from roamlens.sources.day_folders import is_scattered
 from tests.builders import SYDNEY, at, day, day_folders, event, events_frame, frame, zones_of
 from tests.compare import assert_rows
 
@@ -21,9 +22,9 @@ def test_city_file_keeps_awkward_names(spark, tmp_path):
 
 
 def test_a_hand_written_city_file_is_validated(spark, tmp_path, caplog):
-    lines = ["id;city;lat;lng", "007;B;1;2", "7;A;90;-180", "8; ;1;2", "9;C;91;2", "x;D;1;2", "10;E"]
+    lines = ["007;B;1;2", "7;A;90;-180", "8; ;1;2", "9;C;91;2", "x;D;1;2", "10;E"]
     path = tmp_path / directory.CITY_FILE
-    path.write_text("\r\n".join(lines))
+    path.write_text("\r\n".join(["id;city;lat;lng", *lines]))
     with caplog.at_level(logging.WARNING):
         assert_rows(directory.load_zones(spark, str(path)), [(7, "A", 90.0, -180.0)])
     assert "4 rows rejected" in caplog.text
@@ -37,6 +38,7 @@ def test_only_the_folders_of_a_window_are_opened(spark, tmp_path):
     report = quality.delivery_report(source.read(window), window)
     expected = [(day(1), False, 1), (day(2), True, 0), (day(3), False, 1)]
     assert_rows(report.select("folder_date", "missing", "row_count"), expected)
+    assert source.missing_days(window) == [day(2)]
 
 
 def test_what_makes_a_repeat(spark):
@@ -50,9 +52,11 @@ def test_what_makes_a_repeat(spark):
         {**blank, "event": {"reaction_type": ""}},
         *({**blank, "event": {"message": "x" * 40_000 + end}} for end in "ab"),
     ]
-    events = events_frame(spark, [{**row, "folder_date": day(n)} for row in different for n in (2, 1)])
+    twice = [{**row, "folder_date": day(n)} for row in different for n in (2, 1)]
+    events = events_frame(spark, twice)
     assert facts.distinct_activity(events).count() == len(different)
-    assert_rows(quality.first_deliveries(events).select("folder_date"), [(day(1),)] * len(different))
+    folders = quality.first_deliveries(events).select("folder_date")
+    assert_rows(folders, [(day(1),)] * len(different))
 
 
 def test_every_row_is_either_accepted_or_quarantined_with_its_faults(spark):
@@ -77,3 +81,10 @@ def test_only_positions_that_make_sense_when_turned_are_repaired(spark):
     repaired = swaps.repair_swaps(located_events(events, zones), zones)
     expected = [(1, *SYDNEY, "Sydney"), (2, 10.0, 50.0, "Inland")]
     assert_rows(repaired.select("user_id", "lat", "lon", "city"), expected)
+
+
+def test_only_scattered_days_are_shuffled_before_they_are_written(spark):
+    tasks = spark.sparkContext.defaultParallelism + 8
+    rows = spark.range(0, 100 * tasks, numPartitions=tasks)
+    assert is_scattered(rows.selectExpr("date_from_unix_date(int(id % 50)) AS folder_date"))
+    assert not is_scattered(rows.selectExpr("date_from_unix_date(int(id / 30)) AS folder_date"))

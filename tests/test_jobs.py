@@ -10,10 +10,10 @@ from roamlens.sources import files
 from roamlens.sources.batch_folders import BatchFolders
 from roamlens.sources.state_table import StateTable
 from tests.builders import (
-    CITIES,
     PERTH,
     SYDNEY,
     at,
+    city_file,
     day,
     day_folders,
     event,
@@ -41,6 +41,7 @@ def zones(spark):
         "marts 2022-01-05 three 3 in out",
         "backfill 2022-01-05 2022-01-04 3 3 in out --cities geo.csv",
         "update zone 2022-01-05 in out",
+        "intake deduplicate in in/",
         "report no_such_query in out",
     ],
 )
@@ -55,8 +56,7 @@ def test_a_run_replaces_what_an_earlier_and_an_unfinished_run_left(spark, tmp_pa
     rows += [event("reaction", 3, at(n), PERTH) for n in (0, 1, 2)]
     source, output = day_folders(spark, tmp_path / "events", rows), tmp_path / "marts"
     output.mkdir()
-    lines = map(";".join, [("id", "city", "lat", "lng"), *CITIES])
-    (output / "geo.csv").write_text("\n".join(lines))
+    city_file(output / "geo.csv")
 
     def run(last_day):
         return cli.parse(["marts", str(last_day), "3", "3", source.path, str(output)])(spark)

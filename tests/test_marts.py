@@ -128,6 +128,9 @@ def test_zone_mart(spark):
     ]
     zones = zones_of(spark, [*CITIES, namesake])
     assert_rows(marts.zone_mart(events_frame(spark, rows), zones), expected)
+    apart = marts.zone_mart(events_frame(spark, rows), zones, by_year=True).where("week = 1")
+    januaries = [(2021, None, 1), (2022, 2, 1)]
+    assert_rows(apart.select("year", "month_message", "month_user"), januaries)
 
 
 @pytest.mark.parametrize("strict", [False, True])

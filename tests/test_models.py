@@ -33,7 +33,8 @@ def test_a_forecast_keeps_the_weekday_pattern_and_ignores_a_festival_and_the_fut
         .when(F.col("report_day") == day(50), 90_000)
         .otherwise(F.when(weekend, 2_000).otherwise(1_000))
     )
-    days = spark.range(1).select("id", Period(day(0), day(62)).each_day()).toDF("zone_id", "report_day")
+    calendar = Period(day(0), day(62)).each_day()
+    days = spark.range(1).select("id", calendar).toDF("zone_id", "report_day")
     rows = forecast.forecast(days.withColumn("events", events), day(55)).orderBy("report_day")
     expected = [1_000] * 5 + [2_000] * 2
     assert [row.forecast for row in rows.collect()] == pytest.approx(expected, rel=0.02)

@@ -5,6 +5,7 @@ import statistics
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from roamlens.operators.components import connected_components
 from roamlens.operators.intervals import merge_intervals
 from roamlens.operators.median import exact_median
 from roamlens.operators.overlap import overlapping_pairs
+from roamlens.operators.pagerank import pagerank
 from roamlens.operators.proximity import neighbour_groups, pairs_within
 from roamlens.operators.ranking import overall_rank
 from tests.brute_force import km
@@ -90,6 +92,17 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, chance):
     assert sizes == {(1_000, 3_000): 3_000, (-5, 406): 406, (2**62, 1): 1}
 
 
+def test_pagerank_of_a_chain_that_feeds_a_cycle_and_a_dead_end(spark):
+    links = [(n, n + 1, 1) for n in range(8)] + [(8, 5, 3), (8, 9, 1)]
+    passed_on = np.zeros((10, 10))
+    for node, target, weight in links:
+        passed_on[target, node] = weight
+    passed_on[:, 9] = 1
+    exact = np.linalg.solve(np.eye(10) - 0.85 * passed_on / passed_on.sum(axis=0), [0.015] * 10)
+    found = pagerank(frame(spark, links, "node bigint, target bigint, weight bigint"))
+    assert dict(found.collect()) == pytest.approx(dict(enumerate(exact)), rel=1e-3)
+
+
 @pytest.mark.parametrize("min_shared", [2, 3])
 def test_overlapping_pairs_with_a_popular_item_and_large_sets(spark, chance, min_shared):
     sizes = [chance.choice([1, 2, 3, 5, 25]) for _ in range(60)]

@@ -89,9 +89,10 @@ def test_runs_are_whole_across_slices(timeline, steps):
 
 def test_no_slice_is_large_even_if_a_third_of_all_rows_come_in_one_burst(spark, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_PIECE", 500)
+    seconds = "id * if(id % 3 = 0, 0.01, 60)"
     rows = spark.range(30_000).selectExpr(
         "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN -2 ELSE id % 100 END AS user_id",
-        "TIMESTAMP_NTZ '2022-01-01' + id * if(id % 3 = 0, 0.01, 60) * INTERVAL 1 SECOND AS event_ts",
+        f"TIMESTAMP_NTZ '2022-01-01' + {seconds} * INTERVAL 1 SECOND AS event_ts",
     )
     slicing = Slicing.of(rows)
     assert slicing.busy_users == [-2, -1] and len(slicing.floods) == 1
