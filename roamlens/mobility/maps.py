@@ -72,13 +72,14 @@ def night_day_anchors(located: DataFrame) -> DataFrame:
     kind = F.when(~hour.between(7, 19), "night").when(
         hour.between(9, 16) & (F.weekday("local_ts") < 5), "work"
     )
+    # Other hours are dropped after counting; a filter before it would repeat the time conversion.
     cells = (
         located.where(on_globe())
         .withColumn("local_ts", wall_clock("event_ts"))
         .withColumn("kind", kind)
-        .where("kind is not null")
         .groupBy("user_id", "kind", *map_cell(ANCHOR_CELLS_PER_DEGREE))
-        .agg(F.count_distinct(day_of("local_ts")).alias("days"), F.count("*").alias("events"))
+        .agg(F.count_distinct(day_of("local_ts")).alias("days"), F.count("kind").alias("events"))
+        .where("events > 0")
     )
     order = [F.desc("days"), F.desc("events"), "cell_y", "cell_x"]
     return first_per_group(cells, ["user_id", "kind"], order)

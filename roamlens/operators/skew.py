@@ -14,12 +14,12 @@ from roamlens.session import side_by_side
 
 MAX_BROADCAST_ROWS = 500_000
 ROWS_PER_PIECE = 500_000
-ROWS_PER_BLOCK = 2_000
+ROWS_PER_BLOCK = 500
 
 # Only this many keys are split. Any other key is joined whole, and is smaller than all of them.
 MAX_HOT_KEYS = 50_000
 
-_SAMPLES_PER_PIECE = 50
+_SAMPLES_PER_PIECE = 25
 
 
 def large_groups(rows: DataFrame, *keys: Column, piece_rows: int | None = None) -> list[Row]:
@@ -58,10 +58,15 @@ class HotKeys:
         return self.pieces is not None
 
     def scatter(self, rows: DataFrame, salt: str) -> DataFrame:
-        """Put each row in one piece of its key. The choice is a hash, so a retry repeats it."""
+        """Put each row in one piece of its key.
+
+        The choice is a hash of the row and its partition, so a retried task repeats it, and equal
+        rows from different tasks are still spread.
+        """
         if not self:
             return rows.withColumn(salt, F.lit(0))
-        piece = F.pmod(F.hash(*rows.columns), F.coalesce("_pieces", F.lit(1)))
+        choice = F.hash(F.spark_partition_id(), *rows.columns)
+        piece = F.pmod(choice, F.coalesce("_pieces", F.lit(1)))
         return self._with_pieces(rows).withColumn(salt, piece).drop("_pieces")
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:

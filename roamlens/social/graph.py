@@ -19,6 +19,7 @@ from roamlens.social.relations import PAIR
 from roamlens.sources.sinks import publish
 
 _STEPS_PER_JOB = 4
+_LINK = ["user_id", "contact"]
 
 
 def influence(message_counts: DataFrame) -> DataFrame:
@@ -108,17 +109,22 @@ def _question(one: str, other: str) -> Column:
 
 def _answer(questions: DataFrame, links: DataFrame, max_hops: int) -> DataFrame:
     """`hops` for those of the distinct questions whose users are at most `max_hops` apart."""
-    link = ["user_id", "contact"]
-    asked = questions.select("question", "question.near.user_id").withColumn(
-        "contact", F.col("question.far.user_id")
-    )
-    direct = asked.join(links, link, "semi").select("question", F.lit(1).alias("hops"))
+    asked = _as_link(stage(questions, "questions"))
+    direct = asked.join(links, _LINK, "semi").select("question", F.lit(1).alias("hops"))
     if max_hops == 1:
         return direct
-    further = block_join(asked.join(links, link, "anti").drop("contact"), links, ["user_id"])
+    further = block_join(asked.join(links, _LINK, "anti").drop("contact"), links, ["user_id"])
     steps = further.select(F.col("question").alias("origin"), _question("node", "question.far"))
-    steps = stage(steps, "steps")
-    answers = _answer(steps.select("question").distinct(), links, max_hops - 1)
-    return direct.union(
-        Lookup(answers, "question").join(steps).groupBy("origin").agg(F.min("hops") + 1)
-    )
+    if max_hops == 2:
+        # The last steps are the most numerous, and each is settled by one look-up as it is made.
+        answered = _as_link(steps).join(links, _LINK, "semi").withColumn("hops", F.lit(1))
+    else:
+        steps = stage(steps, "steps")
+        answers = _answer(steps.select("question").distinct(), links, max_hops - 1)
+        answered = Lookup(answers, "question").join(steps)
+    return direct.union(answered.groupBy("origin").agg(F.min("hops") + 1))
+
+
+def _as_link(questions: DataFrame) -> DataFrame:
+    ends = F.col("question.near.user_id"), F.col("question.far.user_id")
+    return questions.withColumns(dict(zip(_LINK, ends)))

@@ -39,7 +39,7 @@ class DayFolders:
 
     def read(self, period: Period = Period(date.min, date.max)) -> DataFrame:
         """The rows of a period's folders; no other folder is opened. A missing day is empty."""
-        names = [f"{_KEY}={day}" for day in self.days() if period.first <= day <= period.last]
+        names = [folder_name(day) for day in self.days() if period.first <= day <= period.last]
         rows = files.read_partitions(self.spark, self.path, names, self._stored_schema())
         return rows.withColumnRenamed(_KEY, "folder_date")
 
@@ -67,6 +67,10 @@ class DayFolders:
         )
 
 
+def folder_name(day: date) -> str:
+    return f"{_KEY}={day}"
+
+
 def is_scattered(rows: DataFrame) -> bool:
     """Whether a table has to be shuffled before it is written to day folders.
 

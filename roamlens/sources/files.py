@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,16 @@ def mark(spark: SparkSession, path: str) -> None:
     file_system.create(hadoop_path).close()
 
 
+def move(spark: SparkSession, names: Iterable[str], source: str, target: str) -> None:
+    """Move entries from one folder to another on the same file system. None is replaced."""
+    (file_system, old), (_, new) = resolve(spark, source), resolve(spark, target)
+    file_system.mkdirs(new)
+    for name in names:
+        entry, moved = old.suffix(f"/{name}"), new.suffix(f"/{name}")
+        if file_system.exists(moved) or not file_system.rename(entry, moved):
+            raise OSError(f"cannot move {name} from {source} to {target}")
+
+
 def list_keys(spark: SparkSession, table: str, column: str, parse: Callable[[str], T]) -> list[T]:
     """The values of a folder's entries `column=value`, sorted; none if it is absent."""
     file_system, hadoop_path = resolve(spark, table)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roamlens.scratch import scratch_path, staging_scope
-from roamlens.sources.day_folders import DayFolders
+from roamlens.sources import files
+from roamlens.sources.day_folders import DayFolders, folder_name
 from roamlens.sources.snapshot import Snapshot
 from roamlens.streaming import complete, timely
 from roamlens.streaming.job import StreamJob
@@ -19,15 +19,13 @@ def replay(data: Snapshot, job_type: type[StreamJob], batches: int = 3) -> Strea
 
     The job stops after each portion and resumes from its checkpoint for the next.
     """
-    output = scratch_path(data.spark, "stream")
-    days = sorted(data.events.agg(F.collect_set("folder_date")).first()[0])
-    cuts = [number * len(days) // batches for number in range(batches + 1)]
-    portions = [days[start:end] for start, end in pairwise(cuts)]
-    with staging_scope(data.spark):
-        source = DayFolders(data.spark, scratch_path(data.spark, "deliveries"))
-        job = job_type(source, data.zones, output)
-        for portion in filter(None, portions):
-            source.append(data.events.where(F.col("folder_date").between(portion[0], portion[-1])))
+    spark, output = data.spark, scratch_path(data.spark, "stream")
+    with staging_scope(spark):
+        waiting, source = data.export_day_folders(), DayFolders(spark, scratch_path(spark, "inbox"))
+        job, days = job_type(source, data.zones, output), waiting.days()
+        cuts = sorted({number * len(days) // batches for number in range(batches + 1)})
+        for start, end in pairwise(cuts):
+            files.move(spark, map(folder_name, days[start:end]), waiting.path, source.path)
             job.catch_up()
     return job
 

@@ -53,6 +53,12 @@ def test_no_piece_of_a_hot_key_is_large(skewed):
     assert pieces.agg(F.max("count")).first()[0] < 2 * skew.ROWS_PER_PIECE
 
 
+def test_copies_of_one_row_are_spread_too(spark):
+    copies = spark.range(0, 2_000, numPartitions=50).select(F.lit(7).alias("key"))
+    pieces = skew.HotKeys.of(copies, ["key"]).scatter(copies, "salt").groupBy("salt").count()
+    assert pieces.agg(F.max("count")).first()[0] <= 2_000 / 8
+
+
 def test_block_join_equals_a_plain_join(skewed):
     left, right = skewed.where("id < 200"), skewed.where("id > 1900").toDF("key", "other")
     assert_rows(skew.block_join(left, right, ["key"]), left.join(right, "key"))
