@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roamlens.events.locate import Zones
 from roamlens.functions.geo import on_globe
+from roamlens.scratch import stage
 
 # A position is swapped if it is this far from every zone as sent, and this near one when turned.
 REMOTE_KM = 1_000.0
@@ -30,4 +31,5 @@ def repair_swaps(located: DataFrame, zones: Zones) -> DataFrame:
         .drop("city", "distance_km")
         .where(on_globe())
     )
-    return zones.locate(turned).where(F.col("distance_km") <= PLAUSIBLE_KM)
+    # The few doubtful rows are staged, which keeps the code for the scan of all events small.
+    return zones.locate(stage(turned, "turned")).where(F.col("distance_km") <= PLAUSIBLE_KM)

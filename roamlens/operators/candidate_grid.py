@@ -14,7 +14,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlens.functions.geo import cartesian, has_position
@@ -50,36 +50,42 @@ class CandidateGrid:
             _number(fine[fine_cube], COARSE_CUBES_PER_AXIS * self.parts) + COARSE_CUBES_PER_AXIS**3,
         ]
         place = np.concatenate([coarse_place, fine_place])
-        listed = [np.concatenate(cubes), *sites[place].T, *places.take(place).columns]
-        names = [*_columns_of("_place"), *self.columns]
-        self.candidates = spark.createDataFrame(pa.table(listed, names=names))
+        listed = pa.table([np.concatenate(cubes), *sites[place].T], names=_columns_of("_place"))
+        fields = [*(field.with_nullable(False) for field in listed.schema), *places.schema]
+        candidates = pa.table(listed.columns + places.take(place).columns, pa.schema(fields))
+        self.candidates = spark.createDataFrame(candidates)
 
     def join(self, points: DataFrame, how: str) -> DataFrame:
-        """Add the columns of the nearest place. Ties go to the lowest id."""
+        """Add the columns of the nearest place. Ties go to the lowest id.
+
+        No working column can be null. Null checks would otherwise make up most of the generated
+        code, and two lookups in one stage would outgrow what the JVM compiles.
+        """
         rivals = self.candidates.select(*_columns_of("_place"), self.key)
         rivals = rivals.toDF(*_columns_of("_rival"), "_rival_key")
-        own, rival = _squared_chord("_place"), _squared_chord("_rival")
-        is_beaten = f"{rival} < {own} or {rival} = {own} and _rival_key < {self.key}"
+        rival = _squared_chord("_rival")
+        is_beaten = f"if(_rival_key < {self.key}, {rival} <= _own, {rival} < _own)"
+        vector = {f"_{axis}": F.coalesce(value, F.lit(0.0)) for axis, value in cartesian().items()}
         return (
-            points.withColumns({f"_{axis}": value for axis, value in cartesian().items()})
-            .withColumn("_cube", self._cube_of_point())
+            self._with_cube(points.withColumns(vector))
             .join(F.broadcast(self.candidates), F.expr("_cube = _place_cube"), how)
-            .join(F.broadcast(rivals), F.expr(f"_cube = _rival_cube and ({is_beaten})"), "anti")
+            .withColumn("_own", F.expr(_squared_chord("_place")))
+            .join(F.broadcast(rivals), F.expr(f"_cube = _rival_cube and {is_beaten}"), "anti")
             .select(*points.columns, *self.columns)
         )
 
-    def _cube_of_point(self) -> Column:
+    def _with_cube(self, points: DataFrame) -> DataFrame:
         per_axis = COARSE_CUBES_PER_AXIS * self.parts
         steps = [f"floor((_{axis} + {_EXTENT}D) * {per_axis / (2 * _EXTENT)}D)" for axis in "xyz"]
+        coarse_steps = [f"floor(({step} + 0.5D) * {1 / self.parts}D)" for step in steps]
 
         def number(x: str, y: str, z: str, size: int) -> str:
-            return f"(({x}) * {size} + ({y})) * {size} + ({z})"
+            return f"({x} * {size} + {y}) * {size} + {z}"
 
-        coarse = number(*(f"{step} div {self.parts}" for step in steps), COARSE_CUBES_PER_AXIS)
+        coarse = number(*coarse_steps, COARSE_CUBES_PER_AXIS)
         fine = f"{number(*steps, per_axis)} + {COARSE_CUBES_PER_AXIS**3}"
         cube = F.expr(f"if({coarse} in ({', '.join(map(str, self.refined))}), {fine}, {coarse})")
-        # A key that cannot be null keeps Spark from adding a filter that computes it a second time.
-        return F.coalesce(F.when(has_position(), cube), F.lit(_NO_CUBE))
+        return points.withColumn("_cube", F.when(has_position(), cube).otherwise(_NO_CUBE))
 
 
 def _columns_of(side: str) -> list[str]:

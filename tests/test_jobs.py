@@ -1,11 +1,15 @@
 """The scheduled jobs: their arguments, and what reruns and interrupted runs leave behind."""
 
+import re
+
 import pytest
 
 from roamlens import cli
+from roamlens.events.locate import located_events
 from roamlens.events.time_zones import zones_with_clocks
 from roamlens.functions.times import Period
 from roamlens.plans import backfill, incremental, marts
+from roamlens.session import session_settings
 from roamlens.sources import files
 from roamlens.sources.batch_folders import BatchFolders
 from roamlens.sources.state_table import StateTable
@@ -21,6 +25,7 @@ from tests.builders import (
     frame,
     time_zones_frame,
     zones_frame,
+    zones_of,
 )
 from tests.compare import assert_rows
 
@@ -146,6 +151,14 @@ def test_a_backfill_replaces_only_its_own_dates(spark, tmp_path):
     assert_rows(write([(day(1), 2)], 1, 2), [(day(0), 1), (day(1), 2)])
 
 
+def test_rezoning_generates_no_method_that_the_jvm_would_only_interpret(spark, capsys):
+    zones, events = zones_of(spark), events_frame(spark, [event("message", 1, at(0), SYDNEY)])
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        backfill.rezone(located_events(events, zones), zones).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8_000
+
+
 def test_an_unfinished_batch_folder_does_not_count(spark, tmp_path):
     table = BatchFolders(spark, str(tmp_path), "id bigint")
     for batch in (1, 2):
