@@ -20,6 +20,8 @@ ROWS_PER_BLOCK = 500
 MAX_HOT_KEYS = 50_000
 
 _SAMPLES_PER_PIECE = 25
+# Each task that ranks groups hands back its own largest ones, so their number is fixed.
+_RANKING_TASKS = 16
 
 
 def large_groups(rows: DataFrame, *keys: Column, piece_rows: int | None = None) -> list[Row]:
@@ -32,7 +34,7 @@ def large_groups(rows: DataFrame, *keys: Column, piece_rows: int | None = None)
     pieces = F.ceil(F.count("*") / (piece_rows * fraction)).cast("int")
     sample = rows.sample(fraction=fraction, seed=1).select(*keys)
     sizes = sample.groupBy(*sample.columns).agg(pieces.alias("_pieces")).where("_pieces > 1")
-    return sizes.orderBy(F.desc("_pieces")).take(MAX_HOT_KEYS)
+    return sizes.repartition(_RANKING_TASKS).orderBy(F.desc("_pieces")).take(MAX_HOT_KEYS)
 
 
 @dataclass(frozen=True)
@@ -60,13 +62,14 @@ class HotKeys:
     def scatter(self, rows: DataFrame, salt: str) -> DataFrame:
         """Put each row in one piece of its key.
 
-        The choice is a hash of the row and its partition, so a retried task repeats it, and equal
-        rows from different tasks are still spread.
+        The choice is a hash of the row and its partition, so equal rows from different tasks are
+        still spread. A retried task must repeat it, which rules out floating-point columns: a sum
+        may come out differently in its last bit.
         """
         if not self:
             return rows.withColumn(salt, F.lit(0))
-        choice = F.hash(F.spark_partition_id(), *rows.columns)
-        piece = F.pmod(choice, F.coalesce("_pieces", F.lit(1)))
+        exact = [name for name, kind in rows.dtypes if kind not in ("float", "double")]
+        piece = F.pmod(F.hash(F.spark_partition_id(), *exact), F.coalesce("_pieces", F.lit(1)))
         return self._with_pieces(rows).withColumn(salt, piece).drop("_pieces")
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
@@ -92,20 +95,18 @@ class HotKeys:
 class Lookup:
     """A table with one or a few rows per key, computed once, to be joined to skewed rows.
 
-    It is broadcast if its counted size allows; otherwise the hot keys of the other side are
-    salted. Pass a lower `max_broadcast_rows` for wide rows.
+    It is broadcast if its counted size allows; otherwise the other side's hot keys are salted.
     """
 
-    def __init__(self, table: DataFrame, *keys: str, max_broadcast_rows: int | None = None):
+    def __init__(self, table: DataFrame, *keys: str):
         self.table, self.size = stage_counted(table, "lookup")
         self.keys = list(keys)
-        self._is_small = self.size <= min(max_broadcast_rows or self.size, MAX_BROADCAST_ROWS)
 
     def join(self, rows: DataFrame, how: str = "inner", **renamed: str) -> DataFrame:
         """Add the table's columns to `rows`. Keyword arguments rename them first, keys included."""
         table = self.table.withColumnsRenamed(renamed)
         keys = [renamed.get(key, key) for key in self.keys]
-        if self._is_small:
+        if self.size <= MAX_BROADCAST_ROWS:
             return rows.join(F.broadcast(table), keys, how)
         return HotKeys.of(rows, keys).join(rows, table, how)
 

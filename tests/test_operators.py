@@ -59,6 +59,15 @@ def test_copies_of_one_row_are_spread_too(spark):
     assert pieces.agg(F.max("count")).first()[0] <= 2_000 / 8
 
 
+def test_the_piece_of_a_row_does_not_depend_on_the_last_bit_of_a_sum(skewed):
+    hot = skew.HotKeys.of(skewed, ["key"])
+    first, retried = (
+        hot.scatter(skewed.withColumn("total", F.lit(total)), "salt").drop("total")
+        for total in (0.1 + 0.2 + 0.3, 0.3 + 0.2 + 0.1)
+    )
+    assert_rows(first, retried)
+
+
 def test_block_join_equals_a_plain_join(skewed):
     left, right = skewed.where("id < 200"), skewed.where("id > 1900").toDF("key", "other")
     assert_rows(skew.block_join(left, right, ["key"]), left.join(right, "key"))
