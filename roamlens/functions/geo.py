@@ -39,13 +39,13 @@ def distance_km(lat: str, lon: str, other_lat: str, other_lon: str) -> Column:
     return F.expr(f"if(isnull({rise} + {turn}), null, {arc})")
 
 
-def cartesian(radius: float = 1.0) -> dict[str, Column]:
+def cartesian(radius: float = 1.0, lat: str = "lat", lon: str = "lon") -> dict[str, Column]:
     """`lat` and `lon` as `x`, `y` and `z`, where poles and longitude 180 are nothing special."""
-    ring = f"cos(radians(lat)) * {radius}D"
+    ring = f"cos(radians({lat})) * {radius}D"
     return {
-        "x": F.expr(f"{ring} * cos(radians(lon))"),
-        "y": F.expr(f"{ring} * sin(radians(lon))"),
-        "z": F.expr(f"sin(radians(lat)) * {radius}D"),
+        "x": F.expr(f"{ring} * cos(radians({lon}))"),
+        "y": F.expr(f"{ring} * sin(radians({lon}))"),
+        "z": F.expr(f"sin(radians({lat})) * {radius}D"),
     }
 
 

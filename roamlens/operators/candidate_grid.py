@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlens.functions.geo import cartesian, has_position
-from roamlens.operators.point_index import unit_vectors
+from roamlens.operators.point_index import STEPS_PER_RADIUS, unit_vectors
 
 COARSE_CUBES_PER_AXIS = 12
 # About this many fine cubes are shared out among the coarse cubes that hold a place.
@@ -63,13 +63,13 @@ class CandidateGrid:
         """
         rivals = self.candidates.select(*_columns_of("_place"), self.key)
         rivals = rivals.toDF(*_columns_of("_rival"), "_rival_key")
-        rival = _squared_chord("_rival")
-        is_beaten = f"if(_rival_key < {self.key}, {rival} <= _own, {rival} < _own)"
+        rival = _chord_steps("_rival")
+        is_beaten = f"{rival} < _own + double(_rival_key < {self.key})"
         vector = {f"_{axis}": F.coalesce(value, F.lit(0.0)) for axis, value in cartesian().items()}
         return (
             self._with_cube(points.withColumns(vector))
             .join(F.broadcast(self.candidates), F.expr("_cube = _place_cube"), how)
-            .withColumn("_own", F.expr(_squared_chord("_place")))
+            .withColumn("_own", F.expr(_chord_steps("_place")))
             .join(F.broadcast(rivals), F.expr(f"_cube = _rival_cube and {is_beaten}"), "anti")
             .select(*points.columns, *self.columns)
         )
@@ -92,9 +92,10 @@ def _columns_of(side: str) -> list[str]:
     return [f"{side}_{name}" for name in ("cube", "x", "y", "z")]
 
 
-def _squared_chord(side: str) -> str:
+def _chord_steps(side: str) -> str:
     gaps = (f"(_{axis} - {side}_{axis})" for axis in "xyz")
-    return " + ".join(f"{gap} * {gap}" for gap in gaps)
+    squared = " + ".join(f"{gap} * {gap}" for gap in gaps)
+    return f"rint(sqrt({squared}) * {STEPS_PER_RADIUS}D)"
 
 
 def _number(cubes: np.ndarray, per_axis: int) -> np.ndarray:

@@ -1,6 +1,6 @@
 """The exact nearest-place join on the sphere, for directories of any size.
 
-The directory is measured first, and its size picks the method:
+The directory is measured first, and its size picks the method, though never the answer:
 
 - A small one becomes a list of candidates per grid cube, and the join stays inside the JVM.
 - A middling one goes to every task as a k-d tree. Here too the points are not shuffled.
@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from roamlens.functions.geo import cartesian, distance_km, has_position
 from roamlens.operators import point_index
 from roamlens.operators.candidate_grid import CandidateGrid
-from roamlens.operators.point_index import LEAF_SIZE, PlaceIndex, unit_vectors
+from roamlens.operators.point_index import LEAF_SIZE, STEPS_PER_RADIUS, PlaceIndex, unit_vectors
 from roamlens.operators.ranking import first_per_group, top_per_group
 from roamlens.operators.skew import HotKeys, Lookup
 from roamlens.scratch import stage
@@ -44,15 +44,25 @@ class NearestPlace:
         self.key, self.centre = key, (lat, lon)
         others = [name for name in places.columns if name not in (key, lat, lon)]
         self.places = places.select(key, lat, lon, *others)
-        self._head = self.places.limit(MAX_BROADCAST_PLACES + 1).toArrow()
+        self._head = self.places.limit(MAX_GRID_PLACES + 1).toArrow()
         self.is_small = self._head.num_rows <= MAX_GRID_PLACES
         if self.is_small:
             self.places = places.sparkSession.createDataFrame(self._head, self.places.schema)
+        else:
+            self.places = stage(self.places, "places")
 
     @cached_property
     def _grid(self) -> CandidateGrid:
         return CandidateGrid(self.places.sparkSession, self._head)
 
+    @cached_property
+    def _tree(self) -> PlaceIndex | None:
+        """The tree over all places, if their number allows it to be sent to every task."""
+        if self.is_small:
+            return PlaceIndex(self._head)
+        fits = self.places.count() <= MAX_BROADCAST_PLACES
+        return PlaceIndex(self.places.toArrow()) if fits else None
+
     def join(
         self, points: DataFrame, how: str = "inner", other_than: str | None = None
     ) -> DataFrame:
@@ -77,12 +87,12 @@ class NearestPlace:
         barred = F.col(other_than) if other_than else F.lit(None).cast("long")
         question = F.when(has_position(), F.struct("lat", "lon", barred.alias("barred")))
         asking = points.withColumn("_question", question)
-        if self._head.num_rows <= MAX_BROADCAST_PLACES:
+        if self._tree:
             return self._join_in_place(asking)
         return self._join_by_tile(asking, copies_needed=2 if other_than else 1)
 
     def _join_in_place(self, points: DataFrame) -> DataFrame:
-        index = PlaceIndex(self._head)
+        index = self._tree
 
         @F.arrow_udf(self.places.schema.toNullable())
         def nearest_place(lat: pa.Array, lon: pa.Array, barred: pa.Array) -> pa.Array:
@@ -107,8 +117,10 @@ class NearestPlace:
         tiles = F.explode(candidate_tiles(*_QUESTION))
         requests = stage(questions.withColumn("_tile", tiles), "tile-requests")
         offers = self._search_tiles(requests, tiled)
-        distance = distance_km("_question.lat", "_question.lon", *self.centre)
-        answers = first_per_group(offers, ["_question"], [distance, self.key])
+        asked, offered = cartesian(1.0, *_QUESTION[:2]), cartesian(1.0, *self.centre)
+        x, y, z = (asked[axis] - offered[axis] for axis in "xyz")
+        steps = F.rint(F.sqrt(x * x + y * y + z * z) * STEPS_PER_RADIUS)
+        answers = first_per_group(offers, ["_question"], [steps, self.key])
         return Lookup(answers, "_question").join(points, "left")
 
     def _cut_into_tiles(self, places: DataFrame) -> tuple[PlaceIndex, DataFrame]:

@@ -11,8 +11,10 @@ import pyarrow as pa
 
 LEAF_SIZE = 8
 
-# Chords of the unit sphere that differ by less than this are ties: it is rounding noise.
-_TIE = 4e-15
+# Every nearest-place method ranks by the chord in whole steps, and then by id. A step is under a
+# micrometre, yet far above rounding noise, so a point midway between two places is a tie.
+STEPS_PER_RADIUS = 1e13
+_TIE = 1 / STEPS_PER_RADIUS
 
 
 def unit_vectors(lat, lon) -> np.ndarray:
@@ -117,9 +119,9 @@ class PointIndex:
         skipped = np.full(count, -1) if skipped is None else skipped
         query, leaves = self.candidate_leaves(queries, skipped)
         distances = self._leaf_distances(queries.take(query, axis=1), leaves, skipped[query])
-        least = np.full(count, np.inf)
-        np.minimum.at(least, query, distances.min(axis=0))
-        slot, pair = np.nonzero(distances < least[query] + _TIE)
+        steps, least = np.rint(distances * STEPS_PER_RADIUS), np.full(count, np.inf)
+        np.minimum.at(least, query, steps.min(axis=0))
+        slot, pair = np.nonzero(steps == least[query])
         best = np.full(count, self.size)
         np.minimum.at(best, query[pair], self.members[slot, leaves[pair]])
         return np.where(np.isfinite(least), best, -1)

@@ -51,6 +51,14 @@ def test_matches_brute_force(spark, method):
     assert_rows(found.select("point", "place", "distance_km"), expected)
 
 
+def test_a_point_midway_gets_the_lower_key_from_every_method(spark, method):
+    points = [(n, -40 + n * 1.7, -170 + n * 6.3) for n in range(50)]
+    sides = [(2 * n + (n + k) % 2, y, x + k - 0.5) for n, y, x in points for k in (0, 1)]
+    finder = NearestPlace(frame(spark, sides, PLACES), "place", "y", "x")
+    found = finder.join(frame(spark, points, POINTS))
+    assert_rows(found.select("point", "place"), [(n, 2 * n) for n in range(50)])
+
+
 def test_a_point_can_bar_a_place_and_may_have_no_position(spark, method):
     places = frame(spark, [(n, 0.0, n // 2) for n in range(100)], PLACES)
     points = frame(spark, [(0, 0, 0), (1, 0, 0), (7, 0, 0), (8, None, 0), (9, math.nan, 0)], POINTS)
