@@ -6,13 +6,14 @@ which no window function can express, so sorted tracks stream through a small Ar
 
 The track of a busy user is split into blocks that are scanned side by side. Each block assumes an
 anchor that is in force at its start, and is scanned again if the blocks before it turn out to leave
-a different one. When no assumption changes, the result equals that of a single scan.
+a different one. Where that still does not settle them, as on a long slow walk, the blocks up to the
+next long step are scanned as one. So no event is scanned more than three times.
 """
 
 import sys
 from collections.abc import Iterator
 from datetime import timedelta
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 EVENTS_PER_BLOCK = 250_000
 
 _BLOCK = ["user_id", "block"]
+_LAST_SCAN = 2
+_EVENTS_PER_STEP = 256
 
 
 def stay_points(
@@ -44,19 +47,21 @@ def stay_points(
     """The groups that last at least `min_stay`, with the position of their anchor."""
     slicing = Slicing.of(flatten(events))
     points = track_points(events, fingerprint(events))
-    short = Timeline(points.where(~slicing.is_busy()), Slicing(), ["lat", "lon"], distinct=True)
+    sliced = slicing.cut(points)
+    quiet = sliced.where("not _busy").select(*points.columns)
+    short = Timeline(quiet, Slicing(), ["lat", "lon"], distinct=True)
     ordered = short.rows().repartition("user_id").sortWithinPartitions("user_id", *POINT)
     groups = _scan(ordered.withColumns({"block": F.lit(0), "events": F.lit(1)}), radius_km)
     if slicing:
-        long = stage(points.where(slicing.is_busy()).distinct().drop("fingerprint"), "tracks")
-        groups = groups.unionByName(_scan_until_settled(_in_blocks(long, slicing), radius_km))
+        long = stage(sliced.where("_busy").distinct().drop("fingerprint"), "tracks")
+        groups = groups.unionByName(_scan_until_settled(_in_blocks(long), radius_km))
     return groups.where(F.col("leave_ts") - F.col("event_ts") >= duration(min_stay)).select(
         "user_id", F.col("event_ts").alias("arrive_ts"), "leave_ts", "lat", "lon", "events"
     )
 
 
-def _in_blocks(points: DataFrame, slicing: Slicing) -> DataFrame:
-    sliced = points.withColumn("slice", slicing.slice_of("event_ts"))
+def _in_blocks(points: DataFrame) -> DataFrame:
+    sliced = points.withColumnRenamed("_slice", "slice")
     earlier = F.sum("count").over(Window.partitionBy("user_id").orderBy("slice")) - F.col("count")
     blocks = (
         sliced.groupBy("user_id", "slice")
@@ -75,26 +80,18 @@ def _scan_until_settled(points: DataFrame, radius_km: float) -> DataFrame:
     continues = distance_km("tail.lat", "tail.lon", "head.lat", "head.lon") <= 2 * radius_km
     first_guess = F.when(continues, F.col("head")).alias("assumed")
     blocks = ends.withColumn("tail", F.lag("tail").over(by_block)).select(*_BLOCK, first_guess)
-    blocks = stage(blocks.withColumn("scan_no", F.lit(0)), "assumptions")
-    scans, scan_no, last_scan_no = None, 0, 0
-    while scan_no == last_scan_no:
-        pending = blocks.where(F.col("scan_no") == scan_no)
-        # The assumed anchor leads its block as a row that stands for no event.
-        leads = pending.dropna().select(*_BLOCK, "assumed.*", F.lit(0).alias("events"))
-        rows = spread(points.join(pending, _BLOCK, "semi").unionByName(leads), *_BLOCK)
-        scan = _scan(rows.sortWithinPartitions(*_BLOCK, "events", *POINT), radius_km)
-        scan = stage(scan.withColumn("scan_no", F.lit(scan_no)), "groups")
-        scans, scan_no = scan if scans is None else scans.union(scan), scan_no + 1
-        current = scans.join(blocks, [*_BLOCK, "scan_no"], "semi")
-        opened = current.where("opened").groupBy(*_BLOCK).agg(F.max(point).alias("left_open"))
-        inherited = F.max("left_open").over(by_block.rowsBetween(Window.unboundedPreceding, -1))
-        was_wrong = F.col("assumed") != inherited
-        revised = blocks.join(opened, _BLOCK, "left").select(
-            *_BLOCK,
-            F.when(was_wrong, inherited).otherwise(F.col("assumed")).alias("assumed"),
-            F.when(was_wrong, scan_no).otherwise(F.col("scan_no")).alias("scan_no"),
-        )
-        blocks, last_scan_no = stage_measured(revised, "assumptions", F.max("scan_no"))
+    blocks = stage(blocks.withColumns({"scan_no": F.lit(0), "lead": F.col("block")}), "assumptions")
+    scans = []
+    for scan_no in range(_LAST_SCAN + 1):
+        scan = _scan_blocks(points, blocks.where(F.col("scan_no") == scan_no), radius_km)
+        scans.append(stage(scan.withColumn("scan_no", F.lit(scan_no)), "groups"))
+        current = reduce(DataFrame.union, scans).join(blocks, [*_BLOCK, "scan_no"], "semi")
+        if scan_no == _LAST_SCAN:
+            break
+        revised = _revised(blocks, current, scan_no + 1)
+        blocks, latest = stage_measured(revised, "assumptions", F.max("scan_no"))
+        if latest != scan_no + 1:
+            break
     return current.groupBy("user_id", *POINT).agg(
         F.min("block").alias("block"),
         F.max("leave_ts").alias("leave_ts"),
@@ -103,6 +100,38 @@ def _scan_until_settled(points: DataFrame, radius_km: float) -> DataFrame:
     )
 
 
+def _scan_blocks(points: DataFrame, blocks: DataFrame, radius_km: float) -> DataFrame:
+    """Scan each block as part of its `lead`, behind a row that stands for the assumed anchor."""
+    leading = blocks.where("block = lead and assumed is not null")
+    anchors = leading.select(*_BLOCK, "assumed.*", F.lit(0).alias("events"))
+    own = points.join(blocks.select(*_BLOCK, "lead"), _BLOCK).withColumn("block", F.col("lead"))
+    rows = spread(own.drop("lead").unionByName(anchors), *_BLOCK)
+    return _scan(rows.sortWithinPartitions(*_BLOCK, "events", *POINT), radius_km)
+
+
+def _revised(blocks: DataFrame, groups: DataFrame, scan_no: int) -> DataFrame:
+    """The blocks, with those that assumed the wrong anchor put down for a further scan."""
+    by_block = Window.partitionBy("user_id").orderBy("block")
+    last_anchor = F.max(F.struct(*POINT)).alias("left_open")
+    opened = groups.where("opened").groupBy(*_BLOCK).agg(last_anchor)
+    inherited = F.max("left_open").over(by_block.rowsBetween(Window.unboundedPreceding, -1))
+    checked = blocks.join(opened, _BLOCK, "left").withColumns(
+        {
+            "correction": F.when(F.col("assumed") != inherited, inherited),
+            "stretch": F.count_if(F.isnull("assumed")).over(by_block),
+        }
+    )
+    lead = F.when(F.isnotnull("correction"), F.col("block"))
+    if scan_no == _LAST_SCAN:
+        lead = F.min(lead).over(Window.partitionBy("user_id", "stretch").orderBy("block"))
+    return checked.select(
+        *_BLOCK,
+        F.coalesce("correction", "assumed").alias("assumed"),
+        F.when(lead.isNotNull(), scan_no).otherwise(F.col("scan_no")).alias("scan_no"),
+        F.coalesce(lead, "block").alias("lead"),
+    )
+
+
 def _scan(ordered: DataFrame, radius_km: float) -> DataFrame:
     """The groups of each block, under their anchor. It is `opened` unless it was only assumed."""
     singles = ordered.select(
@@ -134,9 +163,21 @@ def _groups(batches: Iterator[pa.RecordBatch], limit: float) -> Iterator[pa.Reco
 
 
 def _anchor_rows(vectors: np.ndarray, is_new: np.ndarray, limit: float) -> np.ndarray:
-    rows, anchor_x, anchor_y, anchor_z = [], 0.0, 0.0, 0.0
-    for row, (new, x, y, z) in enumerate(zip(is_new.tolist(), *vectors.tolist())):
-        if new or (x - anchor_x) ** 2 + (y - anchor_y) ** 2 + (z - anchor_z) ** 2 > limit:
-            anchor_x, anchor_y, anchor_z = x, y, z
-            rows.append(row)
-    return np.array(rows)
+    """The rows that open a group.
+
+    A step of over twice the radius always does, which cuts the batch into independent pieces. All
+    of these search for their next anchor at once.
+    """
+    is_anchor = is_new | np.append(True, (np.diff(vectors) ** 2).sum(axis=0) > 4.001 * limit)
+    anchor = np.flatnonzero(is_anchor)
+    cursor, end = anchor + 1, np.append(anchor[1:], len(is_anchor))
+    while (going_on := cursor < end).any():
+        anchor, cursor, end = anchor[going_on], cursor[going_on], end[going_on]
+        width = 1 + _EVENTS_PER_STEP // len(anchor)
+        ahead = np.minimum(cursor[:, None] + np.arange(width), end[:, None] - 1)
+        is_far = ((vectors[:, ahead] - vectors[:, anchor, None]) ** 2).sum(axis=0) > limit
+        has_left = is_far.any(axis=1)
+        anchor = np.where(has_left, cursor + is_far.argmax(axis=1), anchor)
+        cursor = np.where(has_left, anchor + 1, cursor + width)
+        is_anchor[anchor] = True
+    return np.flatnonzero(is_anchor)

@@ -35,7 +35,7 @@ def track_points(events: DataFrame, *extra: Column) -> DataFrame:
 def track(events: DataFrame, counted: bool = True) -> Timeline:
     """The users' tracks. Repeats are only looked for if events are `counted`."""
     points = track_points(events, fingerprint(events)) if counted else track_points(events)
-    return Timeline(points, Slicing.of(flatten(events)), ["lat", "lon"], distinct=counted)
+    return Timeline(points, Slicing.of(flatten(events)), ["lat", "lon"], distinct=True)
 
 
 def hops(timeline: Timeline) -> DataFrame:

@@ -72,7 +72,8 @@ def _traffic(points: DataFrame, contacts: DataFrame) -> DataFrame:
     Users and mutual contacts are counted rather than events, so no single account can draw a
     region. The result is bounded by the map.
     """
-    steps = Timeline(points.drop("zone_id", "city"), Slicing.of(points), ["cell"]).with_next("cell")
+    timeline = Timeline(points.drop("zone_id", "city"), Slicing.of(points), ["cell"], distinct=True)
+    steps = timeline.with_next("cell")
     moves = steps.select("user_id", F.col("cell").alias("origin"), "next.cell").dropna()
     visits = points.groupBy("user_id", "cell").count()
     usual = first_per_group(visits, ["user_id"], [F.desc("count"), "cell"]).drop("count")

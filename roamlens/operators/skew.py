@@ -5,8 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamlens.scratch import stage_counted
@@ -16,25 +15,11 @@ MAX_BROADCAST_ROWS = 500_000
 ROWS_PER_PIECE = 500_000
 ROWS_PER_BLOCK = 500
 
-# Only this many keys are split. Any other key is joined whole, and is smaller than all of them.
-MAX_HOT_KEYS = 50_000
+# A longer list of hot keys is joined by a shuffle, for which the very hottest are split in turn.
+MAX_BROADCAST_KEYS = 500_000
 
 _SAMPLES_PER_PIECE = 25
-# Each task that ranks groups hands back its own largest ones, so their number is fixed.
-_RANKING_TASKS = 16
-
-
-def large_groups(rows: DataFrame, *keys: Column, piece_rows: int | None = None) -> list[Row]:
-    """The groups that are too large for one task, each with the `_pieces` that it should make.
-
-    Sizes are estimated from a sample. They only steer how work is split, never its result.
-    """
-    piece_rows = piece_rows or ROWS_PER_PIECE
-    fraction = min(1.0, _SAMPLES_PER_PIECE / piece_rows)
-    pieces = F.ceil(F.count("*") / (piece_rows * fraction)).cast("int")
-    sample = rows.sample(fraction=fraction, seed=1).select(*keys)
-    sizes = sample.groupBy(*sample.columns).agg(pieces.alias("_pieces")).where("_pieces > 1")
-    return sizes.repartition(_RANKING_TASKS).orderBy(F.desc("_pieces")).take(MAX_HOT_KEYS)
+_HOTTER = 8
 
 
 @dataclass(frozen=True)
@@ -46,19 +31,34 @@ class HotKeys:
 
     keys: tuple[str, ...]
     pieces: DataFrame | None = None
+    hottest: HotKeys | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], piece_rows: int | None = None) -> HotKeys:
-        key = F.xxhash64(*keys).alias("_key")
-        hot = [group.asDict() for group in large_groups(rows, key, piece_rows=piece_rows)]
-        if not hot:
+        """Sizes are estimated from a sample. They steer how work is split, never its result."""
+        piece_rows = piece_rows or ROWS_PER_PIECE
+        fraction = min(1.0, _SAMPLES_PER_PIECE / piece_rows)
+        # Keys are matched by their hash, which lets a null key be hot and be spread as well.
+        key, count = f"_key_{piece_rows}", f"_pieces_{piece_rows}"
+        hashed = rows.select(F.xxhash64(*keys).alias(key))
+        needed = F.ceil(F.count("*") / (piece_rows * fraction)).cast("int")
+        sizes = hashed.sample(fraction=fraction, seed=1).groupBy(key).agg(needed.alias(count))
+        pieces, size = stage_counted(sizes.where(F.col(count) > 1), "hot-keys")
+        if size == 0:
             return cls(tuple(keys))
-        pieces, schema = pa.Table.from_pylist(hot), "_key bigint, _pieces int"
-        return cls(tuple(keys), rows.sparkSession.createDataFrame(pieces, schema))
+        if size <= MAX_BROADCAST_KEYS:
+            return cls(tuple(keys), F.broadcast(pieces), cls((key,)))
+        return cls(tuple(keys), pieces, cls.of(hashed, [key], piece_rows * _HOTTER))
 
     def __bool__(self) -> bool:
         return self.pieces is not None
 
+    def flag(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column that is true where the row's key is hot."""
+        if not self:
+            return rows.withColumn(name, F.lit(False))
+        return self._with_pieces(rows).withColumn(name, F.col("_pieces") > 1).drop("_pieces")
+
     def scatter(self, rows: DataFrame, salt: str) -> DataFrame:
         """Put each row in one piece of its key.
 
@@ -69,14 +69,14 @@ class HotKeys:
         if not self:
             return rows.withColumn(salt, F.lit(0))
         exact = [name for name, kind in rows.dtypes if kind not in ("float", "double")]
-        piece = F.pmod(F.hash(F.spark_partition_id(), *exact), F.coalesce("_pieces", F.lit(1)))
+        piece = F.pmod(F.hash(F.spark_partition_id(), *exact), F.col("_pieces"))
         return self._with_pieces(rows).withColumn(salt, piece).drop("_pieces")
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
         """Copy each row into every piece of its key."""
         if not self:
             return rows.withColumn(salt, F.lit(0))
-        every_piece = F.explode(F.sequence(F.lit(0), F.coalesce("_pieces", F.lit(1)) - 1))
+        every_piece = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
         return self._with_pieces(rows).withColumn(salt, every_piece).drop("_pieces")
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
@@ -87,9 +87,9 @@ class HotKeys:
         return scattered.join(copies, [*self.keys, "_salt"], how).drop("_salt")
 
     def _with_pieces(self, rows: DataFrame) -> DataFrame:
-        # Keys are matched by their hash, which lets a null key be hot and be spread as well.
-        is_hot = F.xxhash64(*self.keys) == F.col("_key")
-        return rows.join(F.broadcast(self.pieces), is_hot, "left").drop("_key")
+        key, count = self.pieces.columns
+        found = self.hottest.join(rows.withColumn(key, F.xxhash64(*self.keys)), self.pieces, "left")
+        return found.withColumn("_pieces", F.coalesce(count, F.lit(1))).drop(key, count)
 
 
 class Lookup:

@@ -16,13 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamlens.functions.times import time_slot
-from roamlens.operators.skew import large_groups
+from roamlens.operators.skew import HotKeys
 from roamlens.scratch import stage
 
 SLICE = timedelta(minutes=15)
 FLOOD_SLICE = timedelta(seconds=1)
 
-_ALL_TIME, _NO_TIME = -1, -2
 _EARLIER = Window.unboundedPreceding, -1
 _FOLLOWING = 1, 1
 
@@ -33,8 +32,8 @@ Aggregate = Callable[[Column], Column]
 class Slicing:
     """Whose rows are too many for one task, and in which slots, the `floods`, they still are."""
 
-    busy_users: Sequence[int] = ()
-    floods: Sequence[int] = ()
+    busy_users: HotKeys = HotKeys(("user_id",))
+    floods: HotKeys = HotKeys(("user_id", "_slot"))
 
     @classmethod
     def of(cls, rows: DataFrame, users: Sequence[str] = ("user_id",)) -> Slicing:
@@ -42,38 +41,33 @@ class Slicing:
 
         Pass the cheapest rows that have the skew, such as events before they are located.
         """
-        slots = F.lit(_ALL_TIME), F.coalesce(time_slot("event_ts", SLICE), F.lit(_NO_TIME))
-        groups = [
-            F.struct(F.col(user).alias("user"), slot.cast("long").alias("slot"))
-            for user in users
-            for slot in slots
-        ]
-        large = large_groups(rows, F.inline(F.array(*groups)))
-        large = [group for group in large if group.user is not None]
-        floods = {group.slot for group in large} - {_ALL_TIME}
-        return cls(sorted({group.user for group in large}), sorted(floods))
+        user, slot = F.explode(F.array(*users)), time_slot("event_ts", SLICE)
+        counted = rows.select(user.alias("user_id"), slot.alias("_slot")).dropna(subset="user_id")
+        busy = HotKeys.of(counted, ["user_id"])
+        return cls(busy, HotKeys.of(counted, ["user_id", "_slot"])) if busy else cls()
 
     def __bool__(self) -> bool:
         return bool(self.busy_users)
 
-    def is_busy(self) -> Column:
-        return F.col("user_id").isin(*self.busy_users)
+    def cut(self, rows: DataFrame, time: str = "event_ts") -> DataFrame:
+        """Add `_busy`, `_flooded`, and the second at which a row's `_slice` starts.
 
-    def slice_of(self, time: str) -> Column:
-        """The second at which a row's slice starts; 0 for all rows of a user who is not busy."""
-        slot = time_slot(time, SLICE)
-        return (
-            F.when(~self.is_busy(), 0)
-            .when(slot.isin(*self.floods), time_slot(time, FLOOD_SLICE))
-            .otherwise(slot * (SLICE // FLOOD_SLICE))
+        All rows of a user who is not busy have the slice 0.
+        """
+        flagged = self.busy_users.flag(rows, "_busy").withColumn("_slot", time_slot(time, SLICE))
+        start = (
+            F.when(~F.col("_busy"), 0)
+            .when(F.col("_flooded"), time_slot(time, FLOOD_SLICE))
+            .otherwise(F.col("_slot") * (SLICE // FLOOD_SLICE))
         )
+        return self.floods.flag(flagged, "_flooded").withColumn("_slice", start).drop("_slot")
 
 
 class Timeline:
     """The `rows` of each `user_id`, ordered by `time` and then by the `ties` columns.
 
     With `distinct`, equal rows count once; the sort that is needed anyway finds them. Without it
-    they may or may not be merged, which suits rows that are unique or are not counted.
+    all rows stay, so use it wherever one row may come very many times.
     """
 
     def __init__(
@@ -88,11 +82,12 @@ class Timeline:
         piece = Window.partitionBy(["user_id", "_slice"] if slicing else ["user_id"])
         self._in_order = piece.orderBy(time, *ties)
         self._so_far = self._in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        self._with_copies = self._rows = rows.withColumn("_slice", slicing.slice_of(time))
-        if slicing.floods:
+        self._with_copies = self._rows = slicing.cut(rows, time)
+        if distinct and slicing.floods:
             # No slice is short enough for copies of one row, so they are merged before they meet.
-            self._rows = self._rows.distinct()
-        elif distinct:
+            flooded = self._rows.where("_flooded").distinct()
+            self._rows = self._rows.where("not _flooded").union(flooded)
+        if distinct:
             whole_row = piece.orderBy(time, *ties, *rows.drop("user_id", time, *ties).columns)
             is_copy = F.row_number().over(whole_row) > F.rank().over(whole_row)
             self._rows = self._rows.withColumn("_is_copy", is_copy).where("not _is_copy")
@@ -162,7 +157,7 @@ class Timeline:
             return rows.withColumn("_carried", F.when(F.lit(False), value))
         others = Window.partitionBy("user_id").orderBy("_slice").rowsBetween(*frame)
         carried = (
-            source.where(self.slicing.is_busy())
+            source.where("_busy")
             .groupBy("_slice", "user_id")
             .agg(aggregate(value).alias("_carried"))
             .withColumn("_carried", aggregate(F.col("_carried")).over(others))

@@ -36,6 +36,12 @@ def daily_spans(sightings: DataFrame, keys: Sequence[str] = _USER) -> DataFrame:
     return days.agg(F.max("event_ts").alias("last_ts"))
 
 
+def by_days(spans: DataFrame) -> DataFrame:
+    """Spans that cover the same days in a zone as one, however often the user came and went."""
+    days = spans.groupBy("user_id", *SPAN[:-1], day_of("last_ts").alias("last_day"))
+    return days.agg(F.max("last_ts").alias("last_ts")).drop("last_day")
+
+
 def extended(spans: DataFrame, keys: Sequence[str] = _USER) -> DataFrame:
     """The spans, each extended back to the first day of its streak.
 
@@ -130,7 +136,8 @@ def home_rule_sweep(spans: DataFrame, max_home_days: int = 60) -> DataFrame:
         (F.col("city") == F.first("city").over(latest_first)).alias("at_home"),
         (F.col("city") != latest_home().over(whole)["city"]).alias("other_home"),
     )
-    return (
+    rules = spans.sparkSession.range(1, max_home_days + 1).selectExpr("int(id) AS home_days")
+    met = (
         streaks.where("from_rule <= to_rule")
         .withColumn("home_days", F.explode(F.sequence("from_rule", "to_rule")))
         .groupBy("home_days")
@@ -140,3 +147,4 @@ def home_rule_sweep(spans: DataFrame, max_home_days: int = 60) -> DataFrame:
             F.count_if("other_home").alias("other_home"),
         )
     )
+    return rules.join(met, "home_days", "left").fillna(0)

@@ -18,18 +18,18 @@ from roamlens.operators.median import exact_median
 from roamlens.operators.skew import Lookup
 from roamlens.operators.timeline import Slicing, Timeline
 from roamlens.scratch import stage
-from roamlens.visits.homes import extended, home_cities
+from roamlens.visits.homes import by_days, extended, home_cities
 
 
-def in_order(seen: DataFrame, slicing: Slicing, distinct: bool = False) -> Timeline:
-    """Sightings by time and then by zone. Those without a time come first."""
-    return Timeline(seen, slicing, ["zone_id"], distinct=distinct)
+def in_order(seen: DataFrame, slicing: Slicing) -> Timeline:
+    """The distinct sightings by time and then by zone. Those without a time come first."""
+    return Timeline(seen, slicing, ["zone_id"], distinct=True)
 
 
 def city_timeline(events: DataFrame, zones: Zones, counted: bool = False) -> Timeline:
-    """The sightings that have a time. Repeats are only looked for if events are `counted`."""
+    """The sightings that have a time. Only `counted` events of one instant are told apart."""
     seen = sightings(events, zones, fingerprint(events)) if counted else sightings(events, zones)
-    return in_order(attributed(seen), Slicing.of(flatten(events)), distinct=counted)
+    return in_order(attributed(seen), Slicing.of(flatten(events)))
 
 
 def stays(timeline: Timeline, weekly: bool = False) -> DataFrame:
@@ -117,7 +117,7 @@ def frequent_routes(timeline: Timeline, min_users: int = 2) -> DataFrame:
 def round_trips(timeline: Timeline) -> DataFrame:
     """Journeys that leave a user's home city and come back to it, with the cities on the way."""
     all_stays = stage(stays(timeline), "stays")
-    settled = Lookup(home_cities(extended(all_stays)), "user_id").join(all_stays)
+    settled = Lookup(home_cities(extended(by_days(all_stays))), "user_id").join(all_stays)
     ordered = Timeline(settled, timeline.slicing, timeline.ties, "last_ts")
     at_home, home_next = F.expr("city = home_city"), F.expr("next.city = home_city")
     # Of the stays at home only those remain that are left for elsewhere, and each starts a trip.

@@ -48,7 +48,9 @@ def test_a_large_lookup_is_salted_and_equals_a_plain_join(spark, skewed, how):
     assert_rows(joined, skewed.join(table, "key", how))
 
 
-def test_no_piece_of_a_hot_key_is_large(skewed):
+@pytest.mark.parametrize("max_broadcast_keys", [1, 1_000])
+def test_no_piece_of_a_hot_key_is_large(skewed, monkeypatch, max_broadcast_keys):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", max_broadcast_keys)
     pieces = skew.HotKeys.of(skewed, ["key"]).scatter(skewed, "salt").groupBy("key", "salt").count()
     assert pieces.agg(F.max("count")).first()[0] < 2 * skew.ROWS_PER_PIECE
 

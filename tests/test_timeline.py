@@ -95,11 +95,19 @@ def test_no_slice_is_large_even_if_a_third_of_all_rows_come_in_one_burst(spark,
         f"TIMESTAMP_NTZ '2022-01-01' + {seconds} * INTERVAL 1 SECOND AS event_ts",
     )
     slicing = Slicing.of(rows)
-    assert slicing.busy_users == [-2, -1] and len(slicing.floods) == 1
-    slices = rows.groupBy("user_id", slicing.slice_of("event_ts")).count()
+    sliced = slicing.cut(rows)
+    busy = sliced.where("_busy").select("user_id", "_flooded").distinct()
+    assert_rows(busy, [(-2, False), (-1, True)])
+    slices = sliced.groupBy("user_id", "_slice").count()
     assert slices.agg(F.max("count")).first()[0] <= skew.ROWS_PER_PIECE
 
 
+def test_the_rows_do_not_depend_on_the_slicing(spark, timeline, steps):
+    rows = frame(spark, steps * 2, ROW)
+    assert_rows(Timeline(rows, timeline.slicing, ["zone_id"]).rows(), steps * 2)
+    assert_rows(timeline.rows(), steps)
+
+
 def test_without_busy_users_repeats_and_runs_share_one_shuffle(spark, steps):
     timeline = Timeline(frame(spark, steps, ROW), Slicing(), ["zone_id"], distinct=True)
     assert plan_of(travel.city_runs(timeline)).count(" Exchange ") == 1
