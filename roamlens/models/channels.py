@@ -15,11 +15,10 @@ from roamlens.scratch import stage
 from roamlens.social.relations import follows
 
 MIN_SUPPORT = 2
-MIN_CONFIDENCE = 0.04
 # Imagined further followers of every channel, which temper the confidence of small ones.
 SHRINKAGE = 10
-# Popularity adds less than the weakest rule, so it only orders what the rules leave open.
-POPULARITY_WEIGHT = MIN_CONFIDENCE / 2
+# The most popular channel gains as much as from one weak rule.
+POPULARITY_WEIGHT = 0.02
 
 _FOLLOW = ["user_id", "channel_id"]
 
@@ -33,21 +32,21 @@ def association_rules(followed: DataFrame) -> DataFrame:
         .select(directions.alias("channel_id", "target", "size"), "shared")
         .select("channel_id", "target", F.col("shared") / (F.col("size") + SHRINKAGE))
         .toDF("channel_id", "target", "confidence")
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
     )
 
 
-def recommend(followed: DataFrame, count: int = 10) -> DataFrame:
+def recommend(followed: DataFrame, count: int = 10, min_confidence: float = 0.0) -> DataFrame:
     """Per user, the `count` channels with the highest score among all that they do not follow.
 
     A channel's score is the sum of the confidences of the rules that lead to it from the user's
     channels, plus a little for its popularity. Where no rule leads, only the most popular channels
-    can make the list, so the ranking is exact although few channels are scored.
+    can make the list, so the ranking is exact although few channels are scored. All rules count,
+    unless `min_confidence` is raised to save work.
     """
     followed = stage(followed, "follows")
     audiences = followed.groupBy("channel_id").agg(F.count("*").alias("followers"))
     charts = Lookup(overall_rank(audiences, "followers", "channel_id", "place"), "channel_id")
-    rules = stage(association_rules(followed), "rules")
+    rules = stage(association_rules(followed).where(F.col("confidence") >= min_confidence), "rules")
     by_rule = block_join(followed, rules, ["channel_id"]).select("user_id", "target", "confidence")
     places = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("place")
     popular = Lookup(charts.table, "place").join(

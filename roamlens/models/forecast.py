@@ -1,6 +1,7 @@
 """A forecast of each zone's daily events: its level, times its weekday pattern, times growth.
 
-Level and pattern are medians, so that a festival or an outage does not carry into the forecast.
+All three are medians, so that a festival or an outage does not carry into the forecast. Pattern and
+growth are learned from the whole history, in which a week counts the less the older it is.
 """
 
 from __future__ import annotations
@@ -12,45 +13,48 @@ from pyspark.sql import functions as F
 
 from roamlens.scratch import stage
 
-PATTERN_WEEKS = 12
-LEVEL_DAYS = 14
-GROWTH_WEEKS = 4
 # Events added to both sides of a ratio, which keeps the ratios of quiet zones close to 1.
 SMOOTHING = 5.0
-# Growth beyond this factor a week, up or down, is not expected to last.
-MAX_WEEKLY_GROWTH = 1.1
 
+_LATEST_WEEK_WEIGHT = 1_000
 
-def forecast(daily: DataFrame, cutoff: date) -> DataFrame:
-    """`actual` and `forecast` for the days after the cutoff, learned from those up to it."""
+
+def forecast(
+    daily: DataFrame, cutoff: date, half_life_weeks: float = 8, level_days: int = 14
+) -> DataFrame:
+    """`actual` and `forecast` for the days after the cutoff, learned from all days up to it.
+
+    The forecast starts from the level of the last `level_days`.
+    """
     age = F.datediff(F.lit(cutoff), "report_day")
     daily = stage(daily, "daily-counts").withColumns(
         {"age": age, "week": F.floor(age / 7), "weekday": F.weekday("report_day")}
     )
-    known = F.when(F.col("week").between(0, PATTERN_WEEKS - 1), F.col("events"))
+    known = F.when(F.col("age") >= 0, F.col("events"))
+    weight = F.ceil(_LATEST_WEEK_WEIGHT * F.pow(F.lit(0.5), F.abs("week") / half_life_weeks))
 
-    def median_by(value: Column, *keys: str) -> Column:
-        return F.median(value).over(Window.partitionBy("zone_id", *keys))
+    def median_by(value: Column, *keys: str, frequency: Column | int = 1) -> Column:
+        return F.percentile(value, 0.5, frequency).over(Window.partitionBy("zone_id", *keys))
 
     ratio = (known + SMOOTHING) / (F.col("week_level") + SMOOTHING)
-    recent = F.when(F.col("age") < LEVEL_DAYS, known / F.col("pattern"))
+    pattern = median_by(ratio, "weekday", frequency=weight)
+    recent = F.when(F.col("age") < level_days, known / F.col("pattern"))
     fitted = (
         daily.withColumn("week_level", median_by(known, "week"))
-        .withColumn("pattern", F.coalesce(median_by(ratio, "weekday"), F.lit(1.0)))
+        .withColumn("pattern", F.coalesce(pattern, F.lit(1.0)))
         .withColumn("level", F.coalesce(median_by(recent), F.lit(0.0)))
     )
-    weeks_ahead = ((LEVEL_DAYS - 1) / 2 - F.col("age")) / 7
-    expected = F.col("level") * F.col("pattern") * F.pow(_weekly_growth(fitted), weeks_ahead)
+    weeks_ahead = ((level_days - 1) / 2 - F.col("age")) / 7
+    growth = F.pow(_weekly_growth(fitted, weight), weeks_ahead)
+    expected = F.col("level") * F.col("pattern") * growth
     return fitted.where("age < 0").select(
         "zone_id", "report_day", F.col("events").alias("actual"), expected.alias("forecast")
     )
 
 
-def _weekly_growth(fitted: DataFrame) -> float:
+def _weekly_growth(fitted: DataFrame, weight: Column) -> float:
     """The growth of all zones together, which is far steadier than that of a single one."""
-    totals = (F.sum(F.when(F.col("week") == n, F.col("week_level"))) for n in (0, GROWTH_WEEKS))
-    now, then = fitted.agg(*totals).first()
-    if then is None:
-        return 1.0
-    growth = ((now + SMOOTHING) / (then + SMOOTHING)) ** (1 / GROWTH_WEEKS)
-    return min(max(growth, 1 / MAX_WEEKLY_GROWTH), MAX_WEEKLY_GROWTH)
+    weeks = fitted.groupBy("week").agg((F.sum("week_level") + SMOOTHING).alias("total"))
+    before = weeks.select((F.col("week") - 1).alias("week"), F.col("total").alias("before"))
+    typical = F.percentile(F.col("total") / F.col("before"), 0.5, weight)
+    return weeks.join(before, "week").agg(typical).first()[0] or 1.0

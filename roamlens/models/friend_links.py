@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamlens.events.facts import actor
+from roamlens.functions.times import Period
 from roamlens.mobility.positions import last_positions
 from roamlens.operators.skew import Lookup
 from roamlens.scratch import stage
@@ -71,9 +72,15 @@ def fit(examples: DataFrame) -> Column:
     return F.round(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), 8)
 
 
-def held_out_scores(events: DataFrame, cutoff: date) -> DataFrame:
-    """Score the suggestions of the cutoff day, learning only from outcomes known by then."""
-    training_days = [cutoff - timedelta(days=periods * OUTCOME_DAYS) for periods in (2, 1)]
+def held_out_scores(events: DataFrame, history: Period, max_periods: int | None = None) -> DataFrame:
+    """Score the suggestions of the history's last day, learning only from outcomes known by then.
+
+    Every earlier period of 28 days supplies examples. Each costs a pass over the rows before it, so
+    `max_periods` can bound a long history to its latest ones.
+    """
+    cutoff, length = history.last, (history.last - history.first).days
+    ages = range(OUTCOME_DAYS, length + 1, OUTCOME_DAYS)[:max_periods]
+    training_days = [cutoff - timedelta(days=age) for age in ages]
     pairs = stage(candidates(events, [*training_days, cutoff]), "candidates")
     score = fit(pairs.where(F.col("as_of") < cutoff))
     return pairs.where(F.col("as_of") == cutoff).select(*PAIR, "connected", score.alias("score"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roamlens.events.facts import distinct_activity
 from roamlens.events.locate import located_events
+from roamlens.functions.times import Period
 from roamlens.mobility.tracks import track
 from roamlens.models import channels, forecast, friend_links, next_city, regions, segments, spoofing
 from roamlens.plans.marts import zone_mart
@@ -27,7 +28,8 @@ def next_city_model(spark: SparkSession, folder: str) -> DataFrame:
 def friend_link_model(spark: SparkSession, folder: str) -> DataFrame:
     """The suggestions of four weeks ago, each with a score and whether the two wrote since."""
     data = Snapshot(spark, folder)
-    return friend_links.held_out_scores(data.events, data.period.before_end(HELD_OUT_DAYS))
+    history = Period(data.period.first, data.period.before_end(HELD_OUT_DAYS))
+    return friend_links.held_out_scores(data.events, history)
 
 
 def channel_recommendations(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,15 +1,20 @@
 """What the models are worth: held-out accuracy, and planted patterns that they must find."""
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
-from roamlens.functions.times import Period
+from roamlens.events.facts import event_time
+from roamlens.functions.times import Period, day_of
 from roamlens.mobility.tracks import track
 from roamlens.models import forecast, queries, regions, spoofing
+from roamlens.session import side_by_side
+from roamlens.sources.snapshot import Snapshot
 from tests import brute_force
 from tests.builders import SYDNEY, at, day, event, events_frame, zones_of
+from tests.compare import assert_rows
 
 
 @pytest.mark.slow
@@ -40,6 +45,36 @@ def test_a_forecast_keeps_the_weekday_pattern_and_ignores_a_festival_and_the_fut
     assert [row.forecast for row in rows.collect()] == pytest.approx(expected, rel=0.02)
 
 
+def test_a_forecast_follows_fast_growth(spark):
+    days = spark.range(1).select("id", Period(day(0), day(62)).each_day())
+    days = days.toDF("zone_id", "report_day")
+    events = F.round(1_000 * F.pow(F.lit(1.3), F.datediff("report_day", F.lit(day(0))) / 7))
+    rows = forecast.forecast(days.withColumn("events", events), day(55)).collect()
+    assert sum(r.forecast for r in rows) == pytest.approx(sum(r.actual for r in rows), rel=0.05)
+
+
+@pytest.mark.slow
+def test_held_out_folders_do_not_change_what_the_models_learn(spark, data_dir, tmp_path):
+    data = Snapshot(spark, f"{data_dir}/sf0.01")
+    cutoff = data.period.before_end(queries.HELD_OUT_DAYS)
+    # Made-up rows: the held-out ones once more, with other users, channels and places.
+    others = F.col("event").withField("subscription_channel", F.lit(1).cast("long"))
+    for field in ("message_from", "message_to", "user", "reaction_from"):
+        others = others.withField(field, -F.col(f"event.{field}") % 40 - 1)
+    held_out = data.events.where((F.col("folder_date") > cutoff) & (day_of(event_time()) > cutoff))
+    added = held_out.withColumns({"event": others, "lat": F.lit(-32.0), "lon": F.round("lon", -1)})
+    data.events.union(added).write.parquet(f"{tmp_path}/geo_events.parquet")
+    data.cities.write.parquet(f"{tmp_path}/geo_cities.parquet")
+
+    def compare(model):
+        usual, changed = (model(spark, folder).collect() for folder in (data.folder, str(tmp_path)))
+        assert usual
+        assert_rows([row for row in changed if row[0] >= 0], usual)
+
+    models = (queries.next_city_model, queries.friend_link_model, queries.channel_recommendations)
+    side_by_side(spark, *(partial(compare, model) for model in models))
+
+
 def test_made_up_robots_are_caught_and_people_are_not(spark):
     chance = random.Random(3)
 
