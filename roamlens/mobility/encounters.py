@@ -13,7 +13,8 @@ from roamlens.operators.overlap import jaccard, overlapping_pairs
 from roamlens.operators.proximity import cube_of, in_space, with_cubes_in_reach
 from roamlens.operators.ranking import first_per_group
 from roamlens.operators.skew import Lookup, block_join
-from roamlens.scratch import stage
+from roamlens.scratch import stage, stage_measured
+from roamlens.social.relations import PAIR, as_pair
 
 FOOTPRINT_CELLS_PER_DEGREE = 32
 
@@ -30,37 +31,69 @@ def user_encounters(
 ) -> DataFrame:
     """Pairs of users with events that are close in both space and time.
 
-    A meeting is dated by its earlier event, so every event only looks ahead, into the cells of
-    space and time that it can reach.
+    A user's events at one position in one slot of the length `within` are merged into a *visit*,
+    and only visits are compared. A meeting is dated by its earlier event, so every visit only looks
+    ahead, into the cells of space and time that it can reach.
     """
-    side_km, slot_length = 5 * radius_km, 4 * within
-    moment = ["user_id", "event_ts", "lat", "lon"]
-    moments = in_space(stage(points.select(*moment).distinct(), "moments"))
-    horizon = F.col("event_ts") + duration(within)
+    side_km, slot_length, reach = 5 * radius_km, 4 * within, duration(within)
+    slot = F.struct(day_of().alias("day"), time_slot("event_ts", within).alias("number"))
+    key = F.struct("user_id", "lat", "lon", slot.alias("slot"))
+    moments = points.select(key.alias("visit"), "event_ts")
+    ends = F.min("event_ts").alias("event_ts"), F.max("event_ts").alias("until")
+    visit = ["user_id", "event_ts", "until", "lat", "lon"]
+    visits = moments.groupBy("visit").agg(*ends).select("*", "visit.*").select(*visit)
+    visits = in_space(stage(visits, "visits"))
+
+    horizon = F.col("until") + reach
     own_slot, last_slot = time_slot("event_ts", slot_length), time_slot(horizon, slot_length)
     seekers = with_cubes_in_reach(
-        moments.withColumn("slot", F.explode(F.sequence(own_slot, last_slot))), side_km, radius_km
-    ).select(F.xxhash64("cube", "slot").alias("cell"), *moment)
-    present = moments.select(F.xxhash64(cube_of(side_km), own_slot), *moment).toDF(
-        "cell", "other", "other_ts", "other_lat", "other_lon"
+        visits.withColumn("slot", F.explode(F.sequence(own_slot, last_slot))), side_km, radius_km
+    ).select(F.xxhash64("cube", "slot").alias("cell"), *visit)
+    present = visits.select(F.xxhash64(cube_of(side_km), own_slot), *visit).toDF(
+        "cell", "other", "other_ts", "other_until", "other_lat", "other_lon"
     )
     seekers, present = _keep_regulars_apart(seekers, present)
     in_time = F.expr("user_id != other and other_ts >= event_ts") & (F.col("other_ts") <= horizon)
     distance = F.when(in_time, distance_km("lat", "lon", "other_lat", "other_lon"))
-    return (
+
+    # The first events of a visit may be too early for the other one. Its ends do not tell which.
+    not_before = F.col("other_ts") - reach
+    question = F.struct(key.alias("visit"), not_before.alias("ts"))
+    doubt = F.when(F.col("event_ts") < not_before, question)
+    meetings = (
         block_join(seekers, present, ["cell"])
         .where(distance <= radius_km)
-        .groupBy(
-            F.least("user_id", "other").alias("user_left"),
-            F.greatest("user_id", "other").alias("user_right"),
-        )
+        .groupBy(*as_pair("user_id", "other"), day_of().alias("day"), doubt.alias("doubt"))
         .agg(
-            F.count_distinct(day_of()).alias("days"),
             F.min("event_ts").alias("first_ts"),
-            F.max("event_ts").alias("last_ts"),
+            F.max(F.least("until", "other_until")).alias("last_ts"),
             F.min(distance).alias("min_km"),
         )
     )
+    meetings, doubts = stage_measured(meetings, "meetings", F.count("doubt"))
+    if doubts:
+        settled = _with_first_event_in_time(meetings.where("doubt is not null"), moments)
+        meetings = meetings.where("doubt is null").unionByName(settled)
+    return meetings.groupBy(*PAIR).agg(
+        F.count_distinct("day").alias("days"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.min("min_km").alias("min_km"),
+    )
+
+
+def _with_first_event_in_time(meetings: DataFrame, moments: DataFrame) -> DataFrame:
+    """An as-of join: `first_ts` becomes the first event of `doubt.visit` from `doubt.ts` on."""
+    asking = meetings.withColumns({"visit": F.col("doubt.visit"), "event_ts": F.col("doubt.ts")})
+    offered = moments.distinct().join(asking, "visit", "semi")
+    is_event = F.isnull("doubt")
+    backwards = Window.partitionBy("visit").orderBy(F.desc("event_ts"))
+    return (
+        asking.unionByName(offered, allowMissingColumns=True)
+        .withColumn("first_ts", F.min(F.when(is_event, F.col("event_ts"))).over(backwards))
+        .where(~is_event)
+        .select(*meetings.columns)
+    )
 
 
 def _keep_regulars_apart(seekers: DataFrame, present: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roamlens.events.locate import sightings
 from roamlens.mobility.positions import last_positions
 from roamlens.operators.components import connected_components
-from roamlens.social import graph, relations, similarity, suggestions
+from roamlens.social import graph, relations, separation, similarity, suggestions
 from roamlens.social.relations import PAIR
 from roamlens.sources.snapshot import Snapshot
 from roamlens.visits.homes import daily_spans, extended, home_cities
@@ -62,7 +62,7 @@ def suggestion_hops(spark: SparkSession, folder: str) -> DataFrame:
     """Degrees of separation between the two users of each friend suggestion."""
     events = Snapshot(spark, folder).events
     pairs = suggestions.suggested_pairs(events, last_positions(events)).select(*PAIR)
-    return graph.with_hops(pairs, relations.contacts(events))
+    return separation.with_hops(pairs, relations.contacts(events))
 
 
 def contact_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Friend suggestions: users who are near each other, share a channel and never exchanged a message.
 
 Followers are joined on channel *and* place at once. Neither the pairs of a large channel nor the
-pairs of a crowded place are ever listed, only those that are both.
+pairs of a crowded place are ever listed, only those that are both. Where the answer is a ranking or
+a count, not even these are: users at one spot with the same channels are matched as one *circle*.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,9 +20,9 @@ from roamlens.functions.geo import distance_km
 from roamlens.mobility.positions import NEARBY_KM, last_positions, spots
 from roamlens.operators.proximity import neighbour_groups, pairs_within
 from roamlens.operators.ranking import top_per_group
-from roamlens.operators.skew import Lookup
+from roamlens.operators.skew import HotKeys, Lookup
 from roamlens.scratch import stage
-from roamlens.social.relations import PAIR, both_ways, first_exchanges, follows
+from roamlens.social.relations import PAIR, as_pair, both_ways, first_exchanges, follows
 
 BACKTEST_BANDS_M = (250, 500, 1000)
 
@@ -68,16 +70,83 @@ def as_of_each(events: DataFrame, days: Sequence[date]) -> DataFrame:
     return copies.where("folder_date <= as_of")
 
 
+def circles(followed: DataFrame, positions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Users who stand at one spot and follow the same channels, under the lowest of their ids.
+
+    The first table has each `user_id` with their `circle`. The second has the close circles
+    `user_left` <= `user_right` with shared `channels`, `distance_km` and their number of `pairs`.
+    """
+    channels = followed.groupBy("user_id").agg(F.sort_array(F.collect_list("channel_id")))
+    users = channels.toDF("user_id", "channels").join(positions, "user_id")
+    users = stage(users.selectExpr("user_id", "struct(lat, lon, channels) AS traits"), "users")
+    totals = F.min("user_id").alias("circle"), F.count("*").alias("weight")
+    alike = Lookup(users.groupBy("traits").agg(*totals), "traits")
+    placed = alike.table.selectExpr(
+        "circle", "weight", "traits.lat", "traits.lon", "explode(traits.channels) AS channel"
+    )
+    pairs = F.when(
+        F.col("left.circle") < F.col("right.circle"), F.col("left.weight") * F.col("right.weight")
+    ).otherwise(F.expr("left.weight * (left.weight - 1) div 2"))
+    close = (
+        pairs_within(placed, placed, NEARBY_KM, on=["channel"])
+        .where((F.col("left.circle") <= F.col("right.circle")) & (pairs > 0))
+        .groupBy(*as_pair("left.circle", "right.circle"), pairs.alias("pairs"))
+        .agg(
+            F.sort_array(F.collect_list("channel")).alias("channels"),
+            F.min("distance_km").alias("distance_km"),
+        )
+    )
+    return stage(alike.join(users).select("user_id", "circle"), "members"), stage(close, "circles")
+
+
 def top_suggestions(events: DataFrame, count: int = 5) -> DataFrame:
-    """Each user's best suggestions: most shared channels first, then the nearest."""
-    channels = F.sort_array(F.collect_list("channel_id")).alias("channels")
-    offers = both_ways(suggested_pairs(events, last_positions(events), channels), "other_user")
-    order = [F.size("channels").desc(), "distance_km", "other_user"]
-    return top_per_group(offers, ["user_id"], order, count, "suggestion_rank").select(
+    """Each user's best suggestions: most shared channels first, then the nearest.
+
+    The members of a circle rank all others alike, and only skip themselves and those they have
+    written with. So each circle gets one list, as long as its most demanding member needs.
+    """
+    positions = Lookup(last_positions(events).drop("position_ts"), "user_id")
+    members, close = circles(follows(events), positions.table)
+    writers = stage(_nearby_writers(events, positions).select(*PAIR), "writers")
+    known = both_ways(writers, "other_user")
+    needs = members.join(known.groupBy("user_id").count(), "user_id", "left").select(
+        "user_id", "circle", (F.zeroifnull("count") + count + 1).cast("int").alias("need")
+    )
+    lengths = Lookup(needs.groupBy("circle").agg(F.max("need").alias("need")), "circle")
+
+    def best(offers: DataFrame, tie_break: str) -> DataFrame:
+        order = [F.size("channels").desc(), "distance_km", tie_break]
+        place = F.row_number().over(Window.partitionBy("circle").orderBy(*order))
+        return offers.withColumn("place", place).where("place <= need")
+
+    ends = F.array_distinct(F.array(F.array(*PAIR), F.array(*reversed(PAIR))))
+    offers = close.withColumn("ends", F.explode(ends)).selectExpr(
+        "ends[0] AS circle", "ends[1] AS other_circle", "channels", "distance_km"
+    )
+    # Every circle that ranks higher has a better member, which leaves this one fewer seats.
+    seats = F.explode(F.sequence(F.lit(1), F.col("need") - F.col("place") + 1))
+    offers = best(lengths.join(offers), "other_circle").withColumn("seat", seats)
+    longest = lengths.table.agg(F.max("need")).first()[0] or 1
+    others = members.toDF("other_user", "other_circle")
+    seated = top_per_group(others, ["other_circle"], ["other_user"], longest, "seat")
+    lists = best(Lookup(seated, "other_circle", "seat").join(offers), "other_user").drop("need")
+    wanted = needs.withColumn("place", F.explode(F.sequence(F.lit(1), "need")))
+    offered = Lookup(lists, "circle", "place").join(wanted)
+    strangers = offered.where("user_id != other_user").join(known, known.columns, "anti")
+    return top_per_group(strangers, ["user_id"], ["place"], count, "suggestion_rank").select(
         "user_id", "suggestion_rank", "other_user", "channels", "distance_km"
     )
 
 
+def _nearby_writers(events: DataFrame, positions: Lookup) -> DataFrame:
+    """The pairs with a message between them who are near each other."""
+    writers = positions.join(first_exchanges(events), user_id="user_left", lat="y", lon="x")
+    writers = positions.join(writers, user_id="user_right").select(
+        *PAIR, "first_folder", distance_km("y", "x", "lat", "lon").alias("distance_km")
+    )
+    return writers.where(F.col("distance_km") <= NEARBY_KM)
+
+
 def suggestion_changes(events: DataFrame, zones: Zones, old_day: date, new_day: date) -> DataFrame:
     """What turns the suggestions of one day into those of a later one, and why."""
     by = ["as_of"]
@@ -108,38 +177,35 @@ def suggestion_changes(events: DataFrame, zones: Zones, old_day: date, new_day:
 def backtest(events: DataFrame, cutoff: date) -> DataFrame:
     """How often nearby strangers at the cutoff wrote later, by distance band and shared channels.
 
-    Most nearby pairs share nothing and never write. They are not listed: all nearby pairs are
-    counted in bulk, and the listed ones, which share a channel or wrote, are taken off.
+    Only the pairs who wrote are listed. All nearby pairs are counted in bulk as sharing nothing,
+    the pairs of close circles are moved to their own rows, and those who had written are taken off.
     """
     past = delivered_by(events, cutoff)
     positions = Lookup(last_positions(past).drop("position_ts"), "user_id")
     radii_km = [metres / 1000 for metres in BACKTEST_BANDS_M]
-
-    sharing = close_followers(follows(past), positions.table, F.count("*").alias("channels"))
-    writers = positions.join(first_exchanges(events), user_id="user_left", lat="y", lon="x")
-    writers = positions.join(writers, user_id="user_right").select(
-        *PAIR, "first_folder", distance_km("y", "x", "lat", "lon").alias("writers_km")
-    )
-    apart_km = F.coalesce("distance_km", "writers_km")
-    listed = (
-        sharing.join(writers.where(F.col("writers_km") <= NEARBY_KM), PAIR, "full")
-        .groupBy(
-            sum((apart_km > radius).cast("int") for radius in radii_km).alias("band"),
-            F.least(F.zeroifnull("channels"), F.lit(2)).cast("int").alias("shared_channels"),
-        )
-        .agg(
-            F.count("*").alias("listed"),
-            (F.count("*") - F.count_if(F.col("first_folder") <= cutoff)).alias("pairs"),
-            F.count_if(F.col("first_folder") > cutoff).alias("connected"),
-        )
-    )
-    listed = stage(listed, "backtest")
-    unlisted = _count_nearby_pairs(positions.table, radii_km).union(
-        listed.select("band", -F.col("listed"))
+    members, close = circles(follows(past), positions.table)
+
+    circle_of = Lookup(members, "user_id")
+    writers = circle_of.join(_nearby_writers(events, positions), "left", user_id="user_left")
+    writers = circle_of.join(writers, "left", user_id="user_right", circle="other_circle")
+    # A user without channels is in no circle. Their own id then matches none.
+    own = {"circle": F.coalesce("circle", "user_left")}
+    own["other_circle"] = F.coalesce("other_circle", "user_right")
+    writers = writers.withColumns(own).select(*as_pair(*own), "first_folder", "distance_km")
+    writers = HotKeys.of(writers, PAIR).join(writers, close.select(*PAIR, "channels"), "left")
+
+    band = sum((F.col("distance_km") > radius).cast("int") for radius in radii_km).alias("band")
+    shared, none = F.least(F.zeroifnull(F.array_size("channels")), F.lit(2)), F.lit(0)
+    wrote_later = (F.col("first_folder") > cutoff).cast("long")
+    entries = (
+        _count_nearby_pairs(positions.table, radii_km).select("band", none, "pairs", none),
+        close.select(band, none, -F.col("pairs"), none),
+        close.select(band, shared, "pairs", none),
+        writers.select(band, shared, wrote_later - 1, wrote_later),
     )
     return (
-        listed.unionByName(unlisted, allowMissingColumns=True)
-        .fillna(0)
+        reduce(DataFrame.union, entries)
+        .toDF("band", "shared_channels", "pairs", "connected")
         .groupBy(F.get(F.lit(list(BACKTEST_BANDS_M)), "band").alias("band_m"), "shared_channels")
         .agg(F.sum("pairs").alias("pairs"), F.sum("connected").alias("connected"))
         .where("pairs > 0")
