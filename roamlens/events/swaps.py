@@ -13,7 +13,8 @@ from roamlens.events.locate import Zones
 from roamlens.functions.geo import on_globe
 from roamlens.scratch import stage
 
-# A position is swapped if it is this far from every zone as sent, and this near one when turned.
+# Where both readings are on the globe, a position is swapped if it is this far from every zone as
+# sent, and this near one when turned.
 REMOTE_KM = 1_000.0
 PLAUSIBLE_KM = 100.0
 
@@ -21,15 +22,18 @@ PLAUSIBLE_KM = 100.0
 def repair_swaps(located: DataFrame, zones: Zones) -> DataFrame:
     """The located events that only make sense when turned, with their position and zone corrected.
 
-    A position off the globe needs no test of remoteness. `sent_zone_id` is the zone that the marts
-    gave the event.
+    A position that is on the globe only when turned counts wherever it then lies. `sent_zone_id` is
+    the zone that the marts gave the event.
     """
     doubtful = located.where(~on_globe() | (F.col("distance_km") > REMOTE_KM))
     turned = (
-        doubtful.withColumns({"lat": F.col("lon"), "lon": F.col("lat")})
+        doubtful.withColumn("was_possible", on_globe())
+        .withColumns({"lat": F.col("lon"), "lon": F.col("lat")})
         .withColumnRenamed("zone_id", "sent_zone_id")
         .drop("city", "distance_km")
         .where(on_globe())
     )
     # The few doubtful rows are staged, which keeps the code for the scan of all events small.
-    return zones.locate(stage(turned, "turned")).where(F.col("distance_km") <= PLAUSIBLE_KM)
+    relocated = zones.locate(stage(turned, "turned"))
+    is_swap = ~F.col("was_possible") | (F.col("distance_km") <= PLAUSIBLE_KM)
+    return relocated.where(is_swap).drop("was_possible")
