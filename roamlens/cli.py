@@ -16,13 +16,16 @@ from roamlens.events import intake
 from roamlens.events.locate import Zones, located_events
 from roamlens.events.time_zones import zones_with_clocks
 from roamlens.functions.times import Period
-from roamlens.plans import backfill, marts_job
+from roamlens.plans import backfill, erasure, marts_job
 from roamlens.plans.incremental import IncrementalUserMart, IncrementalZoneMart
+from roamlens.plans.nightly import NightlyJob
 from roamlens.scratch import staging_scope
 from roamlens.session import build_session
-from roamlens.sources import directory, schemas, sinks
+from roamlens.sources import directory, files, schemas, sinks
 from roamlens.sources.day_folders import DayFolders
 from roamlens.streaming import complete, timely
+from roamlens.streaming.job import DAYS_PER_BATCH
+from roamlens.visits.homes import HOME_DAYS
 
 Command = Callable[[SparkSession], DataFrame | None]
 
@@ -42,6 +45,8 @@ STREAMS = {
     "message-replies": timely.MessageReplies,
 }
 
+_PUBLISH_HELP = "also write the whole result to this path, as plain Parquet"
+
 
 def day(text: str) -> date:
     if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
@@ -49,6 +54,12 @@ def day(text: str) -> date:
     return date.fromisoformat(text)
 
 
+def positive(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError("the number must be at least 1")
+    return int(text)
+
+
 def _marts(args: argparse.Namespace) -> Command:
     job = marts_job.MartsJob(
         args.date,
@@ -70,6 +81,21 @@ def _marts(args: argparse.Namespace) -> Command:
     return run
 
 
+def _nightly(args: argparse.Namespace) -> Command:
+    job = NightlyJob(
+        args.date, args.events_path, args.output_path, args.cities, args.time_zones, args.home_days
+    )
+    return lambda spark: marts_job.summarize(job.run(spark))
+
+
+def _erase(args: argparse.Namespace) -> Command:
+    def run(spark: SparkSession) -> DataFrame:
+        job = erasure.Erasure(DayFolders(spark, args.events_path), args.output_path)
+        return job.run(args.date, args.keep_days)
+
+    return run
+
+
 def _update(args: argparse.Namespace) -> Command:
     def run(spark: SparkSession) -> None:
         source, zones = _inputs(spark, args)
@@ -78,8 +104,10 @@ def _update(args: argparse.Namespace) -> Command:
         else:
             time_zones = directory.load_time_zones(spark, args.time_zones)
             zones = zones_with_clocks(zones.table, time_zones)
-            mart = IncrementalUserMart(source, zones, args.output_path)
+            mart = IncrementalUserMart(source, zones, args.output_path, args.home_days)
         (mart.load if args.first_load else mart.update)(args.date)
+        if args.publish:
+            sinks.overwrite(mart.read(), args.publish)
 
     return run
 
@@ -112,27 +140,42 @@ def _rezone(args: argparse.Namespace) -> Command:
 
 def _intake(args: argparse.Namespace) -> Command:
     job, schema = INTAKE[args.name]
-    return lambda spark: job(DayFolders(spark, args.events_path, schema).read(), args.output_path)
+
+    def run(spark: SparkSession) -> DataFrame:
+        files.check_paths(spark, [args.events_path], [args.output_path])
+        return job(DayFolders(spark, args.events_path, schema).read(), args.output_path)
+
+    return run
 
 
 def _stream(args: argparse.Namespace) -> Command:
     def run(spark: SparkSession) -> None:
-        job = STREAMS[args.name](*_inputs(spark, args), args.output_path)
+        job = STREAMS[args.name](*_inputs(spark, args), args.output_path, args.days_per_batch)
+        job.catch_up()
+        if args.publish:
+            sinks.overwrite(job.read(), args.publish)
         if args.every:
             job.start(processingTime=args.every)
             spark.streams.awaitAnyTermination()
-        else:
-            job.catch_up()
 
     return run
 
 
 def _report(args: argparse.Namespace) -> Command:
     query, table = catalog.queries()[args.name], f"{args.output_path}/{args.name}"
-    return lambda spark: sinks.publish(query(spark, args.snapshot_path), table)
+
+    def run(spark: SparkSession) -> DataFrame:
+        files.check_paths(spark, [args.snapshot_path], [table])
+        return sinks.publish(query(spark, args.snapshot_path), table)
+
+    return run
 
 
 def _inputs(spark: SparkSession, args: argparse.Namespace) -> tuple[DayFolders, Zones]:
+    """The events and zones, once it is sure that all inputs exist and none will be replaced."""
+    inputs = map(vars(args).get, ("events_path", "cities", "new_cities", "time_zones"))
+    outputs = map(vars(args).get, ("output_path", "publish"))
+    files.check_paths(spark, inputs, filter(None, outputs))
     return DayFolders(spark, args.events_path), Zones(directory.load_zones(spark, args.cities))
 
 
@@ -159,6 +202,10 @@ def _add_time_zones(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--time-zones", help="Parquet table of tz_name (default: all IANA names)")
 
 
+def _add_home_days(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--home-days", type=positive, default=HOME_DAYS, help="days in a row")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="roamlens")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -177,6 +224,21 @@ def _parser() -> argparse.ArgumentParser:
     marts.add_argument("--by-year", action="store_true", help="keep years apart in the zone mart")
     marts.set_defaults(build=_marts)
 
+    nightly = commands.add_parser("nightly", help="take in new folders and publish all three marts")
+    nightly.add_argument("date", type=day, help="the last day folder to take in")
+    _add_paths(nightly)
+    _add_cities(nightly)
+    _add_time_zones(nightly)
+    _add_home_days(nightly)
+    nightly.set_defaults(build=_nightly)
+
+    erase = commands.add_parser("erase", help="erase dormant accounts from the folders, for good")
+    erase.add_argument("date", type=day, help="the last of the days that keep an account")
+    erase.add_argument("events_path", help="the day folders, which are rewritten in place")
+    erase.add_argument("output_path", help="folder for the job's journal and report")
+    erase.add_argument("--keep-days", type=positive, default=erasure.KEEP_DAYS)
+    erase.set_defaults(build=_erase)
+
     update = commands.add_parser("update", help="merge one day folder into a stored mart")
     update.add_argument("mart", choices=["user", "zone"])
     update.add_argument("date", type=day)
@@ -184,6 +246,8 @@ def _parser() -> argparse.ArgumentParser:
     _add_cities(update)
     _add_time_zones(update)
     update.add_argument("--first-load", action="store_true", help="read all folders up to the date")
+    _add_home_days(update)
+    update.add_argument("--publish", help=_PUBLISH_HELP)
     update.set_defaults(build=_update)
 
     past = commands.add_parser("backfill", help="latest and home cities for past run dates")
@@ -209,7 +273,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     _add_paths(stream)
     _add_cities(stream)
-    stream.add_argument("--every", help="keep running, with a batch every e.g. '5 minutes'")
+    stream.add_argument("--days-per-batch", type=positive, default=DAYS_PER_BATCH)
+    ending = stream.add_mutually_exclusive_group()
+    ending.add_argument("--publish", help=_PUBLISH_HELP)
+    ending.add_argument("--every", help="keep running, with a batch every e.g. '5 minutes'")
     stream.set_defaults(build=_stream)
 
     report = commands.add_parser("report", help="run a query on a snapshot and store its result")

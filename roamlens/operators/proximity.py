@@ -51,6 +51,14 @@ def _gap(value: Column, low: Column, high: Column) -> Column:
     return F.greatest(low - value, value - high, F.lit(0.0))
 
 
+def around(points: DataFrame, centres: DataFrame, radius_km: float) -> DataFrame:
+    """The points within the radius of any centre, and some that are a little farther."""
+    side_km = 2 * radius_km
+    cubes = with_cubes_in_reach(in_space(centres), side_km, radius_km).select("cube").distinct()
+    homes = in_space(points).withColumn("cube", cube_of(side_km))
+    return Lookup(cubes, "cube").join(homes, "semi").select(*points.columns)
+
+
 def pairs_within(
     left: DataFrame, right: DataFrame, radius_km: float, on: Sequence[str] = ()
 ) -> DataFrame:

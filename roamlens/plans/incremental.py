@@ -19,6 +19,7 @@ from roamlens.operators.skew import Lookup
 from roamlens.operators.timeline import Slicing
 from roamlens.plans import marts
 from roamlens.scratch import staging_scope
+from roamlens.social.stored_suggestions import StoredSuggestions, relevant
 from roamlens.sources.batch_folders import BatchFolders
 from roamlens.sources.day_folders import DayFolders
 from roamlens.sources.sinks import overwrite_folders, read_back
@@ -103,7 +104,7 @@ class IncrementalUserMart(IncrementalMart):
         super().__init__(source, zones)
         self.home_days = home_days
         self.sightings = BatchFolders(self.spark, f"{path}/sightings", self._SIGHTINGS)
-        self.users = StateTable(self.spark, f"{path}/mart", self._USERS)
+        self.users = StateTable(self.spark, f"{path}/mart", self._USERS, ["user_id"])
 
     def read(self) -> DataFrame:
         return self.users.read().select(*marts.USER_COLUMNS)
@@ -113,7 +114,7 @@ class IncrementalUserMart(IncrementalMart):
         seen = self.sightings.write(seen, batch, "week")
         version = self.users.version()
         if version is None:
-            self.users.write(self._users(self._stays(seen, Slicing.of(seen))), 0)
+            self.users.upsert(self._users(self._stays(seen, Slicing.of(seen))), 0)
             return
         touched = Lookup(seen.select(*_USER_WEEK).distinct(), *_USER_WEEK)
         weeks = self.sightings.partitions(batch, "week")
@@ -123,7 +124,7 @@ class IncrementalUserMart(IncrementalMart):
         stored = self.users.read().join(changed, "user_id", "semi")
         known = stored.select("user_id", F.inline("stays"))
         reused = touched.join(known.withColumn("week", week_number("last_ts")), "anti").drop("week")
-        self.users.upsert(self._users(reused.unionByName(redone)), changed, version + 1)
+        self.users.upsert(self._users(reused.unionByName(redone)), version + 1)
 
     def _stays(self, seen: DataFrame, slicing: Slicing) -> DataFrame:
         timeline = travel.in_order(seen.drop("week"), slicing)
@@ -132,3 +133,18 @@ class IncrementalUserMart(IncrementalMart):
     def _users(self, stays: DataFrame) -> DataFrame:
         packed = homes.packed_spans()
         return marts.user_mart_from_stays(stays, self.zones, self.home_days, stays=packed)
+
+
+class IncrementalSuggestions(IncrementalMart):
+    """The pairs of the pair mart, each with its zone and distance."""
+
+    def __init__(self, source: DayFolders, zones: Zones, path: str):
+        super().__init__(source, zones)
+        self.stored = StoredSuggestions(self.spark, zones, path)
+
+    def read(self) -> DataFrame:
+        return self.stored.read()
+
+    def _take(self, events: DataFrame, batch: int) -> None:
+        version = self.stored.suggestions.version()
+        self.stored.update(relevant(events), 0 if version is None else version + 1)

@@ -96,7 +96,12 @@ def pair_mart(events: DataFrame, zones: Zones, as_of: datetime, strict: bool = F
     Pairs whose zone has no `tz_name` are left out.
     """
     positions = in_zones((all_last_positions if strict else last_positions)(events), zones)
+    return dated_pairs(suggested_pairs(events, positions, left_zone()), zones, as_of)
+
+
+def dated_pairs(pairs: DataFrame, zones: Zones, as_of: datetime) -> DataFrame:
+    """The rows of the pair mart, from suggested pairs that have a `zone_id`."""
     now = F.lit(as_of.isoformat()).cast("timestamp_ntz")
-    return zones.attach(suggested_pairs(events, positions, left_zone()), "tz_name").select(
+    return zones.attach(pairs, "tz_name").select(
         *PAIR, day_of(now).alias("processed_dttm"), "zone_id", wall_clock(now).alias("local_time")
     )

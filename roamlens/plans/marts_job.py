@@ -16,12 +16,13 @@ from roamlens.plans import marts
 from roamlens.scratch import staging_scope
 from roamlens.session import side_by_side
 from roamlens.social.relations import both_ways
-from roamlens.sources import directory
+from roamlens.sources import directory, files
 from roamlens.sources.day_folders import DayFolders
 from roamlens.sources.sinks import publish
 
 log = logging.getLogger(__name__)
 
+MARTS = ("user", "zone", "pair")
 PREVIEW_ROWS = 20
 
 
@@ -30,6 +31,10 @@ def processing_time(last_day: date) -> datetime:
     return datetime.combine(last_day + timedelta(days=1), time.min)
 
 
+def mart_paths(output_path: str) -> dict[str, str]:
+    return {name: f"{output_path}/{name}_mart" for name in MARTS}
+
+
 def check_window(days_count: int, home_days: int) -> None:
     if days_count < 1 or home_days < 1:
         raise ValueError("days_count and home_days must be at least 1")
@@ -55,31 +60,37 @@ class MartsJob:
         check_window(self.days_count, self.home_days)
 
     def run(self, spark: SparkSession) -> dict[str, DataFrame]:
-        """Replace the three marts, whatever an earlier run left, and return them as stored."""
+        """Replace the three marts, whatever an earlier run left, and return them as stored.
+
+        Nothing is written if an input is missing, or lies in a folder that would be replaced.
+        """
+        cities_path = self.cities_path or f"{self.output_path}/{directory.CITY_FILE}"
+        paths = mart_paths(self.output_path)
+        inputs = (self.events_path, cities_path, self.time_zones_path)
+        files.check_paths(spark, inputs, paths.values())
         window = Period.ending(self.date, self.days_count)
         source = DayFolders(spark, self.events_path)
         if missing := source.missing_days(window):
             log.warning("no folder for %s", ", ".join(map(str, missing)))
         events = source.read(window)
-        cities_path = self.cities_path or f"{self.output_path}/{directory.CITY_FILE}"
         time_zones = directory.load_time_zones(spark, self.time_zones_path)
         zones = zones_with_clocks(directory.load_zones(spark, cities_path), time_zones, self.strict)
 
         def users() -> DataFrame:
             mart = marts.user_mart(events, zones, self.home_days)
-            return publish(mart, f"{self.output_path}/user_mart")
+            return publish(mart, paths["user"])
 
         def activity() -> DataFrame:
             mart = marts.zone_mart(events, zones, self.by_year)
             folders = ("year", *marts.ZONE_FOLDERS) if self.by_year else marts.ZONE_FOLDERS
-            return publish(mart, f"{self.output_path}/zone_mart", *folders)
+            return publish(mart, paths["zone"], *folders)
 
         def pairs() -> DataFrame:
             mart = marts.pair_mart(events, zones, processing_time(self.date), self.strict)
-            return publish(mart, f"{self.output_path}/pair_mart")
+            return publish(mart, paths["pair"])
 
         with staging_scope(spark):
-            return dict(zip(("user", "zone", "pair"), side_by_side(spark, users, activity, pairs)))
+            return dict(zip(MARTS, side_by_side(spark, users, activity, pairs)))
 
 
 def preview(stored: dict[str, DataFrame]) -> None:

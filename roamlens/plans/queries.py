@@ -15,6 +15,7 @@ from roamlens import cli
 from roamlens.events.locate import Zones, located_events
 from roamlens.events.time_zones import zones_with_clocks
 from roamlens.plans import backfill, marts
+from roamlens.plans.erasure import Erasure
 from roamlens.plans.incremental import IncrementalMart, IncrementalUserMart, IncrementalZoneMart
 from roamlens.plans.marts_job import processing_time
 from roamlens.scratch import scratch_path, staging_scope
@@ -111,6 +112,14 @@ def user_mart_upsert(spark: SparkSession, folder: str) -> DataFrame:
         return _load_then_update(IncrementalUserMart(source, zones, output))
 
 
+def dormant_user_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase the accounts that were silent for eight weeks from day folders, and count every row."""
+    data, work = Snapshot(spark, folder), scratch_path(spark, "erasure")
+    with staging_scope(spark):
+        source = data.export_day_folders()
+        return Erasure(source, work).run(source.period().last)
+
+
 def user_city_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's latest and home city for every past date of the daily run."""
     data = Snapshot(spark, folder)

@@ -12,11 +12,13 @@ from roamlens.sources import files
 from roamlens.sources.sinks import overwrite
 
 _KEY = "batch"
+# Hadoop's own marker, `_SUCCESS`, can be turned off.
+_MARK = ".complete"
 
 
 @dataclass(frozen=True)
 class BatchFolders:
-    """One Parquet folder `batch=N` per update, which counts once Spark has marked it complete.
+    """One Parquet folder `batch=N` per update, which counts once it is marked as complete.
 
     An update only ever writes its own folder and never reads it, so it can be repeated after a
     stop at any point.
@@ -29,19 +31,16 @@ class BatchFolders:
     def write(self, rows: DataFrame, batch: int, *folders: str, regroup: bool = True) -> DataFrame:
         """Store the rows of an update and return them as stored."""
         overwrite(rows, f"{self.path}/{_KEY}={batch}", *folders, regroup=regroup)
+        files.mark(self.spark, f"{self.path}/{_KEY}={batch}/{_MARK}")
         return self.read([batch])
 
-    def add(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store and return those of the distinct, non-null `rows` that no other update holds."""
-        return self.write(rows.join(self.read_all(but=batch), rows.columns, "anti"), batch)
-
     def read(self, batches: Iterable[int]) -> DataFrame:
         names = [f"{_KEY}={batch}" for batch in batches]
         return files.read_partitions(self.spark, self.path, names, self.schema).drop(_KEY)
 
     def read_all(self, but: int | None = None) -> DataFrame:
         """The rows of all complete updates, `but` those of one that is being repeated."""
-        return self.read(n for n in self._numbers() if n != but and self._is_complete(n))
+        return self.read(n for n in self._numbers() if n != but)
 
     def partitions(self, batch: int, column: str) -> list[int]:
         """The values of the whole-number `column` by which an update was split into folders."""
@@ -49,8 +48,7 @@ class BatchFolders:
 
     def latest(self, before: float = math.inf) -> int | None:
         """The number of the last complete update."""
-        earlier = (n for n in reversed(self._numbers()) if n < before)
-        return next(filter(self._is_complete, earlier), None)
+        return max((n for n in self._numbers() if n < before), default=None)
 
     def read_latest(self, before: float = math.inf) -> DataFrame:
         """The rows of the last complete update; none if there has been no update."""
@@ -58,7 +56,5 @@ class BatchFolders:
         return self.read([] if batch is None else [batch])
 
     def _numbers(self) -> list[int]:
-        return files.list_keys(self.spark, self.path, _KEY, int)
-
-    def _is_complete(self, batch: int) -> bool:
-        return files.exists(self.spark, f"{self.path}/{_KEY}={batch}/_SUCCESS")
+        marked = files.find(self.spark, self.path, f"{_KEY}=*/{_MARK}")
+        return [int(folder.partition("=")[2]) for folder, _ in marked]

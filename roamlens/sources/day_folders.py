@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from roamlens.functions.times import Period
 from roamlens.sources import files, schemas
-from roamlens.sources.sinks import overwrite
+from roamlens.sources.sinks import overwrite, overwrite_folders
 
 _KEY = "date"
 
@@ -25,7 +26,9 @@ class DayFolders:
     schema: str = schemas.EVENTS
 
     def days(self) -> list[date]:
-        """The days that have a folder, oldest first."""
+        """The days that have a folder, oldest first. A missing table is an error, not empty."""
+        if not files.exists(self.spark, self.path):
+            raise files.InputError(f"no such input: {self.path}")
         return files.list_keys(self.spark, self.path, _KEY, date.fromisoformat)
 
     def period(self) -> Period:
@@ -43,9 +46,21 @@ class DayFolders:
         rows = files.read_partitions(self.spark, self.path, names, self._stored_schema())
         return rows.withColumnRenamed(_KEY, "folder_date")
 
-    def stream(self) -> DataFrame:
-        """The rows as a stream of files; a batch takes all files that came since the last one."""
-        rows = self.spark.readStream.schema(self._stored_schema()).parquet(self.path)
+    def as_stored(self) -> DayFolders:
+        """The table with every column that its files hold, so that a rewrite loses none."""
+        if not self.days():
+            return self
+        stored = self.spark.read.option("mergeSchema", True).parquet(self.path)
+        return replace(self, schema=stored.withColumnRenamed(_KEY, "folder_date").schema.toDDL())
+
+    def stream(self, last_day: date | None = None) -> DataFrame:
+        """The rows as a stream; a batch takes all new files, or those of folders up to a day."""
+        reader = self.spark.readStream.schema(self._stored_schema())
+        path = self.path
+        if last_day:
+            path += f"/{{{','.join(folder_name(day) for day in self.days() if day <= last_day)}}}"
+        # By default, Spark ignores files that are a week older than the newest one it has seen.
+        rows = reader.options(basePath=self.path, maxFileAge="36500d").parquet(path)
         return rows.withColumnRenamed(_KEY, "folder_date")
 
     def write(self, rows: DataFrame, regroup: bool = True) -> DayFolders:
@@ -53,6 +68,12 @@ class DayFolders:
         overwrite(rows.withColumnRenamed("folder_date", _KEY), self.path, _KEY, regroup=regroup)
         return self
 
+    def replace_days(self, rows: DataFrame, emptied: Iterable[date] = ()) -> None:
+        """Replace the contents of the folders that `rows` fall into, and of the `emptied` ones."""
+        overwrite_folders(rows.withColumnRenamed("folder_date", _KEY), self.path, _KEY)
+        for day in emptied:
+            overwrite(rows.drop("folder_date").limit(0), f"{self.path}/{folder_name(day)}")
+
     def append(self, rows: DataFrame) -> None:
         """Deliver further rows."""
         delivery = rows.withColumnRenamed("folder_date", _KEY).hint("rebalance", _KEY)

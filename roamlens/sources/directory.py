@@ -7,9 +7,11 @@ import zoneinfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roamlens.functions.parsing import has_text, parse_degrees, parse_id
 from roamlens.sources import schemas
+from roamlens.sources.files import InputError
 
 log = logging.getLogger(__name__)
 
@@ -26,8 +28,17 @@ _CITY_FILE_FORMAT = {
 
 
 def read_city_file(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a city file as text, exactly as written."""
-    return spark.read.schema(schemas.CITIES).options(**_CITY_FILE_FORMAT).csv(path)
+    """The rows of a city file as text, exactly as written.
+
+    The file is kept by hand, so its columns are found by their names, and further ones are ignored.
+    """
+    reader = spark.read.options(**_CITY_FILE_FORMAT)
+    header = [name.strip(" \ufeff").lower() for name in reader.csv(path).columns]
+    needed = StructType.fromDDL(schemas.CITIES).names
+    if unclear := [name for name in needed if header.count(name) != 1]:
+        raise InputError(f"{path} needs exactly one column named {', '.join(unclear)}")
+    names = (name if name in needed else f"unused_{n}" for n, name in enumerate(header))
+    return reader.schema(", ".join(f"{name} string" for name in names)).csv(path).select(*needed)
 
 
 def write_city_file(cities: DataFrame, path: str) -> None:

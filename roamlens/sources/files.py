@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable
+from itertools import combinations, product
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,10 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 
+class InputError(ValueError):
+    """A job refuses to start, because its inputs are missing or it would overwrite them."""
+
+
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as that file system takes it."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -22,6 +28,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def check_paths(spark: SparkSession, inputs: Iterable[str | None], outputs: Iterable[str]) -> None:
+    """Make sure that every named input exists, and that no output overlaps one or another."""
+    named, outputs = [path for path in inputs if path], list(outputs)
+    if missing := [path for path in named if not exists(spark, path)]:
+        raise InputError(f"no such input: {', '.join(missing)}")
+    for source, target in (*product(named, outputs), *combinations(outputs, 2)):
+        read, written = _qualified(spark, source), _qualified(spark, target)
+        if read.startswith(written) or written.startswith(read):
+            raise InputError(f"writing to {target} would replace data of {source}")
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    """The one spelling of a path, ending in a slash. Local links are followed."""
+    file_system, hadoop_path = resolve(spark, path)
+    uri = file_system.makeQualified(hadoop_path).toUri()
+    inner = os.path.realpath(uri.getPath()) if uri.getScheme() == "file" else uri.getPath()
+    return f"{uri.getScheme()}://{uri.getHost() or uri.getAuthority()}{inner.rstrip('/')}/"
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     file_system, hadoop_path = resolve(spark, path)
@@ -48,6 +73,13 @@ def list_keys(spark: SparkSession, table: str, column: str, parse: Callable[[str
     return sorted(parse(value) for key, _, value in pairs if key == column)
 
 
+def find(spark: SparkSession, table: str, pattern: str) -> list[tuple[str, str]]:
+    """The names of the folder and the file, for each match of a glob `folder/file` in a table."""
+    file_system, hadoop_path = resolve(spark, f"{table}/{pattern}")
+    matches = file_system.globStatus(hadoop_path) or []
+    return [tuple(status.getPath().toString().split("/")[-2:]) for status in matches]
+
+
 def read_partitions(
     spark: SparkSession, table: str, names: list[str], schema: StructType | str
 ) -> DataFrame:

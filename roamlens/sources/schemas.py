@@ -1,4 +1,4 @@
-"""Declared schemas of the inputs. Nothing is inferred from file footers or headers."""
+"""Declared schemas of the inputs. No type is inferred from the files."""
 
 _EVENT_ROW = "event_type string, lat double, lon double, event struct<{fields}>, folder_date date"
 

@@ -49,10 +49,14 @@ class Snapshot:
         """The zones, each with a time zone of its own or a borrowed one."""
         return zones_with_clocks(directory.parse_zones(self.cities), self.time_zones)
 
+    @cached_property
+    def next_cities(self) -> DataFrame:
+        return self._table("geo_cities_next", schemas.CITIES)
+
     @cached_property
     def next_zones(self) -> Zones:
         """The zones of the next edition of the city directory."""
-        return Zones(directory.parse_zones(self._table("geo_cities_next", schemas.CITIES)))
+        return Zones(directory.parse_zones(self.next_cities))
 
     @cached_property
     def localities(self) -> DataFrame:

@@ -1,65 +1,85 @@
-"""Tables whose rows incremental and streaming jobs replace, on plain Parquet."""
+"""Tables with one row per key, which incremental and streaming jobs change, on plain Parquet."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roamlens.operators.ranking import first_per_group
 from roamlens.sources import files
 from roamlens.sources.sinks import overwrite
 
+# After this many updates, the next one folds them into a new copy of the whole table.
+MAX_CHANGE_SETS = 16
+
 _COPIES = ("a", "b")
 _MARK = ".version"
 
 
 @dataclass(frozen=True)
 class StateTable:
-    """Two Parquet folders that take turns: an update reads one and overwrites the other.
+    """A copy of the whole table, and the sets of changed rows that came after it.
 
-    A folder counts once it is marked with its version. So readers always see a whole version, an
-    update can be repeated after a stop at any point, and old versions do not pile up.
+    An update writes only its changes. It uses a folder that the version before does not need, and
+    that folder counts once it is marked with its version. So an update can be repeated after a stop
+    at any point, and since folders are used in turn, old versions do not pile up.
     """
 
     spark: SparkSession
     path: str
     schema: str
+    keys: Sequence[str]
 
     def version(self) -> int | None:
         """The latest complete version."""
-        return max(self._folders(), default=None)
+        return max(self._marked(), default=None)
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The rows of the latest version, or of the one that an update `before` it starts from."""
-        folder = self._latest_folder(before)
-        if folder is None:
-            return files.no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(folder)
-
-    def write(self, rows: DataFrame, version: int) -> DataFrame:
-        """Store a version, which may be computed from the one before, and return it as stored."""
-        source = self._latest_folder(before=version)
-        target = next(folder for folder in self._copies() if folder != source)
-        overwrite(rows, target)
+        return self._merged(self._folders(before))
+
+    def upsert(self, rows: DataFrame, version: int, removed: DataFrame | None = None) -> None:
+        """Store the version before without the `removed` keys, and with `rows` put in by key."""
+        folders = self._folders(before=version)
+        changes = rows.withColumn("_present", F.lit(True))
+        if removed is not None:
+            changes = changes.unionByName(removed, allowMissingColumns=True)
+        changes = changes.withColumn("_version", F.lit(version).cast("long"))
+        if 0 < len(folders) <= MAX_CHANGE_SETS:
+            free = [f"changes-{number}" for number in range(MAX_CHANGE_SETS)]
+        else:
+            free, changes = _COPIES, self._merged(folders, changes) if folders else rows
+        target = f"{self.path}/{next(name for name in free if name not in folders)}"
+        overwrite(changes, target)
         files.mark(self.spark, f"{target}/{_MARK}={version}")
-        return self.read()
-
-    def upsert(self, changes: DataFrame, keys: DataFrame, version: int) -> DataFrame:
-        """Store the version before with the rows of `keys` replaced by `changes`."""
-        unchanged = self.read(before=version).join(keys, keys.columns, "anti")
-        return self.write(unchanged.unionByName(changes).hint("rebalance"), version)
-
-    def _copies(self) -> list[str]:
-        return [f"{self.path}/{copy}" for copy in _COPIES]
-
-    def _folders(self) -> dict[int, str]:
-        return {
-            version: folder
-            for folder in self._copies()
-            for version in files.list_keys(self.spark, folder, _MARK, int)
-        }
-
-    def _latest_folder(self, before: float) -> str | None:
-        folders = self._folders()
-        return folders.get(max((version for version in folders if version < before), default=None))
+
+    def _marked(self) -> dict[int, str]:
+        marks = files.find(self.spark, self.path, f"*/{_MARK}=*")
+        return {int(mark.partition("=")[2]): folder for folder, mark in marks}
+
+    def _folders(self, before: float) -> list[str]:
+        """The latest whole copy, followed by the change sets that belong to it."""
+        folders = []
+        for version, folder in sorted(self._marked().items()):
+            if version < before and (folders or folder in _COPIES):
+                folders = [folder] if folder in _COPIES else [*folders, folder]
+        return folders
+
+    def _merged(self, folders: list[str], changes: DataFrame | None = None) -> DataFrame:
+        if not folders:
+            return files.no_rows(self.spark, self.schema)
+        copy, *change_sets = (f"{self.path}/{folder}" for folder in folders)
+        whole = self.spark.read.schema(self.schema).parquet(copy)
+        if change_sets:
+            reader = self.spark.read.schema(f"{self.schema}, _present boolean, _version bigint")
+            stored = reader.parquet(*change_sets)
+            changes = stored if changes is None else stored.unionByName(changes)
+        if changes is None:
+            return whole
+        latest = first_per_group(changes, self.keys, [F.desc("_version"), F.desc("_present")])
+        unchanged = whole.join(changes, list(self.keys), "anti").select(*whole.columns)
+        return unchanged.union(latest.where("_present").select(*whole.columns))

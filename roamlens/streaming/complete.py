@@ -11,18 +11,10 @@ from pyspark.sql import functions as F
 
 from roamlens.events.facts import activity, attributed, is_core
 from roamlens.events.ledger import EventLedger
-from roamlens.events.locate import Zones
 from roamlens.functions.geo import has_position
-from roamlens.mobility import positions
-from roamlens.operators.proximity import pairs_within
-from roamlens.operators.skew import Lookup
 from roamlens.scratch import stage
-from roamlens.session import side_by_side
-from roamlens.social import relations
-from roamlens.social.relations import PAIR
+from roamlens.social.stored_suggestions import StoredSuggestions, relevant
 from roamlens.sources import files
-from roamlens.sources.batch_folders import BatchFolders
-from roamlens.sources.day_folders import DayFolders
 from roamlens.sources.sinks import overwrite_folders
 from roamlens.sources.state_table import StateTable
 from roamlens.streaming.job import StreamJob
@@ -61,7 +53,7 @@ class UserCities(StreamJob):
 
     @property
     def users(self) -> StateTable:
-        return StateTable(self.spark, f"{self.path}/users", self._USERS)
+        return StateTable(self.spark, f"{self.path}/users", self._USERS, ["user_id"])
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return attributed(activity(events.where(has_position()))).drop("event_type")
@@ -73,7 +65,7 @@ class UserCities(StreamJob):
         spans = stored.select("user_id", F.inline("streaks")).unionByName(days)
         streaks = homes.compacted(homes.extended(spans))
         users = homes.user_cities(streaks, streaks=homes.packed_spans()).drop("zone_id")
-        self.users.upsert(users, changed, batch)
+        self.users.upsert(users, batch)
 
     def read(self) -> DataFrame:
         return self.users.read().drop("streaks")
@@ -82,59 +74,15 @@ class UserCities(StreamJob):
 class FriendSuggestions(StreamJob):
     """The current friend suggestions. Only users who moved or subscribed are matched again."""
 
-    _FIELDS = ("message_from", "message_to", "user", "datetime", "subscription_channel")
-
-    def __init__(self, source: DayFolders, zones: Zones, path: str):
-        super().__init__(source, zones, path)
-        pair = "user_left bigint, user_right bigint"
-        position = "user_id bigint, lat double, lon double, position_ts timestamp_ntz"
-        follow = "user_id bigint, channel_id bigint"
-        suggestion = f"{pair}, zone_id bigint, distance_km double"
-        self.positions = StateTable(self.spark, f"{path}/positions", position)
-        self.follows = BatchFolders(self.spark, f"{path}/follows", follow)
-        self.exchanges = BatchFolders(self.spark, f"{path}/exchanges", pair)
-        self.suggestions = StateTable(self.spark, f"{path}/suggestions", suggestion)
+    @property
+    def stored(self) -> StoredSuggestions:
+        return StoredSuggestions(self.spark, self.zones, self.path)
 
     def prepare(self, events: DataFrame) -> DataFrame:
-        relevant = events.where("event.user is not null or event.message_to is not null")
-        return relevant.withColumn("event", F.struct(*(f"event.{name}" for name in self._FIELDS)))
+        return relevant(events)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        rows = stage(rows, "batch")
-        reported, followed = positions.reported_positions(rows), relations.follows(rows)
-        latest = positions.latest(self.positions.read(before=batch).union(reported))
-        active = reported.select("user_id").union(followed.select("user_id")).distinct()
-        current, changed, _, new_exchanges = side_by_side(
-            self.spark,
-            lambda: Lookup(self.positions.write(latest, batch).drop("position_ts"), "user_id"),
-            lambda: Lookup(active.withColumn("changed", F.lit(True)), "user_id"),
-            lambda: self.follows.add(followed, batch),
-            lambda: self.exchanges.add(relations.first_exchanges(rows).select(*PAIR), batch),
-        )
-        kept = self.suggestions.read(before=batch).join(new_exchanges, PAIR, "anti")
-        for side in PAIR:
-            kept = changed.join(kept, "anti", user_id=side)
-        followers = changed.join(current.join(self.follows.read_all()), "left")
-        matched = self._match(stage(followers, "followers"))
-        strangers = matched.join(self.exchanges.read_all(), PAIR, "anti")
-        self.suggestions.write(kept.unionByName(strangers), batch)
-
-    def _match(self, followers: DataFrame) -> DataFrame:
-        """The close followers of whom at least one has changed, with the left user's zone."""
-        in_order = F.col("left.user_id") < F.col("right.user_id")
-        first = F.when(in_order, F.col("left")).otherwise(F.col("right"))
-        pairs = (
-            pairs_within(followers.where("changed"), followers, positions.NEARBY_KM, ["channel_id"])
-            .where(in_order | F.isnull("right.changed"))
-            .groupBy(*relations.as_pair("left.user_id", "right.user_id"))
-            .agg(
-                F.min(first["lat"]).alias("lat"),
-                F.min(first["lon"]).alias("lon"),
-                F.min("distance_km").alias("apart_km"),
-            )
-        )
-        apart = F.col("apart_km").alias("distance_km")
-        return self.zones.locate(pairs).select(*PAIR, "zone_id", apart)
+        self.stored.update(rows, batch)
 
     def read(self) -> DataFrame:
-        return self.suggestions.read()
+        return self.stored.read()

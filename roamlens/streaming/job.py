@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,9 +11,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from roamlens.events.locate import Zones
 from roamlens.scratch import staging_scope
 from roamlens.session import session_settings
+from roamlens.sources import files
 from roamlens.sources.day_folders import DayFolders
 
+DAYS_PER_BATCH = 7
+
 _STREAM_SETTINGS = {
+    # State lives on the executors' disks rather than their heaps, and only its changes are saved.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # No job emits anything when only the watermark moves, so batches without data would be wasted.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # Every batch lists the day folders. Up to a year of them is not worth a job of its own.
@@ -28,8 +37,11 @@ class StreamJob(ABC):
     So no row is lost or doubled.
     """
 
-    def __init__(self, source: DayFolders, zones: Zones, path: str):
+    def __init__(
+        self, source: DayFolders, zones: Zones, path: str, days_per_batch: int = DAYS_PER_BATCH
+    ):
         self.spark, self.source, self.zones, self.path = source.spark, source, zones, path
+        self.days_per_batch = days_per_batch
 
     @abstractmethod
     def prepare(self, events: DataFrame) -> DataFrame:
@@ -48,17 +60,32 @@ class StreamJob(ABC):
         changes = self.prepare(events).writeStream.outputMode("update")
         return {"main": changes.foreachBatch(self._apply_batch)}
 
-    def start(self, **trigger) -> list[StreamingQuery]:
+    def start(self, last_day: date | None = None, **trigger) -> list[StreamingQuery]:
         """Start or resume the job, with the arguments of `DataStreamWriter.trigger`."""
         with session_settings(self.spark, _STREAM_SETTINGS):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/checkpoint/{name}")
-                for name, writer in self.writers(self.source.stream()).items()
+                for name, writer in self.writers(self.source.stream(last_day)).items()
             ]
 
     def catch_up(self) -> None:
-        """Process the folders that have arrived since the last stop, then stop."""
-        queries = self.start(availableNow=True)
+        """Process the folders that have arrived since the last stop, then stop.
+
+        A watermark moves only between batches. So a backlog is admitted `days_per_batch` folders at
+        a time, by their dates; Spark's own limit goes by file time, which could make rows late.
+        """
+        progress = f"{self.path}/admitted"
+        admitted = files.list_keys(self.spark, progress, "day", date.fromisoformat)
+        waiting = [day for day in self.source.days() if not admitted or day > admitted[-1]]
+        for last_day in waiting[self.days_per_batch - 1 : -1 : self.days_per_batch]:
+            self._run_batch(last_day)
+            files.mark(self.spark, f"{progress}/day={last_day}")
+        self._run_batch(None)
+        if waiting:
+            files.mark(self.spark, f"{progress}/day={waiting[-1]}")
+
+    def _run_batch(self, last_day: date | None) -> None:
+        queries = self.start(last_day, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()

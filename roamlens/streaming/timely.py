@@ -19,7 +19,7 @@ from roamlens.events.quality import days_late
 from roamlens.functions.geo import distance_km, has_position
 from roamlens.functions.times import as_instant, as_wall_clock, duration, time_slot
 from roamlens.operators.intervals import merge_intervals
-from roamlens.scratch import stage_measured
+from roamlens.scratch import stage, stage_measured
 from roamlens.social.relations import as_pair, direct_messages
 from roamlens.sources.batch_folders import BatchFolders
 from roamlens.sources.state_table import StateTable
@@ -58,7 +58,7 @@ class ZoneCounts(StreamJob):
     def counts(self) -> StateTable:
         measures = ", ".join(f"{name} bigint" for name in self._MEASURES)
         schema = f"zone_id bigint, hour_start timestamp_ntz, {measures}"
-        return StateTable(self.spark, f"{self.path}/counts", schema)
+        return StateTable(self.spark, f"{self.path}/counts", schema, ["zone_id", "hour_start"])
 
     def writers(self, events: DataFrame) -> dict[str, DataStreamWriter]:
         untimely = events.where(~is_timely()).writeStream.format("parquet")
@@ -71,14 +71,8 @@ class ZoneCounts(StreamJob):
         return counts.select("zone_id", hour_start, *self._MEASURES)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """Take in the new totals of the hours that changed. Totals only ever grow."""
-        totals = (
-            self.counts.read(before=batch)
-            .unionByName(rows)
-            .groupBy("zone_id", "hour_start")
-            .agg(*(F.max(name).alias(name) for name in self._MEASURES))
-        )
-        self.counts.write(totals, batch)
+        """Store the new totals of the hours that changed."""
+        self.counts.upsert(stage(rows, "batch"), batch)
 
     def read(self) -> DataFrame:
         return self.counts.read()

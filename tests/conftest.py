@@ -21,6 +21,8 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "8g",
         "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.sql.shuffle.partitions": "4",
+        # No job may rely on Hadoop's optional _SUCCESS files.
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.ui.explainMode": "simple",
@@ -37,4 +39,6 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The folder that holds the snapshots sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return os.environ["TEST_DATA_DIR"]

@@ -8,12 +8,13 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from roamlens import catalog
 from roamlens.mobility import encounters, stays
 from roamlens.operators import components, median, nearest, overlap, proximity, skew
-from roamlens.social import similarity
+from roamlens.social import separation, similarity
+from roamlens.sources import state_table
 from tests import brute_force
 from tests.builders import plan_of
 from tests.compare import assert_matches_sql
@@ -31,8 +32,24 @@ def check_result(result: DataFrame, name: str, folder: str) -> None:
         assert_matches_sql(result, statement, folder)
     else:
         getattr(brute_force, name)(result.collect(), folder)
+    check_plan(result)
+
+
+def check_plan(rows: DataFrame) -> None:
+    plan = plan_of(rows)
     for unwanted in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unwanted not in plan_of(result)
+        assert unwanted not in plan
+
+
+def check_written_plans(patch: pytest.MonkeyPatch) -> None:
+    """Check the plan of every table that is staged or published, not only that of the result."""
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer: DataFrameWriter, path: str) -> None:
+        check_plan(writer._df)
+        write(writer, path)
+
+    patch.setattr(DataFrameWriter, "parquet", checked_write)
 
 
 @contextmanager
@@ -68,3 +85,5 @@ def lower_size_limits(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(encounters, "REGULAR_EVENTS", 4)
     patch.setattr(similarity, "MAX_BROADCAST_SKETCHES", 15)
     patch.setattr(components, "ARROW_BATCHES_AT_ONCE", 1)
+    patch.setattr(separation, "HUB_CONTACTS", 3)
+    patch.setattr(state_table, "MAX_CHANGE_SETS", 1)

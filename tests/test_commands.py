@@ -20,7 +20,13 @@ COMMANDS = {
     "rezone {paths} {cities} --new-cities {perth_only}": ("", "city", ["Perth", "Perth"]),
     "backfill 2021-12-20 2021-12-21 1 1 {paths} {cities}": ("", "act_city", ["Sydney", "Perth"]),
     "update zone 2021-12-21 {paths} {cities} --first-load": ("mart", "week_message", [1, None]),
-    "update user 2021-12-21 {paths} {cities} --first-load": ("mart/a", "travel_count", [2]),
+    "update user 2021-12-21 {paths}/state {cities} --first-load --publish {output}/users": (
+        "users",
+        "travel_count",
+        [2],
+    ),
+    "nightly 2021-12-21 {paths} {cities} --home-days 1": ("user_mart", "home_city", ["Perth"]),
+    "erase 2021-12-21 {paths}": ("report", "row_count", [1, 3]),
     "stream located-events {paths} {cities}": ("events", "city", ["Sydney", "Perth"]),
     "report daily_visits {snapshot} {output}": ("daily_visits", "events", [1, 1]),
 }

@@ -3,11 +3,14 @@
 import logging
 import math
 
+import pytest
+
 from roamlens.events import facts, quality, swaps
 from roamlens.events.locate import located_events
 from roamlens.functions.times import Period
 from roamlens.sources import directory, schemas
 from roamlens.sources.day_folders import is_scattered
+from roamlens.sources.files import InputError
 from tests.builders import SYDNEY, at, day, day_folders, event, events_frame, frame, zones_of
 from tests.compare import assert_rows
 
@@ -30,6 +33,19 @@ def test_a_hand_written_city_file_is_validated(spark, tmp_path, caplog):
     assert "4 rows rejected" in caplog.text
 
 
+def test_city_columns_are_found_by_name(spark, tmp_path):
+    path = tmp_path / directory.CITY_FILE
+    path.write_text("\ufefflng;note;City; lat;id\n151,2;checked;Sydney;-33,9;1")
+    assert_rows(directory.load_zones(spark, str(path)), [(1, "Sydney", -33.9, 151.2)])
+
+
+@pytest.mark.parametrize("header", ["id;city;lng", "id;city;lat;lat;lng", ""])
+def test_a_city_file_without_clear_columns_is_refused(spark, tmp_path, header):
+    (path := tmp_path / directory.CITY_FILE).write_text(header)
+    with pytest.raises(InputError, match="lat"):
+        directory.load_zones(spark, str(path))
+
+
 def test_only_the_folders_of_a_window_are_opened(spark, tmp_path):
     source = day_folders(spark, tmp_path, [event("message", 1, at(n), SYDNEY) for n in (0, 1, 3)])
     for file in (tmp_path / f"date={day(0)}").glob("*.parquet"):
@@ -79,7 +95,7 @@ def test_only_positions_that_make_sense_when_turned_are_repaired(spark):
     events = events_frame(spark, [event("reaction", n, at(0), p) for n, p in enumerate(places)])
     zones = zones_of(spark, cities)
     repaired = swaps.repair_swaps(located_events(events, zones), zones)
-    expected = [(1, *SYDNEY, "Sydney"), (2, 10.0, 50.0, "Inland")]
+    expected = [(1, *SYDNEY, "Sydney"), (2, 10.0, 50.0, "Inland"), (4, 10.0, 150.0, "Sydney")]
     assert_rows(repaired.select("user_id", "lat", "lon", "city"), expected)
 
 

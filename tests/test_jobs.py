@@ -3,15 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from roamlens import cli
 from roamlens.events.locate import located_events
 from roamlens.events.time_zones import zones_with_clocks
 from roamlens.functions.times import Period
-from roamlens.plans import backfill, incremental, marts
+from roamlens.plans import backfill, incremental, marts, nightly
+from roamlens.plans.erasure import Erasure
 from roamlens.session import session_settings
-from roamlens.sources import files
+from roamlens.sources import files, state_table
 from roamlens.sources.batch_folders import BatchFolders
+from roamlens.sources.day_folders import DayFolders
 from roamlens.sources.state_table import StateTable
 from tests.builders import (
     PERTH,
@@ -159,28 +162,119 @@ def test_rezoning_generates_no_method_that_the_jvm_would_only_interpret(spark, c
     assert max(map(int, sizes)) < 8_000
 
 
-def test_an_unfinished_batch_folder_does_not_count(spark, tmp_path):
+def test_an_unfinished_batch_folder_does_not_count(spark, tmp_path, monkeypatch):
     table = BatchFolders(spark, str(tmp_path), "id bigint")
-    for batch in (1, 2):
-        table.write(spark.range(batch, batch + 1), batch)
-    (tmp_path / "batch=2" / "_SUCCESS").unlink()
+    table.write(spark.range(1, 2), 1)
+    stop_once(monkeypatch, files, "mark")
+    with pytest.raises(InterruptedError):
+        table.write(spark.range(2, 3), 2)
     assert table.latest() == 1
     assert_rows(table.read_all(), [(1,)])
 
 
-def test_a_state_table_survives_a_stop_and_a_repeat_in_two_folders(spark, tmp_path, monkeypatch):
-    table = StateTable(spark, str(tmp_path), "id bigint")
+def test_a_state_table_writes_only_changes_and_survives_stops(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state_table, "MAX_CHANGE_SETS", 2)
+    table = StateTable(spark, str(tmp_path), "id bigint, value bigint", ["id"])
 
-    def double(version):
-        table.write(table.read(before=version).selectExpr("id * 2 AS id"), version)
+    def double_the_first_and_remove_one(version):
+        first = table.read(before=version).where("id = 0").selectExpr("id", "value * 2 AS value")
+        table.upsert(first, version, removed=spark.range(version, version + 1))
 
-    table.write(spark.range(1, 2), 0)
-    double(1)
-    stop_once(monkeypatch, files, "mark")
+    def expected(version):
+        return [(0, 2**version), *((n, 1) for n in range(version + 1, 100))]
+
+    table.upsert(spark.range(100).selectExpr("id", "1L AS value"), 0)
+    for version in range(1, 5):
+        stop_once(monkeypatch, files, "mark")
+        with pytest.raises(InterruptedError):
+            double_the_first_and_remove_one(version)
+        assert_rows(table.read(), expected(version - 1))
+        for _ in range(2):
+            double_the_first_and_remove_one(version)
+    assert_rows(table.read(), expected(4))
+    assert spark.read.parquet(str(tmp_path / "changes-0")).count() == 2
+    assert len(list(tmp_path.iterdir())) == 4
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        "marts 2021-12-20 1 1 {lake}/mistyped {lake} --cities {cities}",
+        "marts 2021-12-20 1 1 {lake}/user_mart/events {lake} --cities {cities}",
+        "nightly 2021-12-20 {lake}/mistyped {lake} --cities {cities}",
+        "nightly 2021-12-20 {lake}/user_mart/events {lake} --cities {cities}",
+        "intake deduplicate {lake}/user_mart/events file://{lake}",
+        "intake normalize {link}/events {lake}/other/..",
+        "rezone {lake}/user_mart/events {lake}/files --cities {cities} --new-cities {cities}",
+        "update user 2021-12-20 {link}/events {lake}/state --cities {cities} --publish {link}",
+        "erase 2021-12-20 {link}/events {link}/events/journal",
+        "erase 2031-12-20 {link}/events {lake}/journal",
+    ],
+)
+def test_a_missing_or_endangered_input_is_refused_before_any_write(spark, tmp_path, arguments):
+    lake, link = tmp_path / "lake", tmp_path / "link"
+    day_folders(spark, lake / "user_mart" / "events", [event("message", 1, at(0), SYDNEY)])
+    link.symlink_to(lake / "user_mart")
+    (lake / "files").mkdir()
+    cities = city_file(lake / "files" / "geo.csv")
+    before = set(lake.rglob("*"))
+    with pytest.raises(files.InputError):
+        cli.parse(arguments.format(lake=lake, link=link, cities=cities).split())(spark)
+    assert set(lake.rglob("*")) == before
+
+
+def test_a_night_reads_only_its_new_folder_and_can_be_repeated(spark, zones, tmp_path, monkeypatch):
+    rows = [event("subscription", u, at(u // 3), SYDNEY, subscription_channel=1) for u in (1, 2, 3)]
+    rows.append(event("message", 1, at(1), PERTH, message_to=2))
+    source, cities = day_folders(spark, tmp_path / "events", rows), city_file(tmp_path / "geo.csv")
+
+    def night(number):
+        job = nightly.NightlyJob(day(number), source.path, f"{tmp_path}/out", str(cities))
+        return job.run(spark)
+
+    assert_rows(night(0)["pair"].select("user_left", "user_right"), [(1, 2)])
+    spoil(tmp_path / "events" / f"date={day(0)}")
+    stop_once(monkeypatch, incremental, "overwrite_folders")
     with pytest.raises(InterruptedError):
-        double(2)
-    assert_rows(table.read(), [(2,)])
-    for version in (2, 2, 3):
-        double(version)
-    assert_rows(table.read(), [(8,)])
-    assert len(list(tmp_path.iterdir())) == 2
+        night(1)
+    stored, events = night(1), events_frame(spark, rows)
+
+    by_week = marts.zone_mart(events, zones)
+    assert_rows(stored["zone"].select(*by_week.columns), by_week)
+    assert_rows(stored["user"], marts.user_mart(events, zones))
+    assert_rows(stored["pair"], marts.pair_mart(events, zones, at(2)))
+    with pytest.raises(files.InputError, match="cannot go back"):
+        night(0)
+
+
+def test_an_erasure_is_finished_after_a_stop_and_leaves_no_copy(spark, tmp_path, monkeypatch):
+    dormant, active, silent = 7, 1, 2
+    rows = [
+        event("message", dormant, at(0), SYDNEY, message_to=active, message="to be erased"),
+        event("reaction", dormant, at(9), PERTH, folder=day(1)),
+        *[event("message", active, at(1), message_to=dormant, message="stays")] * 2,
+        {**event("login", None, at(1)), "event": None},
+        event("message", active, at(9), message_to=silent),
+    ]
+    source = DayFolders(spark, str(tmp_path / "events"))
+    source.write(events_frame(spark, rows).withColumn("client", F.lit("web")))
+    job = Erasure(source, str(tmp_path / "work"))
+    unaffected = set((tmp_path / "events" / f"date={day(9)}").iterdir())
+
+    def lose_a_folder_and_stop(*_, **__):
+        spoil(tmp_path / "events" / f"date={day(1)}")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DayFolders, "replace_days", lose_a_folder_and_stop)
+        job.run(day(9), keep_days=8)
+    report = job.run(day(9), keep_days=8)
+
+    assert_rows(report, [(day(0), 1, 0, 0, 0), (day(1), 1, 2, 3, 1), (day(9), 0, 0, 1, 2)])
+    kept = source.as_stored().read().selectExpr("event.message", "isnull(event)", "client")
+    assert_rows(kept, [("stays", False, "web")] * 2 + [(None, True, "web"), (None, False, "web")])
+    assert set((tmp_path / "events" / f"date={day(9)}").iterdir()) == unaffected
+    assert all(spark.read.parquet(f"{tmp_path}/work/{t}").isEmpty() for t in ("kept", "accounts"))
+    before = set((tmp_path / "events").rglob("*"))
+    job.run(day(9), keep_days=8)
+    assert set((tmp_path / "events").rglob("*")) == before

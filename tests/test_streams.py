@@ -96,3 +96,22 @@ def test_a_late_reply_displaces_a_later_one(run):
     stored = run(timely.MessageReplies, first, [message(2, 1, 70, day(3))]).read()
     expected = [(1, 2, at(minutes=50), at(minutes=70), 0.0), (5, 6, at(0), at(minutes=60), 0.0)]
     assert_rows(stored, expected)
+
+
+def test_a_backlog_is_taken_in_by_date_and_old_state_is_dropped(spark, tmp_path):
+    held = []
+
+    class Watched(timely.UserSessions):
+        def start(self, *arguments, **trigger):
+            (query,) = super().start(*arguments, **trigger)
+            query.awaitTermination()
+            held.extend(batch.stateOperators[0].numRowsTotal for batch in query.recentProgress)
+            return [query]
+
+    source = DayFolders(spark, str(tmp_path / "events"))
+    for days in (range(20, 40), range(20)):
+        source.append(events_frame(spark, [event("reaction", 1, at(n), SYDNEY) for n in days]))
+    job = Watched(source, zones_of(spark), str(tmp_path / "job"), days_per_batch=10)
+    job.catch_up()
+    assert job.read().count() == 40
+    assert len(held) == 4 and max(held) <= 10 + timely.MAX_DAYS_LATE + 2
