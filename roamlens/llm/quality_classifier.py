@@ -32,27 +32,34 @@ GOOD_SHARE = 0.8
 OBJECTS_TO_GOOD = 0.02
 OBJECTS_TO_JUNK = 0.4
 
+# In a shorter text, one phone number or one repeated line is enough to tip some ratios.
+SHORT_WORDS = 50
+
 _STEPS_PER_RATIO = 16
 
 
 @dataclass(frozen=True)
 class Heuristic:
-    """A labeller that objects to texts whose `ratio` lies outside a range."""
+    """A labeller that objects to texts of `min_words` or more whose `ratio` lies outside a range."""
 
     ratio: str
     at_least: float = -math.inf
     at_most: float = math.inf
+    min_words: int = 0
+
+    def objects(self, values: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+        return ((values < self.at_least) | (values > self.at_most)) & (n_words >= self.min_words)
 
 
 HEURISTICS = (
     Heuristic("symbols_per_word", at_most=0.1),
-    Heuristic("letter_share", at_least=0.85),
-    Heuristic("spelled_word_share", at_least=0.8),
+    Heuristic("letter_share", at_least=0.85, min_words=SHORT_WORDS),
+    Heuristic("spelled_word_share", at_least=0.8, min_words=SHORT_WORDS),
     Heuristic("mean_word_length", at_least=3, at_most=10),
     Heuristic("capital_share", at_most=0.4),
     Heuristic("top_word_share", at_most=0.2),
     Heuristic("vocabulary_growth", at_least=0.75),
-    Heuristic("repeat_share", at_most=0.5),
+    Heuristic("repeat_share", at_most=0.5, min_words=SHORT_WORDS),
     Heuristic("dup_line_share", at_most=0.4),
 )
 
@@ -79,10 +86,9 @@ def train(
     bits = np.arange(len(heuristics))
 
     def objections(texts: pa.Array) -> np.ndarray:
-        of = ratios(counts(texts))
-        return np.column_stack(
-            [(of[one.ratio] < one.at_least) | (of[one.ratio] > one.at_most) for one in heuristics]
-        )
+        counted = counts(texts)
+        of, n_words = ratios(counted), counted["n_words"]
+        return np.column_stack([one.objects(of[one.ratio], n_words) for one in heuristics])
 
     votes = map_texts(whole_text(), lambda texts: pa.array(objections(texts) @ (1 << bits)), "long")
     tally = docs.select(votes.alias("votes")).groupBy("votes").count().collect()
@@ -115,15 +121,18 @@ def classify(docs: DataFrame, classifier: QualityClassifier, min_score: float =
 
 
 def hashed_features(texts: pa.Array) -> SparseRows:
-    """The root of each bucket's share of a text's words, and 1 for the step that a ratio is on."""
+    """The root of each bucket's share of a text's words, and 1 for the step that a ratio is on.
+
+    Short texts have steps of their own.
+    """
     row, words = split_words(texts)
     spellings = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(zlib.crc32, spellings), np.int64, len(spellings))
     cells = [row * BUCKETS + (hashes % BUCKETS)[words.indices.to_numpy()]]
     counted = counts(texts)
-    shares = [1 / counted["n_words"][row]]
+    shares, is_short = [1 / counted["n_words"][row]], counted["n_words"] < SHORT_WORDS
     for name, values in ratios(counted).items():
-        step = (np.log2(1 + values) * _STEPS_PER_RATIO).astype(np.int64)
+        step = 2 * (np.log2(1 + values) * _STEPS_PER_RATIO).astype(np.int64) + is_short
         cells.append(np.arange(len(texts)) * BUCKETS + (zlib.crc32(name.encode()) + step) % BUCKETS)
         shares.append(np.ones(len(texts)))
     filled, position = np.unique(np.concatenate(cells), return_inverse=True)

@@ -11,13 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamlens.llm import mixing, pii, quality_classifier, quality_rules, secret_scan, spans, toxicity
+from roamlens.llm import mixing, pii, quality_classifier, quality_rules, secret_scan, toxicity
 from roamlens.llm.columns import whole_text, word_count
 from roamlens.llm.corpus import Corpus
 from roamlens.llm.decontamination import contamination
 from roamlens.llm.html_text import extract_text
 from roamlens.llm.pii_labellers import KINDS
 from roamlens.llm.simhash import near_duplicate_groups
+from roamlens.llm.spans import count_of, listed
 from roamlens.scratch import stage
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -99,7 +100,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def _span_report(found: DataFrame, kinds: Sequence[str], base: Column) -> DataFrame:
     return found.select(
         "doc_id",
-        *(spans.count_of(base, kind).alias(f"n_{kind}") for kind in kinds),
-        F.sha2(spans.listed(base), 256).alias("base_sha256"),
-        spans.listed(F.col("spans")).alias("spans"),
+        *(count_of(base, kind).alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
     )

@@ -39,9 +39,9 @@ def best_by_walking(rows, branches):
 
 
 def test_the_best_branches_are_those_found_by_walking_every_path(spark):
-    pick = random.Random(3)
+    pick, scores = random.Random(3), [None, 1.0, 2.0]
     rows = [
-        (tree, n, pick.randrange(max(0, n - reach), n) if n else None, pick.choice([None, 1.0, 2.0]))
+        (tree, n, pick.randrange(max(0, n - reach), n) if n else None, pick.choice(scores))
         for tree, size, reach in [(1, 1, 1), (2, 13, 1), (3, 30, 5), (4, 300, 300), (None, 9, 3)]
         for n in range(size)
     ]
@@ -49,7 +49,7 @@ def test_the_best_branches_are_those_found_by_walking_every_path(spark):
     rows = [(*row, ("user", "assistant")[row[1] % 2], f"m{row[1]}") for row in rows]
     cycles = [(6, 1, 2), (6, 2, 1), (6, 3, 2), (3, 77, 77), (3, 78, 77), (3, None, 0)]
     messages = spark.createDataFrame(rows + [(*r, 9.0, "user", "lost") for r in cycles], MESSAGES)
-    clashing = messages.withColumns({name: F.lit("mine") for name in ("node", "branch", "position")})
+    clashing = messages.withColumns(dict.fromkeys(["node", "branch", "position"], F.lit("mine")))
 
     found = read_back(format_trees(clashing, branches=3))
 

@@ -29,7 +29,8 @@ def counted_plainly(text):
     repeated = {at + step for at, one in enumerate(windows) if seen[one] > 1 for step in range(3)}
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     symbols = re.findall(r"[#*$%&|<>]", text or "")
-    return len(words), len("".join(words)), len(symbols), len(lines) - len(set(lines)), len(repeated)
+    dup_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), len(symbols), dup_lines, len(repeated)
 
 
 def with_insult(seed, length=120):
@@ -89,7 +90,8 @@ def test_quality_rules_reject_unseen_junk_and_keep_prose(spark):
 
     assert len(judged) == len(rows)
     for row in judged:
-        assert tuple(row[name] for name in quality_rules.REPORTED_COUNTS) == counted_plainly(row.text)
+        reported = tuple(row[name] for name in quality_rules.REPORTED_COUNTS)
+        assert reported == counted_plainly(row.text)
         assert row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words)
         assert row.kept == (row.text not in texts[::4] and row.n_words >= 50)
 
@@ -111,11 +113,13 @@ def test_a_text_has_the_same_ngrams_whatever_stands_beside_it():
     texts = ["ab", "", "Zorblax é", "x"]
     row, bucket = toxicity.hashed_ngrams(pa.array(texts))
     for number, text in enumerate(texts):
-        assert bucket[row == number].tolist() == toxicity.hashed_ngrams(pa.array([text]))[1].tolist()
+        _, alone = toxicity.hashed_ngrams(pa.array([text]))
+        assert bucket[row == number].tolist() == alone.tolist()
 
 
 def test_heuristics_alone_teach_the_scorer_to_tell_junk_from_prose(spark):
     texts = [junk(n // 5) if n % 5 == 0 else prose(n, 20 + n) for n in range(400)]
+    texts[1::10] = [f"{prose(n, 8)} +1 (202) 555-01{n:02}" for n in range(40)]
     rows = with_odd_rows([*texts, long_text := prose(1, 60_000)])
     docs = documents(spark, rows)
 

@@ -28,12 +28,12 @@ PAGES = {
     "<table>stray<tbody><tr hidden><td>no<tr><td><table><td>x<td>y</table><td>z</table>": (
         "stray\nx  y  z"
     ),
-    '<script>var t="</p>";</script><style>p{}</style><!-- <p>no --><template><p>no</template>a': "a",
+    '<script>var t="</p>";</script><style>p{}</style><!--<p>no--><template><p>no</template>a': "a",
     '<p hidden>no<p style="DISPLAY: none">no<p title="a>b">yes': "yes",
     '<div style="visibility:hidden">no<b style="visibility:visible">yes</b></div>': "yes",
     "<style>.x,#y{display:none}@media print{.z{display:none}}</style>"
     '<p class="w x">no<p id=y>no<p class=z>yes': "yes",
-    "<details><summary>more</summary>no</details><dialog>no</dialog><svg><title/></svg>a": "more\na",
+    "<details><summary>see</summary>no</details><dialog>no</dialog><svg><title/></svg>a": "see\na",
     "1 < 2 &amp;&nbsp;&copy; &#x1F600; &#000000000065;<a href='cut off": "1 < 2 & © 😀 A",
 }
 

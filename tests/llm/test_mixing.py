@@ -51,8 +51,9 @@ def test_sources_reach_their_targets_and_reruns_agree(spark):
         sizes[row.source] += row.size or 0
         taken[row.source] += row.taken
         assert row.lot == 1 and 0 <= row.copies <= 3 and row.taken == row.copies * (row.size or 0)
-    level = (sizes.total() - 3 * sizes["B"] - 3 * sizes["é"]) / 5
-    targets = {"B": 3 * sizes["B"], "a": 2 * level, "b": level, "é": 3 * sizes["é"], None: 2 * level}
+    capped = {source: 3 * sizes[source] for source in "Bé"}
+    level = (sizes.total() - sum(capped.values())) / 5
+    targets = capped | {"a": 2 * level, "b": level, None: 2 * level}
     assert len(planned) == len(rows)
     assert {row.source: row.target for row in planned} == pytest.approx(targets)
     assert {row.source: row.source_size for row in planned} == sizes

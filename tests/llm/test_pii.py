@@ -60,7 +60,8 @@ def classifiers(spark):
 
 def test_validated_spans_are_those_of_the_plain_patterns(spark, classifiers):
     pick = random.Random(1)
-    pieces = [*"0123456789 .-+@()aé😀\n", "255", "256.", "1.2.3", "a@b.c", "+4930", "4111111111111111"]
+    pieces = [*"0123456789 .-+@()aé😀\n", "255", "256.", "1.2.3", "a@b.c", "+4930"]
+    pieces.append("4111111111111111")
     texts = ["".join(pick.choices(pieces, k=pick.randint(1, 40))) for _ in range(1500)]
     rows = with_odd_rows([*texts, "1 " * 20_000, "a@b" + ".c" * 20_000, "x@y.z " * 3000])
     found = pii.find_personal_data(documents(spark, rows), classifiers)
@@ -75,10 +76,9 @@ def test_personal_data_is_redacted_and_look_alikes_stay(spark, classifiers):
     docs = documents(spark, with_odd_rows([*SENTENCES, *LOOK_ALIKES, *runs, prose(1)]))
     docs = docs.withColumn("n_chars", F.length("text"))
     expected = [
-        (row.doc_id, text := SENTENCES.get(row.text, row.text), *row[2:-1], text and len(text))
+        (row.doc_id, clean, *row[2:-1], len(clean)) if (clean := SENTENCES.get(row.text)) else row
         for row in docs.collect()
     ]
-    expected = [(*row[:-1], 0) if row[1] == "" else row for row in expected]
     assert_rows(pii.redact_personal_data(docs, classifiers), expected)
 
 
@@ -90,7 +90,8 @@ def test_a_labeller_that_fires_on_look_alikes_loses_weight(classifiers):
 
 def test_overlapping_spans_are_replaced_together_anywhere_in_a_long_text(spark):
     text = "é😀" * 2000
-    spans = [("b", 1020, 1030), ("a", 0, 3), ("c", 1025, 2048), ("d", 1026, 1027), ("e", 3990, 4000)]
+    spans = [("b", 1020, 1030), ("a", 0, 3), ("c", 1025, 2048), ("d", 1026, 1027)]
+    spans.append(("e", 3990, 4000))
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
     row = spark.createDataFrame([(text, spans)], schema)
     clean = row.select(redacted(F.col("text"), F.col("spans"))).first()[0]

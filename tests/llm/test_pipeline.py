@@ -84,20 +84,24 @@ def test_queries_on_the_sample_corpus(spark, data_dir):
     )
     every = (*per_document, queries.page_texts, corpus_pipeline.run)
 
-    *results, pages, mix = side_by_side(spark, *(lambda q=q: q(spark, sample).collect() for q in every))
+    runs = (lambda query=query: query(spark, sample).collect() for query in every)
+    *results, pages, mix = side_by_side(spark, *runs)
 
+    ids = database.sql("SELECT doc_id FROM documents").fetchall()
     for rows in results:
-        assert_rows([row[:1] for row in rows], database.sql("SELECT doc_id FROM documents").fetchall())
+        assert_rows([row[:1] for row in rows], ids)
     hits, toxic, verdicts, quality = results[:4]
     assert_rows(hits, database.sql(catalog.plain_sql(queries.benchmark_contamination)).fetchall())
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in toxic)
+    passing = [row for row in verdicts if not row.base_failed]
     agreements = (
         [r.predicted == labels[r.doc_id][1] for r in toxic if r.held_out and r.doc_id in labels],
-        [r.kept == labels[r.doc_id][0] for r in verdicts if not r.base_failed and r.doc_id in labels],
+        [r.kept == labels[r.doc_id][0] for r in passing if r.doc_id in labels],
         [r.kept == labels[r.doc_id][0] for r in quality if r.doc_id in labels],
     )
     for agreement in agreements:
         assert sum(agreement) / len(agreement) > 0.93
     assert len(pages) == len(database.sql("FROM pages")) and all(row.text for row in pages)
-    rejected = {r.doc_id for r in verdicts if not r.kept} | {r.doc_id for r in hits if r.contaminated}
+    rejected = {r.doc_id for r in verdicts if not r.kept}
+    rejected |= {r.doc_id for r in hits if r.contaminated}
     assert mix and not rejected & {row.doc_id for row in mix}

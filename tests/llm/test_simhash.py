@@ -59,7 +59,8 @@ def test_links_join_what_all_pairs_would(spark, monkeypatch, distance, max_compa
             values.add(centre ^ sum(1 << bit for bit in pick.sample(range(64), pick.randint(0, 2))))
     prints = np.array(list(values), np.uint64).view(np.int64).tolist()
 
-    edges = simhash.links(spark.createDataFrame(zip(prints), "fingerprint long"), distance).collect()
+    table = spark.createDataFrame(zip(prints), "fingerprint long")
+    edges = simhash.links(table, distance).collect()
 
     assert all(is_near(one, other, distance) for one, other in edges)
     assert groups(prints, edges) == groups_by_all_pairs(prints, distance)
