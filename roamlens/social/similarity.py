@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from roamlens.operators.overlap import jaccard, overlapping_pairs
 from roamlens.operators.ranking import top_per_group
-from roamlens.operators.skew import Lookup
+from roamlens.operators.skew import Lookup, block_join
 from roamlens.scratch import stage, stage_counted
 from roamlens.social.relations import PAIR
 
 # Spark's default of 2^12 registers gives a standard error of 1.6% in about 2 kB per channel.
 HLL_PRECISION = 12
 MAX_BROADCAST_SKETCHES = 30_000
+COLLECTOR_CHANNELS = 1_000
 
 
 def _memberships(rows: DataFrame, owner: str, item: str) -> DataFrame:
@@ -29,10 +30,38 @@ def similar_subscribers(follows: DataFrame, min_channels: int = 3) -> DataFrame:
 
 
 def channel_overlap(follows: DataFrame, min_users: int = 2, count: int = 5) -> DataFrame:
-    """For each channel, the channels whose audience is most alike."""
-    pairs = overlapping_pairs(_memberships(follows, "channel_id", "user_id"), min_users)
-    sides = F.stack(F.lit(2), "left", "right", "right", "left").alias("channel_id", "other_channel")
-    related = pairs.select(sides, F.col("shared").alias("shared_users"), jaccard().alias("jaccard"))
+    """For each channel, the channels whose audience is most alike.
+
+    A few *collectors* who follow nearly everything would relate all channels to each other. But of
+    the channels with the same collectors, only the smallest can win through collectors alone. So
+    only those are paired up for them, and the result is still exact.
+    """
+    follows = stage(follows.select("user_id", "channel_id"), "follows")
+    breadth = follows.groupBy("user_id").count().where(F.col("count") > COLLECTOR_CHANNELS)
+    collectors = Lookup(breadth.selectExpr("user_id", "user_id AS collector"), "user_id")
+    marked = collectors.join(follows, "left")
+    traits = F.count("*").alias("size"), F.sort_array(F.collect_list("collector")).alias("ids")
+    channels = Lookup(marked.groupBy("channel_id").agg(*traits), "channel_id")
+
+    def paired(own: DataFrame, others: DataFrame, shared: int) -> DataFrame:
+        others = others.selectExpr("user_id", "channel_id AS other_channel")
+        pairs = block_join(own, others, ["user_id"]).where("channel_id != other_channel")
+        return pairs.select("channel_id", "other_channel", F.lit(shared).alias("shared"))
+
+    ordinary, collected = marked.where("collector is null"), marked.where("collector is not null")
+    matches = paired(ordinary, ordinary, 1)
+    if collectors.size:
+        smallest = top_per_group(channels.table, ["ids"], ["size", "channel_id"], count + 1, "seat")
+        contenders = Lookup(smallest, "channel_id").join(collected, "semi")
+        matches = matches.union(paired(collected, contenders, 0))
+    pairs = matches.groupBy("channel_id", "other_channel").agg(F.sum("shared").alias("shared"))
+    pairs = channels.join(stage(pairs, "channel-pairs"), size="left_size", ids="left_ids")
+    related = (
+        channels.join(pairs, channel_id="other_channel", size="right_size")
+        .withColumn("shared", F.col("shared") + F.size(F.array_intersect("left_ids", "ids")))
+        .where(F.col("shared") >= min_users)
+        .withColumns({"shared_users": F.col("shared"), "jaccard": jaccard()})
+    )
     order = [F.desc("jaccard"), "other_channel"]
     return top_per_group(related, ["channel_id"], order, count, "channel_rank").select(
         "channel_id", "channel_rank", "other_channel", "shared_users", "jaccard"

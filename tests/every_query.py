@@ -87,3 +87,4 @@ def lower_size_limits(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(components, "ARROW_BATCHES_AT_ONCE", 1)
     patch.setattr(separation, "HUB_CONTACTS", 3)
     patch.setattr(state_table, "MAX_CHANGE_SETS", 1)
+    patch.setattr(similarity, "COLLECTOR_CHANNELS", 3)

@@ -11,7 +11,7 @@ from roamlens.events.locate import sightings
 from roamlens.functions.times import day_of
 from roamlens.mobility import encounters, stays
 from roamlens.operators import proximity, skew
-from roamlens.social import separation, suggestions
+from roamlens.social import separation, similarity, suggestions
 from roamlens.visits import homes
 from tests.brute_force import stays_of
 from tests.builders import PERTH, SYDNEY, at, day, event, events_frame, frame, zones_of
@@ -30,7 +30,7 @@ def joined_rows(monkeypatch):
         sizes.append((rows := skew.block_join(*arguments)).count())
         return rows
 
-    for module in (encounters, proximity, separation):
+    for module in (encounters, proximity, separation, similarity):
         monkeypatch.setattr(module, "block_join", counting)
     return sizes
 
@@ -51,6 +51,15 @@ def test_a_crowd_at_one_spot_and_in_one_channel_is_never_paired_up(spark, joined
     assert sum(joined_rows) < size
 
 
+def test_two_accounts_that_follow_everything_do_not_pair_up_all_channels(spark, joined_rows):
+    size = 3_000
+    rows = [(user, channel) for user in (1, 2) for channel in range(size)] + [(3, 0), (3, 900)]
+    found = similarity.channel_overlap(frame(spark, rows, "user_id bigint, channel_id bigint"))
+    expected = [(1, 0, 3, 1.0), *((n + 1, n, 2, 2 / 3) for n in range(1, 5))]
+    assert_rows(found.where("channel_id = 900").drop("channel_id"), expected)
+    assert sum(joined_rows) < 20 * size
+
+
 def test_two_busy_accounts_at_one_spot_are_compared_by_visit(spark, joined_rows):
     rows = [event("reaction", 1, at(seconds=n), SYDNEY) for n in range(2_000)]
     rows += [event("reaction", 2, at(seconds=900.5 + n), SYDNEY) for n in range(2_000)]
