@@ -72,7 +72,9 @@ def fit(examples: DataFrame) -> Column:
     return F.round(1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))), 8)
 
 
-def held_out_scores(events: DataFrame, history: Period, max_periods: int | None = None) -> DataFrame:
+def held_out_scores(
+    events: DataFrame, history: Period, max_periods: int | None = None
+) -> DataFrame:
     """Score the suggestions of the history's last day, learning only from outcomes known by then.
 
     Every earlier period of 28 days supplies examples. Each costs a pass over the rows before it, so

@@ -9,6 +9,7 @@ from roamlens.events.locate import located_events
 from roamlens.functions.times import Period
 from roamlens.mobility.tracks import track
 from roamlens.models import channels, forecast, friend_links, next_city, regions, segments, spoofing
+from roamlens.models.reviews import review_scores
 from roamlens.plans.marts import zone_mart
 from roamlens.sources.snapshot import Snapshot
 from roamlens.visits.travel import city_timeline, numbered_moves
@@ -70,6 +71,12 @@ def spoofed_position_scores(spark: SparkSession, folder: str) -> DataFrame:
     return spoofing.spoofing_scores(track(data.events), data.zones)
 
 
+def account_review_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """For the accounts of both event feeds, how likely moderators are to judge them automated."""
+    data = Snapshot(spark, folder)
+    return review_scores(track(data.events.union(data.api_events)), data.zones, data.reviews)
+
+
 def zone_mart_without_suspects(spark: SparkSession, folder: str) -> DataFrame:
     """The zone mart without the events of accounts that look automated or faked."""
     data = Snapshot(spark, folder)

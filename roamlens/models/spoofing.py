@@ -1,6 +1,6 @@
 """Scores for accounts whose movement looks automated or faked.
 
-There are no labels to learn from, so each signal measures something that a person with a phone
+These rules need no labels: each signal measures something that a person with a phone
 rarely does. All signals lie between 0 and 1 and are damped for users with few events, so that one
 stray position does not condemn an account.
 """
@@ -42,9 +42,11 @@ SIGNALS = {
 _WATCHES_PER_DAY = 8
 
 
-def spoofing_scores(track: Timeline, zones: Zones) -> DataFrame:
+def spoofing_scores(track: Timeline, zones: Zones, **extra: Column) -> DataFrame:
     """Per user: `events`, six signals, their combined `score`, `is_suspect` and `main_reason`.
 
+    `extra` names further aggregates over the user's hops.
+
     - `jumping`: hops that are faster than an airliner.
     - `frozen`: hops of exactly no length; real receivers jitter.
     - `nowhere`: positions off the globe, at (0, 0) or very far from every city.
@@ -72,6 +74,7 @@ def spoofing_scores(track: Timeline, zones: Zones) -> DataFrame:
         .agg(
             events.alias("events"),
             *(F.round(amount / damped, 6).alias(name) for name, amount in signals.items()),
+            *(aggregate.alias(name) for name, aggregate in extra.items()),
         )
     )
     evidence = {name: _evidence(name) for name in SIGNALS}

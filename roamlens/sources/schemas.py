@@ -17,6 +17,8 @@ TEXT_EVENTS = _EVENT_ROW.format(
     """
 )
 
+ACCOUNT_REVIEWS = "user_id bigint, is_automated boolean, review_date date"
+
 CITIES = "id string, city string, lat string, lng string"
 
 LOCALITIES = "locality_id bigint, locality string, lat string, lng string"

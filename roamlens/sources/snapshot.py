@@ -32,6 +32,15 @@ class Snapshot:
     def events(self) -> DataFrame:
         return self._table("geo_events", schemas.EVENTS)
 
+    @cached_property
+    def api_events(self) -> DataFrame:
+        """The events of further users, who come through third-party clients."""
+        return self._table("geo_events_api", schemas.EVENTS)
+
+    @cached_property
+    def reviews(self) -> DataFrame:
+        return self._table("geo_account_reviews", schemas.ACCOUNT_REVIEWS)
+
     @cached_property
     def text_events(self) -> DataFrame:
         return self._table("geo_events_text", schemas.TEXT_EVENTS)

@@ -45,18 +45,35 @@ def marts_run(rows, folder):
         CREATE OR REPLACE VIEW geo_events AS FROM recent
         """
     )
-    users, zones, pairs = (
-        database.sql(catalog.plain_sql(query)).fetchall()
-        for query in (plans.user_mart_strict, plans.zone_mart, plans.pair_mart_strict)
-    )
+    marts = plans.user_mart_strict, plans.zone_mart, plans.pair_mart_strict
+    assert_rows(rows, mart_summary(database, *marts))
+
+
+def mart_summary(database, *marts):
+    users, zones, pairs = (database.sql(catalog.plain_sql(query)).fetchall() for query in marts)
     week_counts = [count or 0 for zone in zones for count in zone[3:7]]
     paired_users = {user for pair in pairs for user in pair[:2]}
-    expected = [
+    return [
         ("user", len(users), len({user[1] for user in users}), sum(user[3] or 0 for user in users)),
         ("zone", len(zones), len({zone[2] for zone in zones}), sum(week_counts)),
         ("pair", len(pairs), len({pair[3] for pair in pairs}), len(paired_users)),
     ]
-    assert_rows(rows, expected)
+
+
+def account_review_scores(rows, folder):
+    database = connect(folder)
+    database.sql(
+        """
+        CREATE TABLE feeds AS FROM geo_events UNION ALL FROM geo_events_api;
+        CREATE OR REPLACE VIEW geo_events AS FROM feeds
+        """
+    )
+    accounts = """
+        SELECT DISTINCT user_id, is_automated
+        FROM tracks LEFT JOIN geo_account_reviews USING (user_id)
+    """
+    assert_rows([row[:2] for row in rows], database.sql(catalog.with_terms(accounts)).fetchall())
+    assert all(0 <= row.score <= 1 for row in rows)
 
 
 def stays_of(points):

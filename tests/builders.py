@@ -118,6 +118,8 @@ def snapshot(
     """Write the tables of a snapshot and return its folder."""
     tables = {
         "geo_events": _table(events, schemas.EVENTS),
+        "geo_events_api": _table([], schemas.EVENTS),
+        "geo_account_reviews": _table([], schemas.ACCOUNT_REVIEWS),
         "geo_events_text": _table(text_events, schemas.TEXT_EVENTS),
         "geo_cities": _table(cities, schemas.CITIES),
         "geo_cities_next": _table(next_cities, schemas.CITIES),

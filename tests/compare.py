@@ -12,7 +12,9 @@ from roamlens import catalog
 
 TABLES = (
     "geo_events",
+    "geo_events_api",
     "geo_events_text",
+    "geo_account_reviews",
     "geo_cities",
     "geo_cities_next",
     "geo_localities",

@@ -31,6 +31,17 @@ def test_recommendations_beat_the_most_popular_channels(spark, data_dir):
     assert hits > 1.5 * brute_force.popularity_hits(folder)
 
 
+@pytest.mark.slow
+def test_held_out_reviews_are_predicted_better_than_by_the_rules(spark, data_dir):
+    scores = queries.account_review_scores(spark, f"{data_dir}/sf0.1")
+    rows = scores.where("held_out and is_automated is not null").collect()
+    learned, by_rule = (
+        sum((row[name] >= 0.5) == row.is_automated for row in rows) / len(rows)
+        for name in ("score", "rule_score")
+    )
+    assert learned > max(by_rule, 0.85)
+
+
 def test_a_forecast_keeps_the_weekday_pattern_and_ignores_a_festival_and_the_future(spark):
     weekend = F.weekday("report_day") >= 5
     events = (
