@@ -41,8 +41,9 @@ def queries() -> dict[str, Query]:
 
 def plain_sql(query: Query) -> str | None:
     """The DuckDB statement over the snapshot's tables that gives the query's rows, if any."""
-    file = resources.files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
-    if not file.is_file():
+    package = query.__module__.rpartition(".")[0]
+    file = package and resources.files(package) / "sql" / f"{query.__name__}.sql"
+    if not (file and file.is_file()):
         return None
     return with_terms(file.read_text(encoding="utf-8"))
 

@@ -1,8 +1,8 @@
 """The nightly job: the three marts over the whole history, as plain Parquet at fixed paths.
 
-What the job needs in order to take in one folder a night is kept under `state`, in a folder for each
-edition of the zones. An edit of the city file therefore starts a new edition from all event folders.
-The folders of earlier editions are left alone, and may be removed by hand.
+What the job needs to take in one folder a night is kept under `state`, in a folder for each edition
+of the zones. An edit of the city file therefore starts a new edition from all event folders. The
+folders of earlier editions are left alone, and may be removed by hand.
 """
 
 from __future__ import annotations
