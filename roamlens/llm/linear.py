@@ -1,22 +1,32 @@
-"""Logistic scorers over sparse features of a text: fitted by Spark ML, applied with numpy."""
+"""Logistic scorers over sparse features of a text.
+
+Examples are dealt at random into shards of bounded size, each shard is fitted in a task, and the
+weights are averaged (Zhang, Duchi and Wainwright, 2013). Spark ML's own fit always standardises the
+columns first, which makes it converge very slowly where many of them are rare.
+"""
 
 from __future__ import annotations
 
+import math
+from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamlens.llm.batches import lists, map_texts
-from roamlens.llm.sampling import SAMPLE_TASKS
+from roamlens.scratch import stage_measured, staging_scope
+
+CELLS_PER_SHARD = 2_000_000
+MAX_ITERATIONS = 60
+TOLERANCE = 1e-5
 
-MAX_ITERATIONS = 40
+_REMEMBERED_STEPS = 8
 
 
 class SparseRows(NamedTuple):
@@ -54,32 +64,67 @@ class LinearScorer:
 
 
 def fit_scorer(examples: DataFrame, features: Features, columns: int, l2: float) -> LinearScorer:
-    """Fit a scorer to `text`s whose `label` is the probability of the positive class.
-
-    An uncertain example counts for both classes, with the two probabilities as its weights.
-    """
+    """Fit a scorer to distinct `text`s whose `label` is the probability of the positive class."""
 
     def vectors(texts: pa.Array) -> pa.Array:
         row, column, value = features(texts)
-        size = len(texts)
-        fields = {
-            "type": pa.array(np.zeros(size, np.int8)),
-            "size": pa.array(np.full(size, columns, np.int32)),
-            "indices": lists(row, column.astype(np.int32), size),
-            "values": lists(row, value.astype(np.float64), size),
-        }
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-    label = F.col("label").cast("double")
-    both_classes = F.posexplode(F.array(1 - label, label)).alias("label", "weight")
-    weighted = (
-        examples.coalesce(SAMPLE_TASKS)
-        .select(map_texts(F.col("text"), vectors, VectorUDT()).alias("features"), "label")
-        .select("features", both_classes)
-        .where("weight > 0")
-    )
-    # Standardising the columns would undo the scale that the features were given on purpose.
-    model = LogisticRegression(
-        weightCol="weight", regParam=l2, maxIter=MAX_ITERATIONS, standardization=False
-    ).fit(weighted)
-    return LinearScorer(features, model.coefficients.toArray(), model.intercept)
+        fields = (column.astype(np.int32), value.astype(np.float32))
+        return pa.StructArray.from_arrays(
+            [lists(row, field, len(texts)) for field in fields], ["columns", "values"]
+        )
+
+    def fit_shard(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("key")
+        row = pc.list_parent_indices(shard["columns"]).to_numpy()
+        column, value = (pc.list_flatten(shard[name]).to_numpy() for name in ("columns", "values"))
+        weights = _fit(SparseRows(row, column, value), shard["label"].to_numpy(), columns, l2)
+        return pa.table({"column": np.arange(len(weights)), "weight": weights})
+
+    vector = map_texts(F.col("text"), vectors, "columns array<int>, values array<float>")
+    key, label = F.xxhash64("text").alias("key"), F.col("label").cast("double")
+    rows = examples.select(key, label, vector.alias("vector")).select("key", "label", "vector.*")
+    with staging_scope(examples.sparkSession):
+        rows, cells = stage_measured(rows, "vectors", F.sum(F.size("columns")))
+        shard = F.pmod("key", F.lit(math.ceil((cells or 1) / CELLS_PER_SHARD)))
+        fitted = rows.groupBy(shard).applyInArrow(fit_shard, "column long, weight double")
+        mean = fitted.groupBy("column").avg("weight").toArrow()
+    weights = np.zeros(columns + 1)
+    weights[mean[0].to_numpy()] = mean[1].to_numpy()
+    return LinearScorer(features, weights[:-1], float(weights[-1]))
+
+
+def _fit(matrix: SparseRows, labels: np.ndarray, columns: int, l2: float) -> np.ndarray:
+    """The weights with the least penalised logistic loss, and behind them the intercept."""
+    row, column, value = matrix
+
+    def loss_and_slope(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        own, intercept = weights[:-1], weights[-1]
+        margin = np.bincount(row, own[column] * value, len(labels)) + intercept
+        error = (sigmoid(margin) - labels) / len(labels)
+        loss = np.mean(np.logaddexp(0, margin) - labels * margin) + l2 * (own @ own) / 2
+        slope = np.bincount(column, error[row] * value, columns) + l2 * own
+        return loss, np.append(slope, error.sum())
+
+    return _minimum(loss_and_slope, np.zeros(columns + 1))
+
+
+def _minimum(function: Callable, point: np.ndarray) -> np.ndarray:
+    """L-BFGS with a halving line search, for a convex function that also gives its slope."""
+    (loss, slope), history = function(point), deque(maxlen=_REMEMBERED_STEPS)
+    for _ in range(MAX_ITERATIONS):
+        step, shares = -slope, []
+        for moved, turned in reversed(history):
+            shares.append(moved @ step / (moved @ turned))
+            step -= shares[-1] * turned
+        if history:
+            moved, turned = history[-1]
+            step *= moved @ turned / (turned @ turned)
+        for (moved, turned), share in zip(history, reversed(shares)):
+            step += moved * (share - turned @ step / (moved @ turned))
+        while (reached := function(point + step))[0] > loss:
+            step /= 2
+        history.append((step, reached[1] - slope))
+        point, saved, (loss, slope) = point + step, loss - reached[0], reached
+        if saved <= TOLERANCE * max(loss, TOLERANCE):
+            break
+    return point

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from roamlens.llm.columns import whole_text
 from roamlens.scratch import stage_measured
 
-# A sample has a bounded size, and so has the number of tasks that work on it.
-SAMPLE_TASKS = 12
-
 _DRAWS = 1 << 52
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from roamlens.llm.batches import chunks, distinct
 from roamlens.llm.columns import whole_text
 from roamlens.llm.linear import LinearScorer, SparseRows, fit_scorer
-from roamlens.llm.sampling import SAMPLE_TASKS, labelled_texts
+from roamlens.llm.sampling import labelled_texts
 from roamlens.scratch import stage_measured, staging_scope
 
 NGRAM_SIZES = (3, 4, 5)
@@ -28,6 +28,8 @@ BUCKET_BITS = 22
 MIN_EVIDENCE = 15.14
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
+# Each task sends a count for every bucket that it saw, so the bounded sample gets only a few.
+_COUNTING_TASKS = 12
 
 
 def train(
@@ -94,7 +96,7 @@ def _log_count_ratios(
     if not clean or not toxic:
         return np.zeros(0, np.int64), np.zeros(0)
     counts = (
-        examples.coalesce(SAMPLE_TASKS)
+        examples.coalesce(_COUNTING_TASKS)
         .mapInArrow(_count_texts_by_bucket, "bucket long, clean int, toxic int")
         .groupBy("bucket")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from roamlens.llm import quality_classifier, quality_rules, text_statistics, toxicity
+from roamlens.llm import linear, quality_classifier, quality_rules, text_statistics, toxicity
 from roamlens.llm.boosted_trees import fit_forest
 from roamlens.llm.label_model import LabelModel
 from roamlens.llm.sampling import labelled_texts
@@ -117,7 +117,9 @@ def test_a_text_has_the_same_ngrams_whatever_stands_beside_it():
         assert bucket[row == number].tolist() == alone.tolist()
 
 
-def test_heuristics_alone_teach_the_scorer_to_tell_junk_from_prose(spark):
+@pytest.mark.parametrize("shard_cells", [linear.CELLS_PER_SHARD, 20_000])
+def test_heuristics_alone_teach_the_scorer_to_tell_junk_from_prose(spark, monkeypatch, shard_cells):
+    monkeypatch.setattr(linear, "CELLS_PER_SHARD", shard_cells)
     texts = [junk(n // 5) if n % 5 == 0 else prose(n, 20 + n) for n in range(400)]
     texts[1::10] = [f"{prose(n, 8)} +1 (202) 555-01{n:02}" for n in range(40)]
     rows = with_odd_rows([*texts, long_text := prose(1, 60_000)])
