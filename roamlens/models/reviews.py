@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamlens.events.locate import Zones
+from roamlens.functions.geo import map_cell
 from roamlens.functions.times import micros_between
 from roamlens.models.spoofing import SIGNALS, spoofing_scores
 from roamlens.operators.timeline import Timeline
@@ -20,8 +21,14 @@ from roamlens.scratch import stage_measured
 FOLDS = 5
 # The share of an account's hops up to each of these pauses, lengths and speeds is a feature.
 PAUSES_SECONDS = (1, 10, 60, 600, 3_600, 21_600, 86_400)
+CELLS_PER_DEGREE = (100, 1_000)
+
+_TRAINING_TASKS = 16
 STEPS_KM = (0.001, 0.01, 0.1, 1, 10, 100)
 SPEEDS_KMH = (1, 10, 50, 150, 400)
+CELLS_PER_DEGREE = (100, 1_000)
+
+_TRAINING_TASKS = 16
 
 
 def review_scores(track: Timeline, zones: Zones, reviews: DataFrame) -> DataFrame:
@@ -36,16 +43,24 @@ def review_scores(track: Timeline, zones: Zones, reviews: DataFrame) -> DataFram
         *(km <= limit for limit in STEPS_KM),
         *(km * 3_600 <= limit * seconds for limit in SPEEDS_KMH),
     ]
-    shares = {f"share_{n}": F.zeroifnull(F.avg(test.cast("int"))) for n, test in enumerate(tests)}
+    measures = {f"share_{n}": F.zeroifnull(F.avg(test.cast("int"))) for n, test in enumerate(tests)}
+    log_pause, log_step = F.log1p(seconds), F.log(km + STEPS_KM[0])
+    spreads = {"pause_spread": F.stddev_pop(log_pause), "step_spread": F.stddev_pop(log_step)}
+    spreads |= {"coupling": F.covar_pop(log_pause, log_step), "typical_step": F.avg(log_step)}
+    measures |= {name: F.round(F.zeroifnull(value), 6) for name, value in spreads.items()}
+    # People keep coming back to the same few places; made-up positions do not.
+    for cells in CELLS_PER_DEGREE:
+        visited = F.approx_count_distinct(F.xxhash64(*map_cell(cells)))
+        measures[f"novelty_{cells}"] = visited / F.count("*")
     accounts = (
-        spoofing_scores(track, zones, **shares)
+        spoofing_scores(track, zones, **measures)
         .join(reviews, "user_id", "left")
         .select(
             "user_id",
             "is_automated",
             (F.pmod(F.xxhash64("user_id"), F.lit(FOLDS)) == 0).alias("held_out"),
             F.col("score").alias("rule_score"),
-            F.array("events", "score", *SIGNALS, *shares).alias("features"),
+            F.array("events", "score", *SIGNALS, *measures).alias("features"),
         )
     )
     label = F.when(~F.col("held_out"), F.col("is_automated").cast("double"))
@@ -56,5 +71,7 @@ def review_scores(track: Timeline, zones: Zones, reviews: DataFrame) -> DataFram
     accounts = accounts.withColumns({"features": array_to_vector("features"), "label": label})
     # A mean of verdicts is a probability. The classifier's summary could not be sent to tasks.
     trainer = RandomForestRegressor(predictionCol="score", numTrees=60, maxDepth=8, seed=1)
-    scored = trainer.fit(accounts.where("label is not null")).transform(accounts)
+    # The trees draw their rows by position, so a fixed layout makes the fit repeatable.
+    examples = accounts.where("label is not null").repartition(_TRAINING_TASKS, "user_id")
+    scored = trainer.fit(examples.sortWithinPartitions("user_id")).transform(accounts)
     return scored.select(*reported, "score")
