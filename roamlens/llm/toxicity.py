@@ -26,6 +26,8 @@ NGRAM_SIZES = (3, 4, 5)
 BUCKET_BITS = 22
 # The G statistic that chance exceeds once in ten thousand n-grams.
 MIN_EVIDENCE = 15.14
+# In a large sample even slight differences are significant. They say little and fill the vectors.
+MIN_LIFT = 2.5
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # Each task sends a count for every bucket that it saw, so the bounded sample gets only a few.
@@ -106,8 +108,8 @@ def _log_count_ratios(
         + _log_likelihood(F.col("toxic"), toxic)
         - _log_likelihood(F.col("clean") + F.col("toxic"), clean + toxic)
     )
-    is_telling = (evidence >= MIN_EVIDENCE) & (F.col("toxic") / toxic > F.col("clean") / clean)
-    telling = counts.where(is_telling).orderBy(evidence.desc(), "bucket")
+    lifted = counts.where(F.col("toxic") / toxic >= MIN_LIFT * F.col("clean") / clean)
+    telling = lifted.where(evidence >= MIN_EVIDENCE).orderBy(evidence.desc(), "bucket")
     table = np.array(sorted(telling.take(max_ngrams)), np.int64).reshape(-1, 3)
     buckets, in_clean, in_toxic = table.T.copy()
     # One imaginary occurrence, shared between the classes by their size, keeps the ratio finite.
