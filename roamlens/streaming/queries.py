@@ -17,12 +17,13 @@ from roamlens.streaming.job import StreamJob
 def replay(data: Snapshot, job_type: type[StreamJob], batches: int = 3) -> StreamJob:
     """Deliver a snapshot's day folders to a new job in `batches` portions, oldest first.
 
-    The job stops after each portion and resumes from its checkpoint for the next.
+    Each portion is one batch. The job stops after it and resumes from its checkpoint for the next.
     """
     spark, output = data.spark, scratch_path(data.spark, "stream")
     with staging_scope(spark):
         waiting, source = data.export_day_folders(), DayFolders(spark, scratch_path(spark, "inbox"))
-        job, days = job_type(source, data.zones, output), waiting.days()
+        days = waiting.days()
+        job = job_type(source, data.zones, output, days_per_batch=len(days) // batches + 1)
         cuts = sorted({number * len(days) // batches for number in range(batches + 1)})
         for start, end in pairwise(cuts):
             files.move(spark, map(folder_name, days[start:end]), waiting.path, source.path)
