@@ -3,8 +3,10 @@
 Self-joins double the reach of every message: run k holds, for each message, the summed score of the
 2^k messages that end in it, and the message above those. From these runs, the path from the root to
 every leaf is measured, and the best ones are spelled out, each in log(depth) joins. Rows have a
-fixed size and hold no text, and no tree is ever gathered in one task. Where many messages share an
-ancestor, adaptive execution splits that part of the join.
+fixed size and hold no text, and they are spread by message. Where many messages share an ancestor,
+adaptive execution splits that part of the join.
+
+Texts are then shuffled once, by tree. A large tree first loses those that are on no chosen path.
 """
 
 from __future__ import annotations
@@ -15,9 +17,14 @@ from pyspark.sql import functions as F
 from roamlens.llm.chat_template import ChatTemplate
 from roamlens.llm.columns import whole_text, with_fields
 from roamlens.operators.ranking import top_per_group
-from roamlens.scratch import stage_counted
+from roamlens.operators.skew import HotKeys
+from roamlens.scratch import stage, stage_counted
+
+# A tree with more messages than this is pruned across all tasks before its texts are gathered.
+LARGE_TREE_MESSAGES = 20_000
 
 _LAST_TURN = (1 << 63) - 1
+_MESSAGE = ("conv_id", "message_id")
 
 
 def format_trees(
@@ -105,14 +112,29 @@ def _runs(messages: DataFrame) -> tuple[list[DataFrame], DataFrame]:
 
 
 def _rendered(members: DataFrame, messages: DataFrame, template: ChatTemplate) -> DataFrame:
-    bodies = messages.select(
-        _node(F.col("message_id")).alias("node"),
-        whole_text("role").alias("role"),
-        whole_text().alias("text"),
-    )
+    turn = (whole_text("role").alias("role"), whole_text().alias("text"))
+    bodies = messages.select(*_MESSAGE, *turn)
+    places = members.select("node.*", F.struct("branch", "score", "position").alias("place"))
+    if large := HotKeys.of(messages, ["conv_id"], LARGE_TREE_MESSAGES):
+        places = stage(places, "places")
+        bodies = _pruned(bodies, places, large)
+    # A join would need its own shuffle by message. A window can share that of the grouping.
+    own_places = F.collect_list("place").over(Window.partitionBy(*_MESSAGE))
     conversations = (
-        members.join(bodies.hint("merge"), "node")
-        .groupBy(F.col("node.conv_id").alias("conv_id"), "branch", "score")
+        bodies.unionByName(places, allowMissingColumns=True)
+        .repartition("conv_id")
+        .withColumn("places", own_places)
+        .where(F.isnull("place"))
+        .select("conv_id", "role", "text", F.inline("places"))
+        .groupBy("conv_id", "branch", "score")
         .agg(F.sort_array(F.collect_list(F.struct("position", "role", "text"))).alias("turns"))
     )
     return with_fields(conversations, template.render(F.col("turns"))).drop("turns")
+
+
+def _pruned(bodies: DataFrame, places: DataFrame, large: HotKeys) -> DataFrame:
+    """The `bodies` without those messages of `large` trees that have none of the `places`."""
+    node = _node(F.col("message_id")).alias("node")
+    flagged = large.flag(bodies, "is_large").select("*", node)
+    chosen = flagged.where("is_large").join(places.select(node), "node", "left_semi")
+    return flagged.where("NOT is_large").unionByName(chosen).select(*bodies.columns)

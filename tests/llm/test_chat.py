@@ -1,10 +1,12 @@
 """Reply trees and the chat template. All messages are made up for the tests."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from roamlens.llm import reply_trees
 from roamlens.llm.chat_template import ChatTemplate
 from roamlens.llm.reply_trees import format_threads, format_trees
 from tests.compare import assert_rows
@@ -38,7 +40,9 @@ def best_by_walking(rows, branches):
     ]
 
 
-def test_the_best_branches_are_those_found_by_walking_every_path(spark):
+@pytest.mark.parametrize("large_tree", [reply_trees.LARGE_TREE_MESSAGES, 5])
+def test_the_best_branches_are_those_found_by_walking_every_path(spark, monkeypatch, large_tree):
+    monkeypatch.setattr(reply_trees, "LARGE_TREE_MESSAGES", large_tree)
     pick, scores = random.Random(3), [None, 1.0, 2.0]
     rows = [
         (tree, n, pick.randrange(max(0, n - reach), n) if n else None, pick.choice(scores))
@@ -85,6 +89,13 @@ def test_any_text_survives_the_template_and_cannot_forge_a_marker(spark):
         assert not any(token in chat.text for token in TEMPLATE.reserved)
 
 
+def test_texts_are_shuffled_once(spark, capsys):
+    turns = spark.createDataFrame([(1, 1, "user", "hello"), (1, 2, "assistant", "hi")], TURNS)
+    format_threads(turns).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert sum("text#" in columns or "buf#" in columns for columns in shuffled) == 1
+
+
 def test_no_turns_give_no_conversations(spark):
     assert format_threads(spark.createDataFrame([], TURNS)).collect() == []
 
