@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -133,6 +135,22 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def thin_copies(rows: DataFrame, *keys: str) -> DataFrame:
+    """Keep one row per key from each Arrow batch, without a shuffle.
+
+    On a stream, `dropDuplicates` merges nothing before it shuffles, so all copies of a row would
+    otherwise reach one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table({**{key: batch[key] for key in keys}, "_n": np.arange(len(batch))})
+            firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("_n", "min")])
+            yield batch.take(firsts["_n_min"].to_numpy())
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def block_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which both sides may have many rows per key.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from abc import abstractmethod
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -19,8 +19,10 @@ from roamlens.events.quality import days_late
 from roamlens.functions.geo import distance_km, has_position
 from roamlens.functions.times import as_instant, as_wall_clock, duration, time_slot
 from roamlens.operators.intervals import merge_intervals
+from roamlens.operators.skew import thin_copies
+from roamlens.operators.timeline import Slicing, Timeline
 from roamlens.scratch import stage, stage_measured
-from roamlens.social.relations import as_pair, direct_messages
+from roamlens.social.relations import direct_messages
 from roamlens.sources.batch_folders import BatchFolders
 from roamlens.sources.state_table import StateTable
 from roamlens.streaming.job import StreamJob
@@ -40,8 +42,9 @@ def timely_events(events: DataFrame, *extra: str) -> DataFrame:
     The watermark trails by one day more than the limit. It never drops a timely row, and only
     lets the state store forget events that can no longer come again in time.
     """
+    timely = fingerprinted(events.where(is_core() & is_timely()), "folder_date", *extra)
     return (
-        fingerprinted(events.where(is_core() & is_timely()), "folder_date", *extra)
+        thin_copies(timely, "user_id", "event_ts", "fingerprint")
         .withColumn("instant", as_instant("event_ts"))
         .withWatermark("instant", f"{MAX_DAYS_LATE + 1} days")
         .dropDuplicates(["user_id", "instant", "fingerprint"])
@@ -161,8 +164,8 @@ class UserSessions(_SettlingJob):
 class MessageReplies(_SettlingJob):
     """Each message with its reply: the first one back within an hour.
 
-    A stream-stream join would list every message of an hour against every reply. Here the two
-    directions of a conversation are sorted together, an hour at a time, and read once backwards.
+    A stream-stream join would list every message of an hour against every reply. Here a
+    conversation is read once backwards, in time slices if the two users are very busy.
     """
 
     schema = """
@@ -175,29 +178,9 @@ class MessageReplies(_SettlingJob):
 
     def rework(self, unsettled: DataFrame, rows: DataFrame) -> DataFrame:
         arrived = rows.select("user_id", "message_to", "event_ts", "lat", "lon")
-        messages = unsettled.drop("reply").union(arrived)
-        # A message is also copied into the hour before its own, where it only serves as a reply.
-        copies = messages.withColumn("is_copy", F.explode(F.lit([0, 1])))
-        hour = time_slot("sent_ts", REPLY_WITHIN) - F.col("is_copy")
-        later = (
-            Window.partitionBy(*as_pair("message_from", "message_to"), hour)
-            .orderBy(-F.unix_micros(as_instant("sent_ts")))
-            .rangeBetween(Window.unboundedPreceding, -1)
-        )
-        rightwards = F.col("message_from") < F.col("message_to")
-        sent = F.struct("sent_ts", "lat", "lon")
-        first_back = F.when(rightwards, F.col("leftwards")).otherwise(F.col("rightwards"))
-        reply = F.when(first_back["sent_ts"] <= self.open_until(), first_back)
-        return (
-            copies.withColumns(
-                {
-                    "rightwards": F.min(F.when(rightwards, sent)).over(later),
-                    "leftwards": F.min(F.when(~rightwards, sent)).over(later),
-                }
-            )
-            .where("is_copy = 0")
-            .select(*messages.columns, reply.alias("reply"))
-        )
+        answered = with_next_back(unsettled.drop("reply").union(arrived))
+        in_time = F.col("reply.sent_ts") <= self.open_until()
+        return answered.withColumn("reply", F.when(in_time, F.col("reply")))
 
     def open_until(self) -> Column:
         return F.col("sent_ts") + duration(REPLY_WITHIN)
@@ -213,3 +196,23 @@ class MessageReplies(_SettlingJob):
             F.col("reply.sent_ts").alias("reply_ts"),
             distance_km("lat", "lon", "reply.lat", "reply.lon").alias("distance_km"),
         )
+
+
+def with_next_back(messages: DataFrame) -> DataFrame:
+    """Add `reply`: the `sent_ts`, `lat` and `lon` of the first later message that came back.
+
+    Ties go to the least position. A message is an answer on the timeline of its own direction, and
+    a question on that of the other. Time is mirrored, so the next answer is the latest so far.
+    """
+    is_answer = F.col("is_answer")
+    direction = F.array("message_from", "message_to")
+    mirrored = as_wall_clock(F.timestamp_micros(-F.unix_micros(as_instant("sent_ts"))))
+    both = messages.withColumn("is_answer", F.explode(F.lit([False, True]))).select(
+        "*",
+        F.when(is_answer, direction).otherwise(F.reverse(direction)).alias("user_id"),
+        mirrored.alias("event_ts"),
+    )
+    sent = F.struct("sent_ts", "lat", "lon").alias("sent")
+    answer = F.when(is_answer, F.struct("event_ts", -F.col("lat"), -F.col("lon"), sent))
+    found = Timeline(both, Slicing.of(both), ["is_answer"]).running_max("answer", answer)
+    return found.where(~is_answer).select(*messages.columns, F.col("answer.sent").alias("reply"))

@@ -1,8 +1,11 @@
 """Streams that are stopped in the middle of a batch, with rows that come late or twice."""
 
+import random
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from roamlens.operators import skew
 from roamlens.sources.day_folders import DayFolders
 from roamlens.streaming import complete, timely
 from tests.builders import PERTH, SYDNEY, at, day, event, events_frame, zones_of
@@ -98,6 +101,30 @@ def test_a_late_reply_displaces_a_later_one(run):
     assert_rows(stored, expected)
 
 
+def test_the_replies_of_a_very_busy_pair_are_found_across_slices(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_PIECE", 20)
+    pick = random.Random(2)
+    times = [at(minutes=pick.randrange(span) / 60) for span in (20, 9_000) for _ in range(100)]
+    rows = [(*pick.sample([1, 2], 2), time, pick.random(), pick.random()) for time in times]
+    rows += [(3, 4, at(0), 0.0, 0.0), (4, 3, at(1), 1.0, 1.0)]
+    schema = "message_from long, message_to long, sent_ts timestamp_ntz, lat double, lon double"
+
+    def reply(sender, recipient, time, *_):
+        back = (row[2:] for row in rows if row[:2] == (recipient, sender) and row[2] > time)
+        return min(back, default=(None, None, None))
+
+    messages = spark.createDataFrame(rows, schema)
+    found = timely.with_next_back(messages).select(*messages.columns, "reply.*")
+    assert_rows(found.collect(), [(*row, *reply(*row)) for row in rows])
+
+
+def test_copies_are_thinned_before_they_are_shuffled(spark):
+    rows = spark.range(3_000, numPartitions=2).selectExpr("if(id % 3 = 0, null, id) AS key", "id")
+    thinned = skew.thin_copies(rows, "key")
+    assert_rows(thinned.where("key is null"), [(None, 0), (None, 1_500)])
+    assert thinned.where("key = id").count() == 2_000
+
+
 def test_a_backlog_is_taken_in_by_date_and_old_state_is_dropped(spark, tmp_path):
     held = []
 
