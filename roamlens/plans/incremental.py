@@ -85,17 +85,21 @@ class IncrementalZoneMart(IncrementalMart):
 class IncrementalUserMart(IncrementalMart):
     """The user mart, merged by `user_id`. Only the users of the new folder are worked out again.
 
-    A stored user also carries their stays, cut at the end of each week. A late event may split a
-    stay, so the weeks in which a user has new events are put in order again from the stored
-    sightings. The stays of all other weeks are reused.
+    The job stores the users' stays, cut at the end of each week. A late event may split a stay, so
+    the weeks in which a user has new events are put in order again from the stored sightings, and
+    written under a new version. The stays of all other weeks are reused and not written again.
 
     Every zone needs a `tz_name`, so the zones must not be the strict ones.
     """
 
     _SIGHTINGS = "user_id bigint, event_ts timestamp_ntz, zone_id bigint, city string, week int"
-    _USERS = f"""
+    _STAYS = """
+        user_id bigint, city string, zone_id bigint, first_day date, last_ts timestamp_ntz,
+        week int, version int
+    """
+    _USERS = """
         user_id bigint, act_city string, home_city string, travel_count bigint,
-        travel_array array<string>, local_time timestamp_ntz, stays {homes.SPAN_ARRAY}
+        travel_array array<string>, local_time timestamp_ntz
     """
 
     def __init__(
@@ -104,6 +108,7 @@ class IncrementalUserMart(IncrementalMart):
         super().__init__(source, zones)
         self.home_days = home_days
         self.sightings = BatchFolders(self.spark, f"{path}/sightings", self._SIGHTINGS)
+        self.stays = BatchFolders(self.spark, f"{path}/stays", self._STAYS)
         self.users = StateTable(self.spark, f"{path}/mart", self._USERS, ["user_id"])
 
     def read(self) -> DataFrame:
@@ -114,25 +119,25 @@ class IncrementalUserMart(IncrementalMart):
         seen = self.sightings.write(seen, batch, "week")
         version = self.users.version()
         if version is None:
-            self.users.upsert(self._users(self._stays(seen, Slicing.of(seen))), 0)
+            self._store_users(self._store_stays(seen, Slicing.of(seen), 0), 0)
             return
         touched = Lookup(seen.select(*_USER_WEEK).distinct(), *_USER_WEEK)
         weeks = self.sightings.partitions(batch, "week")
         history = self.sightings.read_all().where(F.col("week").isin(weeks))
-        redone = self._stays(touched.join(history, "semi"), Slicing.of(history))
-        changed = touched.table.select("user_id")
-        stored = self.users.read().join(changed, "user_id", "semi")
-        known = stored.select("user_id", F.inline("stays"))
-        reused = touched.join(known.withColumn("week", week_number("last_ts")), "anti").drop("week")
-        self.users.upsert(self._users(reused.unionByName(redone)), version + 1)
-
-    def _stays(self, seen: DataFrame, slicing: Slicing) -> DataFrame:
+        self._store_stays(touched.join(history, "semi"), Slicing.of(history), version + 1)
+        stays = self.stays.read_all()
+        latest = stays.groupBy(*_USER_WEEK).agg(F.max("version").alias("version"))
+        current = Lookup(latest.join(touched.table, "user_id", "semi"), *_USER_WEEK, "version")
+        self._store_users(current.join(stays, "semi"), version + 1)
+
+    def _store_stays(self, seen: DataFrame, slicing: Slicing, version: int) -> DataFrame:
         timeline = travel.in_order(seen.drop("week"), slicing)
-        return travel.stays(timeline, weekly=True).select("user_id", *homes.SPAN)
+        stays = travel.stays(timeline, weekly=True).select("user_id", *homes.SPAN)
+        dated = stays.withColumns({"week": week_number("last_ts"), "version": F.lit(version)})
+        return self.stays.write(dated, version)
 
-    def _users(self, stays: DataFrame) -> DataFrame:
-        packed = homes.packed_spans()
-        return marts.user_mart_from_stays(stays, self.zones, self.home_days, stays=packed)
+    def _store_users(self, stays: DataFrame, version: int) -> None:
+        self.users.upsert(marts.user_mart_from_stays(stays, self.zones, self.home_days), version)
 
 
 class IncrementalSuggestions(IncrementalMart):

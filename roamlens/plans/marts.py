@@ -46,12 +46,10 @@ def user_mart(events: DataFrame, zones: Zones, home_days: int = HOME_DAYS) -> Da
     return user_mart_from_stays(travel.stays(timeline), zones, home_days)
 
 
-def user_mart_from_stays(
-    stays: DataFrame, /, zones: Zones, home_days: int, **extra: Column
-) -> DataFrame:
-    """The user mart with `extra` aggregates. Trips are the runs outside home, null if none."""
-    aggregates = extra | {"cities": travel.itinerary(F.isnotnull("last_ts"))}
-    users = user_cities(extended(stays), home_days, **aggregates)
+def user_mart_from_stays(stays: DataFrame, zones: Zones, home_days: int) -> DataFrame:
+    """The user mart of the given stays. Trips are the runs outside home, null if none."""
+    cities = travel.itinerary(F.isnotnull("last_ts"))
+    users = user_cities(extended(stays), home_days, cities=cities)
     runs, home = merge_neighbours("cities"), F.col("home_city")
     return (
         zones.attach(users, "tz_name")
@@ -59,7 +57,7 @@ def user_mart_from_stays(
         .withColumn("travel_count", F.nullifzero(F.array_size("travel_array")).cast("long"))
         .withColumn("travel_array", F.when(F.col("travel_count") > 0, F.col("travel_array")))
         .withColumn("local_time", wall_clock("last_ts"))
-        .select(*USER_COLUMNS, *extra)
+        .select(*USER_COLUMNS)
     )
 
 
