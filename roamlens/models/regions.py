@@ -34,29 +34,42 @@ def fit_centres(activity: DataFrame, zones: Zones, steps: int = 10) -> DataFrame
     return fitted.join(fit, "zone_id", "left").fillna(0, ["events"])
 
 
-def redraw(events: DataFrame, zones: Zones) -> DataFrame:
+def redraw(events: DataFrame, zones: Zones, min_residents: int = 1) -> DataFrame:
     """Contiguous regions of map cells, inside which users move and write more than across them.
 
     Every cell with events starts as a region. Touching regions merge while that raises the
     modularity of the traffic between cells. One row per cell: its `region_id` and `events`, the
     `zone_id` that holds most of them today, and `region_name`, the city of its busiest cell.
+
+    A user resides in the cell of most of their events. A region with fewer than `min_residents`
+    joins a neighbour even at a loss. If it has none, like a stop on a long road, its
+    `main_region_id` and name are those of the nearest region with enough. All others are their own.
     """
     points = zones.locate(attributed(distinct_activity(events.where(plausible_position()))))
     points = stage(points.select("user_id", "event_ts", _cell(), "zone_id", "city"), "cells")
     shares = points.groupBy("cell", "zone_id", "city").count()
     totalled = shares.withColumn("events", F.sum("count").over(Window.partitionBy("cell")))
-    cells = stage(first_per_group(totalled, ["cell"], [F.desc("count"), "zone_id"]), "cells")
+    cells = first_per_group(totalled, ["cell"], [F.desc("count"), "zone_id"])
+
+    visits = points.groupBy("user_id", "cell").count()
+    usual = first_per_group(visits, ["user_id"], [F.desc("count"), "cell"]).drop("count")
+    homes = Lookup(usual, "user_id")
+    traffic = _traffic(points, homes, contact_pairs(events))
+    residents = homes.table.groupBy("cell").agg(F.count("*").alias("residents"))
+    cells = stage(cells.join(residents, "cell", "left").fillna(0, ["residents"]), "cells")
 
-    members = cells.join(_merge_regions(cells, _traffic(points, contact_pairs(events))), "cell")
+    members = stage(cells.join(_merge_regions(cells, traffic, min_residents), "cell"), "regions")
     seats = first_per_group(members, ["region_id"], [F.desc("events"), "cell"])
-    names = seats.select("region_id", F.col("city").alias("region_name"))
-    return members.join(names, "region_id").select(
+    names = seats.select("region_id", "city").toDF("main_region_id", "region_name")
+    named = _main_regions(members, min_residents).join(names, "main_region_id")
+    return members.join(named, "region_id").select(
         F.floor(F.col("cell") / _COLUMNS).cast("int").alias("cell_y"),
         (F.pmod("cell", _COLUMNS) - _COLUMNS // 2).cast("int").alias("cell_x"),
         "region_id",
         "region_name",
         "zone_id",
         "events",
+        "main_region_id",
     )
 
 
@@ -66,7 +79,21 @@ def _cell() -> Column:
     return (row * _COLUMNS + F.pmod(column + _COLUMNS // 2, _COLUMNS)).alias("cell")
 
 
-def _traffic(points: DataFrame, contacts: DataFrame) -> DataFrame:
+def _main_regions(members: DataFrame, min_residents: int) -> DataFrame:
+    """For each `region_id`, the nearest with enough residents, or else with the most of all."""
+    sizes = members.groupBy("region_id").agg(F.sum("residents").alias("residents"))
+    sizes, largest = stage_measured(sizes, "residents", F.max("residents"))
+    mains = sizes.where(F.col("residents") >= min(min_residents, largest or 0)).select("region_id")
+    lat = (F.floor(F.col("cell") / _COLUMNS) + 0.5) / REGION_CELLS_PER_DEGREE
+    lon = (F.pmod("cell", _COLUMNS) + 0.5) / REGION_CELLS_PER_DEGREE - 180
+    placed = members.select("region_id", "cell", lat.alias("lat"), lon.alias("lon"))
+    inhabited = placed.join(mains, "region_id", "semi")
+    directory = Zones(inhabited.toDF("main_region_id", "zone_id", "city_lat", "city_lon"))
+    nearest = first_per_group(directory.locate(placed), ["region_id"], ["distance_km", "zone_id"])
+    return nearest.select("region_id", "main_region_id")
+
+
+def _traffic(points: DataFrame, homes: Lookup, contacts: DataFrame) -> DataFrame:
     """The `weight` between cells: users who move between them, and contacts who live in them.
 
     Users and mutual contacts are counted rather than events, so no single account can draw a
@@ -75,9 +102,6 @@ def _traffic(points: DataFrame, contacts: DataFrame) -> DataFrame:
     timeline = Timeline(points.drop("zone_id", "city"), Slicing.of(points), ["cell"], distinct=True)
     steps = timeline.with_next("cell")
     moves = steps.select("user_id", F.col("cell").alias("origin"), "next.cell").dropna()
-    visits = points.groupBy("user_id", "cell").count()
-    usual = first_per_group(visits, ["user_id"], [F.desc("count"), "cell"]).drop("count")
-    homes = Lookup(usual, "user_id")
     ties = homes.join(contacts, user_id="user_left", cell="origin")
     ties = homes.join(ties, user_id="user_right")
     links = moves.distinct().drop("user_id").union(ties.select("origin", "cell"))
@@ -85,7 +109,7 @@ def _traffic(points: DataFrame, contacts: DataFrame) -> DataFrame:
     return links.select(both_ways).groupBy("region_id", "other").agg(F.count("*").alias("weight"))
 
 
-def _merge_regions(cells: DataFrame, traffic: DataFrame) -> DataFrame:
+def _merge_regions(cells: DataFrame, traffic: DataFrame, min_residents: int) -> DataFrame:
     """The `region_id` of each `cell`.
 
     In each step a region asks to join the stronger neighbour that raises modularity most, and
@@ -101,12 +125,17 @@ def _merge_regions(cells: DataFrame, traffic: DataFrame) -> DataFrame:
     )
     links = traffic.withColumn("touches", F.lit(False)).union(borders)
     members = cells.select("cell", F.col("cell").alias("region_id"))
+    # Residents are carried on a region's link to itself.
+    inside = cells.selectExpr("cell AS region_id", "cell AS other", "residents")
+    links = links.unionByName(inside, allowMissingColumns=True)
     while True:
         links = links.groupBy("region_id", "other").agg(
-            F.sum("weight").alias("weight"), F.bool_or("touches").alias("touches")
+            F.sum("weight").alias("weight"),
+            F.bool_or("touches").alias("touches"),
+            F.sum("residents").alias("residents"),
         )
         links, total_weight = stage_measured(links, "links", F.sum("weight"))
-        mergers = Lookup(_mergers(links, total_weight or 1), "joining")
+        mergers = Lookup(_mergers(links, total_weight or 1, min_residents), "joining")
         if mergers.size == 0:
             return members
         links = _relabel(_relabel(links, "region_id", mergers), "other", mergers)
@@ -118,15 +147,18 @@ def _relabel(rows: DataFrame, column: str, mergers: Lookup) -> DataFrame:
     return joined.withColumn(column, F.coalesce("host", column)).drop("host")
 
 
-def _mergers(links: DataFrame, total_weight: int) -> DataFrame:
-    strengths = links.groupBy("region_id").agg(F.sum("weight").cast("double").alias("strength"))
+def _mergers(links: DataFrame, total_weight: int, min_residents: int) -> DataFrame:
+    strengths = links.groupBy("region_id").agg(
+        F.sum("weight").cast("double").alias("strength"),
+        (F.sum("residents") < min_residents).alias("is_small"),
+    )
     gain = F.col("weight") - F.col("strength") * F.col("other_strength") / total_weight
     is_weaker = F.struct("strength", "region_id") < F.struct("other_strength", "other")
     options = (
         links.where("touches")
         .join(strengths, "region_id")
-        .join(strengths.toDF("other", "other_strength"), "other")
-        .where((gain > 0) & is_weaker)
+        .join(strengths.drop("is_small").toDF("other", "other_strength"), "other")
+        .where(((gain > 0) | F.col("is_small")) & is_weaker)
     )
     wishes = first_per_group(options, ["region_id"], [gain.desc(), "other"])
     wishes = wishes.select("region_id", "other").toDF("joining", "host")

@@ -1,11 +1,13 @@
 """Which accounts moderators would judge automated or faked, learned from their past reviews.
 
 The rules in `spoofing` need no labels. Where there are reviews, a random forest weighs the same
-signals, together with the spread of each account's pauses, steps and speeds.
+signals, the spread of each account's pauses, steps and speeds, and the places that it visits.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -13,7 +15,8 @@ from pyspark.sql import functions as F
 
 from roamlens.events.locate import Zones
 from roamlens.functions.geo import map_cell
-from roamlens.functions.times import micros_between
+from roamlens.functions.times import duration, micros_between, time_slot
+from roamlens.operators.skew import SkewedTable
 from roamlens.models.spoofing import SIGNALS, spoofing_scores
 from roamlens.operators.timeline import Timeline
 from roamlens.scratch import stage_measured
@@ -21,12 +24,19 @@ from roamlens.scratch import stage_measured
 FOLDS = 5
 # The share of an account's hops up to each of these pauses, lengths and speeds is a feature.
 PAUSES_SECONDS = (1, 10, 60, 600, 3_600, 21_600, 86_400)
-CELLS_PER_DEGREE = (100, 1_000)
-
-_TRAINING_TASKS = 16
 STEPS_KM = (0.001, 0.01, 0.1, 1, 10, 100)
 SPEEDS_KMH = (1, 10, 50, 150, 400)
-CELLS_PER_DEGREE = (100, 1_000)
+# What counts as one place: its cells per degree, and for how long it stays the same, if not always.
+PLACES = (
+    (1, None),
+    (100, None),
+    (1_000, None),
+    (100_000, None),
+    (100, timedelta(hours=1)),
+    (500, timedelta(days=1)),
+)
+# To be seen at a place over a longer time than this is to have come back to it.
+VISIT = timedelta(hours=12)
 
 _TRAINING_TASKS = 16
 
@@ -48,19 +58,16 @@ def review_scores(track: Timeline, zones: Zones, reviews: DataFrame) -> DataFram
     spreads = {"pause_spread": F.stddev_pop(log_pause), "step_spread": F.stddev_pop(log_step)}
     spreads |= {"coupling": F.covar_pop(log_pause, log_step), "typical_step": F.avg(log_step)}
     measures |= {name: F.round(F.zeroifnull(value), 6) for name, value in spreads.items()}
-    # People keep coming back to the same few places; made-up positions do not.
-    for cells in CELLS_PER_DEGREE:
-        visited = F.approx_count_distinct(F.xxhash64(*map_cell(cells)))
-        measures[f"novelty_{cells}"] = visited / F.count("*")
     accounts = (
         spoofing_scores(track, zones, **measures)
+        .join(place_habits(track.rows()), "user_id")
         .join(reviews, "user_id", "left")
         .select(
             "user_id",
             "is_automated",
             (F.pmod(F.xxhash64("user_id"), F.lit(FOLDS)) == 0).alias("held_out"),
             F.col("score").alias("rule_score"),
-            F.array("events", "score", *SIGNALS, *measures).alias("features"),
+            F.concat(F.array("events", "score", *SIGNALS, *measures), "habits").alias("features"),
         )
     )
     label = F.when(~F.col("held_out"), F.col("is_automated").cast("double"))
@@ -75,3 +82,40 @@ def review_scores(track: Timeline, zones: Zones, reviews: DataFrame) -> DataFram
     examples = accounts.where("label is not null").repartition(_TRAINING_TASKS, "user_id")
     scored = trainer.fit(examples.sortWithinPartitions("user_id")).transform(accounts)
     return scored.select(*reported, "score")
+
+
+def place_habits(points: DataFrame) -> DataFrame:
+    """Per account, `habits`: five shares of its events or places, for each size in `PLACES`.
+
+    People come back to a few places of their own. Made-up positions never recur, a replayed track
+    shares its places with the original, and the accounts of a farm turn up together. Only the
+    accounts per place are counted, so no two of them are ever paired.
+    """
+    places = [
+        F.xxhash64(*map_cell(cells), time_slot("event_ts", span) if span else F.lit(0))
+        for cells, span in PLACES
+    ]
+    came_back = F.max("event_ts") > F.min("event_ts") + duration(VISIT)
+    visits = SkewedTable(
+        points.select("user_id", "event_ts", F.posexplode(F.array(*places)).alias("size", "place"))
+        .groupBy("user_id", "size", "place")
+        .agg(F.count("*").alias("events"), came_back.alias("came_back")),
+        "size",
+        "place",
+    )
+    crowds = visits.rows.groupBy("size", "place").agg(F.count("*").alias("accounts"))
+    events, accounts, each = F.col("events"), F.col("accounts"), F.lit(1)
+    traits = [
+        (F.col("came_back"), events),
+        (accounts > 1, events),
+        (accounts > 1, each),
+        (accounts > 2, each),
+        (events == 1, each),
+    ]
+    shares = [
+        F.sum(F.when(F.col("size") == size, trait.cast("int") * weight))
+        / F.sum(F.when(F.col("size") == size, weight))
+        for size in range(len(PLACES))
+        for trait, weight in traits
+    ]
+    return visits.join(crowds).groupBy("user_id").agg(F.array(*shares).alias("habits"))

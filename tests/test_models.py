@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from roamlens.events.facts import event_time
 from roamlens.functions.times import Period, day_of
 from roamlens.mobility.tracks import track
-from roamlens.models import forecast, queries, regions, spoofing
+from roamlens.models import forecast, queries, regions, reviews, spoofing
 from roamlens.session import side_by_side
 from roamlens.sources.snapshot import Snapshot
 from tests import brute_force
-from tests.builders import SYDNEY, at, day, event, events_frame, zones_of
+from tests.builders import PERTH, SYDNEY, at, day, event, events_frame, zones_of
 from tests.compare import assert_rows
 
 
@@ -127,3 +127,25 @@ def test_regions_follow_movement_and_not_distance(spark):
     drawn = regions.redraw(events_frame(spark, rows), zones_of(spark))
     members = drawn.groupBy("region_id").agg(F.sort_array(F.collect_list("cell_x"))).collect()
     assert sorted(row[1] for row in members) == [[-720, -719], [718, 719]]
+
+
+def test_a_place_where_nobody_lives_joins_the_nearest_region(spark):
+    suburb, roadside = ((PERTH[0], PERTH[1] + degrees) for degrees in (0.25, 3))
+    routes = [[SYDNEY, SYDNEY, roadside, suburb], [PERTH] * 3]
+    rows = [
+        event("reaction", user, at(hours=hour), place)
+        for user, route in enumerate(routes)
+        for hour, place in enumerate(route)
+    ]
+    drawn = regions.redraw(events_frame(spark, rows), zones_of(spark))
+    expected = [("Sydney", 2, True), ("Perth", 3, True), ("Perth", 1, True), ("Perth", 1, False)]
+    assert_rows(drawn.selectExpr("region_name", "events", "region_id = main_region_id"), expected)
+
+
+def test_habits_show_who_comes_back_and_who_is_never_alone(spark):
+    loner = [(1, at(days), *PERTH) for days in (0, 1)]
+    farm = [(user, at(0), *SYDNEY) for user in (2, 3, 4)]
+    schema = "user_id bigint, event_ts timestamp_ntz, lat double, lon double"
+    habits = dict(reviews.place_habits(spark.createDataFrame(loner + farm, schema)).collect())
+    assert habits[1][:5] == [1, 0, 0, 0, 0]
+    assert habits[2] == [0, 1, 1, 1, 1] * len(reviews.PLACES)
