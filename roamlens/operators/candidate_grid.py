@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlens.functions.geo import cartesian, has_position
-from roamlens.operators.point_index import STEPS_PER_RADIUS, unit_vectors
+from roamlens.operators.point_index import TIE, unit_vectors
 
 COARSE_CUBES_PER_AXIS = 12
 # About this many fine cubes are shared out among the coarse cubes that hold a place.
@@ -35,6 +35,7 @@ class CandidateGrid:
 
     def __init__(self, spark: SparkSession, places: pa.Table):
         self.key, self.columns = places.column_names[0], places.column_names
+        places = places.sort_by(self.key)
         sites = unit_vectors(places[1], places[2]).T
         side = 2 * _EXTENT / COARSE_CUBES_PER_AXIS
         settled = np.unique(np.floor((sites + _EXTENT) / side).astype(np.int64), axis=0)
@@ -50,7 +51,8 @@ class CandidateGrid:
             _number(fine[fine_cube], COARSE_CUBES_PER_AXIS * self.parts) + COARSE_CUBES_PER_AXIS**3,
         ]
         place = np.concatenate([coarse_place, fine_place])
-        listed = pa.table([np.concatenate(cubes), *sites[place].T], names=_columns_of("_place"))
+        handicap = TIE * np.concatenate([_ranks(coarse_cube), _ranks(fine_cube)])
+        listed = pa.table([np.concatenate(cubes), *sites[place].T, handicap], _columns_of("_place"))
         fields = [*(field.with_nullable(False) for field in listed.schema), *places.schema]
         candidates = pa.table(listed.columns + places.take(place).columns, pa.schema(fields))
         self.candidates = spark.createDataFrame(candidates)
@@ -58,18 +60,21 @@ class CandidateGrid:
     def join(self, points: DataFrame, how: str) -> DataFrame:
         """Add the columns of the nearest place. Ties go to the lowest id.
 
+        A candidate's chord counts `TIE` longer for each lower id in its cube. Unlike a tolerance
+        between pairs, this cannot make three candidates beat each other in a circle.
+
         No working column can be null. Null checks would otherwise make up most of the generated
         code, and two lookups in one stage would outgrow what the JVM compiles.
         """
         rivals = self.candidates.select(*_columns_of("_place"), self.key)
         rivals = rivals.toDF(*_columns_of("_rival"), "_rival_key")
-        rival = _chord_steps("_rival")
-        is_beaten = f"{rival} < _own + double(_rival_key < {self.key})"
+        rival = _handicapped_chord("_rival")
+        is_beaten = f"signum({rival} - _own) < double(_rival_key < {self.key})"
         vector = {f"_{axis}": F.coalesce(value, F.lit(0.0)) for axis, value in cartesian().items()}
         return (
             self._with_cube(points.withColumns(vector))
             .join(F.broadcast(self.candidates), F.expr("_cube = _place_cube"), how)
-            .withColumn("_own", F.expr(_chord_steps("_place")))
+            .withColumn("_own", F.expr(_handicapped_chord("_place")))
             .join(F.broadcast(rivals), F.expr(f"_cube = _rival_cube and {is_beaten}"), "anti")
             .select(*points.columns, *self.columns)
         )
@@ -89,13 +94,18 @@ class CandidateGrid:
 
 
 def _columns_of(side: str) -> list[str]:
-    return [f"{side}_{name}" for name in ("cube", "x", "y", "z")]
+    return [f"{side}_{name}" for name in ("cube", "x", "y", "z", "handicap")]
 
 
-def _chord_steps(side: str) -> str:
+def _handicapped_chord(side: str) -> str:
     gaps = (f"(_{axis} - {side}_{axis})" for axis in "xyz")
     squared = " + ".join(f"{gap} * {gap}" for gap in gaps)
-    return f"rint(sqrt({squared}) * {STEPS_PER_RADIUS}D)"
+    return f"(sqrt({squared}) + {side}_handicap)"
+
+
+def _ranks(ordered: np.ndarray) -> np.ndarray:
+    """For each of the sorted values, how many equal ones come before it."""
+    return np.arange(len(ordered)) - np.searchsorted(ordered, ordered)
 
 
 def _number(cubes: np.ndarray, per_axis: int) -> np.ndarray:

@@ -1,6 +1,7 @@
 """The exact nearest-place join on the sphere, for directories of any size.
 
-The directory is measured first, and its size picks the method, though never the answer:
+The directory is measured first, and its size picks the method. All methods break ties alike, and
+they agree wherever two distances differ by more than a few micrometres.
 
 - A small one becomes a list of candidates per grid cube, and the join stays inside the JVM.
 - A middling one goes to every task as a k-d tree. Here too the points are not shuffled.
@@ -13,14 +14,14 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roamlens.functions.geo import cartesian, distance_km, has_position
 from roamlens.operators import point_index
 from roamlens.operators.candidate_grid import CandidateGrid
-from roamlens.operators.point_index import LEAF_SIZE, STEPS_PER_RADIUS, PlaceIndex, unit_vectors
+from roamlens.operators.point_index import LEAF_SIZE, TIE, PlaceIndex, unit_vectors
 from roamlens.operators.ranking import first_per_group, top_per_group
 from roamlens.operators.skew import HotKeys, Lookup
 from roamlens.scratch import stage
@@ -119,8 +120,10 @@ class NearestPlace:
         offers = self._search_tiles(requests, tiled)
         asked, offered = cartesian(1.0, *_QUESTION[:2]), cartesian(1.0, *self.centre)
         x, y, z = (asked[axis] - offered[axis] for axis in "xyz")
-        steps = F.rint(F.sqrt(x * x + y * y + z * z) * STEPS_PER_RADIUS)
-        answers = first_per_group(offers, ["_question"], [steps, self.key])
+        offers = offers.withColumn("_chord", F.sqrt(x * x + y * y + z * z))
+        offers = offers.withColumn("_least", F.min("_chord").over(Window.partitionBy("_question")))
+        tied = offers.where(F.col("_chord") <= F.col("_least") + TIE).drop("_chord", "_least")
+        answers = first_per_group(tied, ["_question"], [self.key])
         return Lookup(answers, "_question").join(points, "left")
 
     def _cut_into_tiles(self, places: DataFrame) -> tuple[PlaceIndex, DataFrame]:
@@ -147,15 +150,17 @@ class NearestPlace:
         return router, tiled
 
     def _search_tiles(self, requests: DataFrame, tiled: DataFrame) -> DataFrame:
-        """The best place of each requested tile. A tile in high demand is searched in pieces."""
+        """The nearest places of each requested tile. One in high demand is searched in pieces."""
         place_columns = self.places.columns
 
         def search(asked: pa.Table, tile: pa.Table) -> pa.Table:
             if not (asked.num_rows and tile.num_rows):
                 return pa.table({})
             question = asked["_question"].combine_chunks()
-            best = PlaceIndex(tile.select(place_columns)).nearest_rows(*question.flatten())
-            return pa.table([question, *best.flatten()], names=["_question", *place_columns])
+            index, (lat, lon, barred) = PlaceIndex(tile.select(place_columns)), question.flatten()
+            query, place = index.all_nearest(unit_vectors(lat, lon), index.index_of(barred))
+            offers = [question.take(query), *index.rows.take(place).flatten()]
+            return pa.table(offers, names=["_question", *place_columns])
 
         hot = HotKeys.of(requests, ["_tile"])
         schema = StructType([requests.schema["_question"], *tiled.drop("_tile").schema])

@@ -11,10 +11,9 @@ import pyarrow as pa
 
 LEAF_SIZE = 8
 
-# Every nearest-place method ranks by the chord in whole steps, and then by id. A step is under a
-# micrometre, yet far above rounding noise, so a point midway between two places is a tie.
-STEPS_PER_RADIUS = 1e13
-_TIE = 1 / STEPS_PER_RADIUS
+# In every nearest-place method, the lower id wins between chords that differ by less than this.
+# That is 25 nanometres, yet above rounding noise, so a point midway between two places is a tie.
+TIE = 4e-15
 
 
 def unit_vectors(lat, lon) -> np.ndarray:
@@ -92,7 +91,7 @@ class PointIndex:
         the other side searched, level by level, for the boxes that are within it.
         """
         home, margins = self._descend(queries)
-        bound = self._leaf_distances(queries, home, skipped).min(axis=0) + 2 * _TIE
+        bound = self._leaf_distances(queries, home, skipped).min(axis=0) + 2 * TIE
         query = node = np.zeros(0, dtype=np.int64)
         for level, margin in enumerate(margins, start=1):
             below, crossing = self.depth - level, np.flatnonzero(margin <= bound)
@@ -106,7 +105,7 @@ class PointIndex:
             loose = np.bincount(query)[query] > 8
             again, leaves = query[loose], node[loose] << below
             found = self._leaf_distances(queries.take(again, axis=1), leaves, skipped[again])
-            np.minimum.at(bound, again, found.min(axis=0) + 2 * _TIE)
+            np.minimum.at(bound, again, found.min(axis=0) + 2 * TIE)
         return np.concatenate([np.arange(len(home)), query]), np.concatenate([home, node])
 
     def nearest(self, queries: np.ndarray, skipped: np.ndarray | None = None) -> np.ndarray:
@@ -117,14 +116,18 @@ class PointIndex:
         """
         count = queries.shape[1]
         skipped = np.full(count, -1) if skipped is None else skipped
+        best = np.full(count, self.size)
+        np.minimum.at(best, *self.all_nearest(queries, skipped))
+        return np.where(best < self.size, best, -1)
+
+    def all_nearest(self, queries: np.ndarray, skipped: np.ndarray):
+        """(query, point) pairs for all points that tie as a query's nearest."""
         query, leaves = self.candidate_leaves(queries, skipped)
         distances = self._leaf_distances(queries.take(query, axis=1), leaves, skipped[query])
-        steps, least = np.rint(distances * STEPS_PER_RADIUS), np.full(count, np.inf)
-        np.minimum.at(least, query, steps.min(axis=0))
-        slot, pair = np.nonzero(steps == least[query])
-        best = np.full(count, self.size)
-        np.minimum.at(best, query[pair], self.members[slot, leaves[pair]])
-        return np.where(np.isfinite(least), best, -1)
+        least = np.full(queries.shape[1], np.inf)
+        np.minimum.at(least, query, distances.min(axis=0))
+        slot, pair = np.nonzero(np.isfinite(distances) & (distances <= least[query] + TIE))
+        return query[pair], self.members[slot, leaves[pair]]
 
 
 class PlaceIndex(PointIndex):

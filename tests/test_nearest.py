@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from roamlens.operators import nearest
@@ -59,6 +59,14 @@ def test_a_point_midway_gets_the_lower_key_from_every_method(spark, method):
     assert_rows(found.select("point", "place"), [(n, 2 * n) for n in range(50)])
 
 
+def test_every_point_of_a_border_gets_the_lower_key(spark, method):
+    others = [(n, -60.0, n) for n in range(2, 100)]
+    places = frame(spark, [(1, 10.0, 151.1), (0, 10.0, 151.3), *others], PLACES)
+    border = spark.range(20_000).selectExpr("id / 1000D AS lat", "151.2D AS lon")
+    found = NearestPlace(places, "place", "y", "x").join(border)
+    assert_rows(found.groupBy("place").count(), [(0, 20_000)])
+
+
 def test_a_point_can_bar_a_place_and_may_have_no_position(spark, method):
     places = frame(spark, [(n, 0.0, n // 2) for n in range(100)], PLACES)
     points = frame(spark, [(0, 0, 0), (1, 0, 0), (7, 0, 0), (8, None, 0), (9, math.nan, 0)], POINTS)
@@ -82,10 +90,18 @@ def test_a_small_directory_needs_neither_a_shuffle_nor_python(spark):
     assert "Python" not in plan and " Exchange" not in plan
 
 
+def test_rounding_noise_never_breaks_a_tie():
+    chance = np.random.default_rng(2)
+    lat, lon = chance.uniform(-80, 80, 20_000), chance.uniform(-180, 180, 20_000)
+    sides = unit_vectors(np.tile(lat, 2), np.concatenate([lon + 2**-20, lon - 2**-20]))
+    assert (PointIndex(sides).nearest(unit_vectors(lat, lon)) == np.arange(20_000)).all()
+
+
 positions = st.lists(st.tuples(st.floats(-90, 90), st.floats(-180, 180)), min_size=1, max_size=80)
 
 
 @given(positions, positions)
+@example([(0.0, 1e-12), (0.0, 0.0)], [(0.0, 0.0)])
 @settings(max_examples=200, deadline=None, database=None)
 def test_no_point_of_the_tree_is_nearer_than_its_answer(held, asked):
     points, queries = unit_vectors(*zip(*held)), unit_vectors(*zip(*asked))
