@@ -19,7 +19,7 @@ from roamlens.llm.batches import map_texts
 from roamlens.llm.columns import row_key, whole_text
 from roamlens.operators.components import connected_components
 from roamlens.operators.ranking import first_per_group, top_per_group
-from roamlens.operators.skew import HotKeys
+from roamlens.operators.skew import HotKeys, Lookup
 from roamlens.scratch import stage, stage_measured
 
 HASH_SEED = 42
@@ -79,7 +79,8 @@ def drop_near_duplicates(
     """Exactly one row of each group of `near_duplicate_groups`, with all columns as they were.
 
     It is the row with the least `doc_id`, null last. Ties are broken by a hash of the text and
-    then by the other columns, so of repeated rows one stays. Texts are shuffled once.
+    then by the other columns, so of repeated rows one stays. Other texts are shuffled only if the
+    keys to drop are too many to broadcast.
     """
     key = row_key().alias("key")
     signature = fingerprint(whole_text(), shingle_words).alias("fingerprint")
@@ -87,8 +88,16 @@ def drop_near_duplicates(
     classes = _classes(prints, F.struct(F.isnull("key.doc_id").alias("last"), "key"), max_distance)
     staying = classes.groupBy("group").agg(F.min("first")["key"].alias("key"))
     rows = docs.select(key, F.struct("*").alias("row"))
-    once = first_per_group(rows, ["key"], [F.col("row").dropFields("text").cast("string")])
-    return once.join(staying, "key", "left_semi").select("row.*")
+    stays = F.isnotnull("stays")
+    counts = prints.groupBy("key").count()
+    verdicts = counts.join(staying.select("key", F.lit(True).alias("stays")), "key", "left")
+    affected = verdicts.where(~stays | (F.col("count") > 1)).select("key", stays.alias("stays"))
+    affected = Lookup(affected, "key")
+    kept, repeated = affected.join(rows, "left_anti"), Lookup(affected.table.where("stays"), "key")
+    if repeated.size:
+        others = F.col("row").dropFields("text").cast("string")
+        kept = kept.union(first_per_group(repeated.join(rows, "left_semi"), ["key"], [others]))
+    return kept.select("row.*")
 
 
 def links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
