@@ -3,6 +3,9 @@
 A source is taken whole as often as its target allows. The rest is a subset-sum problem, which is
 solved on the number of documents of each exact length: a source of n tokens has at most √(2n)
 lengths, however many documents it holds. A seeded draw then picks that many of each length.
+
+The choice comes down to one cut-off draw for each source and length. Documents look theirs up, so
+their texts are shuffled only if the cut-offs are too many to broadcast.
 """
 
 from __future__ import annotations
@@ -14,12 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roamlens.operators.skew import Lookup
 from roamlens.scratch import stage
 
 # The last tokens of a budget are fitted by dynamic programming, the others by proportion.
 KNAPSACK_TOKENS = 1 << 16
-# Documents of one source and length, such as copies, are ranked in this many separate lots.
-LOTS = 4096
+# Documents of one source and length are counted in lots, by this many leading bits of their draw.
+LOT_BITS = 12
+
+_LENGTH = ("origin", "size")
 
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Column:
@@ -47,26 +53,26 @@ def plan_mix(
     and null ids are separate documents; ties in the draw are broken by the whole row, so reruns
     agree. Input columns with the added names are replaced.
     """
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    size = F.greatest(F.col("size").cast("long"), F.lit(0))
-    lot = F.struct("source", size.alias("size"), F.pmod(draw, F.lit(LOTS)).alias("number"))
-    rows = docs.select(lot.alias("lot"), draw.alias("draw"), F.struct("*").alias("row"))
-    lots = stage(rows.groupBy("lot").agg(F.count("*").alias("documents")), "lots")
-    quotas = _lot_quotas(lots, _targets(lots, weights, share, max_repeats), seed)
+    identity = F.coalesce(F.col("doc_id").cast("string"), F.struct("*").cast("string"))
+    rows = docs.select(
+        _origin(),
+        F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size"),
+        F.xxhash64(F.lit(seed), identity).alias("draw"),
+        F.struct("*").alias("row"),
+    )
+    draws = stage(rows.drop("row"), "draws")
+    quotas = _quotas(draws, _targets(draws, weights, share, max_repeats), seed)
+    drawn = _drawn(rows, Lookup(_cutoffs(draws, quotas), *_LENGTH))
 
-    tie_break = F.xxhash64(F.col("row").cast("string"))
-    rank = F.row_number().over(Window.partitionBy("lot").orderBy("draw", tie_break))
-    copies = F.col("passes") + (rank <= F.col("quota")).cast("int")
+    copies = F.when(F.col("size") > 0, F.col("passes") + F.col("is_drawn").cast("int")).otherwise(0)
     added = {
         "source_size": F.col("source_size"),
         "target": F.col("target"),
-        "copies": F.when(F.col("lot.size") > 0, copies).otherwise(0),
-        "taken": copies * F.col("lot.size"),
+        "copies": copies,
+        "taken": copies * F.col("size"),
     }
     own = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
-    return rows.join(quotas.hint("merge"), "lot").select(
-        *own, *(column.alias(name) for name, column in added.items())
-    )
+    return drawn.select(*own, *(column.alias(name) for name, column in added.items()))
 
 
 def repeat_rows(planned: DataFrame) -> DataFrame:
@@ -120,11 +126,15 @@ def _knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarra
     return taken
 
 
-def _targets(lots: DataFrame, weights: Column, share: float, max_repeats: int) -> DataFrame:
+def _origin() -> Column:
+    """The source as a join key. A struct of null equals itself, where null itself does not."""
+    return F.struct("source").alias("origin")
+
+
+def _targets(draws: DataFrame, weights: Column, share: float, max_repeats: int) -> DataFrame:
     """`source`, `source_size` and `target`. The tokens per weight rise until no more is capped."""
-    tokens = F.sum(F.col("lot.size") * F.col("documents")).alias("source_size")
     weight = F.greatest(weights.cast("double"), F.lit(0.0))
-    sizes = lots.groupBy(F.col("lot.source").alias("source")).agg(tokens)
+    sizes = draws.groupBy("origin.source").agg(F.sum("size").alias("source_size"))
     sources = stage(sizes.withColumn("weight", weight), "sources")
     cap, level, capped_before = max_repeats * F.col("source_size"), 0.0, None
     while True:
@@ -140,25 +150,49 @@ def _targets(lots: DataFrame, weights: Column, share: float, max_repeats: int) -
         level, capped_before = max(level, left / free_weight), capped
 
 
-def _lot_quotas(lots: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
-    """For each `lot`: its source's figures, whole `passes`, and the `quota` taken once more."""
+def _quotas(draws: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """For each source and length: the whole `passes`, and the `quota` of rows taken once more."""
 
     def fit_source(lengths: pa.Table) -> pa.Table:
         target, source_size = (lengths[name][0].as_py() for name in ("target", "source_size"))
+        sizes, counts = (lengths[name].to_numpy() for name in ("size", "count"))
         passes, rest = divmod(round(target), max(source_size, 1))
-        extra = fit_budget(lengths["size"].to_numpy(), lengths["count"].to_numpy(), rest, seed)
-        planned = lengths.append_column("passes", pa.array(np.full(len(extra), passes, np.int32)))
-        return planned.append_column("extra", pa.array(extra))
-
-    # A struct of null equals itself in a join, where null itself does not.
-    origin = F.struct("source").alias("origin")
-    lots = lots.select("*", "lot.*").select("lot", origin, "size", "number", "documents")
-    histogram = lots.groupBy("origin", "size").agg(F.sum("documents").alias("count"))
-    histogram = histogram.join(targets.select(origin, "source_size", "target"), "origin")
-    schema = f"{histogram.schema.toNullable().toDDL()}, passes int, extra long"
-    by_length = histogram.groupBy("origin").applyInArrow(fit_source, schema)
-    up_to_lot = F.sum("documents").over(Window.partitionBy("origin", "size").orderBy("number"))
-    quota = F.col("extra") - (up_to_lot - F.col("documents"))
-    return lots.join(by_length, ["origin", "size"]).select(
-        "lot", "source_size", "target", "passes", quota.alias("quota")
-    )
+        is_whole, quota = np.divmod(fit_budget(sizes, counts, rest, seed), counts)
+        planned = lengths.append_column("passes", pa.array(passes + is_whole, pa.int32()))
+        return planned.append_column("quota", pa.array(quota))
+
+    figures = targets.select(_origin(), "source_size", "target")
+    histogram = draws.groupBy(*_LENGTH).count().join(figures, "origin")
+    schema = f"{histogram.schema.toNullable().toDDL()}, passes int, quota long"
+    return histogram.groupBy("origin").applyInArrow(fit_source, schema).drop("count")
+
+
+def _cutoffs(draws: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Add the `cutoff`, the draw at which each quota ends; `quota` becomes what is left for it.
+
+    The lot in which it ends is found first, from counts, so only that lot's draws are sorted.
+    """
+    draws = draws.withColumn("lot", F.shiftright("draw", 64 - LOT_BITS))
+    for known, sought in (([*_LENGTH], "lot"), ([*_LENGTH, "lot"], "draw")):
+        earlier = F.sum("count").over(Window.partitionBy(known).orderBy(sought)) - F.col("count")
+        quotas = (
+            draws.groupBy(*known, sought)
+            .count()
+            .join(quotas.hint("merge"), known)
+            .withColumn("quota", F.col("quota") - earlier)
+            .where("0 <= quota AND quota < count")
+            .drop("count")
+        )
+    return quotas.drop("lot").withColumnRenamed("draw", "cutoff")
+
+
+def _drawn(rows: DataFrame, cutoffs: Lookup) -> DataFrame:
+    """Add the cut-offs and `is_drawn`. Rows are ranked only if a quota ends among repeats."""
+    rows = cutoffs.join(rows)
+    is_tied = (F.col("draw") == F.col("cutoff")) & (F.col("quota") > 0)
+    drawn = rows.where(~is_tied).withColumn("is_drawn", F.col("draw") < F.col("cutoff"))
+    if cutoffs.table.where("quota > 0").isEmpty():
+        return drawn
+    tie_break = F.xxhash64(F.col("row").cast("string"))
+    rank = F.row_number().over(Window.partitionBy(*_LENGTH).orderBy(tie_break))
+    return drawn.union(rows.where(is_tied).withColumn("is_drawn", rank <= F.col("quota")))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from roamlens.llm import mixing
 from roamlens.llm.mixing import cyclic_weights, fit_budget, named_weights, plan_mix
+from roamlens.operators import skew
+from tests.builders import plan_of
 from tests.compare import assert_rows
 
 SIZES = "doc_id long, source string, size long"
@@ -67,5 +69,26 @@ def test_named_weights_leave_other_sources_out_and_rows_are_repeated(spark):
     assert_rows(mixed.select("doc_id", "copy"), [(1, 1), (1, 2), (1, 3), (2, 1)])
 
 
+def test_texts_are_shuffled_only_if_the_cutoffs_are_too_many_to_broadcast(spark, monkeypatch):
+    docs = spark.range(30_000).selectExpr(
+        "id AS doc_id", "'a' AS source", "1 + id % 2 AS size", "string(id) AS text"
+    )
+    planned = plan_mix(docs, F.lit(1), share=0.4)
+    assert " Exchange" not in plan_of(planned)
+    rows = planned.collect()
+    assert sum(row.taken for row in rows) == 18_000
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(skew, "ROWS_PER_PIECE", 2_000)
+    assert sorted(plan_mix(docs, F.lit(1), share=0.4).collect()) == sorted(rows)
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_quota_can_end_among_repeated_rows(spark, doc_id):
+    docs = spark.createDataFrame([(doc_id, "a", 5)] * 10, SIZES)
+    planned = plan_mix(docs, F.lit(1), share=1.3)
+    assert_rows(planned.groupBy("copies").count(), [(1, 7), (2, 3)])
+
+
 def test_no_documents_give_no_rows(spark):
     assert plan_mix(spark.createDataFrame([], SIZES), cyclic_weights([1])).collect() == []
