@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamlens.scratch import stage_counted
@@ -70,7 +71,7 @@ class HotKeys:
         """
         if not self:
             return rows.withColumn(salt, F.lit(0))
-        exact = [name for name, kind in rows.dtypes if kind not in ("float", "double")]
+        exact = [_hashable(*field) for field in rows.dtypes if field[1] not in ("float", "double")]
         piece = F.pmod(F.hash(F.spark_partition_id(), *exact), F.col("_pieces"))
         return self._with_pieces(rows).withColumn(salt, piece).drop("_pieces")
 
@@ -171,3 +172,8 @@ def block_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     # Spark's size estimates ignore `explode`, so it must not choose a broadcast by them.
     matches = spread(left, *block).join(spread(right, *block).hint("merge"), block)
     return matches.drop("_row", "_column")
+
+
+def _hashable(name: str, kind: str) -> Column:
+    """Spark hashes neither maps nor variants, so a column that holds one is taken as text."""
+    return F.col(name).cast("string") if re.search(r"\b(map<|variant\b)", kind) else F.col(name)

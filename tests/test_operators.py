@@ -70,6 +70,13 @@ def test_the_piece_of_a_row_does_not_depend_on_the_last_bit_of_a_sum(skewed):
     assert_rows(first, retried)
 
 
+@pytest.mark.parametrize("value", ["map('n', id)", "struct(map(id, 1))", "parse_json(string(id))"])
+def test_rows_that_differ_only_in_a_map_or_variant_are_scattered(skewed, value):
+    rows = skewed.selectExpr("0 AS key", f"{value} AS value").coalesce(1)
+    scattered = skew.HotKeys.of(rows, ["key"], piece_rows=200).scatter(rows, "salt")
+    assert scattered.select("salt").distinct().count() > 5
+
+
 def test_block_join_equals_a_plain_join(skewed):
     left, right = skewed.where("id < 200"), skewed.where("id > 1900").toDF("key", "other")
     assert_rows(skew.block_join(left, right, ["key"]), left.join(right, "key"))
