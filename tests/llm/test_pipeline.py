@@ -10,6 +10,7 @@ import corpus_pipeline
 from roamlens import catalog
 from roamlens.llm import queries
 from roamlens.llm.corpus import Corpus
+from roamlens.operators import skew
 from roamlens.scratch import stage
 from roamlens.session import side_by_side
 from tests.compare import assert_rows
@@ -66,6 +67,17 @@ def test_each_stage_takes_odd_or_no_rows(spark, folder, is_empty):
     assert side_by_side(spark, *steps) == ((0,) * 5 if is_empty else (4, 7, 11, 11, 8))
 
 
+def test_stages_keep_the_same_rows_when_nothing_can_be_broadcast(spark, folder, monkeypatch):
+    docs = Corpus(spark, folder).documents.withColumn("tags", F.create_map(F.lit("id"), "doc_id"))
+    stages = (corpus_pipeline.deduplicate, corpus_pipeline.decontaminate, corpus_pipeline.mix)
+    steps = [lambda f=apply: sorted(map(str, f(spark, docs, folder).collect())) for apply in stages]
+    broadcast = side_by_side(spark, *steps)
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "ROWS_PER_PIECE", 1)
+    assert side_by_side(spark, *steps) == broadcast
+
+
 def test_queries_on_the_sample_corpus(spark, data_dir):
     sample = f"{data_dir}/sf0.01"
     database = duckdb.connect()
