@@ -53,16 +53,17 @@ def plan_mix(
     and null ids are separate documents; ties in the draw are broken by the whole row, so reruns
     agree. Input columns with the added names are replaced.
     """
-    identity = F.coalesce(F.col("doc_id").cast("string"), F.struct("*").cast("string"))
     rows = docs.select(
         _origin(),
         F.greatest(F.col("size").cast("long"), F.lit(0)).alias("size"),
-        F.xxhash64(F.lit(seed), identity).alias("draw"),
+        F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
         F.struct("*").alias("row"),
     )
     draws = stage(rows.drop("row"), "draws")
     quotas = _quotas(draws, _targets(draws, weights, share, max_repeats), seed)
-    drawn = _drawn(rows, Lookup(_cutoffs(draws, quotas), *_LENGTH))
+    # Rows that only their position tells apart are equal, so any choice of them gives one result.
+    tie_breaks = (F.col("row").cast("string"), F.monotonically_increasing_id())
+    drawn = _drawn(rows, draws, quotas, [F.xxhash64(F.lit(seed), one) for one in tie_breaks])
 
     copies = F.when(F.col("size") > 0, F.col("passes") + F.col("is_drawn").cast("int")).otherwise(0)
     added = {
@@ -186,13 +187,16 @@ def _cutoffs(draws: DataFrame, quotas: DataFrame) -> DataFrame:
     return quotas.drop("lot").withColumnRenamed("draw", "cutoff")
 
 
-def _drawn(rows: DataFrame, cutoffs: Lookup) -> DataFrame:
-    """Add the cut-offs and `is_drawn`. Rows are ranked only if a quota ends among repeats."""
-    rows = cutoffs.join(rows)
+def _drawn(
+    rows: DataFrame, draws: DataFrame, quotas: DataFrame, redraws: Sequence[Column]
+) -> DataFrame:
+    """Add the cut-offs and `is_drawn`. Where a quota ends among equal draws, these draw again."""
+    cutoffs = Lookup(_cutoffs(draws, quotas), *_LENGTH)
+    joined = cutoffs.join(rows)
     is_tied = (F.col("draw") == F.col("cutoff")) & (F.col("quota") > 0)
-    drawn = rows.where(~is_tied).withColumn("is_drawn", F.col("draw") < F.col("cutoff"))
-    if cutoffs.table.where("quota > 0").isEmpty():
+    drawn = joined.where(~is_tied).withColumn("is_drawn", F.col("draw") < F.col("cutoff"))
+    unfilled = cutoffs.table.where("quota > 0").drop("cutoff")
+    if unfilled.isEmpty():
         return drawn
-    tie_break = F.xxhash64(F.col("row").cast("string"))
-    rank = F.row_number().over(Window.partitionBy(*_LENGTH).orderBy(tie_break))
-    return drawn.union(rows.where(is_tied).withColumn("is_drawn", rank <= F.col("quota")))
+    tied = stage(joined.where(is_tied).select(*rows.columns).withColumn("draw", redraws[0]), "tied")
+    return drawn.unionByName(_drawn(tied, tied, unfilled, redraws[1:]))

@@ -90,5 +90,14 @@ def test_a_quota_can_end_among_repeated_rows(spark, doc_id):
     assert_rows(planned.groupBy("copies").count(), [(1, 7), (2, 3)])
 
 
+def test_rows_of_one_id_are_chosen_alike_in_any_layout_and_never_gathered(spark):
+    docs = spark.range(3_000).selectExpr("7 AS doc_id", "'a' AS source", "5 AS size", "id % 7 AS n")
+    one, other = (plan_mix(docs.repartition(n), F.lit(1), share=0.5) for n in (2, 5))
+    assert "Window" not in plan_of(one)
+    rows = sorted(one.collect())
+    assert sum(row.copies for row in rows) == 1_500
+    assert sorted(other.collect()) == rows
+
+
 def test_no_documents_give_no_rows(spark):
     assert plan_mix(spark.createDataFrame([], SIZES), cyclic_weights([1])).collect() == []
