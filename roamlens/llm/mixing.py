@@ -22,8 +22,8 @@ from roamlens.scratch import stage
 
 # The last tokens of a budget are fitted by dynamic programming, the others by proportion.
 KNAPSACK_TOKENS = 1 << 16
-# Documents of one source and length are counted in lots, by this many leading bits of their draw.
-LOT_BITS = 12
+# Documents of one source and length are counted in ever finer lots, by leading bits of their draw.
+LOT_BITS = (8, 16)
 
 _LENGTH = ("origin", "size")
 
@@ -171,10 +171,11 @@ def _quotas(draws: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
 def _cutoffs(draws: DataFrame, quotas: DataFrame) -> DataFrame:
     """Add the `cutoff`, the draw at which each quota ends; `quota` becomes what is left for it.
 
-    The lot in which it ends is found first, from counts, so only that lot's draws are sorted.
+    Counts narrow it down lot by lot, so no task sorts all draws of one source and length.
     """
-    draws = draws.withColumn("lot", F.shiftright("draw", 64 - LOT_BITS))
-    for known, sought in (([*_LENGTH], "lot"), ([*_LENGTH, "lot"], "draw")):
+    lots = {f"lot_{bits}": F.shiftright("draw", 64 - bits) for bits in LOT_BITS}
+    draws, known = draws.withColumns(lots), list(_LENGTH)
+    for sought in (*lots, "draw"):
         earlier = F.sum("count").over(Window.partitionBy(known).orderBy(sought)) - F.col("count")
         quotas = (
             draws.groupBy(*known, sought)
@@ -184,7 +185,8 @@ def _cutoffs(draws: DataFrame, quotas: DataFrame) -> DataFrame:
             .where("0 <= quota AND quota < count")
             .drop("count")
         )
-    return quotas.drop("lot").withColumnRenamed("draw", "cutoff")
+        known = [*known, sought]
+    return quotas.drop(*lots).withColumnRenamed("draw", "cutoff")
 
 
 def _drawn(
