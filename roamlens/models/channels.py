@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamlens.events.facts import delivered_by
 from roamlens.operators.overlap import overlapping_pairs
 from roamlens.operators.ranking import overall_rank, top_per_group
 from roamlens.operators.skew import Lookup, block_join
-from roamlens.scratch import stage
+from roamlens.scratch import stage, stage_measured
 from roamlens.social.relations import follows
 
 MIN_SUPPORT = 2
@@ -19,8 +20,15 @@ MIN_SUPPORT = 2
 SHRINKAGE = 10
 # The most popular channel gains as much as from one weak rule.
 POPULARITY_WEIGHT = 0.02
+# So many of each channel's rules are read at first. This steers the work, never the result.
+FIRST_DEPTH = 32
 
+_DEEPER = 4
+# Bounds on a score are widened by more than its rounding.
+_MARGIN = 1e-9
 _FOLLOW = ["user_id", "channel_id"]
+# While channels are scored, they go by their place in the charts.
+_OPTION = ["user_id", "place"]
 
 
 def association_rules(followed: DataFrame) -> DataFrame:
@@ -39,30 +47,106 @@ def recommend(followed: DataFrame, count: int = 10, min_confidence: float = 0.0)
     """Per user, the `count` channels with the highest score among all that they do not follow.
 
     A channel's score is the sum of the confidences of the rules that lead to it from the user's
-    channels, plus a little for its popularity. Where no rule leads, only the most popular channels
-    can make the list, so the ranking is exact although few channels are scored. All rules count,
-    unless `min_confidence` is raised to save work.
+    channels, plus a little for its popularity. All rules count, unless `min_confidence` is raised.
+
+    A large channel has both many followers and many rules, so the two are not paired up. As in
+    Fagin's threshold algorithm, its rules are read from the strongest down, until those left cannot
+    lift a further channel into the user's list. They are then looked up for the few contenders
+    alone, so ranks and scores are exact.
     """
     followed = stage(followed, "follows")
     audiences = followed.groupBy("channel_id").agg(F.count("*").alias("followers"))
-    charts = Lookup(overall_rank(audiences, "followers", "channel_id", "place"), "channel_id")
+    places = overall_rank(audiences, "followers", "channel_id", "place").drop("followers")
+    charts = Lookup(places, "channel_id")
     rules = stage(association_rules(followed).where(F.col("confidence") >= min_confidence), "rules")
-    by_rule = block_join(followed, rules, ["channel_id"]).select("user_id", "target", "confidence")
-    places = F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("place")
-    popular = Lookup(charts.table, "place").join(
-        followed.groupBy("user_id").count().select("user_id", places)
+    by_strength = Window.partitionBy("channel_id").orderBy(F.desc("confidence"), "place")
+    rules = charts.join(rules, channel_id="target").drop("target")
+    rules = stage(rules.withColumn("rule_rank", F.row_number().over(by_strength)), "ranked-rules")
+    options = _shortlists(charts.join(followed), rules, charts.size, count)
+    scored = options.withColumn("score", F.round(F.col("confidence") + _popularity("place"), 12))
+    best = top_per_group(scored, ["user_id"], [F.desc("score"), "place"], count, "channel_rank")
+    named = Lookup(charts.table, "place").join(stage(best, "best-channels"))
+    return named.select("user_id", "channel_rank", "channel_id", "score")
+
+
+def _popularity(place: Column | str) -> Column:
+    return POPULARITY_WEIGHT / F.sqrt(place)
+
+
+def _shortlists(followed: DataFrame, rules: DataFrame, channels: int, count: int) -> DataFrame:
+    """Per user, a few places that include the `count` best, each with its whole `confidence`."""
+    sums, probes, depth = [], [], max(FIRST_DEPTH, count)
+    while True:
+        next_rules = rules.where(F.col("rule_rank") == depth + 1)
+        bounds = Lookup(next_rules.selectExpr("channel_id", "confidence as unread"), "channel_id")
+        followed = stage(bounds.join(followed, "left").fillna(0, ["unread"]), "open-follows")
+        contenders, open_users = stage_measured(
+            _contenders(_options(followed, rules, channels, depth), depth, count),
+            "contenders",
+            F.count_if(~F.col("settled")),
+        )
+        settled = contenders.where("settled")
+        sums.append(settled.select(*_OPTION, "confidence"))
+        unfinished = followed.where("unread > 0").select("user_id", "channel_id")
+        probes.append(
+            settled.select(*_OPTION, F.lit(depth).alias("depth")).join(unfinished, "user_id")
+        )
+        if not open_users:
+            break
+        followed = followed.drop("unread").join(contenders.where("not settled"), "user_id", "semi")
+        depth *= _DEEPER
+    found = Lookup(rules, "channel_id", "place").join(reduce(DataFrame.union, probes))
+    sums.append(found.where("rule_rank > depth").select(*_OPTION, "confidence"))
+    options = reduce(DataFrame.union, sums).groupBy(*_OPTION)
+    return options.agg(F.sum("confidence").alias("confidence"))
+
+
+def _options(followed: DataFrame, rules: DataFrame, channels: int, depth: int) -> DataFrame:
+    """The places that a user lacks, from the top of the charts and of their channels' rules.
+
+    `followed` has the confidence of each channel's strongest `unread` rule. Their sum is the user's
+    `slack`. A place cannot gain the part that is `spent`: that of channels that have led to it.
+    """
+    read = block_join(
+        followed.select(*_FOLLOW, F.col("unread").alias("spent")),
+        rules.where(F.col("rule_rank") <= depth),
+        ["channel_id"],
     )
-    options = (
-        popular.select(*_FOLLOW, F.lit(0.0).alias("confidence"))
-        .union(by_rule)
-        .groupBy(*_FOLLOW)
-        .agg(F.sum("confidence").alias("confidence"))
-        .join(followed, _FOLLOW, "anti")
+    top = F.sequence(F.lit(1), F.least(F.col("count") + depth, F.lit(channels)))
+    popular = followed.groupBy("user_id").count().select("user_id", F.explode(top).alias("place"))
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("confidence", "spent"))
+    return (
+        read.select(*_OPTION, "confidence", "spent")
+        .unionByName(popular, allowMissingColumns=True)
+        .unionByName(followed.select(*_OPTION, "unread"), allowMissingColumns=True)
+        .groupBy(*_OPTION)
+        .agg(*totals, F.max("unread").alias("unread"))
+        .withColumn("slack", F.sum("unread").over(Window.partitionBy("user_id")))
+        .where("unread is null")
+    )
+
+
+def _contenders(options: DataFrame, depth: int, count: int) -> DataFrame:
+    """The options that may still be among the `count` best, if the user is `settled`.
+
+    A user is settled once these are few and no other place can join them. Any other keeps one row.
+    """
+    least, slack = F.col("least"), F.col("slack")
+    user = Window.partitionBy("user_id")
+    rank = F.row_number().over(user.orderBy(least.desc(), "place"))
+    # Fewer options than are asked for set no bar, and are all the channels that the user lacks.
+    bar = F.max(F.when(F.col("rank") == count, least)).over(user) * (1 - _MARGIN) - _MARGIN
+    is_closed = slack + _popularity(F.lit(depth + 1)) < F.col("bar")
+    are_few = F.count("*").over(user) <= depth * _DEEPER
+    return (
+        options.withColumn("least", F.col("confidence") + _popularity("place"))
+        .withColumn("rank", rank)
+        .withColumn("bar", bar)
+        .where(F.isnull("bar") | (least + slack - F.col("spent") >= F.col("bar")))
+        .withColumn("settled", F.isnull("bar") | (slack == 0) | (is_closed & are_few))
+        .where("settled or rank = 1")
+        .select(*_OPTION, "confidence", "settled")
     )
-    score = F.round(F.col("confidence") + POPULARITY_WEIGHT / F.sqrt("place"), 12)
-    scored = charts.join(options).withColumn("score", score)
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), "place"], count, "channel_rank")
-    return best.select("user_id", "channel_rank", "channel_id", "score")
 
 
 def held_out_recommendations(events: DataFrame, cutoff: date) -> DataFrame:
