@@ -4,43 +4,61 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from roamlens.events.facts import EVENT_KEY, fingerprinted, is_core
+from roamlens.events.facts import fingerprinted, is_core
 from roamlens.functions.geo import has_position
 from roamlens.functions.times import week_number
-from roamlens.scratch import stage_measured
+from roamlens.operators import skew
 from roamlens.sources.batch_folders import BatchFolders
 
+# The fingerprint covers the position and the rest of the row.
+_KEY = ("user_id", "event_type", "event_ts", "fingerprint")
 _SCHEMA = """
-    user_id bigint, event_type string, event_ts timestamp_ntz, lat double, lon double,
+    user_id bigint, event_type string, event_ts timestamp_ntz, {details},
     fingerprint bigint, first_folder date, event_week int
 """
 
 
+def deliveries(events: DataFrame) -> DataFrame:
+    """The flat core rows with a position, as a ledger takes them in."""
+    return fingerprinted(events.where(is_core() & has_position()), "folder_date")
+
+
 class EventLedger:
     """The core events with a position, in folders by batch and by the week of their own time.
 
     A repeat carries the time of its original, so a batch is compared only with the weeks that
-    it touches, not with the whole history.
+    it touches, not with the whole history. `details` declares the further columns that the job
+    needs of an event; all its deliveries must agree in them.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.folders = BatchFolders(spark, path, _SCHEMA)
+    def __init__(self, spark: SparkSession, path: str, details: str = "lat double, lon double"):
+        self.folders = BatchFolders(spark, path, _SCHEMA.format(details=details))
+        self.details = StructType.fromDDL(details).names
 
-    def admit(self, events: DataFrame, batch: int) -> DataFrame:
+    def admit(self, delivered: DataFrame, batch: int) -> DataFrame:
         """Record and return the events that no other batch has brought, with `first_folder`."""
-        week = F.col("event_week")
-        arrived = (
-            fingerprinted(events.where(is_core() & has_position()), "folder_date")
-            .groupBy(*EVENT_KEY)
-            .agg(F.min("folder_date").alias("first_folder"))
-            .withColumn("event_week", week_number())
-        )
+        rows = delivered.select(*_KEY, *self.details, "folder_date", F.lit(False).alias("known"))
         if self.folders.latest() is not None:
-            arrived, weeks = stage_measured(arrived, "arrived", F.collect_set(week))
-            known = self.folders.read_all(but=batch).where(week.isin(weeks))
-            # The semi join comes first, so that a small batch spares the ledger a shuffle.
-            suspects = known.join(arrived, "fingerprint", "semi").alias("known")
-            same = [F.col(f"new.{name}").eqNullSafe(F.col(f"known.{name}")) for name in EVENT_KEY]
-            arrived = arrived.alias("new").join(suspects, same, "anti")
-        return self.folders.write(arrived, batch, "event_week").drop("fingerprint", "event_week")
+            known = self._suspects(delivered, batch).withColumn("known", F.lit(True))
+            rows = rows.unionByName(known, allowMissingColumns=True)
+        # One shuffle finds the repeats within the batch and those of other batches.
+        details = (F.min(name).alias(name) for name in self.details)
+        fresh = (
+            rows.groupBy(*_KEY)
+            .agg(*details, F.min("folder_date").alias("first_folder"), F.max("known").alias("old"))
+            .where("not old")
+            .select(*_KEY, *self.details, "first_folder", week_number().alias("event_week"))
+        )
+        stored = self.folders.write(fresh, batch, "event_week", regroup=False)
+        return stored.drop("fingerprint", "event_week")
+
+    def _suspects(self, delivered: DataFrame, batch: int) -> DataFrame:
+        """The keys from other batches that the delivered rows may repeat."""
+        weeks, size = delivered.agg(F.collect_set(week_number()), F.count("*")).first()
+        known = self.folders.read_all(but=batch).where(F.col("event_week").isin(weeks))
+        if size <= skew.MAX_BROADCAST_ROWS:
+            # A small batch spares the ledger a shuffle.
+            known = known.join(F.broadcast(delivered.select("fingerprint")), "fingerprint", "semi")
+        return known.select(*_KEY)

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamlens.events.ledger import EventLedger
+from roamlens.events.ledger import EventLedger, deliveries
 from roamlens.events.locate import Zones, sightings
 from roamlens.functions.times import Period, week_number
 from roamlens.operators.skew import Lookup
@@ -65,7 +65,7 @@ class IncrementalZoneMart(IncrementalMart):
     def __init__(self, source: DayFolders, zones: Zones, path: str):
         super().__init__(source, zones)
         self.mart_path = f"{path}/mart"
-        self.ledger = EventLedger(self.spark, f"{path}/ledger")
+        self.ledger = EventLedger(self.spark, f"{path}/ledger", "zone_id bigint")
         measures = ", ".join(f"{count} bigint" for count in marts.ZONE_MEASURES)
         self.counts = BatchFolders(
             self.spark, f"{path}/counts", f"month int, week int, zone_id bigint, {measures}"
@@ -75,7 +75,9 @@ class IncrementalZoneMart(IncrementalMart):
         return read_back(marts.zone_mart_from_counts(self.counts.read([])), self.mart_path)
 
     def _take(self, events: DataFrame, batch: int) -> None:
-        fresh = self.zones.locate(self.ledger.admit(events, batch))
+        # A zone is far smaller than a position, so the rows are located before they are shuffled.
+        located = self.zones.locate(deliveries(events), how="left")
+        fresh = self.ledger.admit(located, batch).where("zone_id is not null")
         added = self.counts.write(marts.weekly_counts(fresh), batch)
         months = added.agg(F.collect_set("month")).first()[0]
         touched = self.counts.read_all().where(F.col("month").isin(months))
@@ -116,7 +118,8 @@ class IncrementalUserMart(IncrementalMart):
 
     def _take(self, events: DataFrame, batch: int) -> None:
         seen = sightings(events, self.zones).withColumn("week", week_number())
-        seen = self.sightings.write(seen, batch, "week")
+        # A day folder holds rows of only a few weeks.
+        seen = self.sightings.write(seen, batch, "week", regroup=False)
         version = self.users.version()
         if version is None:
             self._store_users(self._store_stays(seen, Slicing.of(seen), 0), 0)

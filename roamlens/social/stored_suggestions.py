@@ -45,8 +45,10 @@ class StoredSuggestions:
         return self.suggestions.read()
 
     def update(self, rows: DataFrame, version: int) -> None:
-        """Take in `relevant` rows. The latest version may be repeated, also after a stop."""
-        rows = stage(rows, "batch")
+        """Take in `relevant` rows. The latest version may be repeated, also after a stop.
+
+        The rows are read several times, so stage them if they are costly.
+        """
         reported, followed = reported_positions(rows), follows(rows)
         exchanged = first_exchanges(rows).select(*PAIR)
         active = reported.select("user_id").union(followed.select("user_id")).distinct()

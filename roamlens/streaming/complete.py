@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamlens.events.facts import activity, attributed, is_core
-from roamlens.events.ledger import EventLedger
+from roamlens.events.ledger import EventLedger, deliveries
 from roamlens.functions.geo import has_position
 from roamlens.scratch import stage
 from roamlens.social.stored_suggestions import StoredSuggestions, relevant
@@ -33,7 +33,7 @@ class LocatedEvents(StreamJob):
         return events.where(is_core() & has_position())
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        fresh = EventLedger(self.spark, f"{self.path}/ledger").admit(rows, batch)
+        fresh = EventLedger(self.spark, f"{self.path}/ledger").admit(deliveries(rows), batch)
         located = self.zones.locate(fresh).drop("lat", "lon").withColumn("batch", F.lit(batch))
         overwrite_folders(located, f"{self.path}/events", "first_folder", "batch")
 
@@ -82,7 +82,7 @@ class FriendSuggestions(StreamJob):
         return relevant(events)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self.stored.update(rows, batch)
+        self.stored.update(stage(rows, "batch"), batch)
 
     def read(self) -> DataFrame:
         return self.stored.read()

@@ -4,7 +4,7 @@ import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from roamlens.session import build_session
 
@@ -36,6 +36,19 @@ def spark() -> Iterator[SparkSession]:
         yield session
 
 
+@pytest.fixture
+def written(monkeypatch) -> dict[str, DataFrame]:
+    """The rows that the test writes as Parquet, by their path."""
+    tables, write = {}, DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        tables[path] = writer._df
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return tables
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The folder that holds the snapshots sf0.001, sf0.01 and sf0.1."""

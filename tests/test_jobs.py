@@ -26,6 +26,7 @@ from tests.builders import (
     event,
     events_frame,
     frame,
+    plan_of,
     time_zones_frame,
     zones_frame,
     zones_of,
@@ -247,6 +248,19 @@ def test_a_night_reads_only_its_new_folder_and_can_be_repeated(spark, zones, tmp
         night(0)
 
 
+def test_a_first_night_stores_the_events_with_one_narrow_shuffle(spark, tmp_path, written):
+    rows = [event("subscription", u, at(u), SYDNEY, subscription_channel=1) for u in (1, 2, 2)]
+    source, cities = day_folders(spark, tmp_path / "events", rows), city_file(tmp_path / "geo.csv")
+    stored = nightly.NightlyJob(day(2), source.path, f"{tmp_path}/out", str(cities)).run(spark)
+
+    assert_rows(stored["zone"].select("week_subscription"), [(2,)])
+    tables = {path.split("/")[-2]: table for path, table in written.items()}
+    shuffles = {name: plan_of(tables[name]).count("Exchange hash") for name in tables}
+    assert (shuffles["ledger"], shuffles["sightings"]) == (1, 0)
+    assert "lat" not in tables["ledger"].columns
+    assert [path for path, table in written.items() if "event" in table.columns] == [source.path]
+
+
 def test_an_erasure_is_finished_after_a_stop_and_leaves_no_copy(spark, tmp_path, monkeypatch):
     dormant, active, silent = 7, 1, 2
     rows = [
