@@ -17,8 +17,7 @@ from roamlens.events.locate import Zones
 from roamlens.functions.geo import map_cell
 from roamlens.functions.times import duration, micros_between, time_slot
 from roamlens.models.spoofing import SIGNALS, spoofing_scores
-from roamlens.operators.skew import SkewedTable
-from roamlens.operators.timeline import Timeline
+from roamlens.operators.timeline import Slicing, Timeline
 from roamlens.scratch import stage_measured
 
 FOLDS = 5
@@ -58,9 +57,10 @@ def review_scores(track: Timeline, zones: Zones, reviews: DataFrame) -> DataFram
     spreads = {"pause_spread": F.stddev_pop(log_pause), "step_spread": F.stddev_pop(log_step)}
     spreads |= {"coupling": F.covar_pop(log_pause, log_step), "typical_step": F.avg(log_step)}
     measures |= {name: F.round(F.zeroifnull(value), 6) for name, value in spreads.items()}
+    track = track.in_small_tasks()
     accounts = (
         spoofing_scores(track, zones, **measures)
-        .join(place_habits(track.rows()), "user_id")
+        .join(place_habits(track), "user_id")
         .join(reviews, "user_id", "left")
         .select(
             "user_id",
@@ -84,38 +84,64 @@ def review_scores(track: Timeline, zones: Zones, reviews: DataFrame) -> DataFram
     return scored.select(*reported, "score")
 
 
-def place_habits(points: DataFrame) -> DataFrame:
+def place_habits(points: Timeline | DataFrame) -> DataFrame:
     """Per account, `habits`: five shares of its events or places, for each size in `PLACES`.
 
     People come back to a few places of their own. Made-up positions never recur, a replayed track
     shares its places with the original, and the accounts of a farm turn up together. Only the
     accounts per place are counted, so no two of them are ever paired.
     """
-    places = [
-        F.xxhash64(*map_cell(cells), time_slot("event_ts", span) if span else F.lit(0))
-        for cells, span in PLACES
+    track = points if isinstance(points, Timeline) else Timeline(points, Slicing(), [])
+    cells = [
+        F.xxhash64(*map_cell(per_degree), time_slot("event_ts", span) if span else F.lit(0))
+        for per_degree, span in PLACES
     ]
-    came_back = F.max("event_ts") > F.min("event_ts") + duration(VISIT)
-    visits = SkewedTable(
-        points.select("user_id", "event_ts", F.posexplode(F.array(*places)).alias("size", "place"))
-        .groupBy("user_id", "size", "place")
-        .agg(F.count("*").alias("events"), came_back.alias("came_back")),
-        "size",
-        "place",
+    counts = _visit_counts(track.tallies(F.posexplode(F.array(*cells)).alias("size", "place")))
+    events, places = F.col("events"), F.col("places")
+    shares = F.array(
+        F.col("returning") / events,
+        (events - F.col("events_alone")) / events,
+        (places - F.col("places_alone")) / places,
+        (places - F.col("quiet_places")) / places,
+        F.col("seen_once") / places,
+    )
+    by_size = F.sort_array(F.collect_list(F.struct("size", shares.alias("shares"))))
+    return counts.groupBy("user_id").agg(F.flatten(by_size["shares"]).alias("habits"))
+
+
+def _visit_counts(visits: DataFrame) -> DataFrame:
+    """Per account and size: its events and places, in all and where few other accounts come.
+
+    The visits are added up by account and by place in one pass. A quiet place, with one account or
+    two, names them as its least and greatest, so no visit has to be joined with its place.
+    """
+    user, events = F.col("user_id"), F.col("events")
+    came_back = F.col("last_ts") > F.col("first_ts") + duration(VISIT)
+    by_account = F.lit(True), user, F.when(came_back, events), F.when(events == 1, 1)
+    by_place = F.lit(False), F.col("place"), F.lit(None), F.lit(None)
+    both = F.stack(F.lit(2), *by_account, *by_place).alias("own", "key", "returning", "seen_once")
+    totals = (
+        visits.select("size", user, events, both)
+        .groupBy("size", "own", "key")
+        .agg(
+            F.count("*").alias("visits"),
+            F.array_distinct(F.array(F.min(user), F.max(user))).alias("accounts"),
+            *(F.sum(name).alias(name) for name in ("events", "returning", "seen_once")),
+        )
+    )
+    own, alone = F.col("own"), F.expr("not own and visits = 1")
+    amounts = {
+        "events": F.when(own, events),
+        "places": F.when(own, F.col("visits")),
+        "returning": F.col("returning"),
+        "seen_once": F.col("seen_once"),
+        "events_alone": F.when(alone, events),
+        "places_alone": F.when(alone, 1),
+        "quiet_places": F.when(~own, 1),
+    }
+    return (
+        totals.where("own or visits <= 2")
+        .withColumn("user_id", F.explode("accounts"))
+        .groupBy("user_id", "size")
+        .agg(*(F.zeroifnull(F.sum(amount)).alias(name) for name, amount in amounts.items()))
     )
-    crowds = visits.rows.groupBy("size", "place").agg(F.count("*").alias("accounts"))
-    events, accounts, each = F.col("events"), F.col("accounts"), F.lit(1)
-    traits = [
-        (F.col("came_back"), events),
-        (accounts > 1, events),
-        (accounts > 1, each),
-        (accounts > 2, each),
-        (events == 1, each),
-    ]
-    shares = [
-        F.sum(F.when(F.col("size") == size, trait.cast("int") * weight))
-        / F.sum(F.when(F.col("size") == size, weight))
-        for size in range(len(PLACES))
-        for trait, weight in traits
-    ]
-    return visits.join(crowds).groupBy("user_id").agg(F.array(*shares).alias("habits"))

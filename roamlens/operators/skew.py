@@ -17,6 +17,7 @@ from roamlens.session import side_by_side
 MAX_BROADCAST_ROWS = 500_000
 ROWS_PER_PIECE = 500_000
 ROWS_PER_BLOCK = 500
+ROWS_PER_TASK = 250_000
 
 # A longer list of hot keys is joined by a shuffle, for which the very hottest are split in turn.
 MAX_BROADCAST_KEYS = 500_000
@@ -136,6 +137,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def task_count(rows: DataFrame) -> int:
+    """Enough tasks to use all cores, and for each to hold its share of `rows` in memory."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, -(-rows.count() // ROWS_PER_TASK))
+
+
 def thin_copies(rows: DataFrame, *keys: str) -> DataFrame:
     """Keep one row per key from each Arrow batch, without a shuffle.
 

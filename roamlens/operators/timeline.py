@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamlens.functions.times import time_slot
-from roamlens.operators.skew import HotKeys
+from roamlens.operators.skew import HotKeys, task_count
 from roamlens.scratch import stage
 
 SLICE = timedelta(minutes=15)
@@ -77,9 +77,12 @@ class Timeline:
         ties: Sequence[str],
         time: str = "event_ts",
         distinct: bool = False,
+        tasks: int | None = None,
     ):
         self.slicing, self.ties, self.time, self.columns = slicing, ties, time, rows.columns
-        piece = Window.partitionBy(["user_id", "_slice"] if slicing else ["user_id"])
+        self._given, self._distinct = rows, distinct
+        self._piece = ["user_id", "_slice"] if slicing else ["user_id"]
+        piece = Window.partitionBy(self._piece)
         self._in_order = piece.orderBy(time, *ties)
         self._so_far = self._in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         self._with_copies = self._rows = slicing.cut(rows, time)
@@ -87,6 +90,8 @@ class Timeline:
             # No slice is short enough for copies of one row, so they are merged before they meet.
             flooded = self._rows.where("_flooded").distinct()
             self._rows = self._rows.where("not _flooded").union(flooded)
+        if tasks:
+            self._rows = self._rows.repartition(tasks, *self._piece)
         if distinct:
             whole_row = piece.orderBy(time, *ties, *rows.drop("user_id", time, *ties).columns)
             is_copy = F.row_number().over(whole_row) > F.rank().over(whole_row)
@@ -95,6 +100,29 @@ class Timeline:
     def rows(self) -> DataFrame:
         return self._rows.select(*self.columns)
 
+    def in_small_tasks(self) -> Timeline:
+        """The same timeline in tasks of a fixed size, for work that needs much memory per row."""
+        tasks = task_count(self._given)
+        return Timeline(self._given, self.slicing, self.ties, self.time, self._distinct, tasks)
+
+    def tallies(self, keys: Column) -> DataFrame:
+        """Per user and key: its `events`, `first_ts` and `last_ts`.
+
+        `keys` is a generator, which gives each row several keys. Only the tallies of busy users are
+        shuffled again, to add up their slices.
+        """
+        names = self._rows.select(keys).columns
+
+        def tally(rows: DataFrame, piece: Sequence[str]) -> DataFrame:
+            groups = rows.select(*piece, self.time, keys).groupBy(*piece, *names)
+            ends = F.min(self.time).alias("first_ts"), F.max(self.time).alias("last_ts")
+            return groups.agg(F.count("*").alias("events"), *ends).drop("_slice")
+
+        # Flagged anew after the shuffle, which then has the same columns for all who read it.
+        rows = self.slicing.busy_users.flag(self._rows, "_busy")
+        whole = tally(rows.where("not _busy"), self._piece)
+        return whole.union(tally(rows.where("_busy"), ["user_id"]))
+
     def derive(self, rows: DataFrame, time: str | None = None) -> Timeline:
         """A timeline of rows that were worked out from this one's. Slices read them twice."""
         rows = stage(rows, "timeline") if self.slicing else rows

@@ -10,10 +10,11 @@ from roamlens.events.facts import event_time
 from roamlens.functions.times import Period, day_of
 from roamlens.mobility.tracks import track
 from roamlens.models import forecast, queries, regions, reviews, spoofing
+from roamlens.operators import skew
 from roamlens.session import side_by_side
 from roamlens.sources.snapshot import Snapshot
 from tests import brute_force
-from tests.builders import PERTH, SYDNEY, at, day, event, events_frame, zones_of
+from tests.builders import PERTH, SYDNEY, at, day, event, events_frame, plan_of, zones_of
 from tests.compare import assert_rows
 
 
@@ -149,3 +150,23 @@ def test_habits_show_who_comes_back_and_who_is_never_alone(spark):
     habits = dict(reviews.place_habits(spark.createDataFrame(loner + farm, schema)).collect())
     assert habits[1][:5] == [1, 0, 0, 0, 0]
     assert habits[2] == [0, 1, 1, 1, 1] * len(reviews.PLACES)
+
+
+def test_habits_neither_store_the_visits_nor_join_them_with_their_places(spark, written):
+    points = [(1, at(0), *PERTH), (1, at(1), *PERTH), (1, at(2), *SYDNEY), (2, at(2), *SYDNEY)]
+    schema = "user_id bigint, event_ts timestamp_ntz, lat double, lon double"
+    habits = reviews.place_habits(spark.createDataFrame(points, schema))
+    found = {user: shares[:5] for user, shares in habits.collect()}
+    assert found == {1: [2 / 3, 1 / 3, 1 / 2, 0, 1 / 2], 2: [0, 1, 1, 0, 1]}
+    assert not written and "Join" not in plan_of(habits)
+
+
+def test_a_busy_account_has_the_same_habits_when_its_track_is_sliced(spark, monkeypatch):
+    rows = [event("reaction", 1, at(hours=n / 2), (SYDNEY, PERTH)[n % 2]) for n in range(90)]
+    rows += [event("reaction", user, at(0), SYDNEY) for user in (1, 2, 3)]
+    events = events_frame(spark, rows)
+    expected = dict(reviews.place_habits(track(events).rows()).collect())
+    monkeypatch.setattr(skew, "ROWS_PER_PIECE", 20)
+    sliced = track(events).in_small_tasks()
+    assert sliced.slicing
+    assert dict(reviews.place_habits(sliced).collect()) == expected
