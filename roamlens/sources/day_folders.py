@@ -14,6 +14,9 @@ from roamlens.functions.times import Period
 from roamlens.sources import files, schemas
 from roamlens.sources.sinks import overwrite, overwrite_folders
 
+# Files with this many rows on average are not worth merging by a shuffle.
+ROWS_PER_FILE = 10_000
+
 _KEY = "date"
 
 
@@ -96,9 +99,12 @@ def is_scattered(rows: DataFrame) -> bool:
     """Whether a table has to be shuffled before it is written to day folders.
 
     It does not if its scan keeps all cores busy and each task holds only a few days, as in any
-    table that is kept in the order of delivery. Finding out reads nothing but `folder_date`.
+    table that is kept in the order of delivery, or enough rows of its days to fill a file each.
+    Finding out reads nothing but `folder_date`.
     """
-    would_be_files = rows.select("folder_date", F.spark_partition_id().alias("task")).distinct()
+    placed = rows.select("folder_date", F.spark_partition_id().alias("task"))
+    would_be_files = placed.groupBy("folder_date", "task").count()
     days, tasks = F.size(F.collect_set("folder_date")), F.zeroifnull(F.max("task") + 1)
-    count, days, tasks = would_be_files.agg(F.count("*"), days, tasks).first()
-    return tasks < rows.sparkSession.sparkContext.defaultParallelism or count > 2 * (days + tasks)
+    count, size, days, tasks = would_be_files.agg(F.count("*"), F.sum("count"), days, tasks).first()
+    is_fragmented = count > 2 * (days + tasks) and size < count * ROWS_PER_FILE
+    return tasks < rows.sparkSession.sparkContext.defaultParallelism or is_fragmented

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from roamlens.operators import skew
 from roamlens.sources.day_folders import DayFolders
 from roamlens.streaming import complete, timely
-from tests.builders import PERTH, SYDNEY, at, day, event, events_frame, zones_of
+from tests.builders import PERTH, SYDNEY, at, day, event, events_frame, plan_of, zones_of
 from tests.compare import assert_rows
 
 
@@ -48,6 +48,24 @@ def test_each_event_is_appended_once_however_late_its_repeat(run):
     assert_rows(stored.select("user_id", "city", "first_folder"), expected)
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_a_batch_of_any_size_meets_the_ledger_in_one_shuffle(
+    run, written, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
+    first = [event("reaction", 1, at(0), SYDNEY), event("reaction", None, None, SYDNEY)]
+    elsewhere = [event("reaction", 1, at(0), PERTH), event("reaction", None, None, PERTH)]
+    second = [again(row, days) for row in first + elsewhere for days in (9, 8)]
+    job = run(complete.LocatedEvents, first, second)
+
+    arrivals = [("Sydney", day(0)), ("Perth", day(8))]
+    expected = [(user, *arrival) for user in (1, None) for arrival in arrivals]
+    assert_rows(job.read().select("user_id", "city", "first_folder"), expected)
+    copies = [path for path, table in written.items() if "fingerprint" in table.columns]
+    assert copies == [f"{job.path}/ledger/batch={batch}" for batch in (0, 1)]
+    assert plan_of(written[copies[-1]]).count("Exchange hash") == 1
+
+
 def test_a_late_day_joins_two_streaks_without_becoming_the_latest(run):
     first = [event("reaction", 1, at(n), SYDNEY) for n in (0, *range(2, 27))]
     first.append(event("reaction", 1, at(26, hours=1), PERTH))
