@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roamlens.events.facts import EVENT_KEY, actor, event_time, fingerprinted, flatten, is_core
 from roamlens.functions.geo import has_position, plausible_position
 from roamlens.functions.times import Period, day_of
+from roamlens.operators.skew import HotKeys, task_count
 
 
 def delivery_report(events: DataFrame, period: Period) -> DataFrame:
@@ -102,12 +103,23 @@ def first_deliveries(events: DataFrame) -> DataFrame:
     """Every event once, whole, in the folder where it first came, with its `deliveries`.
 
     `last_folder` is the folder of the last of them.
+
+    Most events come once, so merging before the shuffle would hold a whole input split in memory
+    for nothing. Rows are first dealt out to tasks of a fixed size instead. Only events with too
+    many copies for one task are merged where they are read.
     """
-    return events.groupBy(*events.drop("folder_date").columns).agg(
-        F.count("*").alias("deliveries"),
-        F.max("folder_date").alias("last_folder"),
-        F.min("folder_date").alias("folder_date"),
-    )
+    identity = events.drop("folder_date").columns
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*identity).agg(
+            F.count("*").alias("deliveries"),
+            F.max("folder_date").alias("last_folder"),
+            F.min("folder_date").alias("folder_date"),
+        )
+
+    flagged = HotKeys.of(events, identity).flag(events, "_flooded")
+    dealt = flagged.where("not _flooded").repartition(task_count(events), *identity)
+    return merged(dealt).union(merged(flagged.where("_flooded")))
 
 
 def repeat_report(first_deliveries: DataFrame) -> DataFrame:

@@ -4,14 +4,26 @@ import logging
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from roamlens.events import facts, quality, swaps
 from roamlens.events.locate import located_events
 from roamlens.functions.times import Period
+from roamlens.operators import skew
 from roamlens.sources import directory, schemas
 from roamlens.sources.day_folders import is_scattered
 from roamlens.sources.files import InputError
-from tests.builders import SYDNEY, at, day, day_folders, event, events_frame, frame, zones_of
+from tests.builders import (
+    SYDNEY,
+    at,
+    day,
+    day_folders,
+    event,
+    events_frame,
+    frame,
+    plan_of,
+    zones_of,
+)
 from tests.compare import assert_rows
 
 
@@ -75,6 +87,29 @@ def test_what_makes_a_repeat(spark):
     assert_rows(folders, [(day(1),)] * len(different))
 
 
+def test_whole_rows_are_merged_only_in_tasks_of_a_fixed_size(spark, monkeypatch):
+    events = events_frame(spark, [event("message", n, at(0), SYDNEY) for n in range(2_000)])
+    read_side = plan_of(quality.first_deliveries(events)).rpartition("Exchange")[2]
+    assert "Aggregate" not in read_side
+
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 50)
+    tasks = quality.first_deliveries(events).select(F.spark_partition_id().alias("task"))
+    sizes = [row["count"] for row in tasks.groupBy("task").count().collect()]
+    assert sum(sizes) == 2_000 and max(sizes) < 100
+
+
+def test_a_flood_of_copies_is_counted_like_any_repeat(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_PIECE", 20)
+    rows = [
+        event("message", copies, at(0), ((0.0, -0.0)[n % 2], math.nan), day(n))
+        for copies in (1, 2, 100)
+        for n in range(copies)
+    ]
+    merged = quality.first_deliveries(events_frame(spark, rows))
+    found = merged.select("event.message_from", "deliveries", "folder_date", "last_folder")
+    assert_rows(found, [(copies, copies, day(0), day(copies - 1)) for copies in (1, 2, 100)])
+
+
 def test_every_row_is_either_accepted_or_quarantined_with_its_faults(spark):
     faulty = {
         ("other_type",): event("message ", 1, at(0), SYDNEY),
